@@ -41,7 +41,8 @@ def availability_segments(calendars: DataFrame, segments: int = 4, seed: int = 1
         .persist()
     )
     try:
-        if points.isEmpty():
+        segments = min(segments, points.count())
+        if segments < 2:
             return rows.select(*CALENDAR_KEY, F.lit(1).cast("bigint").alias("segment"))
         vectors = points.withColumn("features", array_to_vector(F.array(*_RATES)))
         model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=0.05).fit(vectors)

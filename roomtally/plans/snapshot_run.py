@@ -29,6 +29,7 @@ from roomtally.sources.tables import LoadCounts, replace_rows, write_table
 log = logging.getLogger(__name__)
 
 PUBLISHED_REPORT = "unavailability_by_room_type"
+PUBLISHED_OBJECT = f"{PUBLISHED_REPORT}.csv"
 
 
 class Step(StrEnum):
@@ -69,7 +70,7 @@ def run_snapshot(
     drop_folder: str,
     destination: str,
     *,
-    object_name: str = f"{PUBLISHED_REPORT}.csv",
+    object_name: str = PUBLISHED_OBJECT,
     dialect: CsvDialect = CsvDialect(),
     allow_empty: bool = False,
     on_step: Callable[[Step], None] = log.info,
@@ -83,18 +84,18 @@ def run_snapshot(
     snapshot = read_snapshot(warehouse.spark, drop_folder, dialect)
     if not allow_empty and snapshot.isEmpty():
         raise ValueError(f"No records in {drop_folder}")
-    load = replace_rows(snapshot, warehouse.location("listings"))
+    load = replace_rows(snapshot, warehouse.listings_location)
     on_step(Step.LOADED)
 
     listings, history = warehouse.listings(), warehouse.history()
-    answers = write_question_report(listings, warehouse.location("reports", "questions"))
+    answers = write_question_report(listings, warehouse.report_location("questions"))
     on_step(Step.ANSWERED)
 
     merge = merge_snapshot(listings, history, before_commit=lambda: on_step(Step.MERGING))
     on_step(Step.MERGED)
 
     reports = {
-        name: write_table(report, warehouse.location("reports", name))
+        name: write_table(report, warehouse.report_location(name))
         for name, report in standard_reports(listings, history.read()).items()
     }
     on_step(Step.REPORTED)

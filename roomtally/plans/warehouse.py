@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.history.merge import open_history
+from roomtally.history.monthly_report import open_monthly_report
 from roomtally.schema import LISTINGS
 from roomtally.sources.versioned import VersionedTable
 
@@ -17,13 +18,26 @@ class Warehouse:
     root: str
 
     def location(self, *names: str) -> str:
-        """The location of a table or report in the warehouse."""
+        """A path within the warehouse."""
         return "/".join((self.root.rstrip("/"), *names))
 
+    def report_location(self, name: str) -> str:
+        """Where the report ``name`` is stored."""
+        return self.location("reports", name)
+
+    @property
+    def listings_location(self) -> str:
+        """Where the loaded snapshot is stored."""
+        return self.location("listings")
+
     def listings(self) -> DataFrame:
         """The listing columns of the loaded snapshot."""
-        return self.spark.read.schema(LISTINGS).parquet(self.location("listings"))
+        return self.spark.read.schema(LISTINGS).parquet(self.listings_location)
 
     def history(self) -> VersionedTable:
         """The availability history."""
         return open_history(self.spark, self.location("calendars"))
+
+    def monthly_report(self) -> VersionedTable:
+        """The room-type report over the whole history."""
+        return open_monthly_report(self.spark, self.report_location("monthly_unavailability"))

@@ -53,13 +53,14 @@ def approx_dominant_hosts(
         F.count("*").alias("rows"),
         F.call_function("approx_top_k_accumulate", F.col("host_id"), counters).alias("sketch"),
     )
-    merged = partial.agg(
+    # Grouping by a constant, unlike not grouping, never asks Spark to combine zero sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         F.call_function("approx_top_k_combine", partial.sketch, counters).alias("sketch"),
     )
     leaders = F.call_function("approx_top_k_estimate", merged.sketch, F.lit(most_hosts))
     return (
-        merged.select("rows", F.inline(F.when(merged.rows > 0, leaders)))
+        merged.select("rows", F.inline(leaders))
         .where(F.col("count") / F.col("rows") >= min_share)
         .select(F.col("item").alias("host_id"), F.col("count").alias("approx_rows"))
     )

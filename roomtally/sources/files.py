@@ -2,10 +2,12 @@
 
 import functools
 import os
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import PurePosixPath
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -38,6 +40,11 @@ def qualify(spark: SparkSession, location: str) -> str:
     return location.rstrip("/")
 
 
+def path_of(location: str) -> PurePosixPath:
+    """A qualified location without its file system."""
+    return PurePosixPath(posixpath.normpath(_URI.fullmatch(location)["path"] or "/"))
+
+
 def resolve(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a qualified location, and the path on it."""
     scheme, authority, path = _URI.fullmatch(location).groups("")

@@ -7,7 +7,7 @@ from pyspark.sql.types import StringType, StructType
 from roomtally.schema import LISTING_COLUMNS, fields
 from roomtally.sources.csv_reader import SOURCE_FILE, read_records
 from roomtally.sources.dialect import CsvDialect
-from roomtally.sources.files import File, make_folder, qualify
+from roomtally.sources.files import File, make_folder, path_of, qualify
 from roomtally.streaming.feed import file_stream
 
 LANDING = StructType(fields(StringType(), SOURCE_FILE, *LISTING_COLUMNS))
@@ -15,6 +15,13 @@ LANDING = StructType(fields(StringType(), SOURCE_FILE, *LISTING_COLUMNS))
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def _top_level_files(arrivals: DataFrame, folder: str) -> list[File]:
+    """The files of one batch that lie directly in the folder."""
+    # A set, because Spark lists a batch's other files twice if one name looks like a glob pattern.
+    listed = {File(path.rpartition("/")[2], path, size) for path, size in arrivals.collect()}
+    return sorted(file for file in listed if path_of(file.location).parent == path_of(folder))
+
+
 def landing_writer(
     spark: SparkSession,
     folder: str,
@@ -29,15 +36,17 @@ def landing_writer(
     Spark, a name that starts with ``.`` or ``_`` marks an upload that is not finished.
     """
     make_folder(qualify(spark, table))
+    folder = qualify(spark, folder)
     columns = {name: name for name in LISTING_COLUMNS}
 
     def write(arrivals: DataFrame, batch_id: int) -> None:
-        files = [File(path.rpartition("/")[2], path, size) for path, size in arrivals.collect()]
-        records = read_records(spark, files, columns, dialect)
+        records = read_records(spark, _top_level_files(arrivals, folder), columns, dialect)
         records.write.parquet(f"{table}/batch_no={batch_id}", mode="overwrite")
 
-    reader = file_stream(spark, files_per_batch).option("pathGlobFilter", "*.csv")
-    files = reader.load(folder, format="binaryFile", schema=_BINARY_FILES)
+    # Without the recursive lookup, Spark would take sub-folders for partitions of a table.
+    files = file_stream(spark, files_per_batch).load(
+        folder, "binaryFile", _BINARY_FILES, pathGlobFilter="*.csv", recursiveFileLookup=True
+    )
     return files.select("path", "length").writeStream.foreachBatch(write)
 
 
