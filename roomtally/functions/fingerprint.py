@@ -2,6 +2,7 @@
 
 It is the SHA-256 of ``json.dumps(row, sort_keys=True, ensure_ascii=False)``. Spark's ``to_json``
 spaces, escapes and prints numbers differently, so the document is put together value by value.
+Numbers are always written out in full, also from 10**16 on, where Python would use an exponent.
 """
 
 import json
@@ -13,18 +14,22 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField
 
 # From this magnitude on, Spark prints a double with an exponent.
 _EXPONENT_FROM = 1e7
+# Text that JSON takes as it is: without quotes, backslashes and control characters.
+_PLAIN_TEXT = r'\A[^"\\\x00-\x1f]*+\z'
 
 
 def _json_value(field: StructField) -> Column:
     value = F.col(field.name)
     match field.dataType:
         case StringType():
-            return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+            quoted = F.concat(F.lit('"'), value, F.lit('"'))
+            escaped = F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+            return F.when(value.rlike(_PLAIN_TEXT), quoted).otherwise(escaped)
         case LongType():
             text = value.cast("string")
         case DoubleType():
-            plain = F.regexp_replace(value.cast("decimal(38,2)").cast("string"), "0$", "")
-            text = F.when(F.abs(value) < _EXPONENT_FROM, value.cast("string")).otherwise(plain)
+            in_full = F.call_function("format_number", value, F.lit("0.0#"))
+            text = F.when(F.abs(value) < _EXPONENT_FROM, value.cast("string")).otherwise(in_full)
         case _:
             raise TypeError(f"Cannot fingerprint {field.simpleString()}")
     return F.coalesce(text, F.lit("null"))

@@ -5,24 +5,27 @@ consecutive snapshots are merged together: a window over each key's few versions
 snapshot the counters that it would have had on its own, and only the last version is stored.
 """
 
+from collections.abc import Sequence
 from itertools import batched
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from roomtally.history.calendars import calendar_rows, document_counts, with_rates_and_hash
+from roomtally.history.calendars import calendar_rows, document_counts
 from roomtally.history.merge import MergeCounts
 from roomtally.operators.keyed import (
     CHANGES,
     INSERTED,
     change_counts,
     change_label,
+    classify_changes,
     greatest_per_key,
 )
-from roomtally.operators.upsert import upsert
+from roomtally.operators.upsert import apply_changes
 from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD, DELIVERY_ORDER
 from roomtally.sources.tables import counter_table
 from roomtally.sources.versioned import VersionedTable
+from roomtally.workspace import cached
 
 LEDGER_COLUMNS = ("snapshot_no", *MergeCounts._fields, "rows_stored")
 
@@ -33,38 +36,40 @@ def _ledger(history: VersionedTable) -> list[dict[str, int]]:
     return history.version().notes.get(_LEDGER, [])
 
 
-def _changes_per_snapshot(rows: DataFrame, history: VersionedTable) -> dict[int, dict[str, int]]:
-    """How each snapshot changes the history that the snapshots before it leave."""
-    versions = greatest_per_key(
+def _key_versions(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each key's winning row in each snapshot.
+
+    ``change`` compares it with the stored row, and ``step`` with what earlier snapshots leave.
+    """
+    winners = greatest_per_key(
         rows, [*CALENDAR_KEY, "snapshot_no"], ["delivered_at", *CALENDAR_PAYLOAD]
     )
+    in_order = Window.partitionBy(*CALENDAR_KEY).orderBy("snapshot_no")
     payload = F.struct(*CALENDAR_PAYLOAD)
-    stored = history.read(partitions=history.partitions_of(rows))
-    before = stored.select(*CALENDAR_KEY, payload.alias("stored"))
-    previous = F.lag(payload).over(Window.partitionBy(*CALENDAR_KEY).orderBy("snapshot_no"))
-    changes = versions.join(before, list(CALENDAR_KEY), "left").select(
-        "snapshot_no", change_label(payload, F.coalesce(previous, "stored")).alias("change")
+    return classify_changes(winners, stored, CALENDAR_KEY, CALENDAR_PAYLOAD).select(
+        *CALENDAR_KEY,
+        *CALENDAR_PAYLOAD,
+        "change",
+        "snapshot_no",
+        change_label(payload, F.coalesce(F.lag(payload).over(in_order), "stored")).alias("step"),
+        F.lead("snapshot_no").over(in_order).isNull().alias("is_last"),
     )
-    counts = changes.groupBy("snapshot_no").agg(*change_counts()).collect()
-    return {row.snapshot_no: row.asDict() for row in counts}
 
 
-def _merge_together(
-    feed: DataFrame, history: VersionedTable, snapshots: tuple[dict[str, int], ...]
-) -> None:
-    numbers = [snapshot["snapshot_no"] for snapshot in snapshots]
+def _merge_together(feed: DataFrame, history: VersionedTable, snapshots: Sequence[Row]) -> None:
+    numbers = [snapshot.snapshot_no for snapshot in snapshots]
     rows = calendar_rows(feed.where(F.col("snapshot_no").isin(numbers)), keep=DELIVERY_ORDER)
-    changes = _changes_per_snapshot(rows, history)
-
-    ledger, rows_stored = list(_ledger(history)), history.read().count()
-    for snapshot in snapshots:
-        entry = snapshot | changes.get(snapshot["snapshot_no"], dict.fromkeys(CHANGES, 0))
-        rows_stored += entry[INSERTED]
-        ledger.append(entry | {"rows_stored": rows_stored})
-
-    newest = greatest_per_key(rows, CALENDAR_KEY, [*DELIVERY_ORDER, *CALENDAR_PAYLOAD])
-    notes = {_LEDGER: ledger}
-    upsert(history, with_rates_and_hash(newest), CALENDAR_KEY, ["payload_hash"], notes=notes)
+    base, ledger = history.version(), _ledger(history)
+    rows_stored = history.read(base).count()
+    with cached(_key_versions(rows, history.read_around(rows, base))) as versions:
+        steps = versions.groupBy("snapshot_no").agg(*change_counts("step")).collect()
+        changes = {row.snapshot_no: row.asDict() for row in steps}
+        for snapshot in snapshots:
+            entry = snapshot.asDict() | changes.get(snapshot.snapshot_no, dict.fromkeys(CHANGES, 0))
+            rows_stored += entry[INSERTED]
+            ledger.append(entry | {"rows_stored": rows_stored})
+        newest = versions.where("is_last").select(*CALENDAR_KEY, *CALENDAR_PAYLOAD, "change")
+        apply_changes(history, base, newest, CALENDAR_KEY, notes={_LEDGER: ledger})
 
 
 def backfill(
@@ -82,13 +87,13 @@ def backfill(
     """
     finished = {entry["snapshot_no"] for entry in _ledger(history)}
     unfinished = feed.where(~F.col("snapshot_no").isin(finished))
-    sizes = sorted(unfinished.groupBy("snapshot_no").agg(*document_counts()).collect())
-    if finished and sizes and sizes[0].snapshot_no < max(finished):
-        raise ValueError(f"Snapshot {sizes[0].snapshot_no} would undo snapshot {max(finished)}")
-    pending = [row.asDict() for row in sizes[:stop_after]]
+    backlog = sorted(unfinished.groupBy("snapshot_no").agg(*document_counts()).collect())
+    if finished and backlog and backlog[0].snapshot_no < max(finished):
+        raise ValueError(f"Snapshot {backlog[0].snapshot_no} would undo snapshot {max(finished)}")
+    pending = backlog[:stop_after]
     for snapshots in batched(pending, snapshots_per_commit):
         _merge_together(feed, history, snapshots)
-    return [snapshot["snapshot_no"] for snapshot in pending]
+    return [snapshot.snapshot_no for snapshot in pending]
 
 
 def merged_snapshots(history: VersionedTable) -> DataFrame:

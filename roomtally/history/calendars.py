@@ -9,7 +9,16 @@ from roomtally.functions.fingerprint import with_fingerprint
 from roomtally.functions.parsing import parse_long
 from roomtally.functions.rates import unavailability_rate
 from roomtally.operators.keyed import REPLACED, classify_changes, greatest_per_key, key_conflicts
-from roomtally.schema import AVAILABILITY, CALENDAR_KEY, CALENDAR_PAYLOAD, CALENDARS, HORIZONS, RATE
+from roomtally.schema import (
+    AVAILABILITY,
+    CALENDAR_KEY,
+    CALENDAR_PAYLOAD,
+    CALENDARS,
+    HASH,
+    HISTORY,
+    HORIZONS,
+    RATE,
+)
 
 
 def has_calendar_key() -> Column:
@@ -37,12 +46,12 @@ def calendar_rows(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def with_rates_and_hash(calendars: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The thirteen history columns of calendar rows, followed by those in ``keep``."""
+def with_rates_and_hash(calendars: DataFrame) -> DataFrame:
+    """The thirteen history columns of calendar rows, followed by any others that they have."""
     rates = {RATE[days]: unavailability_rate(AVAILABILITY[days], days) for days in HORIZONS}
-    hashed = [*CALENDARS.names, *rates]
-    rows = with_fingerprint(calendars.withColumns(rates), hashed, "payload_hash")
-    return rows.select(*hashed, "payload_hash", *keep)
+    others = [name for name in calendars.columns if name not in HISTORY.names]
+    rows = with_fingerprint(calendars.withColumns(rates), [*CALENDARS.names, *rates], HASH)
+    return rows.select(*HISTORY.names, *others)
 
 
 def derive_calendars(listings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from roomtally.functions.parsing import parse_month
 from roomtally.history.calendars import document_counts, snapshot_calendars, with_rates_and_hash
 from roomtally.operators.keyed import require_unique_key
 from roomtally.operators.upsert import upsert
-from roomtally.schema import CALENDAR_KEY, HISTORY
+from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD, CALENDARS, HISTORY
 from roomtally.sources.versioned import VersionedTable
 
 
@@ -27,8 +27,10 @@ def open_history(spark: SparkSession, location: str) -> VersionedTable:
     """The history at ``location``, empty until it is first written.
 
     It is partitioned by scrape month, so a merge leaves alone the months that it has no rows for.
+    Writers give it the eight calendar columns, and it adds the rates and the fingerprint.
     """
-    return VersionedTable(spark, location, HISTORY, parse_month("calendar_last_scraped"))
+    month = parse_month("calendar_last_scraped")
+    return VersionedTable(spark, location, HISTORY, month, generate=with_rates_and_hash)
 
 
 def import_history(calendars: DataFrame, location: str) -> VersionedTable:
@@ -39,18 +41,20 @@ def import_history(calendars: DataFrame, location: str) -> VersionedTable:
     require_unique_key(calendars, CALENDAR_KEY)
     history = open_history(calendars.sparkSession, location)
     base = history.version()
-    history.commit(base, with_rates_and_hash(calendars), replacing=base.folders)
+    history.commit(base, calendars.select(CALENDARS.names), replacing=base.folders)
     return history
 
 
 def merge_snapshot(
     listings: DataFrame, history: VersionedTable, before_commit: Callable[[], None] | None = None
 ) -> MergeCounts:
-    """Store the snapshot's new keys, and replace the rows whose fingerprint differs.
+    """Store the snapshot's new keys, and replace the rows whose fingerprint would differ.
 
-    The merge takes effect whole or not at all, and merging a snapshot again writes nothing.
+    A fingerprint follows from key and payload, so the payloads are compared: they are a fraction
+    of the bytes, and unchanged rows are never hashed. The merge takes effect whole or not at all,
+    and merging a snapshot again writes nothing.
     """
     documents = listings.agg(*document_counts()).first()
-    rows = with_rates_and_hash(snapshot_calendars(listings))
-    changes = upsert(history, rows, CALENDAR_KEY, ["payload_hash"], before_commit=before_commit)
+    rows = snapshot_calendars(listings)
+    changes = upsert(history, rows, CALENDAR_KEY, CALENDAR_PAYLOAD, before_commit=before_commit)
     return MergeCounts(*documents, *changes)

@@ -29,23 +29,29 @@ def _month_equations(scrapes: DataFrame, months: Column) -> list[Row]:
     ``deviation`` adds up how far each rate lies from its listing's mean. ``overlap`` adds up, for
     each of ``months``, the share of the listing's scrapes that fall in that month.
     """
-    # A listing's scrapes are bounded by the calendar, as in every timeline.
-    listings = scrapes.groupBy("listing_id").agg(
-        F.sort_array(F.collect_list(F.struct("mois", "rate"))).alias("scrapes"),
-        F.avg("rate").alias("own_mean"),
+    visits = scrapes.groupBy("listing_id", "mois").agg(
+        F.count("*").alias("observations"), F.sum("rate").alias("total")
     )
-    rows = listings.select(F.col("scrapes.mois").alias("schedule"), "own_mean", F.inline("scrapes"))
+    # However often a listing was scraped, it has at most MAX_MONTHS visits.
+    listings = visits.groupBy("listing_id").agg(
+        F.sort_array(F.collect_list(F.struct("mois", "observations", "total"))).alias("visits"),
+        F.sum("observations").alias("scrapes"),
+        (F.sum("total") / F.sum("observations")).alias("own_mean"),
+    )
+    schedule = F.transform(
+        "visits", lambda visit: F.struct(visit.mois, visit.observations / listings.scrapes)
+    )
+    rows = listings.withColumn("schedule", schedule).select("schedule", "own_mean", F.inline("visits"))
     # Listings that were scraped in the same months have the same shares, and are summed first.
     schedules = rows.groupBy("mois", "schedule").agg(
-        F.count("*").alias("observations"),
-        F.sum("rate").alias("total"),
-        F.sum(rows.rate - rows.own_mean).alias("deviation"),
+        F.sum("observations").alias("observations"),
+        F.sum("total").alias("total"),
+        F.sum(rows.total - rows.observations * rows.own_mean).alias("deviation"),
+    )
+    share_of = F.map_from_entries("schedule")
+    shares = array_to_vector(
+        F.transform(months, lambda month: F.coalesce(F.try_element_at(share_of, month), F.lit(0.0)))
     )
-
-    def share(month: Column) -> Column:
-        return F.size(F.filter("schedule", lambda visit: visit == month)) / F.size("schedule")
-
-    shares = array_to_vector(F.transform(months, share))
     equations = schedules.groupBy("mois").agg(
         *(F.sum(name).alias(name) for name in ("observations", "total", "deviation")),
         Summarizer.sum(shares, schedules.observations.cast("double")).alias("overlap"),

@@ -1,8 +1,7 @@
 """How likely each host is a superhost, judged by the host's listings."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -12,6 +11,7 @@ from roomtally.functions.labels import is_set, is_truthy, parse_flag
 from roomtally.functions.parsing import parse_long
 from roomtally.models.features import plausible_rate
 from roomtally.reports.hosts import hosted
+from roomtally.session import side_by_side
 from roomtally.workspace import materialize
 
 # A greater review count is taken for a fault in the data.
@@ -67,9 +67,5 @@ def predict_superhost(listings: DataFrame, folds: int = 3) -> DataFrame:
             "fold": F.pmod(F.xxhash64("host_id"), F.lit(folds)),
         }
     )
-    score_fold = inheritable_thread_target(listings.sparkSession)(_score_fold)
-    with ThreadPoolExecutor(folds) as pool:
-        scored, *others = pool.map(lambda fold: score_fold(hosts, fold), range(folds))
-    for other in others:
-        scored = scored.unionByName(other)
-    return scored
+    scored = side_by_side(listings.sparkSession, partial(_score_fold, hosts), range(folds))
+    return reduce(DataFrame.unionByName, scored)

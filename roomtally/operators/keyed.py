@@ -53,9 +53,9 @@ def change_label(incoming: Column, stored: Column, replaces: Precedence = operat
     )
 
 
-def change_counts() -> list[Column]:
-    """Aggregates: the rows with each of ``CHANGES`` in the column ``change``."""
-    return [F.count_if(F.col("change") == change).alias(change) for change in CHANGES]
+def change_counts(column: str = "change") -> list[Column]:
+    """Aggregates: the rows that have each of ``CHANGES`` in ``column``."""
+    return [F.count_if(F.col(column) == change).alias(change) for change in CHANGES]
 
 
 def classify_changes(

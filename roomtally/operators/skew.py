@@ -25,10 +25,12 @@ def with_group_aggregates(
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its positive ``copies`` says, and drop that column.
 
-    This restores rows that were counted before a join. A large count is cut into slices that are
-    shuffled apart first, so that no task has to produce all copies of a row.
+    This restores rows that were counted before a join. The first slice of a row's copies is made
+    in place. Only further slices are shuffled, so that no task has to produce all copies of a row.
     """
-    remaining = F.sequence(F.col(copies), F.lit(1), F.lit(-COPIES_PER_SLICE))
-    slices = rows.withColumn(copies, F.explode(remaining)).repartition(*rows.columns)
-    in_slice = F.least(copies, F.lit(COPIES_PER_SLICE)).cast("int")
+    count = F.col(copies)
+    remaining = F.sequence(count - COPIES_PER_SLICE, F.lit(1), F.lit(-COPIES_PER_SLICE))
+    further = rows.where(count > COPIES_PER_SLICE).withColumn(copies, F.explode(remaining))
+    slices = rows.unionByName(further.repartition(*rows.columns))
+    in_slice = F.least(count, F.lit(COPIES_PER_SLICE)).cast("int")
     return slices.withColumn(copies, F.explode(F.array_repeat(F.lit(0), in_slice))).drop(copies)

@@ -9,13 +9,18 @@ from pyspark.sql import functions as F
 
 from roomtally.operators.keyed import (
     CHANGES,
+    INSERTED,
     REPLACED,
     UNCHANGED,
     Precedence,
     change_counts,
     classify_changes,
 )
-from roomtally.sources.versioned import PARTITION, VersionedTable
+from roomtally.sources.versioned import PARTITION, Version, VersionedTable
+from roomtally.workspace import cached
+
+# A partition that has this many folders is rewritten as one instead of being appended to again.
+MAX_FOLDERS = 16
 
 
 class UpsertCounts(NamedTuple):
@@ -33,34 +38,50 @@ def upsert(
     compared: Sequence[str],
     replaces: Precedence = operator.ne,
     *,
-    notes: Mapping[str, Any] | None = None,
     before_commit: Callable[[], None] | None = None,
 ) -> UpsertCounts:
     """Insert new keys and replace changed rows whole, in one commit; delete nothing.
 
     ``rows`` has one row per key, and the key decides the partition. Only partitions that rows
-    fall in are read. One that merely gains keys is appended to; only one with a replaced row is
-    rewritten. If nothing changes, no row is written, so repeating an upsert is harmless.
+    fall in are read. If nothing changes, no row is written, so repeating an upsert is harmless.
     """
     base = table.version().widened(rows.schema)
-    stored = table.read(base, table.partitions_of(rows) if base.folders else ())
-    changes = classify_changes(rows, stored, keys, compared, replaces).drop("stored").persist()
-    try:
-        per_partition = changes.groupBy(table.partition).agg(*change_counts()).collect()
-        counts = UpsertCounts(*(sum(row[change] for row in per_partition) for change in CHANGES))
-        rewritten = {row[PARTITION] for row in per_partition if row[REPLACED]}
-        new_rows = None
-        if counts.inserted or counts.replaced:
-            replacements = changes.where(F.col("change") == REPLACED).select(*keys)
-            survivors = table.read(base, rewritten).join(replacements, list(keys), "left_anti")
-            changed = changes.where(F.col("change") != UNCHANGED).select(*rows.columns)
-            new_rows = changed.unionByName(survivors, allowMissingColumns=True)
-        if new_rows is not None or notes or base.number == 0:
-            table.commit(
-                base, new_rows, replacing=rewritten, notes=notes, before_commit=before_commit
-            )
-    finally:
-        changes.unpersist()
+    changes = classify_changes(rows, table.read_around(rows, base), keys, compared, replaces)
+    with cached(changes.drop("stored")) as changes:
+        return apply_changes(table, base, changes, keys, before_commit=before_commit)
+
+
+def apply_changes(
+    table: VersionedTable,
+    base: Version,
+    changes: DataFrame,
+    keys: Sequence[str],
+    *,
+    notes: Mapping[str, Any] | None = None,
+    before_commit: Callable[[], None] | None = None,
+) -> UpsertCounts:
+    """Commit rows that say in the column ``change`` how they differ from the version ``base``.
+
+    A partition that merely gains keys is appended to; one with a replaced row is rewritten.
+    """
+    per_partition = changes.groupBy(table.partition).agg(*change_counts()).collect()
+    counts = UpsertCounts(*(sum(row[change] for row in per_partition) for change in CHANGES))
+    crowded = {name for name, folders in base.folders.items() if len(folders) >= MAX_FOLDERS}
+    rewritten = {
+        row[PARTITION]
+        for row in per_partition
+        if row[REPLACED] or (row[INSERTED] and row[PARTITION] in crowded)
+    }
+    changed = kept = None
+    if counts.inserted or counts.replaced:
+        changed = changes.where(F.col("change") != UNCHANGED).drop("change")
+    if rewritten:
+        replaced = changes.where(F.col("change") == REPLACED).select(*keys)
+        kept = table.read(base, rewritten).join(replaced, list(keys), "left_anti")
+    if changed is not None or notes or base.number == 0:
+        table.commit(
+            base, changed, replacing=rewritten, kept=kept, notes=notes, before_commit=before_commit
+        )
     return counts
 
 

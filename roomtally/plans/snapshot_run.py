@@ -21,6 +21,7 @@ from roomtally.reports.booking_rates import (
 from roomtally.reports.listings import listings_by_neighbourhood
 from roomtally.reports.questions import write_question_report
 from roomtally.reports.reviews import median_reviews, median_reviews_by_host_category
+from roomtally.session import side_by_side
 from roomtally.sources.csv_writer import Publication, publish_csv
 from roomtally.sources.dialect import CsvDialect
 from roomtally.sources.drop_folder import read_snapshot
@@ -65,6 +66,16 @@ def standard_reports(listings: DataFrame, history: DataFrame) -> dict[str, DataF
     }
 
 
+def store_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Replace the stored :func:`standard_reports`, and return them as read back."""
+    reports = standard_reports(warehouse.listings(), warehouse.history().read())
+
+    def store(name: str) -> DataFrame:
+        return write_table(reports[name], warehouse.report_location(name))
+
+    return dict(zip(reports, side_by_side(warehouse.spark, store, reports)))
+
+
 def run_snapshot(
     warehouse: Warehouse,
     drop_folder: str,
@@ -94,10 +105,7 @@ def run_snapshot(
     merge = merge_snapshot(listings, history, before_commit=lambda: on_step(Step.MERGING))
     on_step(Step.MERGED)
 
-    reports = {
-        name: write_table(report, warehouse.report_location(name))
-        for name, report in standard_reports(listings, history.read()).items()
-    }
+    reports = store_reports(warehouse)
     on_step(Step.REPORTED)
 
     publication = publish_csv(reports[PUBLISHED_REPORT], ROOM_TYPE_ORDER, destination, object_name)

@@ -1,5 +1,9 @@
 """An audit of the values that the lenient reports would silently drop or misread."""
 
+from functools import reduce
+from operator import or_
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,29 +25,37 @@ _FLAGS = ("has_availability", "host_is_superhost", "instant_bookable")
 _MAXIMUM = {name: days for days, name in AVAILABILITY.items()} | {"number_of_reviews": 2**31 - 1}
 
 
-def _verdict(column: str, well_formed: Column, in_range: Column | None = None) -> Column:
-    verdict = F.when(~is_present(column), MISSING).when(~well_formed, MALFORMED)
-    if in_range is not None:
-        verdict = verdict.when(~in_range, OUT_OF_RANGE)
-    return verdict.otherwise(VALID)
+class _Rule(NamedTuple):
+    """What a column's text must look like, and what it must be to count as valid."""
+
+    well_formed: Column
+    valid: Column
 
 
-def _verdicts() -> dict[str, Column]:
-    """Which of ``VERDICTS`` applies to each audited column of a row."""
-    verdicts = {name: _verdict(name, F.col(name).rlike(r"\A[0-9]+\z")) for name in _IDS}
-    verdicts |= {name: _verdict(name, F.col(name).isin("t", "f")) for name in _FLAGS}
-    scraped = "calendar_last_scraped"
-    verdicts[scraped] = _verdict(scraped, parse_date(scraped).isNotNull())
+def _rules() -> dict[str, _Rule]:
+    forms = {name: F.col(name).rlike(r"\A[0-9]+\z") for name in _IDS}
+    forms |= {name: F.col(name).isin("t", "f") for name in _FLAGS}
+    forms["calendar_last_scraped"] = parse_date("calendar_last_scraped").isNotNull()
+    rules = {name: _Rule(form, form) for name, form in forms.items()}
     for name, maximum in _MAXIMUM.items():
         count = parse_long(name)
-        verdicts[name] = _verdict(name, count.isNotNull(), count.between(0, maximum))
-    return verdicts
+        rules[name] = _Rule(count.isNotNull(), count.between(0, maximum))
+    return rules
+
+
+def _verdict(column: str, rule: _Rule) -> Column:
+    return (
+        F.when(rule.valid, VALID)
+        .when(rule.well_formed, OUT_OF_RANGE)
+        .when(is_present(column), MALFORMED)
+        .otherwise(MISSING)
+    )
 
 
 def verdict_counts(listings: DataFrame) -> DataFrame:
     """One row per audited column, dividing all listings among the four ``VERDICTS``."""
-    verdicts = _verdicts()
-    patterns = listings.groupBy([verdict.alias(name) for name, verdict in verdicts.items()]).count()
+    verdicts = {name: _verdict(name, rule).alias(name) for name, rule in _rules().items()}
+    patterns = listings.groupBy(*verdicts.values()).count()
 
     def counts(name: str) -> Column:
         sums = [F.sum(F.when(F.col(name) == kind, F.col("count"))).alias(kind) for kind in VERDICTS]
@@ -55,11 +67,9 @@ def verdict_counts(listings: DataFrame) -> DataFrame:
 
 def faulty_listings(listings: DataFrame) -> DataFrame:
     """The listings with a malformed or out-of-range value, and their ``columns_at_fault``."""
-    faults = [
-        F.when(verdict.isin(MALFORMED, OUT_OF_RANGE), name) for name, verdict in _verdicts().items()
-    ]
-    named = listings.withColumn("columns_at_fault", F.concat_ws(",", *faults))
-    return named.where(named.columns_at_fault != "")
+    faults = {name: is_present(name) & ~rule.valid.eqNullSafe(True) for name, rule in _rules().items()}
+    names = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
+    return listings.where(reduce(or_, faults.values())).withColumn("columns_at_fault", names)
 
 
 def audit_listings(listings: DataFrame, faulty_table: str) -> DataFrame:

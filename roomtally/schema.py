@@ -41,6 +41,8 @@ LISTING_COLUMNS = (*REQUIRED_LISTING_COLUMNS, "price", "description")
 CALENDAR_KEY = ("listing_id", "calendar_last_scraped")
 # What a key holds. When rows of one key disagree, they are compared in this order.
 CALENDAR_PAYLOAD = (*AVAILABILITY.values(), "room_type", "property_type")
+# The fingerprint of a history row's other twelve columns.
+HASH = "payload_hash"
 # Of two feed records, the one that is greater in these columns is the newer.
 DELIVERY_ORDER = ("snapshot_no", "delivered_at")
 
@@ -61,7 +63,7 @@ CALENDARS = StructType(
     + fields(LongType(), *AVAILABILITY.values())
 )
 HISTORY = StructType(
-    CALENDARS.fields + fields(DoubleType(), *RATE.values()) + fields(StringType(), "payload_hash")
+    CALENDARS.fields + fields(DoubleType(), *RATE.values()) + fields(StringType(), HASH)
 )
 
 INPUT_TABLES = {

@@ -1,7 +1,9 @@
-"""The Spark session that the command line starts."""
+"""The Spark session: starting one, and running independent jobs on it side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # No result depends on these. Master, memory and shuffle partitions are left to spark-submit.
@@ -10,6 +12,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Lets adaptive execution also size the partitions of the changes that an upsert caches.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # History rows are shuffled narrow and hashed afterwards, so few bytes stand for much work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A run or a stream's batch compiles more classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,3 +25,15 @@ def start_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``SETTINGS``, changed or extended by ``overrides``."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("roomtally").config(map=settings).getOrCreate()
+
+
+def side_by_side[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run ``job`` on all ``items`` at once, so that no core waits for one job's last tasks.
+
+    The results come in the order of the items. A failure is raised once all jobs have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [running.result() for running in started]

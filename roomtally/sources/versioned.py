@@ -52,13 +52,22 @@ class Version:
 class VersionedTable:
     """The table at ``location``, whose rows are divided by the value of ``partition``.
 
-    That value must be a date or a number, of which there are few.
+    That value must be a date or a number, of which there are few. ``generate`` adds to new rows
+    the columns that follow from the others. It runs last, so those columns are never shuffled.
     """
 
-    def __init__(self, spark: SparkSession, location: str, schema: StructType, partition: Column):
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        schema: StructType,
+        partition: Column,
+        generate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.location = files.qualify(spark, location)
         self.partition = F.coalesce(partition.cast("string"), F.lit("none")).alias(PARTITION)
+        self._generate = generate
         self._empty = Version(0, schema, {}, {})
 
     def version(self, number: int | None = None) -> Version:
@@ -90,9 +99,10 @@ class VersionedTable:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in version.schema]
         return self.spark.range(0).select(nulls).limit(0)
 
-    def partitions_of(self, rows: DataFrame) -> set[str]:
-        """The partitions that ``rows`` belong in."""
-        return {row[PARTITION] for row in rows.select(self.partition).distinct().collect()}
+    def read_around(self, rows: DataFrame, version: Version) -> DataFrame:
+        """The stored rows of the partitions that ``rows`` belong in."""
+        touched = rows.select(self.partition).distinct().collect() if version.folders else ()
+        return self.read(version, {row[PARTITION] for row in touched})
 
     def commit(
         self,
@@ -100,19 +110,21 @@ class VersionedTable:
         rows: DataFrame | None,
         *,
         replacing: Collection[str] = (),
+        kept: DataFrame | None = None,
         notes: Mapping[str, Any] | None = None,
         before_commit: Callable[[], None] | None = None,
     ) -> Version:
         """Make the version after ``base``: without the partitions ``replacing``, plus ``rows``.
 
-        Columns that the table lacks are added, and are null in older rows. ``before_commit`` is
-        called when the files are written but not yet visible; if it raises, nothing changes.
+        ``kept`` are stored rows of the replaced partitions that stay beside the new ones. Columns
+        that the table lacks are added, and are null in older rows. ``before_commit`` is called
+        when the files are written but not yet visible; if it raises, nothing changes.
         """
         number, schema = base.number + 1, base.schema
         folders = {key: held for key, held in base.folders.items() if key not in replacing}
         if rows is not None:
             schema = base.widened(rows.schema).schema
-            for partition, folder in self._write(rows, number).items():
+            for partition, folder in self._write(rows, kept, number).items():
                 folders[partition] = [*folders.get(partition, []), folder]
         if before_commit:
             before_commit()
@@ -132,11 +144,17 @@ class VersionedTable:
             if folder not in used
         ]
 
-    def _write(self, rows: DataFrame, number: int) -> dict[str, str]:
+    def _write(self, rows: DataFrame, kept: DataFrame | None, number: int) -> dict[str, str]:
         write = f"data/{number:010d}-{uuid.uuid4().hex[:8]}"
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
+        # Kept rows come from files of one partition each, and need no shuffle.
         balanced = rows.select("*", self.partition).hint("rebalance", PARTITION)
-        balanced.write.partitionBy(PARTITION).parquet(f"{self.location}/{write}")
+        written = self._generate(balanced)
+        if kept is not None:
+            written = written.unionByName(
+                kept.select("*", self.partition), allowMissingColumns=True
+            )
+        written.write.partitionBy(PARTITION).parquet(f"{self.location}/{write}")
         return self._partition_folders(write)
 
     def _partition_folders(self, write: str) -> dict[str, str]:

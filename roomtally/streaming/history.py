@@ -5,7 +5,7 @@ import operator
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from roomtally.history.calendars import calendar_rows, with_rates_and_hash
+from roomtally.history.calendars import calendar_rows
 from roomtally.history.monthly_report import refresh_monthly_report
 from roomtally.operators.keyed import greatest_per_key
 from roomtally.operators.upsert import UpsertCounts, upsert
@@ -13,18 +13,19 @@ from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD, DELIVERY_ORDER
 from roomtally.sources.versioned import VersionedTable
 
 _PRECEDENCE = (*DELIVERY_ORDER, *CALENDAR_PAYLOAD)
+# The columns of the feed that the history is made from.
+HISTORY_INPUTS = ("id", "calendar_last_scraped", *_PRECEDENCE)
 
 
-def upsert_deliveries(deliveries: DataFrame, history: VersionedTable) -> UpsertCounts:
-    """Store each key's newest delivered calendar row, unless the stored one is newer still.
+def upsert_deliveries(records: DataFrame, history: VersionedTable) -> UpsertCounts:
+    """Store each key's newest delivered record, unless the stored one is newer still.
 
     The history keeps the snapshot and arrival time of such rows in two more columns, so that a
     late or repeated delivery can never undo newer values. Rows from a batch merge or an import
     have neither, and give way to any delivery.
     """
-    newest = greatest_per_key(deliveries, CALENDAR_KEY, _PRECEDENCE)
-    rows = with_rates_and_hash(newest, keep=DELIVERY_ORDER)
-    return upsert(history, rows, CALENDAR_KEY, _PRECEDENCE, operator.gt)
+    newest = greatest_per_key(calendar_rows(records, DELIVERY_ORDER), CALENDAR_KEY, _PRECEDENCE)
+    return upsert(history, newest, CALENDAR_KEY, _PRECEDENCE, operator.gt)
 
 
 def history_writer(
@@ -40,4 +41,4 @@ def history_writer(
         if monthly_report is not None:
             refresh_monthly_report(monthly_report, history)
 
-    return calendar_rows(feed, keep=DELIVERY_ORDER).writeStream.foreachBatch(write)
+    return feed.select(*HISTORY_INPUTS).writeStream.foreachBatch(write)

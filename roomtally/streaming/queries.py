@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roomtally.functions.labels import is_set
 from roomtally.history.merge import import_history, open_history
 from roomtally.history.monthly_report import open_monthly_report
-from roomtally.schema import CALENDAR_PAYLOAD, DELIVERY_ORDER
+from roomtally.schema import DELIVERY_ORDER
 from roomtally.sources.csv_reader import SOURCE_FILE
 from roomtally.sources.tables import read_input
 from roomtally.streaming.arrivals import daily_arrivals_writer, open_daily_arrivals
@@ -18,17 +18,15 @@ from roomtally.streaming.current_listings import (
     current_listings_writer,
     open_current_listings,
 )
-from roomtally.streaming.history import history_writer
+from roomtally.streaming.history import HISTORY_INPUTS, history_writer
 from roomtally.streaming.landing import read_landing
 from roomtally.streaming.large_hosts import large_hosts_writer, open_holdings, open_large_hosts
 from roomtally.streaming.replay import replay_drop_folder, replay_feed
 from roomtally.workspace import new_location
 
-_CALENDAR_FIELDS = ("calendar_last_scraped", *CALENDAR_PAYLOAD, *DELIVERY_ORDER)
-
 
 def _feed(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
-    return read_input(spark, sf_dir, "listing_feed").select("id", *columns)
+    return read_input(spark, sf_dir, "listing_feed").select(*columns)
 
 
 def stream_load_drop_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,7 +45,7 @@ def stream_merge_calendars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert arriving records into the history; late or repeated ones never undo newer values."""
     calendars = read_input(spark, sf_dir, "calendars")
     history = import_history(calendars, new_location(spark, "history"))
-    replay_feed(_feed(spark, sf_dir, *_CALENDAR_FIELDS), lambda feed: history_writer(feed, history))
+    replay_feed(_feed(spark, sf_dir, *HISTORY_INPUTS), lambda feed: history_writer(feed, history))
     return history.read().select(calendars.columns)
 
 
@@ -55,7 +53,7 @@ def stream_unavailability_by_room_type(spark: SparkSession, sf_dir: str) -> Data
     """Keep the monthly room-type report current, with corrections replacing what they correct."""
     history = open_history(spark, new_location(spark, "history"))
     report = open_monthly_report(spark, new_location(spark, "monthly-report"))
-    records = _feed(spark, sf_dir, *_CALENDAR_FIELDS)
+    records = _feed(spark, sf_dir, *HISTORY_INPUTS)
     replay_feed(records, lambda feed: history_writer(feed, history, report))
     return report.read()
 
@@ -63,7 +61,7 @@ def stream_unavailability_by_room_type(spark: SparkSession, sf_dir: str) -> Data
 def stream_current_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Keep one current row per listing as records arrive."""
     table = open_current_listings(spark, new_location(spark, "current-listings"))
-    records = _feed(spark, sf_dir, *CURRENT_COLUMNS)
+    records = _feed(spark, sf_dir, "id", *CURRENT_COLUMNS)
     replay_feed(records, lambda feed: current_listings_writer(feed, table))
     return table.read()
 
@@ -72,7 +70,7 @@ def stream_large_hosts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each host that passes 100 listings in a snapshot, and the delivery that took it there."""
     holdings = open_holdings(spark, new_location(spark, "holdings"))
     large_hosts = open_large_hosts(spark, new_location(spark, "large-hosts"))
-    records = _feed(spark, sf_dir, "host_id", *DELIVERY_ORDER)
+    records = _feed(spark, sf_dir, "id", "host_id", *DELIVERY_ORDER)
     replay_feed(records, lambda feed: large_hosts_writer(feed, holdings, large_hosts))
     return large_hosts.read()
 
@@ -80,6 +78,6 @@ def stream_large_hosts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_daily_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records that arrive each day, and how many are stale or unusable for the history."""
     table = open_daily_arrivals(spark, new_location(spark, "daily-arrivals"))
-    records = _feed(spark, sf_dir, "calendar_last_scraped", "delivered_at")
+    records = _feed(spark, sf_dir, "id", "calendar_last_scraped", "delivered_at")
     replay_feed(records, lambda feed: daily_arrivals_writer(feed, table))
     return table.read()

@@ -11,6 +11,8 @@ from roomtally.session import start_session
 from tests import odd_market
 from tests.support import write_tables
 
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -18,6 +20,8 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Jobs this short end before the optimising compiler would have paid for itself.
+            "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         }
