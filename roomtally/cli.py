@@ -15,13 +15,19 @@ from pyspark.sql.streaming import DataStreamWriter
 from roomtally.history.backfill import backfill, merged_snapshots
 from roomtally.history.merge import import_history, merge_snapshot
 from roomtally.history.monthly_report import refresh_monthly_report
-from roomtally.plans.snapshot_run import PUBLISHED_OBJECT, run_snapshot
+from roomtally.plans.snapshot_run import PUBLISHED_OBJECT, run_snapshot, store_reports
 from roomtally.plans.warehouse import Warehouse
+from roomtally.reports.drift import WATCHED_COLUMNS, delivery_drift
 from roomtally.reports.questions import write_question_report
 from roomtally.schema import CALENDARS, LISTING_FEED
 from roomtally.session import start_session
 from roomtally.sources.dialect import CsvDialect
-from roomtally.sources.drop_folder import load_snapshot, validate_drop_files
+from roomtally.sources.drop_folder import (
+    SNAPSHOT_FILES,
+    load_snapshot,
+    read_snapshot,
+    validate_drop_files,
+)
 from roomtally.sources.tables import purge
 from roomtally.streaming.arrivals import daily_arrivals_writer, open_daily_arrivals
 from roomtally.streaming.current_listings import current_listings_writer, open_current_listings
@@ -63,6 +69,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         args.publish_to,
         object_name=args.object_name,
         dialect=_dialect(args),
+        pattern=args.files,
         allow_empty=args.allow_empty,
     )
     print(result.load, result.merge, result.publication, sep="\n")
@@ -76,10 +83,16 @@ def _check(spark: SparkSession, args: Namespace) -> int:
     return 0 if faulty.isEmpty() else 1
 
 
+def _drift(spark: SparkSession, args: Namespace) -> None:
+    """Compare the values in a drop folder with those of the loaded snapshot."""
+    delivered = read_snapshot(spark, args.drop_folder, _dialect(args), args.files, WATCHED_COLUMNS)
+    _show(delivery_drift(Warehouse(spark, args.warehouse).listings(), delivered))
+
+
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the listings table with the snapshot in a drop folder."""
     table = Warehouse(spark, args.warehouse).listings_location
-    print(load_snapshot(spark, args.drop_folder, table, _dialect(args)))
+    print(load_snapshot(spark, args.drop_folder, table, _dialect(args), args.files))
 
 
 def _purge(spark: SparkSession, args: Namespace) -> None:
@@ -107,6 +120,13 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
     refresh_monthly_report(warehouse.monthly_report(), warehouse.history())
 
 
+def _reports(spark: SparkSession, args: Namespace) -> None:
+    """Store and show the five standard reports on the loaded snapshot and the history."""
+    for name, report in store_reports(Warehouse(spark, args.warehouse)).items():
+        print(name)
+        _show(report)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Merge the unfinished snapshots of a stored feed into the history."""
     history = Warehouse(spark, args.warehouse).history()
@@ -141,6 +161,14 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         catch_up(writer, checkpoint)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that only superseded versions of the history and its report need."""
+    warehouse = Warehouse(spark, args.warehouse)
+    for table in (warehouse.history(), warehouse.monthly_report()):
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a folder of input tables, and show or store its result."""
     result = available_queries()[args.name](spark, args.tables)
@@ -159,6 +187,8 @@ def build_parser() -> ArgumentParser:
     dialect.add_argument("--encoding", default=CsvDialect.encoding)
     drop_folder = ArgumentParser(add_help=False, parents=[dialect])
     drop_folder.add_argument("--drop-folder", required=True, help="folder of delivered CSV files")
+    snapshot = ArgumentParser(add_help=False, parents=[warehouse, drop_folder])
+    snapshot.add_argument("--files", default=SNAPSHOT_FILES, help="pattern of the files to read")
 
     parser = ArgumentParser(prog="roomtally", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
@@ -169,16 +199,18 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(handler=handler)
         return subparser
 
-    run = command("run", _run, warehouse, drop_folder)
+    run = command("run", _run, snapshot)
     run.add_argument("--publish-to", required=True, help="folder or bucket for the published CSV")
     run.add_argument("--object-name", default=PUBLISHED_OBJECT)
     run.add_argument("--allow-empty", action="store_true", help="accept a folder without records")
     command("check", _check, drop_folder)
-    command("load", _load, warehouse, drop_folder)
+    command("drift", _drift, snapshot)
+    command("load", _load, snapshot)
     command("purge", _purge, warehouse)
     command("questions", _questions, warehouse)
     command("import-history", _import_history, warehouse).add_argument("--calendars", required=True)
     command("merge", _merge, warehouse)
+    command("reports", _reports, warehouse)
     backlog = command("backfill", _backfill, warehouse)
     backlog.add_argument("--feed", required=True, help="Parquet table of delivered records")
     backlog.add_argument("--stop-after", type=int, metavar="SNAPSHOTS")
@@ -187,6 +219,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--inbox", required=True, help="CSV files for landing, else feed Parquet")
     stream.add_argument("--files-per-batch", type=int, default=10_000)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '10 minutes'")
+    command("unused", _unused, warehouse)
     query = command("query", _query)
     query.add_argument("name", choices=sorted(available_queries()), metavar="NAME")
     query.add_argument("--tables", required=True, help="folder of the input tables")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 NUMBER_PATTERN = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+# A greater review count is taken for a fault in the data.
+MOST_REVIEWS = 100_000
 
 
 def _cast_if_matching(column: str, pattern: str, data_type: str) -> Column:
@@ -40,3 +42,9 @@ def parse_date(column: str) -> Column:
 def parse_month(column: str) -> Column:
     """The first day of the month of :func:`parse_date`."""
     return F.trunc(parse_date(column), "month")
+
+
+def plausible_reviews() -> Column:
+    """A listing's review count, for estimates: null unless it lies from 0 to ``MOST_REVIEWS``."""
+    count = parse_long("number_of_reviews")
+    return F.when(count.between(0, MOST_REVIEWS), count)

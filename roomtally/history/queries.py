@@ -6,7 +6,7 @@ location in the shared working folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtally.history import calendars, timelines
+from roomtally.history import calendars, market, timelines
 from roomtally.history.backfill import backfill, merged_snapshots
 from roomtally.history.merge import MergeCounts, import_history, merge_snapshot, open_history
 from roomtally.history.monthly_report import open_monthly_report, refresh_monthly_report
@@ -96,3 +96,13 @@ def delisted_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The listings that have history but are gone from the snapshot."""
     listings = read_input(spark, sf_dir, "listings")
     return timelines.delisted_listings(read_input(spark, sf_dir, "calendars"), listings)
+
+
+def month_end_market(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The listings on the market at each month's end, also those not scraped in that month."""
+    return market.month_end_market(read_input(spark, sf_dir, "calendars"))
+
+
+def booking_curve(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the share of taken days changes from the coming month to the rest of the year."""
+    return market.booking_curve(read_input(spark, sf_dir, "calendars"))

@@ -3,9 +3,12 @@
 from roomtally.schema import AVAILABILITY, CALENDAR_PAYLOAD, CALENDARS, HORIZONS, RATE
 from roomtally.sql import (
     SCRAPE_DATE,
+    SCRAPE_MONTH,
     calendar_rows,
     greatest_first,
     hundredths,
+    mean_rate,
+    nearest_integer,
     room_type_rates,
     winning_rows,
 )
@@ -126,3 +129,38 @@ DELISTED_LISTINGS = f"""
 SELECT listing_id, count(*) AS history_rows, min({SCRAPE_DATE}) AS first_date,
     max({SCRAPE_DATE}) AS last_date
 FROM calendars ANTI JOIN (SELECT id FROM listings) ON id = listing_id GROUP BY listing_id"""
+
+MONTH_END_MARKET = f"""
+WITH month_ends AS (
+    SELECT *, last_day(scrape_date + to_months(unnest([0, 1, 2, 3, 4]))) AS month_end
+    FROM {_DATED}),
+standing AS (
+    SELECT * FROM month_ends
+    WHERE month_end - scrape_date <= 120
+        AND month_end <= (SELECT last_day(max(scrape_date)) FROM {_DATED})
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY listing_id, month_end ORDER BY scrape_date DESC, calendar_last_scraped DESC))
+SELECT date_trunc('month', month_end)::DATE AS mois, room_type, count(*) AS listings,
+    count(*) FILTER (availability_365 = 0) AS closed_calendars,
+    {mean_rate("availability_30", 30)} AS mean_rate_30_pct
+FROM standing GROUP BY 1, 2"""
+
+
+def _taken_pct(free_days: str, length: int) -> str:
+    taken = f"(sum({length} - {free_days}) FILTER (consistent) * 10000)"
+    return f"{nearest_integer(taken, f'count(*) FILTER (consistent) * {length}')} / 100"
+
+
+BOOKING_CURVE = f"""
+SELECT {SCRAPE_MONTH} AS mois_scraping, room_type, count(*) AS scrapes,
+    count(*) FILTER (consistent) AS consistent_scrapes,
+    {_taken_pct("month_1", 30)} AS taken_1_30_pct, {_taken_pct("month_2", 30)} AS taken_31_60_pct,
+    {_taken_pct("month_3", 30)} AS taken_61_90_pct, {_taken_pct("rest", 275)} AS taken_91_365_pct
+FROM (SELECT *, availability_30::HUGEINT AS month_1,
+          availability_60::HUGEINT - availability_30 AS month_2,
+          availability_90::HUGEINT - availability_60 AS month_3,
+          availability_365::HUGEINT - availability_90 AS rest,
+          month_1 BETWEEN 0 AND 30 AND month_2 BETWEEN 0 AND 30 AND month_3 BETWEEN 0 AND 30
+              AND rest BETWEEN 0 AND 275 AS consistent
+      FROM calendars)
+GROUP BY 1, 2"""

@@ -41,7 +41,8 @@ def _month_equations(scrapes: DataFrame, months: Column) -> list[Row]:
     schedule = F.transform(
         "visits", lambda visit: F.struct(visit.mois, visit.observations / listings.scrapes)
     )
-    rows = listings.withColumn("schedule", schedule).select("schedule", "own_mean", F.inline("visits"))
+    scheduled = listings.withColumn("schedule", schedule)
+    rows = scheduled.select("schedule", "own_mean", F.inline("visits"))
     # Listings that were scraped in the same months have the same shares, and are summed first.
     schedules = rows.groupBy("mois", "schedule").agg(
         F.sum("observations").alias("observations"),

@@ -8,20 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions.labels import is_set, is_truthy, parse_flag
-from roomtally.functions.parsing import parse_long
+from roomtally.functions.parsing import parse_long, plausible_reviews
 from roomtally.models.features import plausible_rate
 from roomtally.reports.hosts import hosted
 from roomtally.session import side_by_side
 from roomtally.workspace import materialize
 
-# A greater review count is taken for a fault in the data.
-_MOST_REVIEWS = 100_000
-
 
 def host_features(listings: DataFrame) -> DataFrame:
     """Each host's ``is_superhost``, null if no listing says, and ``features`` free of that flag."""
-    count = parse_long("number_of_reviews")
-    reviews = F.log1p(F.when(count.between(0, _MOST_REVIEWS), count))
+    reviews = F.log1p(plausible_reviews())
     month_rate = plausible_rate(parse_long("availability_30"), 30)
     year_rate = plausible_rate(parse_long("availability_365"), 365)
     features = [

@@ -1,4 +1,4 @@
-"""Exact medians and shares of a total."""
+"""Exact medians, quantiles and shares of a total."""
 
 from collections.abc import Sequence
 
@@ -14,9 +14,9 @@ def histogram(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> DataF
     return values.groupBy(*keys, "value").agg(F.count("*").alias("frequency"))
 
 
-def histogram_median() -> Column:
-    """Aggregate over a :func:`histogram`: the exact median, the two middle values averaged."""
-    return F.percentile("value", 0.5, F.col("frequency"))
+def histogram_quantiles(fractions: float | list[float]) -> Column:
+    """Aggregate over a :func:`histogram`: exact quantiles, interpolated between two values."""
+    return F.percentile("value", fractions, F.col("frequency"))
 
 
 def exact_median(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> DataFrame:
@@ -27,7 +27,7 @@ def exact_median(rows: DataFrame, value: Column, keys: Sequence[str] = ()) -> Da
     """
     count = F.coalesce(F.sum("frequency"), F.lit(0)).alias("count")
     groups = histogram(rows, value, keys).groupBy(*keys)
-    return groups.agg(count, histogram_median().alias("median"))
+    return groups.agg(count, histogram_quantiles(0.5).alias("median"))
 
 
 def share_of_total(groups: DataFrame, count: str) -> Column:

@@ -67,8 +67,9 @@ def classify_changes(
 ) -> DataFrame:
     """Add to each incoming row its ``change``, and as ``stored`` the values it was compared with.
 
-    Both sides have one row per key. By default any difference replaces; null equals null.
+    Both sides have one row per key, and neither is broadcast. By default any difference replaces;
+    null equals null.
     """
-    before = stored.select(*keys, F.struct(*compared).alias("stored"))
+    before = stored.select(*keys, F.struct(*compared).alias("stored")).hint("merge")
     change = change_label(F.struct(*compared), F.col("stored"), replaces)
     return incoming.join(before, list(keys), "left").withColumn("change", change)

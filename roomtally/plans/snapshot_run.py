@@ -24,7 +24,7 @@ from roomtally.reports.reviews import median_reviews, median_reviews_by_host_cat
 from roomtally.session import side_by_side
 from roomtally.sources.csv_writer import Publication, publish_csv
 from roomtally.sources.dialect import CsvDialect
-from roomtally.sources.drop_folder import read_snapshot
+from roomtally.sources.drop_folder import SNAPSHOT_FILES, read_snapshot
 from roomtally.sources.tables import LoadCounts, replace_rows, write_table
 
 log = logging.getLogger(__name__)
@@ -83,6 +83,7 @@ def run_snapshot(
     *,
     object_name: str = PUBLISHED_OBJECT,
     dialect: CsvDialect = CsvDialect(),
+    pattern: str = SNAPSHOT_FILES,
     allow_empty: bool = False,
     on_step: Callable[[Step], None] = log.info,
 ) -> RunResult:
@@ -92,7 +93,7 @@ def run_snapshot(
     ``allow_empty`` is set it fails the run before anything is replaced. ``on_step`` hears of the
     run's progress, and may raise to stop it.
     """
-    snapshot = read_snapshot(warehouse.spark, drop_folder, dialect)
+    snapshot = read_snapshot(warehouse.spark, drop_folder, dialect, pattern)
     if not allow_empty and snapshot.isEmpty():
         raise ValueError(f"No records in {drop_folder}")
     load = replace_rows(snapshot, warehouse.listings_location)

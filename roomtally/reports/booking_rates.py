@@ -41,9 +41,13 @@ def unavailability_by_room_type(listings: DataFrame) -> DataFrame:
 
 
 def _current_neighbourhoods(listings: DataFrame) -> DataFrame:
-    """Where each id lies now. Repeats become a count of ``copies``, so that no join key is hot."""
+    """Where each id lies now. Repeats become a count of ``copies``, so that no join key is hot.
+
+    Snapshot and history both grow with the market, so the hint keeps Spark from broadcasting
+    either of them because its compressed files look small.
+    """
     places = listings.groupBy(F.col("id").alias("listing_id"), neighbourhood())
-    return places.agg(F.count("*").alias("copies"))
+    return places.agg(F.count("*").alias("copies")).hint("merge")
 
 
 def history_with_neighbourhood(calendars: DataFrame, listings: DataFrame) -> DataFrame:

@@ -1,7 +1,5 @@
 """An audit of the values that the lenient reports would silently drop or misread."""
 
-from functools import reduce
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -67,9 +65,12 @@ def verdict_counts(listings: DataFrame) -> DataFrame:
 
 def faulty_listings(listings: DataFrame) -> DataFrame:
     """The listings with a malformed or out-of-range value, and their ``columns_at_fault``."""
-    faults = {name: is_present(name) & ~rule.valid.eqNullSafe(True) for name, rule in _rules().items()}
+    faults = {
+        name: is_present(name) & ~rule.valid.eqNullSafe(True) for name, rule in _rules().items()
+    }
     names = F.concat_ws(",", *(F.when(fault, name) for name, fault in faults.items()))
-    return listings.where(reduce(or_, faults.values())).withColumn("columns_at_fault", names)
+    # Exploding drops the rows without a fault. A filter would check every value a second time.
+    return listings.withColumn("columns_at_fault", F.explode(F.array_remove(F.array(names), "")))
 
 
 def audit_listings(listings: DataFrame, faulty_table: str) -> DataFrame:

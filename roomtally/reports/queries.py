@@ -5,8 +5,20 @@ What these jobs store goes to a new location in the shared working folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtally.reports import booking_rates, hosts, listings, quality, questions, reviews, scorecards
+from roomtally.reports import (
+    booking_rates,
+    drift,
+    hosts,
+    listings,
+    prices,
+    quality,
+    questions,
+    reviews,
+    scorecards,
+)
+from roomtally.sources.archive import restore_folder
 from roomtally.sources.csv_writer import publish_csv, read_published
+from roomtally.sources.drop_folder import read_snapshot
 from roomtally.sources.tables import read_input
 from roomtally.workspace import new_location
 
@@ -162,6 +174,18 @@ def market_subtotals(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scorecards.market_subtotals(_snapshot(spark, sf_dir))
 
 
+def price_quartiles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exact quartiles of the nightly price by neighbourhood and room type."""
+    return prices.price_quartiles(_snapshot(spark, sf_dir))
+
+
+def delivery_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far the drop folder's categories and flags have moved from the loaded snapshot's."""
+    folder = restore_folder(read_input(spark, sf_dir, "drop_files"))
+    delivered = read_snapshot(spark, folder, columns=drift.WATCHED_COLUMNS)
+    return drift.delivery_drift(_snapshot(spark, sf_dir), delivered)
+
+
 def listing_quality_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the unusable values of each column, and set the affected rows aside."""
     return quality.audit_listings(_snapshot(spark, sf_dir), new_location(spark, "faulty-listings"))

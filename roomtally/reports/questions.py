@@ -58,8 +58,8 @@ def answer_questions(listings: DataFrame) -> DataFrame:
             _figure(5, "reviews", "number_of_reviews_int", "id", ("name", "listing_url")),
         ),
         _figures(
-            large_hosts(listings),
-            _figure(8, "listings", "annonces_dans_collection", "host_id", ("host_name", "host_url")),
+            large_hosts(listings).withColumnRenamed("annonces_dans_collection", "size"),
+            _figure(8, "listings", "size", "host_id", ("host_name", "host_url")),
         ),
         _figures(
             host_totals(listings),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roomtally.functions.labels import is_present, neighbourhood, or_unknown
 from roomtally.functions.parsing import parse_long
 from roomtally.functions.rates import mean_rate
-from roomtally.operators.aggregates import exact_median, histogram, histogram_median
+from roomtally.operators.aggregates import exact_median, histogram, histogram_quantiles
 from roomtally.reports.hosts import host_totals
 from roomtally.reports.listings import listing_totals
 
@@ -46,7 +46,7 @@ def neighbourhood_scorecard(listings: DataFrame) -> DataFrame:
 
 
 def _market_cube(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate at all four levels. The keys come as a struct, which joins even with nulls in it."""
+    """Aggregate at all four levels. The keys come as a struct, which joins despite nulls."""
     grain = F.get(F.lit(list(_GRAINS)), F.grouping_id().cast("int")).alias("grain")
     keys = ("grain", "quartier", "room_type")
     cells = rows.cube("quartier", "room_type").agg(grain, *aggregates)
@@ -66,6 +66,6 @@ def market_subtotals(listings: DataFrame) -> DataFrame:
         F.count_distinct(F.when(is_present("host_id"), F.col("host_id"))).alias("hosts"),
     )
     reviews = histogram(rows, parse_long("number_of_reviews"), ["quartier", "room_type"])
-    medians = _market_cube(reviews, histogram_median().alias("median_reviews"))
+    medians = _market_cube(reviews, histogram_quantiles(0.5).alias("median_reviews"))
     cells = sizes.join(medians, "cell", "left")
     return cells.select("cell.*", "listing_rows", "hosts", "median_reviews")

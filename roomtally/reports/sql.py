@@ -4,7 +4,9 @@ from roomtally.schema import AVAILABILITY
 from roomtally.sql import (
     HOST_CATEGORY,
     IS_INSTANT,
+    PRICE,
     QUARTIER,
+    ROOM_TYPE,
     SCRAPE_DATE,
     SCRAPE_MONTH,
     hundredths,
@@ -41,7 +43,8 @@ FROM listings"""
 LISTINGS_BY_PROPERTY_TYPE = "SELECT property_type, count(*) AS count FROM listings GROUP BY 1"
 
 LISTINGS_BY_NEIGHBOURHOOD = f"""
-SELECT quartier, nombre_logements, {percentage("nombre_logements", "total")} AS pourcentage_logements
+SELECT quartier, nombre_logements,
+    {percentage("nombre_logements", "total")} AS pourcentage_logements
 FROM (SELECT {QUARTIER} AS quartier, count(*) AS nombre_logements, sum(count(*)) OVER () AS total
       FROM listings GROUP BY 1)
 ORDER BY nombre_logements DESC, quartier"""
@@ -50,8 +53,7 @@ TYPED_LISTINGS = f"""
 SELECT id, {SCRAPE_DATE} AS scrape_date, {SCRAPE_MONTH} AS scrape_month,
     {", ".join(AVAILABILITY.values())}, number_of_reviews,
     coalesce(TRY_CAST(number_of_reviews AS INTEGER), 0) AS number_of_reviews_int,
-    CASE WHEN regexp_full_match(price, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?')
-        THEN TRY_CAST(price AS DOUBLE) END AS price,
+    {PRICE} AS price,
     coalesce(has_availability = 't', false) AS is_available,
     coalesce({IS_INSTANT}, false) AS is_instant, {HOST_CATEGORY} AS categorie_hote
 FROM {_TYPED}"""
@@ -157,8 +159,9 @@ SELECT listing_id, calendar_last_scraped, {SCRAPE_MONTH} AS mois, quartier,
 FROM calendars LEFT JOIN (SELECT id, {QUARTIER} AS quartier FROM listings) ON id = listing_id"""
 
 NEIGHBOURHOOD_SCORECARD = f"""
-SELECT quartier, listing_rows, available_rows, {percentage("instant", "listing_rows")} AS instant_pct,
-    hosts, {percentage("superhosts", "hosts")} AS superhost_pct, median_reviews, mean_rate_30_pct
+SELECT quartier, listing_rows, available_rows,
+    {percentage("instant", "listing_rows")} AS instant_pct, hosts,
+    {percentage("superhosts", "hosts")} AS superhost_pct, median_reviews, mean_rate_30_pct
 FROM (SELECT {QUARTIER} AS quartier, count(*) AS listing_rows,
           count(*) FILTER (has_availability = 't') AS available_rows,
           count(*) FILTER ({IS_INSTANT}) AS instant, count(DISTINCT nullif(host_id, '')) AS hosts,
@@ -173,10 +176,17 @@ SELECT CASE WHEN quartier IS NULL AND room_type IS NULL THEN 'total'
         ELSE 'both' END AS grain,
     quartier, room_type, count(*) AS listing_rows, count(DISTINCT nullif(host_id, '')) AS hosts,
     {_MEDIAN_REVIEWS} AS median_reviews
-FROM (SELECT {QUARTIER} AS quartier, coalesce(room_type, 'inconnu') AS room_type, host_id,
+FROM (SELECT {QUARTIER} AS quartier, {ROOM_TYPE} AS room_type, host_id,
           number_of_reviews FROM {_TYPED})
 GROUP BY CUBE (quartier, room_type) HAVING count(*) > 0"""
 
+PRICE_QUARTILES = f"""
+SELECT {QUARTIER} AS quartier, {ROOM_TYPE} AS room_type, count(*) AS priced_rows,
+    quantile_cont(cents, 0.25) / 100 AS price_q1, quantile_cont(cents, 0.5) / 100 AS price_median,
+    quantile_cont(cents, 0.75) / 100 AS price_q3
+FROM (SELECT *, round_even({PRICE} * 100, 0) AS cents FROM listings)
+WHERE cents BETWEEN 1 AND 10000000 GROUP BY 1, 2"""
+
 
 def _audit_row(column: str, well_formed: str, in_range: str = "true") -> str:
     return f"""

@@ -1,6 +1,7 @@
 """The drop folder, where a snapshot is delivered as CSV files: listing, checking and loading."""
 
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,13 +16,14 @@ from roomtally.sources.dialect import CsvDialect
 from roomtally.sources.files import File, list_files, open_file
 from roomtally.sources.tables import LoadCounts, replace_rows
 
+SNAPSHOT_FILES = "*.csv"
 # More different header names than this mean that files came without a header.
 MAX_COLUMNS = 10_000
 
 
-def snapshot_files(spark: SparkSession, folder: str) -> list[File]:
-    """The files of the snapshot in load order: those directly in the folder that end in .csv."""
-    return [file for file in list_files(spark, folder) if file.name.endswith(".csv")]
+def snapshot_files(spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES) -> list[File]:
+    """The snapshot's files in load order: those directly in the folder that match ``pattern``."""
+    return [file for file in list_files(spark, folder) if fnmatchcase(file.name, pattern)]
 
 
 def list_drop_folder(
@@ -104,15 +106,28 @@ def _table_columns(headers: DataFrame) -> dict[str, str]:
 
 
 def read_snapshot(
-    spark: SparkSession, folder: str, dialect: CsvDialect = CsvDialect()
+    spark: SparkSession,
+    folder: str,
+    dialect: CsvDialect = CsvDialect(),
+    pattern: str = SNAPSHOT_FILES,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
-    """All records of the snapshot as text: their file, the listing columns, then any others."""
-    files = snapshot_files(spark, folder)
+    """All records of the snapshot as text: their file, the listing columns, then any others.
+
+    Naming the ``columns`` to read saves the look at all headers, and carrying the other cells.
+    """
+    files = snapshot_files(spark, folder, pattern)
+    if columns is not None:
+        return read_records(spark, files, {name: name for name in columns}, dialect)
     return read_records(spark, files, _table_columns(read_headers(spark, files, dialect)), dialect)
 
 
 def load_snapshot(
-    spark: SparkSession, folder: str, table: str, dialect: CsvDialect = CsvDialect()
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    dialect: CsvDialect = CsvDialect(),
+    pattern: str = SNAPSHOT_FILES,
 ) -> LoadCounts:
     """Replace the rows of the listings table with the snapshot, creating the table if absent."""
-    return replace_rows(read_snapshot(spark, folder, dialect), table)
+    return replace_rows(read_snapshot(spark, folder, dialect, pattern), table)

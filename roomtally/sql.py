@@ -7,6 +7,7 @@ two. No job runs these statements.
 from roomtally.schema import AVAILABILITY, CALENDAR_PAYLOAD, HORIZONS, MEAN_RATE
 
 QUARTIER = "coalesce(neighbourhood_cleansed, 'inconnu')"
+ROOM_TYPE = "coalesce(room_type, 'inconnu')"
 IS_INSTANT = "lower(instant_bookable) IN ('t', 'true', '1', 'yes', 'y')"
 HOST_CATEGORY = """CASE lower(host_is_superhost)
     WHEN 't' THEN 'superhost' WHEN 'f' THEN 'non_superhost' ELSE 'inconnu' END"""
@@ -15,6 +16,8 @@ SCRAPE_DATE = """CASE
         AND calendar_last_scraped NOT LIKE '0000%'
     THEN try_strptime(calendar_last_scraped, '%Y-%m-%d')::DATE END"""
 SCRAPE_MONTH = f"date_trunc('month', {SCRAPE_DATE})::DATE"
+PRICE = """CASE WHEN regexp_full_match(price, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?')
+    THEN TRY_CAST(price AS DOUBLE) END"""
 
 
 def integer(text: str, data_type: str = "BIGINT") -> str:
@@ -82,7 +85,8 @@ def top_ten_neighbourhoods(rows: str) -> str:
     """The monthly ranking of rows that have ``mois``, ``quartier`` and ``availability_30``."""
     return f"""
         SELECT *, row_number() OVER (
-            PARTITION BY mois ORDER BY taux_moyen_reservation_estime_pct DESC, quartier) AS rang_mois
+            PARTITION BY mois ORDER BY taux_moyen_reservation_estime_pct DESC, quartier
+        ) AS rang_mois
         FROM (SELECT mois, quartier, count(*) AS nombre_logements,
                   {mean_rate("availability_30", 30)} AS taux_moyen_reservation_estime_pct
               FROM {rows} GROUP BY 1, 2)

@@ -13,7 +13,9 @@ from roomtally.sources.versioned import VersionedTable
 STALE_AFTER_DAYS = 7
 
 _KINDS = ("keyless", "undated", "stale", "fresh")
-_ARRIVALS = StructType(fields(DateType(), "delivery_day") + fields(LongType(), "delivered", *_KINDS))
+_ARRIVALS = StructType(
+    fields(DateType(), "delivery_day") + fields(LongType(), "delivered", *_KINDS)
+)
 _SECONDS_PER_DAY = 86_400
 
 

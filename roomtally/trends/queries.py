@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.sources.tables import read_input, write_table
-from roomtally.trends import host_groups, snapshots, turnover
+from roomtally.trends import host_groups, let_nights, snapshots, turnover
 from roomtally.workspace import new_location
 
 
@@ -28,6 +28,11 @@ def snapshot_churn(spark: SparkSession, sf_dir: str) -> DataFrame:
     return turnover.snapshot_churn(read_input(spark, sf_dir, "listing_feed"))
 
 
+def listing_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The share of each snapshot's new listings that later snapshots still have."""
+    return turnover.listing_retention(read_input(spark, sf_dir, "listing_feed"))
+
+
 def superhost_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hosts who gain, keep or lose superhost status between consecutive snapshots."""
     return turnover.superhost_transitions(read_input(spark, sf_dir, "listing_feed"))
@@ -36,3 +41,8 @@ def superhost_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def linked_host_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of host accounts that passed listings between them."""
     return host_groups.linked_host_groups(read_input(spark, sf_dir, "listing_feed"))
+
+
+def estimated_let_nights(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nights a year that listings are let, judged by new reviews, and how many exceed 120."""
+    return let_nights.estimated_let_nights(read_input(spark, sf_dir, "listing_feed"))

@@ -3,8 +3,11 @@
 from roomtally.sql import (
     IS_INSTANT,
     QUARTIER,
+    ROOM_TYPE,
+    SCRAPE_DATE,
     SCRAPE_MONTH,
     greatest_first,
+    nearest_integer,
     percentage,
     top_ten_neighbourhoods,
     with_integers,
@@ -30,8 +33,8 @@ LISTING_VERSIONS = f"""
 WITH states AS (
     SELECT *, [host_id, neighbourhood_cleansed, room_type] AS state
     FROM listing_feed WHERE id IS NOT NULL
-    QUALIFY 1 = row_number() OVER (PARTITION BY id, snapshot_no
-        ORDER BY {greatest_first("delivered_at", "host_id", "neighbourhood_cleansed", "room_type")})),
+    QUALIFY 1 = row_number() OVER (PARTITION BY id, snapshot_no ORDER BY
+        {greatest_first("delivered_at", "host_id", "neighbourhood_cleansed", "room_type")})),
 starts AS (
     SELECT * FROM states
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY id ORDER BY snapshot_no))
@@ -42,8 +45,8 @@ FROM starts WINDOW w AS (PARTITION BY id ORDER BY snapshot_no)"""
 TOP_NEIGHBOURHOODS_AS_SCRAPED = top_ten_neighbourhoods(f"""(
     SELECT {SCRAPE_MONTH} AS mois, {QUARTIER} AS quartier, availability_30 FROM {_TYPED}
     WHERE id IS NOT NULL AND mois IS NOT NULL AND availability_30 IS NOT NULL
-    QUALIFY 1 = row_number() OVER (PARTITION BY id, calendar_last_scraped
-        ORDER BY {greatest_first("snapshot_no", "delivered_at", "availability_30", "quartier")}))""")
+    QUALIFY 1 = row_number() OVER (PARTITION BY id, calendar_last_scraped ORDER BY
+        {greatest_first("snapshot_no", "delivered_at", "availability_30", "quartier")}))""")
 
 SNAPSHOT_CHURN = """
 WITH snapshots AS (
@@ -63,6 +66,15 @@ SELECT snapshot_no, listed, kept, added, listed - kept - added AS returned,
     listed_before - kept AS removed
 FROM counts"""
 
+LISTING_RETENTION = f"""
+WITH firsts AS (
+    SELECT id, min(snapshot_no) AS first_snapshot,
+        count(*) OVER (PARTITION BY min(snapshot_no)) AS at_start
+    FROM listing_feed WHERE id IS NOT NULL GROUP BY id)
+SELECT first_snapshot, snapshot_no, count(DISTINCT id) AS listings,
+    {percentage("count(DISTINCT id)", "at_start")} AS retained_pct
+FROM listing_feed JOIN firsts USING (id) GROUP BY first_snapshot, snapshot_no, at_start"""
+
 SUPERHOST_TRANSITIONS = """
 WITH statuses AS (
     SELECT snapshot_no, dense_rank() OVER (ORDER BY snapshot_no) AS place, host_id,
@@ -89,3 +101,22 @@ SELECT host_id, group_id, group_hosts, group_listings, group_listings > 100 AS i
 FROM members JOIN (
     SELECT group_id, count(DISTINCT host_id) AS group_hosts, count(DISTINCT id) AS group_listings
     FROM members JOIN holdings USING (host_id) GROUP BY group_id) USING (group_id)"""
+
+ESTIMATED_LET_NIGHTS = f"""
+WITH usable AS (
+    SELECT id, {SCRAPE_DATE} AS day, snapshot_no, delivered_at, number_of_reviews AS reviews,
+        {QUARTIER} AS quartier, {ROOM_TYPE} AS room_type
+    FROM {_TYPED} WHERE id IS NOT NULL AND day IS NOT NULL AND reviews BETWEEN 0 AND 100000),
+latest AS (
+    SELECT *, day - first(day) OVER w AS observed, reviews - first(reviews) OVER w AS gained
+    FROM usable
+    WINDOW w AS (
+        PARTITION BY id ORDER BY day, snapshot_no, delivered_at, reviews, quartier, room_type)
+    QUALIFY lead(day) OVER w IS NULL)
+SELECT quartier, room_type, count(*) AS listings,
+    {nearest_integer("sum(nights) * 100", "count(*)")} / 100 AS mean_nights,
+    count(*) FILTER (nights > 120) AS over_limit,
+    {percentage("over_limit", "count(*)")} AS over_limit_pct
+FROM (SELECT *, least(gained * 6 * 365 // observed, 365) AS nights
+      FROM latest WHERE observed >= 180 AND gained >= 0)
+GROUP BY 1, 2"""

@@ -7,6 +7,7 @@ the list of snapshots, however many records a listing or host has.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roomtally.functions.rates import percentage
 from roomtally.reports.hosts import host_sizes
 
 ABSENT = "absent"
@@ -17,7 +18,7 @@ def _sum_if(condition: Column) -> Column:
 
 
 def _with_adjacent_snapshots(tally: DataFrame) -> DataFrame:
-    """Add each snapshot's ``predecessor`` and ``successor`` to a tally of a few rows per snapshot."""
+    """Add the ``predecessor`` and ``successor`` to a tally that has a few rows per snapshot."""
     in_order = Window.orderBy(F.col("snapshot_no").cast("decimal(20,0)"))
     earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
     later = in_order.rangeBetween(1, Window.unboundedFollowing)
@@ -45,6 +46,16 @@ def snapshot_churn(feed: DataFrame) -> DataFrame:
     return churn.withColumn("removed", listed_before - churn.kept)
 
 
+def listing_retention(feed: DataFrame) -> DataFrame:
+    """How many of the listings that first appeared in a snapshot are in each later one."""
+    appearances = feed.dropna(subset="id").select("id", "snapshot_no").distinct()
+    cohort = F.min("snapshot_no").over(Window.partitionBy("id"))
+    cohorts = appearances.withColumn("first_snapshot", cohort)
+    present = cohorts.groupBy("first_snapshot", "snapshot_no").agg(F.count("*").alias("listings"))
+    at_start = F.max("listings").over(Window.partitionBy("first_snapshot"))
+    return present.withColumn("retained_pct", percentage(present.listings, at_start))
+
+
 def _transition(snapshot: Column, before: Column, after: Column) -> Column:
     return F.struct(
         snapshot.alias("snapshot_no"), before.alias("from_status"), after.alias("to_status")

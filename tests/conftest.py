@@ -20,7 +20,7 @@ def spark() -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Jobs this short end before the optimising compiler would have paid for itself.
+            # On jobs this short, the optimising compiler only takes cores from the tests.
             "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
@@ -49,7 +49,19 @@ def empty_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def markets(sample_tables: str, odd_tables: str, empty_tables: str) -> dict[str, str]:
+    """The three folders of input tables, by name."""
+    return {"sample": sample_tables, "odd": odd_tables, "empty": empty_tables}
+
+
 @pytest.fixture(params=["sample", "odd", "empty"])
-def tables(request: pytest.FixtureRequest) -> str:
-    """Each of the three folders of input tables in turn."""
-    return request.getfixturevalue(f"{request.param}_tables")
+def market(request: pytest.FixtureRequest) -> str:
+    """The name of each of the ``markets`` in turn."""
+    return request.param
+
+
+@pytest.fixture
+def tables(markets: dict[str, str], market: str) -> str:
+    """The folder of each of the ``markets`` in turn."""
+    return markets[market]

@@ -8,7 +8,10 @@ from typing import Any
 
 from roomtally.schema import AVAILABILITY, LISTING_COLUMNS
 
-TEXTS = [None, "", " ", "NULL", "a,b", 'say "hi"', '"', "two\nlines", "back\\slash\\", " pad ", "#1"]
+TEXTS = [
+    *(None, "", " ", "NULL", "a,b", 'say "hi"', '"'),
+    *("two\nlines", "back\\slash\\", " pad ", "#1"),
+]
 CATEGORIES = [None, "", "inconnu", "Loft", "loft", "Loft ", "Opéra", "Ope\u0301ra", "ｚ", "🏠"]
 FLAGS = [None, "", "t", "t", "f", "f", "T", "F", "true", "tRuE", "Yes", "y", "1", "0", " t", "t\n"]
 INTEGERS = [

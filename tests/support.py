@@ -1,9 +1,11 @@
 """Building small tables, and plain Python and DuckDB readings of them to compare with."""
 
 import csv
+import inspect
 import io
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -12,6 +14,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -114,6 +117,20 @@ def partition_sizes(result: DataFrame) -> list[int]:
     return list(Counter(rows(result.select(F.spark_partition_id()))).values())
 
 
+def run_ahead(request: pytest.FixtureRequest, test: Callable, job: Callable) -> Callable:
+    """Run ``job`` for all selected cases of ``test`` at once, as small jobs leave most cores idle.
+
+    ``job`` takes parameters of the test by their names. The result is called like ``job``, and
+    returns or raises what it did.
+    """
+    names = inspect.signature(job).parameters
+    selected = [item.callspec.params for item in request.session.items if item.obj is test]
+    cases = [tuple(params[name] for name in names) for params in selected]
+    with ThreadPoolExecutor(6) as pool:
+        outcomes = {case: pool.submit(job, *case) for case in cases}
+    return lambda *case: outcomes[case].result()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

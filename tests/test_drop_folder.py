@@ -128,6 +128,12 @@ def test_other_columns_are_stored_under_names_that_do_not_clash(spark, tmp_path)
     }
 
 
+def test_a_load_can_be_narrowed_to_some_files_and_columns(spark, tmp_path):
+    folder = write_files(tmp_path, {"lyon.csv": "id\n1\n", "paris.csv": "name,id\na,2\nb,\n"})
+    records = drop_folder.read_snapshot(spark, folder, pattern="p*.csv", columns=["id", "price"])
+    assert bag(records) == {("paris.csv", "2", None): 1, ("paris.csv", None, None): 1}
+
+
 def test_files_with_awkward_names_and_very_long_cells_load(spark, tmp_path):
     description = "long, " * 200_000
     names = ["_first.csv", ".second.csv", "a:b*{c}.csv", "x%20y.gz.csv"]
@@ -148,9 +154,10 @@ def test_an_encoding_that_cannot_be_cut_is_read_whole(spark, tmp_path):
 
 def test_a_faulty_file_fails_a_load_but_not_the_check_of_the_others(spark, tmp_path):
     # Deliberately corrupted files, made up for the test.
-    files = {"good.csv": b"id\n1\n", "binary.csv": b"\xff\xfe\x00,\n\x80\n", "open.csv": b'id\n"1,2'}
-    folder = write_files(tmp_path, files)
-    verdicts = drop_folder.validate_drop_files(spark, folder, ["id"]).select("file_name", "is_valid")
+    faulty = {"binary.csv": b"\xff\xfe\x00,\n\x80\n", "open.csv": b'id\n"1,2'}
+    folder = write_files(tmp_path, {"good.csv": b"id\n1\n", **faulty})
+    checked = drop_folder.validate_drop_files(spark, folder, ["id"])
+    verdicts = checked.select("file_name", "is_valid")
     assert dict(rows(verdicts)) == {"good.csv": True, "binary.csv": False, "open.csv": True}
     with pytest.raises(PythonException, match="binary.csv is not valid utf-8"):
         drop_folder.read_snapshot(spark, folder).collect()

@@ -107,7 +107,8 @@ def test_fewer_points_than_segments(spark):
 
 def test_every_host_is_scored(spark, tables):
     labels = """
-        SELECT host_id, bool_or(CASE lower(host_is_superhost) WHEN 't' THEN true WHEN 'f' THEN false END)
+        SELECT host_id,
+            bool_or(CASE lower(host_is_superhost) WHEN 't' THEN true WHEN 'f' THEN false END)
         FROM listings WHERE host_id <> '' GROUP BY host_id"""
     scored = queries.predict_superhost(spark, tables)
     assert bag(scored.drop("score")) == bag(run_sql(tables, labels))

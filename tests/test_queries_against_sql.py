@@ -5,7 +5,7 @@ from inspect import getmembers, isfunction
 
 import pytest
 
-from tests.support import bag, rows, run_sql
+from tests.support import bag, rows, run_ahead, run_sql
 
 SORTED = {
     "large_hosts",
@@ -25,12 +25,23 @@ def stated_queries():
         statements = import_module(f"roomtally.{package}.sql")
         for name, query in getmembers(import_module(f"roomtally.{package}.queries"), isfunction):
             if sql := getattr(statements, name.upper(), None):
-                yield pytest.param(query, sql, id=name)
+                yield query, sql
 
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_sql(spark, tables, query, sql):
-    result, expected = query(spark, tables), run_sql(tables, sql)
-    assert result.columns == expected.column_names
+STATEMENTS = dict(stated_queries())
+
+
+@pytest.fixture(scope="module")
+def result_of(request, spark, markets):
+    def run(query, market):
+        return query(spark, markets[market]).toArrow()
+
+    return run_ahead(request, test_query_matches_sql, run)
+
+
+@pytest.mark.parametrize("query", STATEMENTS)
+def test_query_matches_sql(result_of, query, market, tables):
+    result, expected = result_of(query, market), run_sql(tables, STATEMENTS[query])
+    assert result.column_names == expected.column_names
     compared = rows if query.__name__ in SORTED else bag
     assert compared(result) == compared(expected)

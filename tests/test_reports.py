@@ -75,7 +75,8 @@ def test_a_host_with_exactly_100_listings_is_not_large(spark):
 
 
 def test_neighbourhood_ranking_of_a_small_snapshot(snapshot):
-    assert rows(booking_rates.top_neighbourhoods_by_month(derive_calendars(snapshot), snapshot)) == [
+    ranking = booking_rates.top_neighbourhoods_by_month(derive_calendars(snapshot), snapshot)
+    assert rows(ranking) == [
         (JUNE, "Louvre", 2, 83.34, 1),
         (JUNE, "Opéra", 1, 66.67, 2),
         (JUNE, "inconnu", 1, 16.67, 3),

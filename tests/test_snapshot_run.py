@@ -20,6 +20,7 @@ from tests.support import (
     frame,
     read_table,
     rows,
+    run_ahead,
     run_sql,
     stored_files,
     write_files,
@@ -34,14 +35,30 @@ def after_load(tables, tmp_path):
     return write_tables(tmp_path, listings=records, calendars=read_table(tables, "calendars"))
 
 
-def test_the_run_publishes_the_report_of_the_drop_folder(spark, tables, after_load):
+@pytest.fixture(scope="module")
+def published_report(request, spark, markets):
+    def run(market):
+        return rows(queries.snapshot_run(spark, markets[market]))
+
+    return run_ahead(request, test_the_run_publishes_the_report_of_the_drop_folder, run)
+
+
+def test_the_run_publishes_the_report_of_the_drop_folder(published_report, market, after_load):
     expected = run_sql(after_load, PUBLISH_UNAVAILABILITY_REPORT)
-    assert rows(queries.snapshot_run(spark, tables)) == rows(expected)
+    assert published_report(market) == rows(expected)
+
+
+@pytest.fixture(scope="module")
+def final_history(request, spark, markets):
+    def run(market):
+        return bag(queries.snapshot_run_restart(spark, markets[market]))
+
+    return run_ahead(request, test_a_restarted_run_ends_with_the_merged_history, run)
 
 
-def test_a_restarted_run_ends_with_the_merged_history(spark, tables, after_load):
+def test_a_restarted_run_ends_with_the_merged_history(final_history, market, after_load):
     expected = run_sql(after_load, UPSERT_CALENDAR_HISTORY).select(CALENDARS.names)
-    assert bag(queries.snapshot_run_restart(spark, tables)) == bag(expected)
+    assert final_history(market) == bag(expected)
 
 
 @pytest.fixture(scope="module")
@@ -59,7 +76,8 @@ def warehouse_with_history(spark, folder):
 def outputs_of_a_run(warehouse, drop_folder):
     result = run_snapshot(warehouse, drop_folder, warehouse.location("published"))
     tables = [warehouse.listings(), warehouse.history().read(), result.answers]
-    published = {file.name: file.read_text() for file in Path(warehouse.root, "published").iterdir()}
+    objects = Path(warehouse.root, "published").iterdir()
+    published = {file.name: file.read_text() for file in objects}
     return [*map(bag, [*tables, *result.reports.values()]), published]
 
 
@@ -69,21 +87,30 @@ def uninterrupted(spark, drop_folder, tmp_path_factory):
     return outputs_of_a_run(warehouse, drop_folder)
 
 
-@pytest.mark.parametrize("stop_at", Step)
-def test_a_restart_ends_like_an_uninterrupted_run(
-    spark, drop_folder, tmp_path, uninterrupted, stop_at
-):
-    warehouse, reached = warehouse_with_history(spark, tmp_path), []
+@pytest.fixture(scope="module")
+def restarted(request, spark, drop_folder, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("restarts")
+
+    def stop_and_restart(stop_at):
+        warehouse = warehouse_with_history(spark, folder / stop_at.name)
+
+        def stop(step):
+            if step is stop_at:
+                raise InterruptedError
 
-    def stop(step):
-        reached.append(step)
-        if step is stop_at:
-            raise InterruptedError
+        with pytest.raises(InterruptedError):
+            run_snapshot(warehouse, drop_folder, warehouse.location("published"), on_step=stop)
+        return warehouse.history().read().count(), outputs_of_a_run(warehouse, drop_folder)
 
-    with pytest.raises(InterruptedError):
-        run_snapshot(warehouse, drop_folder, warehouse.location("published"), on_step=stop)
-    assert warehouse.history().read().count() == (9 if Step.MERGED in reached else 2)
-    assert outputs_of_a_run(warehouse, drop_folder) == uninterrupted
+    return run_ahead(request, test_a_restart_ends_like_an_uninterrupted_run, stop_and_restart)
+
+
+@pytest.mark.parametrize("stop_at", Step)
+def test_a_restart_ends_like_an_uninterrupted_run(restarted, uninterrupted, stop_at):
+    history_rows_at_stop, outputs = restarted(stop_at)
+    was_merged = stop_at in (Step.MERGED, Step.REPORTED, Step.PUBLISHED)
+    assert history_rows_at_stop == (9 if was_merged else 2)
+    assert outputs == uninterrupted
 
 
 def test_an_empty_delivery_fails_before_anything_is_replaced(spark, tmp_path):
@@ -109,6 +136,8 @@ def test_commands_for_a_snapshot(command, drop_folder, tmp_path):
     assert "deleted=0, inserted=10" in command("load", "--drop-folder", drop_folder)
     assert "How many listings are there?" in command("questions")
     assert "inserted=8" in command("merge")
+    assert "mediane_nombre_avis" in command("reports")
+    assert "drift_pct" in command("drift", "--drop-folder", drop_folder)
     printed = command("run", "--drop-folder", drop_folder, "--publish-to", str(tmp_path))
     assert "deleted=10, inserted=10" in printed
     assert "unchanged=8" in printed
@@ -120,6 +149,7 @@ def test_commands_for_a_backlog(command, odd_tables):
     assert "imported" in command("import-history", "--calendars", f"{odd_tables}/calendars.parquet")
     printed = command("backfill", "--feed", f"{odd_tables}/listing_feed.parquet", "--stop-after=1")
     assert printed.count("\n|") == 2
+    assert "calendars/data/0000000001-" in command("unused")
 
 
 @pytest.mark.parametrize(
