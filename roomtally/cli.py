@@ -63,8 +63,9 @@ def _show(result: DataFrame) -> None:
 
 def _run(spark: SparkSession, args: Namespace) -> None:
     """Load a snapshot, answer the questions, merge the history, store the reports and publish."""
+    warehouse = Warehouse(spark, args.warehouse)
     result = run_snapshot(
-        Warehouse(spark, args.warehouse),
+        warehouse,
         args.drop_folder,
         args.publish_to,
         object_name=args.object_name,
@@ -73,6 +74,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         allow_empty=args.allow_empty,
     )
     print(result.load, result.merge, result.publication, sep="\n")
+    refresh_monthly_report(warehouse.monthly_report(), warehouse.history())
 
 
 def _check(spark: SparkSession, args: Namespace) -> int:
@@ -129,10 +131,11 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Merge the unfinished snapshots of a stored feed into the history."""
-    history = Warehouse(spark, args.warehouse).history()
+    warehouse = Warehouse(spark, args.warehouse)
     feed = spark.read.schema(LISTING_FEED).parquet(args.feed)
-    backfill(feed, history, stop_after=args.stop_after)
-    _show(merged_snapshots(history))
+    backfill(feed, warehouse.history(), stop_after=args.stop_after)
+    _show(merged_snapshots(warehouse.history()))
+    refresh_monthly_report(warehouse.monthly_report(), warehouse.history())
 
 
 def _stream_writer(warehouse: Warehouse, args: Namespace) -> DataStreamWriter:

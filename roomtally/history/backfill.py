@@ -21,7 +21,7 @@ from roomtally.operators.keyed import (
     classify_changes,
     greatest_per_key,
 )
-from roomtally.operators.upsert import apply_changes
+from roomtally.operators.upsert import apply_changes, stored_candidates
 from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD, DELIVERY_ORDER
 from roomtally.sources.tables import counter_table
 from roomtally.sources.versioned import VersionedTable
@@ -61,7 +61,8 @@ def _merge_together(feed: DataFrame, history: VersionedTable, snapshots: Sequenc
     rows = calendar_rows(feed.where(F.col("snapshot_no").isin(numbers)), keep=DELIVERY_ORDER)
     base, ledger = history.version(), _ledger(history)
     rows_stored = history.read(base).count()
-    with cached(_key_versions(rows, history.read_around(rows, base))) as versions:
+    versions = _key_versions(rows, stored_candidates(history, base, rows, CALENDAR_KEY))
+    with cached(versions):
         steps = versions.groupBy("snapshot_no").agg(*change_counts("step")).collect()
         changes = {row.snapshot_no: row.asDict() for row in steps}
         for snapshot in snapshots:

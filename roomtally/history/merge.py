@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from roomtally.functions.parsing import parse_month
-from roomtally.history.calendars import document_counts, snapshot_calendars, with_rates_and_hash
+from roomtally.history.calendars import calendar_rows, document_counts, with_rates_and_hash
 from roomtally.operators.keyed import require_unique_key
 from roomtally.operators.upsert import upsert
 from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD, CALENDARS, HISTORY
@@ -55,6 +55,6 @@ def merge_snapshot(
     and merging a snapshot again writes nothing.
     """
     documents = listings.agg(*document_counts()).first()
-    rows = snapshot_calendars(listings)
+    rows = calendar_rows(listings)
     changes = upsert(history, rows, CALENDAR_KEY, CALENDAR_PAYLOAD, before_commit=before_commit)
     return MergeCounts(*documents, *changes)

@@ -1,5 +1,7 @@
 """Kinds of calendar, such as open, seasonal, busy and closed, learned by k-means."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -7,10 +9,10 @@ from pyspark.sql import functions as F
 
 from roomtally.models.features import plausible_rate
 from roomtally.schema import AVAILABILITY, CALENDAR_KEY
+from roomtally.workspace import cached
 
 _RATES = {f"rate_{days}": days for days in AVAILABILITY}
-# Whole free days allow at most 63 million different points, however long the history is.
-_POINT_PARTITIONS = 8
+_POINTS_PER_TASK = 50_000
 
 
 def _nearest(centres: list[list[float]]) -> Column:
@@ -24,32 +26,32 @@ def _nearest(centres: list[list[float]]) -> Column:
     return F.array_position(distances, F.array_min(distances))
 
 
+def _learn_segment(points: DataFrame, segments: int, seed: int) -> Column:
+    """An expression for a row's segment, learned from distinct points with their ``count``."""
+    size = points.count()
+    if min(segments, size) < 2:
+        return F.lit(1).cast("bigint")
+    # K-means draws its start by position, so the points are put in an order of their own.
+    tasks = math.ceil(size / _POINTS_PER_TASK)
+    in_order = points.repartition(tasks, *_RATES).sortWithinPartitions(*_RATES)
+    kmeans = KMeans(k=min(segments, size), weightCol="count", seed=seed, maxIter=100, tol=0.05)
+    model = kmeans.fit(in_order.withColumn("features", array_to_vector(F.array(*_RATES))))
+
+    nearest = _nearest([centre.tolist() for centre in model.clusterCenters()])
+    yearly = F.sum(points.rate_365 * points["count"]) / F.sum("count")
+    yearly_rates = dict(sorted(points.groupBy(nearest).agg(yearly).collect()))
+    return F.array_position(F.lit(sorted(yearly_rates, key=yearly_rates.get)), nearest)
+
+
 def availability_segments(calendars: DataFrame, segments: int = 4, seed: int = 1) -> DataFrame:
     """The segment of each history row whose four rates are plausible.
 
     Segments are numbered from 1 by their mean 365-day rate, so the last holds closed calendars.
-    They are learned from all rows, equal ones as one weighted point. Those points are put in a
-    fixed order, so the result does not depend on how the history is stored.
+    They are learned from all rows, equal ones as one weighted point. Whole free days allow at most
+    63 million such points, and the result does not depend on how the history is stored.
     """
     rates = [plausible_rate(F.col(AVAILABILITY[n]), n).alias(name) for name, n in _RATES.items()]
     rows = calendars.select(*CALENDAR_KEY, *rates).dropna(subset=list(_RATES))
-    points = (
-        rows.groupBy(*_RATES)
-        .count()
-        .repartition(_POINT_PARTITIONS, *_RATES)
-        .sortWithinPartitions(*_RATES)
-        .persist()
-    )
-    try:
-        segments = min(segments, points.count())
-        if segments < 2:
-            return rows.select(*CALENDAR_KEY, F.lit(1).cast("bigint").alias("segment"))
-        vectors = points.withColumn("features", array_to_vector(F.array(*_RATES)))
-        model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100, tol=0.05).fit(vectors)
-        nearest = _nearest([centre.tolist() for centre in model.clusterCenters()])
-        yearly = (F.sum(points.rate_365 * points["count"]) / F.sum("count")).alias("yearly")
-        clusters = points.groupBy(nearest.alias("cluster")).agg(yearly).collect()
-    finally:
-        points.unpersist()
-    in_order = [row.cluster for row in sorted(clusters, key=lambda row: (row.yearly, row.cluster))]
-    return rows.select(*CALENDAR_KEY, F.array_position(F.lit(in_order), nearest).alias("segment"))
+    with cached(rows.groupBy(*_RATES).count()) as points:
+        segment = _learn_segment(points, segments, seed)
+    return rows.select(*CALENDAR_KEY, segment.alias("segment"))

@@ -2,29 +2,49 @@
 
 import operator
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 INSERTED, REPLACED, UNCHANGED = CHANGES = ("inserted", "replaced", "unchanged")
 
-# Says, from the compared columns of an incoming row and the stored one, whether it replaces it.
-Precedence = Callable[[Column, Column], Column]
+
+class Precedence(NamedTuple):
+    """How rows of one key compete, by their compared columns: left to right, nulls lowest.
+
+    ``choose`` picks one of the incoming rows, and ``replaces`` says if that ousts the stored one.
+    """
+
+    choose: Callable[[Column], Column]
+    replaces: Callable[[Column, Column], Column]
+
+
+INCOMING_WINS = Precedence(F.max, operator.ne)
+GREATEST_WINS = Precedence(F.max, operator.gt)
+LEAST_WINS = Precedence(F.min, operator.lt)
 
 
 class InvalidKeyError(ValueError):
     """A key that must identify one row is null or repeated."""
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """``keys`` and ``order`` of each key's greatest row: left to right, nulls lowest.
+def winner_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], precedence: Precedence
+) -> DataFrame:
+    """``keys`` and ``order`` of the row that ``precedence`` chooses for each key.
 
     As an aggregate, this thins out a much repeated key before the shuffle.
     """
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_winner"))
+    winners = rows.groupBy(*keys).agg(precedence.choose(F.struct(*order)).alias("_winner"))
     return winners.select(*keys, "_winner.*")
 
 
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``keys`` and ``order`` of each key's greatest row: left to right, nulls lowest."""
+    return winner_per_key(rows, keys, order, GREATEST_WINS)
+
+
 def key_conflicts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """:func:`greatest_per_key` of repeated keys, with their ``copies`` and their ``variants``."""
     variants = rows.groupBy(*keys, *order).count()
@@ -39,16 +59,19 @@ def key_conflicts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def require_unique_key(rows: DataFrame, keys: Sequence[str]) -> None:
     """Raise :class:`InvalidKeyError`, with an example, if a key is repeated or has a null part."""
     has_null = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    offender = rows.groupBy(*keys).count().where((F.col("count") > 1) | has_null).first()
+    offenders = rows.groupBy(*keys).count().where((F.col("count") > 1) | has_null)
+    offender = offenders.orderBy(*keys).first()
     if offender is not None:
         raise InvalidKeyError(f"Null or repeated key: {offender.asDict()}")
 
 
-def change_label(incoming: Column, stored: Column, replaces: Precedence = operator.ne) -> Column:
+def change_label(
+    incoming: Column, stored: Column, precedence: Precedence = INCOMING_WINS
+) -> Column:
     """Which of ``CHANGES`` it is when ``incoming`` meets ``stored``; null means none is stored."""
     return (
         F.when(stored.isNull(), INSERTED)
-        .when(replaces(incoming, stored), REPLACED)
+        .when(precedence.replaces(incoming, stored), REPLACED)
         .otherwise(UNCHANGED)
     )
 
@@ -63,7 +86,7 @@ def classify_changes(
     stored: DataFrame,
     keys: Sequence[str],
     compared: Sequence[str],
-    replaces: Precedence = operator.ne,
+    precedence: Precedence = INCOMING_WINS,
 ) -> DataFrame:
     """Add to each incoming row its ``change``, and as ``stored`` the values it was compared with.
 
@@ -71,5 +94,5 @@ def classify_changes(
     null equals null.
     """
     before = stored.select(*keys, F.struct(*compared).alias("stored")).hint("merge")
-    change = change_label(F.struct(*compared), F.col("stored"), replaces)
+    change = change_label(F.struct(*compared), F.col("stored"), precedence)
     return incoming.join(before, list(keys), "left").withColumn("change", change)

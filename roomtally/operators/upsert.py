@@ -1,26 +1,30 @@
 """Keeping versioned tables current: upserting by key, and refreshing what is derived from them."""
 
-import operator
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.operators.keyed import (
     CHANGES,
+    INCOMING_WINS,
     INSERTED,
     REPLACED,
     UNCHANGED,
     Precedence,
     change_counts,
     classify_changes,
+    winner_per_key,
 )
 from roomtally.sources.versioned import PARTITION, Version, VersionedTable
 from roomtally.workspace import cached
 
 # A partition that has this many folders is rewritten as one instead of being appended to again.
 MAX_FOLDERS = 16
+# The most that keys may weigh to be broadcast, and what each weighs beyond its text.
+MAX_BROADCAST_BYTES = 32 << 20
+_KEY_OVERHEAD_BYTES = 64
 
 
 class UpsertCounts(NamedTuple):
@@ -31,26 +35,49 @@ class UpsertCounts(NamedTuple):
     unchanged: int
 
 
+def _key_bytes(keys: Sequence[str]) -> Column:
+    return F.octet_length(F.concat_ws("", *keys)) + _KEY_OVERHEAD_BYTES
+
+
 def upsert(
     table: VersionedTable,
     rows: DataFrame,
     keys: Sequence[str],
     compared: Sequence[str],
-    replaces: Precedence = operator.ne,
+    precedence: Precedence = INCOMING_WINS,
     *,
     before_commit: Callable[[], None] | None = None,
 ) -> UpsertCounts:
     """Insert new keys and replace changed rows whole, in one commit; delete nothing.
 
-    ``rows`` has one row per key, and the key decides the partition. Only partitions that rows
-    fall in are read. If nothing changes, no row is written, so repeating an upsert is harmless.
+    A row consists of ``keys``, which decide its partition, and ``compared``. Keys may repeat. If
+    nothing changes, no row is written, so repeating an upsert is harmless.
     """
-    base = table.version().widened(rows.schema)
-    changes = classify_changes(rows, table.read_around(rows, base), keys, compared, replaces)
-    with cached(changes.drop("stored")) as changes:
+    winners = winner_per_key(rows, keys, compared, precedence)
+    base = table.version().widened(winners.schema)
+    stored = stored_candidates(table, base, rows, keys)
+    changes = classify_changes(winners, stored, keys, compared, precedence).drop("stored")
+    with cached(changes):
         return apply_changes(table, base, changes, keys, before_commit=before_commit)
 
 
+def stored_candidates(
+    table: VersionedTable, base: Version, rows: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The stored rows that ``rows`` could meet: those of the partitions that they fall in.
+
+    If the keys of ``rows`` are small enough to broadcast, they also filter the scan, so that a
+    small batch never makes a large table go through a shuffle.
+    """
+    if not base.folders:
+        return table.read(base)
+    touched = dict(rows.groupBy(table.partition).agg(F.sum(_key_bytes(keys))).collect())
+    stored = table.read(base, touched)
+    if sum(touched.values()) > MAX_BROADCAST_BYTES:
+        return stored
+    return stored.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+
+
 def apply_changes(
     table: VersionedTable,
     base: Version,
@@ -64,7 +91,9 @@ def apply_changes(
 
     A partition that merely gains keys is appended to; one with a replaced row is rewritten.
     """
-    per_partition = changes.groupBy(table.partition).agg(*change_counts()).collect()
+    is_replaced = F.col("change") == REPLACED
+    weight = F.sum(F.when(is_replaced, _key_bytes(keys)).otherwise(0)).alias("replaced_bytes")
+    per_partition = changes.groupBy(table.partition).agg(*change_counts(), weight).collect()
     counts = UpsertCounts(*(sum(row[change] for row in per_partition) for change in CHANGES))
     crowded = {name for name, folders in base.folders.items() if len(folders) >= MAX_FOLDERS}
     rewritten = {
@@ -76,8 +105,9 @@ def apply_changes(
     if counts.inserted or counts.replaced:
         changed = changes.where(F.col("change") != UNCHANGED).drop("change")
     if rewritten:
-        replaced = changes.where(F.col("change") == REPLACED).select(*keys)
-        kept = table.read(base, rewritten).join(replaced, list(keys), "left_anti")
+        replaced_bytes = sum(row.replaced_bytes for row in per_partition)
+        replaced = changes.where(is_replaced).select(*keys)
+        kept = _without_keys(table, table.read(base, rewritten), replaced, replaced_bytes)
     if changed is not None or notes or base.number == 0:
         table.commit(
             base, changed, replacing=rewritten, kept=kept, notes=notes, before_commit=before_commit
@@ -85,6 +115,18 @@ def apply_changes(
     return counts
 
 
+def _without_keys(
+    table: VersionedTable, stored: DataFrame, keys: DataFrame, key_bytes: int
+) -> DataFrame:
+    """The ``stored`` rows that have none of ``keys``, with each partition's rows still together.
+
+    Few keys are broadcast, and the rows go from file to file without a shuffle.
+    """
+    if key_bytes <= MAX_BROADCAST_BYTES:
+        return stored.join(F.broadcast(keys), keys.columns, "left_anti")
+    return table.clustered(stored.join(keys, keys.columns, "left_anti"))
+
+
 def refresh_derived(
     derived: VersionedTable, source: VersionedTable, derive: Callable[[DataFrame], DataFrame]
 ) -> set[str]:

@@ -55,7 +55,10 @@ def history_with_neighbourhood(calendars: DataFrame, listings: DataFrame) -> Dat
 
     An id that is repeated in the snapshot repeats its history rows.
     """
-    joined = calendars.join(_current_neighbourhoods(listings), "listing_id", "left").select(
+    places = _current_neighbourhoods(listings.dropna(subset="id"))
+    # A null-safe join implies no filters, so both parts of repeat_rows share the history's shuffle.
+    same_id = F.col("listing_id").eqNullSafe(F.col("id"))
+    joined = calendars.join(places.withColumnRenamed("listing_id", "id"), same_id, "left").select(
         "listing_id",
         "calendar_last_scraped",
         parse_month("calendar_last_scraped").alias("mois"),

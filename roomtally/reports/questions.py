@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roomtally.reports.hosts import host_totals, large_hosts
 from roomtally.reports.listings import listing_totals, listings_by_property_type, sample_listing
 from roomtally.reports.reviews import most_reviewed_listings
+from roomtally.sources.files import require_replaceable
 
 QUESTIONS = {
     1: "What does a listing look like?",
@@ -83,6 +84,7 @@ def in_question_order(answers: DataFrame) -> DataFrame:
 
 def write_question_report(listings: DataFrame, location: str) -> DataFrame:
     """Replace the stored report, one JSON line per figure, and return it as read back."""
+    require_replaceable(listings.sparkSession, location)
     answers = answer_questions(listings)
     answers.write.json(location, mode="overwrite", ignoreNullFields=False)
     return in_question_order(listings.sparkSession.read.json(location, answers.schema))

@@ -33,6 +33,7 @@ class Publication:
 
 def export_csv(rows: DataFrame, folder: str) -> None:
     """Replace ``folder`` with headed UTF-8 files, one per task. Null is an empty cell."""
+    files.require_replaceable(rows.sparkSession, folder)
     rows.write.options(**_STANDARD_CSV).csv(folder, mode="overwrite")
 
 

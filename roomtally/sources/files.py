@@ -9,7 +9,6 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import PurePosixPath
 from typing import NamedTuple
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +17,19 @@ from pyspark.sql import SparkSession
 _URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?P<authority>//[^/]*)?(?P<path>/.*|)", re.DOTALL)
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# The names in a folder that Spark wrote: data and bookkeeping with their checksums, and partitions.
+_SPARK_OUTPUT = re.compile(r"\.?(part-\d|_|spark-staging)|\w+=")
+
+
+class _Connections(dict[str, tuple[fs.FileSystem, str]]):
+    """The connection to each bucket or cluster, with the path of its root."""
+
+    def __reduce__(self) -> tuple:
+        """Connections do not travel with a job; each task makes its own, once."""
+        return dict, ()
+
+
+_connections = _Connections()
 
 
 class File(NamedTuple):
@@ -36,7 +48,10 @@ def _default_filesystem(spark: SparkSession) -> str:
 def qualify(spark: SparkSession, location: str) -> str:
     """Spell out the file system of a bare path, so that it means to Arrow what it does to Spark."""
     if not _URI.fullmatch(location):
-        location = _default_filesystem(spark).rstrip("/") + os.path.abspath(location)
+        default = _default_filesystem(spark)
+        if not (location.startswith("/") or default.startswith("file:")):
+            raise ValueError(f"On {default}, a path must be absolute: {location}")
+        location = default.rstrip("/") + os.path.abspath(location)
     return location.rstrip("/")
 
 
@@ -50,7 +65,11 @@ def resolve(location: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = _URI.fullmatch(location).groups("")
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{authority}{quote(path)}")
+    storage = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{authority}/"
+    if storage not in _connections:
+        _connections[storage] = fs.FileSystem.from_uri(storage)
+    filesystem, root = _connections[storage]
+    return filesystem, root.rstrip("/") + path
 
 
 def exists(location: str) -> bool:
@@ -96,6 +115,14 @@ def child_names(folder: str) -> list[str]:
     return sorted(child.base_name for child in children)
 
 
+def require_replaceable(spark: SparkSession, location: str) -> None:
+    """Raise ``FileExistsError`` if an overwrite would lose more than an earlier output."""
+    folder = qualify(spark, location)
+    foreign = [name for name in child_names(folder) if not _SPARK_OUTPUT.match(name)]
+    if foreign:
+        raise FileExistsError(f"Not replacing {folder}, which holds {foreign[0]}")
+
+
 def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> list[File]:
     """The files of a folder by name, including the empty and hidden ones that Spark's scans skip.
 

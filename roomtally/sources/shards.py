@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from roomtally.sources.files import require_replaceable
+
 SHARD = "shard"
 
 
@@ -20,6 +22,7 @@ def write_sharded(listings: DataFrame, location: str, shards: int) -> DataFrame:
     There is no shuffle: each task adds a file to each shard, so a much repeated id slows nothing.
     The number of shards is kept in the schema, where :func:`find_listing` reads it.
     """
+    require_replaceable(listings.sparkSession, location)
     rows = listings.withMetadata("id", {"shards": shards})
     writer = rows.withColumn(SHARD, shard_of("id", shards)).write.partitionBy(SHARD)
     writer.option("partitionOverwriteMode", "static").parquet(location, mode="overwrite")

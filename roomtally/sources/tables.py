@@ -52,12 +52,14 @@ def count_rows(spark: SparkSession, location: str) -> int:
 
 def write_table(rows: DataFrame, location: str) -> DataFrame:
     """Store ``rows`` in place of whatever the table held, and read them back."""
+    files.require_replaceable(rows.sparkSession, location)
     rows.write.parquet(location, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def replace_rows(rows: DataFrame, location: str) -> LoadCounts:
     """Like :func:`write_table`, but report how many rows left the table and how many came."""
+    files.require_replaceable(rows.sparkSession, location)
     deleted = count_rows(rows.sparkSession, location)
     counts = LoadCounts(deleted, inserted=write_table(rows, location).count())
     log.info("Loaded %s: %s", location, counts)

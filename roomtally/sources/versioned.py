@@ -99,10 +99,9 @@ class VersionedTable:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in version.schema]
         return self.spark.range(0).select(nulls).limit(0)
 
-    def read_around(self, rows: DataFrame, version: Version) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` belong in."""
-        touched = rows.select(self.partition).distinct().collect() if version.folders else ()
-        return self.read(version, {row[PARTITION] for row in touched})
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle ``rows`` so that a small partition gets one file, and a large one many tasks."""
+        return rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)
 
     def commit(
         self,
@@ -116,9 +115,9 @@ class VersionedTable:
     ) -> Version:
         """Make the version after ``base``: without the partitions ``replacing``, plus ``rows``.
 
-        ``kept`` are stored rows of the replaced partitions that stay beside the new ones. Columns
-        that the table lacks are added, and are null in older rows. ``before_commit`` is called
-        when the files are written but not yet visible; if it raises, nothing changes.
+        ``kept`` are complete rows of the replaced partitions that stay, and are written as they
+        come. Columns that the table lacks are added, and are null in older rows. ``before_commit``
+        is called when the files are written but not yet visible; if it raises, nothing changes.
         """
         number, schema = base.number + 1, base.schema
         folders = {key: held for key, held in base.folders.items() if key not in replacing}
@@ -146,14 +145,10 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kept: DataFrame | None, number: int) -> dict[str, str]:
         write = f"data/{number:010d}-{uuid.uuid4().hex[:8]}"
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        # Kept rows come from files of one partition each, and need no shuffle.
-        balanced = rows.select("*", self.partition).hint("rebalance", PARTITION)
-        written = self._generate(balanced)
+        written = self._generate(self.clustered(rows))
         if kept is not None:
-            written = written.unionByName(
-                kept.select("*", self.partition), allowMissingColumns=True
-            )
+            kept = kept.withColumn(PARTITION, self.partition)
+            written = written.unionByName(kept, allowMissingColumns=True)
         written.write.partitionBy(PARTITION).parquet(f"{self.location}/{write}")
         return self._partition_folders(write)
 

@@ -1,12 +1,10 @@
 """One current row per listing, kept as records arrive instead of by purging and reloading."""
 
-import operator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from roomtally.operators.keyed import greatest_per_key
+from roomtally.operators.keyed import GREATEST_WINS
 from roomtally.operators.upsert import upsert
 from roomtally.schema import DELIVERY_ORDER, LISTING_FEED
 from roomtally.sources.shards import shard_of
@@ -36,7 +34,6 @@ def current_listings_writer(feed: DataFrame, table: VersionedTable) -> DataStrea
     """Keep each id's newest record. Listings that are missing from later snapshots stay."""
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        newest = greatest_per_key(batch, ["id"], CURRENT_COLUMNS)
-        upsert(table, newest, ["id"], CURRENT_COLUMNS, operator.gt)
+        upsert(table, batch, ["id"], CURRENT_COLUMNS, GREATEST_WINS)
 
     return feed.select("id", *CURRENT_COLUMNS).dropna(subset="id").writeStream.foreachBatch(write)

@@ -1,20 +1,18 @@
 """Upserting arriving records into the availability history, and its monthly report with it."""
 
-import operator
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from roomtally.history.calendars import calendar_rows
 from roomtally.history.monthly_report import refresh_monthly_report
-from roomtally.operators.keyed import greatest_per_key
+from roomtally.operators.keyed import GREATEST_WINS
 from roomtally.operators.upsert import UpsertCounts, upsert
 from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD, DELIVERY_ORDER
 from roomtally.sources.versioned import VersionedTable
 
-_PRECEDENCE = (*DELIVERY_ORDER, *CALENDAR_PAYLOAD)
+_COMPARED = (*DELIVERY_ORDER, *CALENDAR_PAYLOAD)
 # The columns of the feed that the history is made from.
-HISTORY_INPUTS = ("id", "calendar_last_scraped", *_PRECEDENCE)
+HISTORY_INPUTS = ("id", "calendar_last_scraped", *_COMPARED)
 
 
 def upsert_deliveries(records: DataFrame, history: VersionedTable) -> UpsertCounts:
@@ -24,8 +22,8 @@ def upsert_deliveries(records: DataFrame, history: VersionedTable) -> UpsertCoun
     late or repeated delivery can never undo newer values. Rows from a batch merge or an import
     have neither, and give way to any delivery.
     """
-    newest = greatest_per_key(calendar_rows(records, DELIVERY_ORDER), CALENDAR_KEY, _PRECEDENCE)
-    return upsert(history, newest, CALENDAR_KEY, _PRECEDENCE, operator.gt)
+    rows = calendar_rows(records, keep=DELIVERY_ORDER)
+    return upsert(history, rows, CALENDAR_KEY, _COMPARED, GREATEST_WINS)
 
 
 def history_writer(

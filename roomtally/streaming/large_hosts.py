@@ -1,12 +1,11 @@
 """A running list of the hosts that pass the listing threshold within a snapshot."""
 
-import operator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from roomtally.operators.keyed import LEAST_WINS
 from roomtally.operators.ranking import top_n_per_group
 from roomtally.operators.upsert import refresh_derived, upsert
 from roomtally.reports.hosts import LARGE_HOST_THRESHOLD, hosted
@@ -50,9 +49,8 @@ def large_hosts_writer(
     """
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        sightings = batch.groupBy(_HOLDING).agg(F.min("delivered_at").alias("first_seen"))
-        upsert(holdings, sightings, _HOLDING, ["first_seen"], operator.lt)
+        upsert(holdings, batch, _HOLDING, ["first_seen"], LEAST_WINS)
         refresh_derived(large_hosts, holdings, lambda rows: threshold_crossings(rows, threshold))
 
-    records = hosted(feed).dropna(subset="id").select(*_HOLDING, "delivered_at")
-    return records.writeStream.foreachBatch(write)
+    sightings = hosted(feed).dropna(subset="id").withColumnRenamed("delivered_at", "first_seen")
+    return sightings.select(*_HOLDING, "first_seen").writeStream.foreachBatch(write)

@@ -16,7 +16,8 @@ def linked_host_groups(feed: DataFrame, threshold: int = LARGE_HOST_THRESHOLD) -
     Every host gets its group's smallest host id, its number of hosts and distinct listings, and
     whether those listings are more than ``threshold``.
     """
-    holdings = hosted(feed).where(is_present("id")).select("id", "host_id").distinct()
+    held = hosted(feed).where(is_present("id")).select("id", "host_id")
+    holdings = materialize(held.distinct(), "holdings")
     # Linking each holder of a listing to the smallest one connects them without forming pairs.
     anchored = with_group_aggregates(holdings, "id", "host_id", F.min("host_id").alias("anchor"))
     links = materialize(anchored.groupBy("host_id", "anchor").count(), "host-links")

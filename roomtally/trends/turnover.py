@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions.rates import percentage
-from roomtally.reports.hosts import host_sizes
+from roomtally.reports.hosts import host_sizes, hosted
 
 ABSENT = "absent"
 
@@ -17,15 +17,14 @@ def _sum_if(condition: Column) -> Column:
     return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
 
-def _with_adjacent_snapshots(tally: DataFrame) -> DataFrame:
-    """Add the ``predecessor`` and ``successor`` to a tally that has a few rows per snapshot."""
-    in_order = Window.orderBy(F.col("snapshot_no").cast("decimal(20,0)"))
-    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
-    later = in_order.rangeBetween(1, Window.unboundedFollowing)
-    return tally.select(
-        "*",
-        F.max("snapshot_no").over(earlier).alias("predecessor"),
-        F.min("snapshot_no").over(later).alias("successor"),
+def _snapshot_sequence(feed: DataFrame) -> DataFrame:
+    """One row per snapshot of the feed, with its ``predecessor`` and its ``successor``."""
+    in_order = Window.orderBy("snapshot_no")
+    snapshots = feed.select("snapshot_no").distinct()
+    return snapshots.select(
+        "snapshot_no",
+        F.lag("snapshot_no").over(in_order).alias("predecessor"),
+        F.lead("snapshot_no").over(in_order).alias("successor"),
     )
 
 
@@ -34,8 +33,8 @@ def snapshot_churn(feed: DataFrame) -> DataFrame:
     appearances = feed.select("id", "snapshot_no").distinct()
     last_seen = F.lag("snapshot_no").over(Window.partitionBy("id").orderBy("snapshot_no"))
     steps = appearances.withColumn("last_seen", last_seen).groupBy("snapshot_no", "last_seen")
-    # The null id is not counted, but it keeps a snapshot that has no other in the sequence.
-    tally = _with_adjacent_snapshots(steps.agg(F.count("id").alias("count")))
+    # The null id is not counted, but it keeps a snapshot that has no other in the result.
+    tally = steps.agg(F.count("id").alias("count")).join(_snapshot_sequence(feed), "snapshot_no")
     churn = tally.groupBy("snapshot_no").agg(
         F.sum("count").alias("listed"),
         _sum_if(tally.last_seen == tally.predecessor).alias("kept"),
@@ -73,7 +72,8 @@ def superhost_transitions(feed: DataFrame) -> DataFrame:
         F.lag("snapshot_no").over(career).alias("last_seen"),
         F.lead("snapshot_no").over(career).alias("next_seen"),
     )
-    tally = _with_adjacent_snapshots(steps.groupBy(steps.columns).count())
+    sequence = _snapshot_sequence(hosted(feed))
+    tally = steps.groupBy(steps.columns).count().join(sequence, "snapshot_no")
 
     before = F.when(tally.last_seen == tally.predecessor, tally.last_status).otherwise(ABSENT)
     arrival = _transition(tally.snapshot_no, before, tally.status)

@@ -30,6 +30,7 @@ BUDGETS = {
     reports.price_quartiles: (2, 3),
     reports.unavailability_by_room_type: (2, 6),
     reports.top_neighbourhoods_by_month: (7, 3),
+    reports.history_with_neighbourhood: (5, 3),
     history.derive_calendars: (0, 8),
     history.listing_availability_changes: (1, 4),
     history.closed_calendar_spells: (1, 3),
