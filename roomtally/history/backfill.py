@@ -3,6 +3,7 @@
 Merging one snapshot after another would rewrite the recent months once per snapshot. Instead,
 consecutive snapshots are merged together: a window over each key's few versions gives every
 snapshot the counters that it would have had on its own, and only the last version is stored.
+It is stored with its snapshot and arrival time, so that a stream can take over afterwards.
 """
 
 from collections.abc import Sequence
@@ -22,7 +23,7 @@ from roomtally.operators.keyed import (
     greatest_per_key,
 )
 from roomtally.operators.upsert import apply_changes, stored_candidates
-from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD, DELIVERY_ORDER
+from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD, DELIVERED_PAYLOAD, DELIVERY_ORDER
 from roomtally.sources.tables import counter_table
 from roomtally.sources.versioned import VersionedTable
 from roomtally.workspace import cached
@@ -46,12 +47,13 @@ def _key_versions(rows: DataFrame, stored: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy(*CALENDAR_KEY).orderBy("snapshot_no")
     payload = F.struct(*CALENDAR_PAYLOAD)
-    return classify_changes(winners, stored, CALENDAR_KEY, CALENDAR_PAYLOAD).select(
+    stored_payload = F.col("stored").dropFields(*DELIVERY_ORDER)
+    previous = F.coalesce(F.lag(payload).over(in_order), stored_payload)
+    return classify_changes(winners, stored, CALENDAR_KEY, DELIVERED_PAYLOAD).select(
         *CALENDAR_KEY,
-        *CALENDAR_PAYLOAD,
+        *DELIVERED_PAYLOAD,
         "change",
-        "snapshot_no",
-        change_label(payload, F.coalesce(F.lag(payload).over(in_order), "stored")).alias("step"),
+        change_label(payload, previous).alias("step"),
         F.lead("snapshot_no").over(in_order).isNull().alias("is_last"),
     )
 
@@ -59,7 +61,7 @@ def _key_versions(rows: DataFrame, stored: DataFrame) -> DataFrame:
 def _merge_together(feed: DataFrame, history: VersionedTable, snapshots: Sequence[Row]) -> None:
     numbers = [snapshot.snapshot_no for snapshot in snapshots]
     rows = calendar_rows(feed.where(F.col("snapshot_no").isin(numbers)), keep=DELIVERY_ORDER)
-    base, ledger = history.version(), _ledger(history)
+    base, ledger = history.version().widened(rows.schema), _ledger(history)
     rows_stored = history.read(base).count()
     versions = _key_versions(rows, stored_candidates(history, base, rows, CALENDAR_KEY))
     with cached(versions):
@@ -69,7 +71,7 @@ def _merge_together(feed: DataFrame, history: VersionedTable, snapshots: Sequenc
             entry = snapshot.asDict() | changes.get(snapshot.snapshot_no, dict.fromkeys(CHANGES, 0))
             rows_stored += entry[INSERTED]
             ledger.append(entry | {"rows_stored": rows_stored})
-        newest = versions.where("is_last").select(*CALENDAR_KEY, *CALENDAR_PAYLOAD, "change")
+        newest = versions.where("is_last").select(*CALENDAR_KEY, *DELIVERED_PAYLOAD, "change")
         apply_changes(history, base, newest, CALENDAR_KEY, notes={_LEDGER: ledger})
 
 

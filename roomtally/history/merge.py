@@ -40,8 +40,7 @@ def import_history(calendars: DataFrame, location: str) -> VersionedTable:
     """
     require_unique_key(calendars, CALENDAR_KEY)
     history = open_history(calendars.sparkSession, location)
-    base = history.version()
-    history.commit(base, calendars.select(CALENDARS.names), replacing=base.folders)
+    history.overwrite(calendars.select(CALENDARS.names))
     return history
 
 

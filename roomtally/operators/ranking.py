@@ -18,7 +18,8 @@ def top_n_per_group(
 ) -> DataFrame:
     """The first ``n`` rows of each group, numbered from 1 in the new column ``rank``.
 
-    Spark keeps only ``n`` rows per group before the shuffle, so a huge group costs no more.
+    Up to an ``n`` of 1000, Spark keeps only ``n`` rows per group before the shuffle, so a huge
+    group costs no more than a small one.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     best = rows.withColumn(rank, place).where(F.col(rank) <= n)

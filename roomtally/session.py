@@ -2,10 +2,14 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # No result depends on these. Master, memory and shuffle partitions are left to spark-submit.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -27,7 +31,7 @@ def start_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("roomtally").config(map=settings).getOrCreate()
 
 
-def side_by_side[Item, Result](
+def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """Run ``job`` on all ``items`` at once, so that no core waits for one job's last tasks.

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from roomtally.sources.dialect import BYTE_ORDER_MARK, CsvDialect
 from roomtally.sources.files import File, open_file
+from roomtally.workspace import materialize
 
 # A task holds one block in memory at a time, and works through about TASK_BYTES of them.
 BLOCK_BYTES = 16 << 20
@@ -122,12 +123,12 @@ def record_blocks(
 ) -> DataFrame:
     """Like :func:`byte_blocks`, but every block holds whole CSV records.
 
-    Only files larger than a block pay for the extra scan that finds the edges.
+    Only files larger than a block pay for the extra scan that finds the edges, and only once.
     """
     if not dialect.is_splittable:
         block_bytes = max([block_bytes, *(file.size for file in files)])
     blocks = _ranges(spark, [file for file in files if file.size <= block_bytes], block_bytes)
     if large := [file for file in files if file.size > block_bytes]:
-        even = byte_blocks(spark, large, block_bytes)
-        blocks = blocks.unionByName(_align_to_records(even, dialect.delimiter))
+        aligned = _align_to_records(byte_blocks(spark, large, block_bytes), dialect.delimiter)
+        blocks = blocks.unionByName(materialize(aligned, "blocks"))
     return _spread(blocks, files, block_bytes)

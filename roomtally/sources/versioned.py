@@ -131,6 +131,10 @@ class VersionedTable:
         self._publish(version)
         return version
 
+    def overwrite(self, rows: DataFrame) -> Version:
+        """Start afresh with ``rows``, without the earlier rows and the notes about them."""
+        return self.commit(replace(self._empty, number=self.version().number), rows)
+
     def unused_folders(self) -> list[str]:
         """Data folders that the newest version does not need, for a retention job to expire."""
         newest = self.version()

@@ -48,9 +48,5 @@ def open_daily_arrivals(spark: SparkSession, location: str) -> VersionedTable:
 
 def daily_arrivals_writer(feed: DataFrame, table: VersionedTable) -> DataStreamWriter:
     """Count in Spark's state store, which holds one row per day, and store all days each batch."""
-
-    def write(days: DataFrame, _batch_id: int) -> None:
-        base = table.version()
-        table.commit(base, days, replacing=base.folders)
-
-    return daily_arrivals(feed).writeStream.outputMode("complete").foreachBatch(write)
+    totals = daily_arrivals(feed).writeStream.outputMode("complete")
+    return totals.foreachBatch(lambda days, _batch_id: table.overwrite(days))

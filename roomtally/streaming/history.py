@@ -7,23 +7,22 @@ from roomtally.history.calendars import calendar_rows
 from roomtally.history.monthly_report import refresh_monthly_report
 from roomtally.operators.keyed import GREATEST_WINS
 from roomtally.operators.upsert import UpsertCounts, upsert
-from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD, DELIVERY_ORDER
+from roomtally.schema import CALENDAR_KEY, DELIVERED_PAYLOAD, DELIVERY_ORDER
 from roomtally.sources.versioned import VersionedTable
 
-_COMPARED = (*DELIVERY_ORDER, *CALENDAR_PAYLOAD)
 # The columns of the feed that the history is made from.
-HISTORY_INPUTS = ("id", "calendar_last_scraped", *_COMPARED)
+HISTORY_INPUTS = ("id", "calendar_last_scraped", *DELIVERED_PAYLOAD)
 
 
 def upsert_deliveries(records: DataFrame, history: VersionedTable) -> UpsertCounts:
     """Store each key's newest delivered record, unless the stored one is newer still.
 
     The history keeps the snapshot and arrival time of such rows in two more columns, so that a
-    late or repeated delivery can never undo newer values. Rows from a batch merge or an import
+    late or repeated delivery can never undo newer values. Rows that did not come from the feed
     have neither, and give way to any delivery.
     """
     rows = calendar_rows(records, keep=DELIVERY_ORDER)
-    return upsert(history, rows, CALENDAR_KEY, _COMPARED, GREATEST_WINS)
+    return upsert(history, rows, CALENDAR_KEY, DELIVERED_PAYLOAD, GREATEST_WINS)
 
 
 def history_writer(

@@ -98,6 +98,7 @@ def _drop_files(draw: random.Random) -> list[dict[str, Any]]:
         "marked [1] 100%.csv": "\ufeff" + _csv(draw, columns, quoting=csv.QUOTE_ALL),
         "Windows.csv": _csv(draw, columns, lineterminator="\r\n"),
         "été.csv": _csv(draw, ["minimum_nights", *columns[:17]]).rstrip("\n"),
+        "scraped at 10:00.csv": _csv(draw, columns),
         "header.csv": ",".join(columns),
         "empty.csv": "",
         "upper.CSV": _csv(draw, columns),

@@ -129,9 +129,9 @@ def test_other_columns_are_stored_under_names_that_do_not_clash(spark, tmp_path)
 
 
 def test_a_load_can_be_narrowed_to_some_files_and_columns(spark, tmp_path):
-    folder = write_files(tmp_path, {"lyon.csv": "id\n1\n", "paris.csv": "name,id\na,2\nb,\n"})
-    records = drop_folder.read_snapshot(spark, folder, pattern="p*.csv", columns=["id", "price"])
-    assert bag(records) == {("paris.csv", "2", None): 1, ("paris.csv", None, None): 1}
+    folder = write_files(tmp_path, {"east.csv": "id\n1\n", "west.csv": "name,id\na,2\nb,\n"})
+    records = drop_folder.read_snapshot(spark, folder, pattern="w*.csv", columns=["id", "price"])
+    assert bag(records) == {("west.csv", "2", None): 1, ("west.csv", None, None): 1}
 
 
 def test_files_with_awkward_names_and_very_long_cells_load(spark, tmp_path):

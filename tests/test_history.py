@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+from datetime import UTC, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from roomtally.operators.keyed import InvalidKeyError
 from roomtally.reports.booking_rates import monthly_room_type_rates
 from roomtally.schema import CALENDARS, HISTORY
 from roomtally.sources.tables import read_input
+from roomtally.streaming.history import upsert_deliveries
 from roomtally.streaming.sql import STREAM_MERGE_CALENDARS
 from tests.small_snapshot import RECORDS
 from tests.support import bag, frame, rows, run_sql, stored_files
@@ -131,3 +133,26 @@ def test_backfill_refuses_a_snapshot_older_than_a_finished_one(spark, odd_tables
     backfill(feed.where(F.col("snapshot_no") == 7), history)
     with pytest.raises(ValueError, match="Snapshot 2 would undo snapshot 7"):
         backfill(feed, history)
+
+
+def delivery(spark, snapshot_no, free_days):
+    record = {"id": "1", "calendar_last_scraped": "2024-06-10", "availability_30": str(free_days)}
+    order = {"snapshot_no": snapshot_no, "delivered_at": datetime(2025, 1, 1, tzinfo=UTC)}
+    return frame(spark, "listing_feed", [record | order])
+
+
+@pytest.mark.parametrize("free_days_before", [7, 20])
+def test_a_late_delivery_does_not_undo_a_backfill(spark, tmp_path, free_days_before):
+    key = {"listing_id": "1", "calendar_last_scraped": "2024-06-10"}
+    calendars = frame(spark, "calendars", [key | {"availability_30": free_days_before}])
+    history = import_history(calendars, str(tmp_path))
+    backfill(delivery(spark, 2, free_days=20), history)
+    upsert_deliveries(delivery(spark, 1, free_days=10), history)
+    assert rows(history.read().select("availability_30")) == [(20,)]
+
+
+def test_an_import_forgets_the_snapshots_merged_before_it(spark, history):
+    assert backfill(delivery(spark, 1, free_days=10), history) == [1]
+    import_history(frame(spark, "calendars", []), history.location)
+    assert backfill(delivery(spark, 1, free_days=10), history) == [1]
+    assert history.read().count() == 1
