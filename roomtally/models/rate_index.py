@@ -9,8 +9,9 @@ only that small system is solved locally.
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.models.features import rated_scrapes
@@ -23,54 +24,46 @@ _INDEX = pa.schema(
 )
 
 
-def _month_equations(scrapes: DataFrame, months: Column) -> list[Row]:
-    """One row per month, in order, with sums over its scrapes.
-
-    ``deviation`` adds up how far each rate lies from its listing's mean. ``overlap`` adds up, for
-    each of ``months``, the share of the listing's scrapes that fall in that month.
-    """
+def _schedules(scrapes: DataFrame) -> DataFrame:
+    """The listings that were scraped equally often in the same months, as one row."""
     visits = scrapes.groupBy("listing_id", "mois").agg(
-        F.count("*").alias("observations"), F.sum("rate").alias("total")
+        F.count("*").alias("scrapes"), F.sum("rate").alias("total")
     )
-    # However often a listing was scraped, it has at most MAX_MONTHS visits.
+    # However often a listing was scraped, its schedule has at most MAX_MONTHS entries.
     listings = visits.groupBy("listing_id").agg(
-        F.sort_array(F.collect_list(F.struct("mois", "observations", "total"))).alias("visits"),
-        F.sum("observations").alias("scrapes"),
-        (F.sum("total") / F.sum("observations")).alias("own_mean"),
-    )
-    schedule = F.transform(
-        "visits", lambda visit: F.struct(visit.mois, visit.observations / listings.scrapes)
-    )
-    scheduled = listings.withColumn("schedule", schedule)
-    rows = scheduled.select("schedule", "own_mean", F.inline("visits"))
-    # Listings that were scraped in the same months have the same shares, and are summed first.
-    schedules = rows.groupBy("mois", "schedule").agg(
-        F.sum("observations").alias("observations"),
+        F.sort_array(F.collect_list(F.struct("mois", "scrapes"))).alias("schedule"),
+        F.sum("scrapes").alias("scrapes"),
         F.sum("total").alias("total"),
-        F.sum(rows.total - rows.observations * rows.own_mean).alias("deviation"),
     )
-    share_of = F.map_from_entries("schedule")
-    shares = array_to_vector(
-        F.transform(months, lambda month: F.coalesce(F.try_element_at(share_of, month), F.lit(0.0)))
+    return listings.groupBy("schedule").agg(
+        F.sum(1 / listings.scrapes).alias("weight"), F.avg("total").alias("total")
     )
-    equations = schedules.groupBy("mois").agg(
-        *(F.sum(name).alias(name) for name in ("observations", "total", "deviation")),
-        Summarizer.sum(shares, schedules.observations.cast("double")).alias("overlap"),
+
+
+def _listing_moments(scrapes: DataFrame, months: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Two sums over each month's scrapes, from one Gram matrix of the schedules.
+
+    The first adds up, for every month, the share of the listing's scrapes that fall in it. The
+    second adds up the listing's mean rate.
+    """
+    schedules = _schedules(scrapes).withColumn("schedule", F.map_from_entries("schedule"))
+    counts = F.transform(F.lit(months), lambda month: F.try_element_at("schedule", month))
+    profile = F.concat(counts.cast("array<double>"), F.array("total"))
+    weighted = F.transform(profile, lambda entry: F.coalesce(entry, F.lit(0.0)) * F.sqrt("weight"))
+    vectors = MLUtils.convertVectorColumnsFromML(
+        schedules.select(array_to_vector(weighted).alias("profile"))
     )
-    return sorted(equations.collect(), key=lambda equation: equation.mois)
+    gram = RowMatrix(vectors, numCols=len(months) + 1).computeGramianMatrix().toArray()
+    return gram[:-1, :-1], gram[:-1, -1]
 
 
-def _month_effects(equations: list[Row]) -> np.ndarray:
+def _month_effects(system: np.ndarray, deviations: np.ndarray) -> np.ndarray:
     """Each month's effect relative to the first; NaN where no chain of listings connects them."""
-    overlap = np.array([equation.overlap.toArray() for equation in equations])
-    connected = frontier = np.arange(len(equations)) == 0
+    connected = frontier = np.arange(len(system)) == 0
     while frontier.any():
-        frontier = overlap[frontier].any(axis=0) & ~connected
+        frontier = system[frontier].any(axis=0) & ~connected
         connected = connected | frontier
     unknown = np.flatnonzero(connected)[1:]
-
-    system = np.diag([equation.observations for equation in equations]) - overlap
-    deviations = np.array([equation.deviation for equation in equations])
     effects = np.where(connected, 0.0, np.nan)
     effects[unknown] = np.linalg.solve(system[np.ix_(unknown, unknown)], deviations[unknown])
     return effects
@@ -81,14 +74,15 @@ def like_for_like_rate_index(calendars: DataFrame) -> DataFrame:
     spark = calendars.sparkSession
     month = F.unix_date(F.trunc("scrape_date", "month")).alias("mois")
     scrapes = rated_scrapes(calendars).select("listing_id", month, "rate")
-    months = sorted(row.mois for row in scrapes.select("mois").distinct().collect())
-    if not months:
+    per_month = sorted(scrapes.groupBy("mois").agg(F.count("*"), F.sum("rate")).collect())
+    if not per_month:
         return spark.createDataFrame(_INDEX.empty_table())
-    if len(months) > MAX_MONTHS:
-        raise ValueError(f"The history has {len(months)} different months; check its dates")
+    if len(per_month) > MAX_MONTHS:
+        raise ValueError(f"The history has {len(per_month)} different months; check its dates")
 
-    equations = _month_equations(scrapes, F.lit(months))
-    index = equations[0].total / equations[0].observations + _month_effects(equations)
-    observations = [equation.observations for equation in equations]
+    months, observations, totals = map(list, zip(*per_month))
+    overlap, explained = _listing_moments(scrapes, months)
+    effects = _month_effects(np.diag(observations) - overlap, totals - explained)
+    index = totals[0] / observations[0] + effects
     columns = [months, observations, pa.array(index, mask=np.isnan(index))]
     return spark.createDataFrame(pa.table(columns, schema=_INDEX))

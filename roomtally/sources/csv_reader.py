@@ -26,6 +26,8 @@ from roomtally.sources.files import File, open_file
 SOURCE_FILE = "source_file"
 
 _LONGEST_CELL = 2**31 - 1
+# What reading a header counts for when files are dealt out to tasks. A longer one is read whole.
+_HEADER_BYTES = 64 << 10
 _COUNTS = ("record_count", "short_records", "long_records")
 
 
@@ -98,8 +100,8 @@ def read_headers(spark: SparkSession, files: Sequence[File], dialect: CsvDialect
     def work(name: str, location: str, start: int, end: int) -> dict[str, Any]:
         return {"header": _read_header(location, dialect)}
 
-    first_blocks = byte_blocks(spark, files).where(F.col("start") == 0)
-    return map_blocks(first_blocks, work, StructType.fromDDL("name string, header array<string>"))
+    heads = byte_blocks(spark, [file._replace(size=_HEADER_BYTES) for file in files])
+    return map_blocks(heads, work, StructType.fromDDL("name string, header array<string>"))
 
 
 def read_records(
