@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtally.models import forecast, rate_index, segments, superhost
+from roomtally.models import forecast, rate_index, segments, superhost, survival
 from roomtally.sources.tables import read_input
 
 
@@ -24,3 +24,8 @@ def predict_superhost(spark: SparkSession, sf_dir: str) -> DataFrame:
 def forecast_booking_rate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each listing's predicted booking rate, tested on its latest scrape."""
     return forecast.forecast_booking_rate(read_input(spark, sf_dir, "calendars"))
+
+
+def listing_survival(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How long new listings stay on the market, allowing for those that have not left yet."""
+    return survival.listing_survival(read_input(spark, sf_dir, "calendars"))

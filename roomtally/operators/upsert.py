@@ -22,6 +22,8 @@ from roomtally.workspace import cached
 
 # A partition that has this many folders is rewritten as one instead of being appended to again.
 MAX_FOLDERS = 16
+# A partition with more changed rows than this is written by several tasks.
+LARGE_PARTITION_ROWS = 100_000
 # The most that keys may weigh to be broadcast, and what each weighs beyond its text.
 MAX_BROADCAST_BYTES = 32 << 20
 _KEY_OVERHEAD_BYTES = 64
@@ -101,6 +103,7 @@ def apply_changes(
         for row in per_partition
         if row[REPLACED] or (row[INSERTED] and row[PARTITION] in crowded)
     }
+    sizes = {row[PARTITION]: row[INSERTED] + row[REPLACED] for row in per_partition}
     changed = kept = None
     if counts.inserted or counts.replaced:
         changed = changes.where(F.col("change") != UNCHANGED).drop("change")
@@ -110,7 +113,13 @@ def apply_changes(
         kept = _without_keys(table, table.read(base, rewritten), replaced, replaced_bytes)
     if changed is not None or notes or base.number == 0:
         table.commit(
-            base, changed, replacing=rewritten, kept=kept, notes=notes, before_commit=before_commit
+            base,
+            changed,
+            replacing=rewritten,
+            kept=kept,
+            large=[partition for partition, size in sizes.items() if size > LARGE_PARTITION_ROWS],
+            notes=notes,
+            before_commit=before_commit,
         )
     return counts
 

@@ -123,11 +123,16 @@ def large_host_facets(listings: DataFrame, threshold: int = LARGE_HOST_THRESHOLD
     )
 
 
+def size_band(size: Column) -> Column:
+    """The band of a host that has ``size`` listings."""
+    band = F.when(size == 1, "1").when(size <= 10, "2-10").when(size <= 100, "11-100")
+    return band.otherwise("101+")
+
+
 def host_size_bands(listings: DataFrame) -> DataFrame:
     """How hosts, superhosts and listings divide between small hosts and large operators."""
     size = F.col("listing_rows")
-    band = F.when(size == 1, "1").when(size <= 10, "2-10").when(size <= 100, "11-100")
-    groups = host_sizes(listings).groupBy(band.otherwise("101+").alias("size_band"))
+    groups = host_sizes(listings).groupBy(size_band(size).alias("size_band"))
     bands = groups.agg(
         F.count("*").alias("hosts"),
         F.sum(size).alias("listing_rows"),

@@ -9,6 +9,7 @@ from roomtally.sql import (
     ROOM_TYPE,
     SCRAPE_DATE,
     SCRAPE_MONTH,
+    SIZE_BAND,
     hundredths,
     integer,
     mean_rate,
@@ -88,8 +89,7 @@ FROM ({LARGE_HOST_SHARE})"""
 HOST_SIZE_BANDS = f"""
 SELECT * EXCLUDE (all_hosts, all_rows), {percentage("hosts", "all_hosts")} AS hosts_pct,
     {percentage("listing_rows", "all_rows")} AS listings_pct
-FROM (SELECT CASE WHEN size > 100 THEN '101+' WHEN size > 10 THEN '11-100'
-                  WHEN size > 1 THEN '2-10' ELSE '1' END AS size_band,
+FROM (SELECT {SIZE_BAND} AS size_band,
           count(*) AS hosts, sum(size)::BIGINT AS listing_rows,
           count(*) FILTER (is_superhost) AS superhosts,
           sum(count(*)) OVER () AS all_hosts, sum(sum(size)) OVER () AS all_rows

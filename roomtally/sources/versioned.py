@@ -4,7 +4,7 @@ Overwriting Parquet partitions in place loses rows if the job stops between dele
 renaming. Here Spark writes each change to a new folder, and the change takes effect when a small
 file appears that lists the current folders of every partition::
 
-    <table>/data/<version>-<token>/_partition=2024-03/part-*.parquet
+    <table>/data/<version>-<token>/_partition=2024-03-01/part-*.parquet
     <table>/versions/0000000007.json
 
 Nothing is ever deleted, so running readers and older versions stay valid. A table has one writer
@@ -25,6 +25,8 @@ from roomtally.sources import files
 
 PARTITION = "_partition"
 
+_SALTS = 16
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed after this one had read the table."""
@@ -99,9 +101,16 @@ class VersionedTable:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in version.schema]
         return self.spark.range(0).select(nulls).limit(0)
 
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle ``rows`` so that a small partition gets one file, and a large one many tasks."""
-        return rows.withColumn(PARTITION, self.partition).hint("rebalance", PARTITION)
+    def clustered(self, rows: DataFrame, large: Collection[str] = ()) -> DataFrame:
+        """Shuffle ``rows`` so that a small partition gets one file, and a large one many tasks.
+
+        Spark splits what exceeds its advisory size. Partitions known to be ``large`` are also
+        salted, which splits them sooner.
+        """
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
+        placed = rows.withColumn(PARTITION, self.partition)
+        salted = placed.withColumn("_salt", F.when(placed[PARTITION].isin(list(large)), salt))
+        return salted.hint("rebalance", PARTITION, "_salt").drop("_salt")
 
     def commit(
         self,
@@ -110,20 +119,23 @@ class VersionedTable:
         *,
         replacing: Collection[str] = (),
         kept: DataFrame | None = None,
+        large: Collection[str] = (),
         notes: Mapping[str, Any] | None = None,
         before_commit: Callable[[], None] | None = None,
     ) -> Version:
         """Make the version after ``base``: without the partitions ``replacing``, plus ``rows``.
 
-        ``kept`` are complete rows of the replaced partitions that stay, and are written as they
-        come. Columns that the table lacks are added, and are null in older rows. ``before_commit``
-        is called when the files are written but not yet visible; if it raises, nothing changes.
+        ``rows`` are :meth:`clustered` first. ``kept`` are complete rows of the replaced partitions
+        that stay, and are written as they come. Columns that the table lacks are added, and are
+        null in older rows. ``before_commit`` is called when the files are written but not yet
+        visible; if it raises, nothing changes.
         """
         number, schema = base.number + 1, base.schema
         folders = {key: held for key, held in base.folders.items() if key not in replacing}
         if rows is not None:
             schema = base.widened(rows.schema).schema
-            for partition, folder in self._write(rows, kept, number).items():
+            written = self._write(self.clustered(rows, large), kept, number)
+            for partition, folder in written.items():
                 folders[partition] = [*folders.get(partition, []), folder]
         if before_commit:
             before_commit()
@@ -149,11 +161,12 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, kept: DataFrame | None, number: int) -> dict[str, str]:
         write = f"data/{number:010d}-{uuid.uuid4().hex[:8]}"
-        written = self._generate(self.clustered(rows))
+        written = self._generate(rows)
         if kept is not None:
             kept = kept.withColumn(PARTITION, self.partition)
             written = written.unionByName(kept, allowMissingColumns=True)
-        written.write.partitionBy(PARTITION).parquet(f"{self.location}/{write}")
+        # Unlike the default codec, this one halves the fingerprints, which are most of a history.
+        written.write.partitionBy(PARTITION).parquet(f"{self.location}/{write}", compression="zstd")
         return self._partition_folders(write)
 
     def _partition_folders(self, write: str) -> dict[str, str]:

@@ -11,6 +11,8 @@ ROOM_TYPE = "coalesce(room_type, 'inconnu')"
 IS_INSTANT = "lower(instant_bookable) IN ('t', 'true', '1', 'yes', 'y')"
 HOST_CATEGORY = """CASE lower(host_is_superhost)
     WHEN 't' THEN 'superhost' WHEN 'f' THEN 'non_superhost' ELSE 'inconnu' END"""
+SIZE_BAND = """CASE WHEN size > 100 THEN '101+' WHEN size > 10 THEN '11-100'
+    WHEN size > 1 THEN '2-10' ELSE '1' END"""
 SCRAPE_DATE = """CASE
     WHEN regexp_full_match(calendar_last_scraped, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}')
         AND calendar_last_scraped NOT LIKE '0000%'

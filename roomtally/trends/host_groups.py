@@ -1,12 +1,13 @@
-"""Operators that are spread over several host accounts."""
+"""Listings that change hands, and the operators behind several accounts that this reveals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomtally.functions.labels import is_present
 from roomtally.operators.components import connected_components
+from roomtally.operators.keyed import greatest_per_key
 from roomtally.operators.skew import with_group_aggregates
-from roomtally.reports.hosts import LARGE_HOST_THRESHOLD, hosted
+from roomtally.reports.hosts import LARGE_HOST_THRESHOLD, hosted, size_band
 from roomtally.workspace import materialize
 
 
@@ -40,3 +41,25 @@ def linked_host_groups(feed: DataFrame, threshold: int = LARGE_HOST_THRESHOLD) -
     )
     is_large = (groups.group_listings > threshold).alias("is_large")
     return groups.select("host_id", "group_id", "group_hosts", "group_listings", is_large)
+
+
+def host_handovers(feed: DataFrame) -> DataFrame:
+    """The listings that have a new host in each snapshot, by the size bands of both hosts.
+
+    Within a snapshot, a listing belongs to the host of its latest delivery. The old host is sized
+    in the last snapshot in which it held the listing.
+    """
+    records = hosted(feed).where(is_present("id"))
+    holders = greatest_per_key(records, ["id", "snapshot_no"], ["delivered_at", "host_id"])
+    holdings = materialize(holders.drop("delivered_at"), "holdings")
+    portfolios = holdings.withColumn("portfolio", F.struct("snapshot_no", "host_id"))
+    sized = with_group_aggregates(portfolios, "portfolio", "id", F.count("*").alias("size"))
+    in_order = Window.partitionBy("id").orderBy("snapshot_no")
+    steps = sized.withColumn("to_band", size_band(F.col("size"))).select(
+        "snapshot_no",
+        F.lag("to_band").over(in_order).alias("from_band"),
+        "to_band",
+        (F.lag("host_id").over(in_order) != F.col("host_id")).alias("changed_hands"),
+    )
+    handovers = steps.where("changed_hands").groupBy("snapshot_no", "from_band", "to_band")
+    return handovers.agg(F.count("*").alias("listings"))

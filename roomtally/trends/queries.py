@@ -43,6 +43,11 @@ def linked_host_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return host_groups.linked_host_groups(read_input(spark, sf_dir, "listing_feed"))
 
 
+def host_handovers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the listings that change hands go from small hosts to large operators, or back."""
+    return host_groups.host_handovers(read_input(spark, sf_dir, "listing_feed"))
+
+
 def estimated_let_nights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nights a year that listings are let, judged by new reviews, and how many exceed 120."""
     return let_nights.estimated_let_nights(read_input(spark, sf_dir, "listing_feed"))

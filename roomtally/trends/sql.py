@@ -6,6 +6,7 @@ from roomtally.sql import (
     ROOM_TYPE,
     SCRAPE_DATE,
     SCRAPE_MONTH,
+    SIZE_BAND,
     greatest_first,
     nearest_integer,
     percentage,
@@ -102,6 +103,19 @@ FROM members JOIN (
     SELECT group_id, count(DISTINCT host_id) AS group_hosts, count(DISTINCT id) AS group_listings
     FROM members JOIN holdings USING (host_id) GROUP BY group_id) USING (group_id)"""
 
+HOST_HANDOVERS = f"""
+WITH holdings AS (
+    SELECT id, snapshot_no, host_id FROM listing_feed WHERE id <> '' AND host_id <> ''
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY id, snapshot_no ORDER BY {greatest_first("delivered_at", "host_id")})),
+banded AS (
+    SELECT *, {SIZE_BAND} AS band
+    FROM (SELECT *, count(*) OVER (PARTITION BY snapshot_no, host_id) AS size FROM holdings))
+SELECT taker.snapshot_no, giver.band AS from_band, taker.band AS to_band, count(*) AS listings
+FROM banded taker
+ASOF JOIN banded giver ON taker.id = giver.id AND taker.snapshot_no > giver.snapshot_no
+WHERE taker.host_id <> giver.host_id GROUP BY 1, 2, 3"""
+
 ESTIMATED_LET_NIGHTS = f"""
 WITH usable AS (
     SELECT id, {SCRAPE_DATE} AS day, snapshot_no, delivered_at, number_of_reviews AS reviews,

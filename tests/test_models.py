@@ -1,7 +1,7 @@
 """Models: accurate on held-out rows, free of leaks, and defined on odd input."""
 
 import random
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -12,6 +12,7 @@ from roomtally.models.forecast import forecast_booking_rate
 from roomtally.models.rate_index import like_for_like_rate_index
 from roomtally.models.segments import availability_segments
 from roomtally.models.superhost import predict_superhost
+from roomtally.models.survival import listing_survival
 from roomtally.schema import AVAILABILITY, CALENDAR_KEY
 from roomtally.sources.tables import read_input
 from roomtally.sql import SCRAPE_DATE
@@ -175,3 +176,38 @@ def test_an_unchanging_calendar_is_forecast_to_stay(spark, scrapes, free_days):
     history = calendars(spark, [("a", month + 1, free_days) for month in range(scrapes)])
     forecast = forecast_booking_rate(history).first()
     assert forecast.predicted_pct == pytest.approx(forecast.actual_pct)
+
+
+def test_survival_agrees_with_following_each_listing(spark, tables):
+    dated = f"""
+        SELECT min(day), max(day), first(room_type ORDER BY day, room_type NULLS FIRST)
+        FROM (SELECT *, {SCRAPE_DATE} AS day FROM calendars WHERE day IS NOT NULL)
+        GROUP BY listing_id"""
+    listings, margin = rows(run_sql(tables, dated)), timedelta(days=120)
+    opening = min((first for first, _, _ in listings), default=date.min) + margin
+    closing = max((last for _, last, _ in listings), default=date.max) - margin
+    stays = [
+        (kind, (min(last, closing) - first).days // 30 * 30, last < closing)
+        for first, last, kind in listings
+        if opening < first < closing
+    ]
+    expected, surviving = {}, {}
+    for kind, day in sorted({stay[:2] for stay in stays}, key=lambda step: step[1]):
+        at_risk = sum(other == kind and end >= day for other, end, _ in stays)
+        departed = stays.count((kind, day, True))
+        surviving[kind] = surviving.get(kind, 100) * (at_risk - departed) / at_risk
+        expected[kind, day] = (at_risk, departed, pytest.approx(surviving[kind]))
+    assert {row[:2]: row[2:] for row in rows(queries.listing_survival(spark, tables))} == expected
+
+
+def test_survival_finds_a_known_rate_of_departure_although_most_stays_are_open(spark):
+    draw, scrapes = random.Random(0), []
+    for listing in range(4000):
+        day = draw.randrange(900)
+        while day < 900:
+            scraped = str(date(2022, 1, 1) + timedelta(days=day))
+            scrapes.append({"listing_id": str(listing), "calendar_last_scraped": scraped})
+            day += 90 if draw.random() < 0.9 else 900
+    curve = listing_survival(frame(spark, "calendars", scrapes))
+    surviving = dict(rows(curve.select("from_day", "surviving_pct")))
+    assert [surviving[day] for day in (0, 90, 180)] == pytest.approx([90, 81, 72.9], abs=2)
