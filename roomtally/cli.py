@@ -20,7 +20,7 @@ from roomtally.plans.warehouse import Warehouse
 from roomtally.reports.drift import WATCHED_COLUMNS, delivery_drift
 from roomtally.reports.questions import write_question_report
 from roomtally.schema import CALENDARS, LISTING_FEED
-from roomtally.session import start_session
+from roomtally.session import start_session, with_shuffle_partitions
 from roomtally.sources.dialect import CsvDialect
 from roomtally.sources.drop_folder import (
     SNAPSHOT_FILES,
@@ -29,7 +29,11 @@ from roomtally.sources.drop_folder import (
     validate_drop_files,
 )
 from roomtally.sources.tables import purge
-from roomtally.streaming.arrivals import daily_arrivals_writer, open_daily_arrivals
+from roomtally.streaming.arrivals import (
+    STATE_PARTITIONS,
+    daily_arrivals_writer,
+    open_daily_arrivals,
+)
 from roomtally.streaming.current_listings import current_listings_writer, open_current_listings
 from roomtally.streaming.feed import catch_up, read_feed_stream
 from roomtally.streaming.history import history_writer
@@ -142,6 +146,8 @@ def _stream_writer(warehouse: Warehouse, args: Namespace) -> DataStreamWriter:
     spark, table = warehouse.spark, warehouse.location(args.job)
     if args.job == "landing":
         return landing_writer(spark, args.inbox, table, _dialect(args), args.files_per_batch)
+    if args.job == "daily-arrivals":
+        spark = with_shuffle_partitions(spark, STATE_PARTITIONS)
     feed = read_feed_stream(spark, args.inbox, args.files_per_batch)
     if args.job == "history":
         return history_writer(feed, warehouse.history(), warehouse.monthly_report())

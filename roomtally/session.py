@@ -1,4 +1,4 @@
-"""The Spark session: starting one, and running independent jobs on it side by side."""
+"""The Spark session: starting or copying one, and running independent jobs on it side by side."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -31,6 +31,19 @@ def start_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("roomtally").config(map=settings).getOrCreate()
 
 
+def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """A copy of the session that shuffles into that many partitions; the original is unchanged."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    # Otherwise Spark would refuse to copy settings such as spark.checkpoint.dir.
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", False)
+    for key, value in spark.conf.getAll.items():
+        if inherited.get(key) != value:
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

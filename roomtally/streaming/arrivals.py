@@ -11,6 +11,9 @@ from roomtally.schema import fields
 from roomtally.sources.versioned import VersionedTable
 
 STALE_AFTER_DAYS = 7
+# Spark keeps one state store per shuffle partition. Tasks count their own records before the
+# shuffle, so the monitor's session needs no more than these, however large the feed is.
+STATE_PARTITIONS = 4
 
 _KINDS = ("keyless", "undated", "stale", "fresh")
 _ARRIVALS = StructType(

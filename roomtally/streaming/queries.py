@@ -10,9 +10,14 @@ from roomtally.functions.labels import is_set
 from roomtally.history.merge import import_history, open_history
 from roomtally.history.monthly_report import open_monthly_report
 from roomtally.schema import DELIVERY_ORDER
+from roomtally.session import with_shuffle_partitions
 from roomtally.sources.csv_reader import SOURCE_FILE
 from roomtally.sources.tables import read_input
-from roomtally.streaming.arrivals import daily_arrivals_writer, open_daily_arrivals
+from roomtally.streaming.arrivals import (
+    STATE_PARTITIONS,
+    daily_arrivals_writer,
+    open_daily_arrivals,
+)
 from roomtally.streaming.current_listings import (
     CURRENT_COLUMNS,
     current_listings_writer,
@@ -77,6 +82,7 @@ def stream_large_hosts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_daily_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The records that arrive each day, and how many are stale or unusable for the history."""
+    spark = with_shuffle_partitions(spark, STATE_PARTITIONS)
     table = open_daily_arrivals(spark, new_location(spark, "daily-arrivals"))
     records = _feed(spark, sf_dir, "id", "calendar_last_scraped", "delivered_at")
     replay_feed(records, lambda feed: daily_arrivals_writer(feed, table))
