@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 INTEGER_PATTERN = r"[+-]?[0-9]+"
 NUMBER_PATTERN = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
 DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
-# A greater review count is taken for a fault in the data.
-MOST_REVIEWS = 100_000
 
 
 def _cast_if_matching(column: str, pattern: str, data_type: str) -> Column:
@@ -45,6 +43,6 @@ def parse_month(column: str) -> Column:
 
 
 def plausible_reviews() -> Column:
-    """A listing's review count, for estimates: null unless it lies from 0 to ``MOST_REVIEWS``."""
+    """A listing's review count, for estimates: null if it is malformed or negative."""
     count = parse_long("number_of_reviews")
-    return F.when(count.between(0, MOST_REVIEWS), count)
+    return F.when(count >= 0, count)

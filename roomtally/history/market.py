@@ -1,5 +1,6 @@
 """The market as a whole, read from the history: its stock month by month, and its bookings."""
 
+from datetime import date
 from functools import reduce
 from itertools import pairwise
 from operator import and_
@@ -9,25 +10,29 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.parsing import parse_month
 from roomtally.functions.rates import mean_of_hundredths, rate_hundredths
-from roomtally.history.timelines import dated_scrapes, timeline
+from roomtally.history.observation import SCRAPE_VALID_DAYS, observe
+from roomtally.history.timelines import timeline
 from roomtally.schema import AVAILABILITY, HORIZONS
 
-# A listing is scraped about once a quarter, so after this long without a scrape it has left.
-SCRAPE_VALID_DAYS = 120
 # The stretches of coming days between one horizon and the next.
 LEAD_TIMES = {f"taken_{near + 1}_{far}_pct": (near, far) for near, far in pairwise((0, *HORIZONS))}
 
 
-def month_end_market(calendars: DataFrame, valid_days: int = SCRAPE_VALID_DAYS) -> DataFrame:
+def month_end_market(
+    calendars: DataFrame,
+    valid_days: int = SCRAPE_VALID_DAYS,
+    window: tuple[date, date] | None = None,
+) -> DataFrame:
     """The listings on the market on each month's last day, by room type, as last scraped by then.
 
     A report by scrape month sees only the listings that happened to be scraped in that month.
-    Here a scrape stands until the listing's next one, for ``valid_days`` at most. The series ends
-    with the month of the latest scrape.
+    Here a scrape stands until the listing's next one, for ``valid_days`` at most. The series covers
+    the ``window`` of :func:`observe`, and every row says how many scrapes lie outside it.
     """
+    observed = observe(calendars, valid_days, window)
     expiry = F.date_add("scrape_date", valid_days + 1)
     superseded = F.least(F.lead("scrape_date").over(timeline()), expiry)
-    scrapes = dated_scrapes(calendars).withColumns(
+    scrapes = observed.scrapes.withColumns(
         {"since": F.trunc("scrape_date", "month"), "until": F.trunc(superseded, "month")}
     )
     # Scrapes that stand for the same months are summed before they are copied to those months.
@@ -37,13 +42,14 @@ def month_end_market(calendars: DataFrame, valid_days: int = SCRAPE_VALID_DAYS)
         F.count("availability_30").alias("rated"),
         F.sum(rate_hundredths("availability_30", 30)).alias("hundredths"),
     )
-    latest = calendars.select(F.max(parse_month("calendar_last_scraped"))).scalar()
+    latest = observed.last.isoformat()
     months = spans.withColumn("mois", F.explode(F.expr("sequence(since, until, INTERVAL 1 MONTH)")))
     standing = months.where((months.mois < months.until) & (months.mois <= latest))
     return standing.groupBy("mois", "room_type").agg(
         F.sum("listings").alias("listings"),
         F.sum("closed_calendars").alias("closed_calendars"),
         mean_of_hundredths(F.sum("hundredths"), F.sum("rated")).alias("mean_rate_30_pct"),
+        F.lit(observed.outside).cast("bigint").alias("scrapes_outside_window"),
     )
 
 

@@ -2,22 +2,21 @@
 
 The plain monthly mean also moves when different listings are scraped. The index explains every
 rate as a listing effect plus a month effect, by least squares. Subtracting each listing's own mean
-removes the listing effects, and leaves one equation per month. Spark sums up those equations, and
-only that small system is solved locally.
+removes the listing effects, and leaves one equation per month, in which the listings tie months
+together. Spark sums up those ties, and only that sparse system is solved locally.
 """
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.models.features import rated_scrapes
 
-# The system is dense in the number of months. This many span over three centuries.
-MAX_MONTHS = 4096
+# A listing seen in more months than a lifetime has keeps an unknown of its own, tied to each of
+# them. That gives the same solution as tying them in pairs, without the square of their number.
+_MOST_PAIRED_MONTHS = 600
 
 _INDEX = pa.schema(
     [("mois", pa.date32()), ("observations", pa.int64()), ("adjusted_rate_pct", pa.float64())]
@@ -29,44 +28,66 @@ def _schedules(scrapes: DataFrame) -> DataFrame:
     visits = scrapes.groupBy("listing_id", "mois").agg(
         F.count("*").alias("scrapes"), F.sum("rate").alias("total")
     )
-    # However often a listing was scraped, its schedule has at most MAX_MONTHS entries.
+    # However often a listing was scraped, its schedule has one entry per month of the calendar.
     listings = visits.groupBy("listing_id").agg(
         F.sort_array(F.collect_list(F.struct("mois", "scrapes"))).alias("schedule"),
         F.sum("scrapes").alias("scrapes"),
         F.sum("total").alias("total"),
     )
     return listings.groupBy("schedule").agg(
-        F.sum(1 / listings.scrapes).alias("weight"), F.avg("total").alias("total")
+        F.count("*").alias("listings"),
+        F.sum(1 / listings.scrapes).alias("weight"),
+        F.sum(listings.total / listings.scrapes).alias("means"),
     )
 
 
-def _listing_moments(scrapes: DataFrame, months: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Two sums over each month's scrapes, from one Gram matrix of the schedules.
+def _ties(scrapes: DataFrame) -> pd.DataFrame:
+    """The ``strength`` of each tie between a month and an ``other`` unknown.
 
-    The first adds up, for every month, the share of the listing's scrapes that fall in it. The
-    second adds up the listing's mean rate.
+    A month's tie with itself instead sums, over its scrapes, the mean rate of their listings.
     """
-    schedules = _schedules(scrapes).withColumn("schedule", F.map_from_entries("schedule"))
-    counts = F.transform(F.lit(months), lambda month: F.try_element_at("schedule", month))
-    profile = F.concat(counts.cast("array<double>"), F.array("total"))
-    weighted = F.transform(profile, lambda entry: F.coalesce(entry, F.lit(0.0)) * F.sqrt("weight"))
-    vectors = MLUtils.convertVectorColumnsFromML(
-        schedules.select(array_to_vector(weighted).alias("profile"))
+
+    def tie(other: Column, per_scrape: Column) -> Column:
+        strength = (F.col("scrapes") * per_scrape).cast("double")
+        return F.struct(other.cast("bigint").alias("other"), strength.alias("strength"))
+
+    later = F.filter("schedule", lambda visit: visit.mois > F.col("mois"))
+    in_pairs = F.transform(later, lambda visit: tie(visit.mois, visit.scrapes * F.col("weight")))
+    to_own_unknown = F.array(tie(F.col("own_unknown"), F.col("listings")))
+    ties = F.when(F.size("schedule") > _MOST_PAIRED_MONTHS, to_own_unknown).otherwise(in_pairs)
+    own_unknown = F.xxhash64("schedule").bitwiseOR(1 << 62).bitwiseAND(2**63 - 1)
+    schedules = _schedules(scrapes).withColumn("own_unknown", own_unknown)
+    each = schedules.select("*", F.inline("schedule")).select(
+        "mois", F.inline(F.array_append(ties, tie(F.col("mois"), F.col("means"))))
     )
-    gram = RowMatrix(vectors, numCols=len(months) + 1).computeGramianMatrix().toArray()
-    return gram[:-1, :-1], gram[:-1, -1]
+    summed = each.groupBy("mois", "other").agg(F.sum("strength").alias("strength"))
+    return summed.toArrow().to_pandas().sort_values(["mois", "other"])
+
 
+def _effects(a: np.ndarray, b: np.ndarray, strength: np.ndarray, loads: np.ndarray) -> np.ndarray:
+    """Each unknown relative to the first, by conjugate gradients; NaN if no ties lead to it.
+
+    The ties of an unknown, each its strength times the difference of its ends, sum to its load.
+    """
+    size = len(loads)
+    connected = np.arange(size) == 0
+    while (crossing := connected[a] != connected[b]).any():
+        connected[a[crossing]] = connected[b[crossing]] = True
+    degree = np.bincount(a, strength, size) + np.bincount(b, strength, size)
+    scale = np.divide(1, degree, np.zeros(size), where=connected & (np.arange(size) > 0))
 
-def _month_effects(system: np.ndarray, deviations: np.ndarray) -> np.ndarray:
-    """Each month's effect relative to the first; NaN where no chain of listings connects them."""
-    connected = frontier = np.arange(len(system)) == 0
-    while frontier.any():
-        frontier = system[frontier].any(axis=0) & ~connected
-        connected = connected | frontier
-    unknown = np.flatnonzero(connected)[1:]
-    effects = np.where(connected, 0.0, np.nan)
-    effects[unknown] = np.linalg.solve(system[np.ix_(unknown, unknown)], deviations[unknown])
-    return effects
+    effects, residual = np.zeros(size), loads
+    direction = scale * residual
+    error = residual @ direction
+    good_enough = 1e-28 * error
+    while error > good_enough:
+        pull = strength * (direction[a] - direction[b])
+        response = np.bincount(a, pull, size) - np.bincount(b, pull, size)
+        step = error / (direction @ response)
+        effects, residual = effects + step * direction, residual - step * response
+        error, error_before = residual @ (scale * residual), error
+        direction = scale * residual + error / error_before * direction
+    return np.where(connected, effects, np.nan)
 
 
 def like_for_like_rate_index(calendars: DataFrame) -> DataFrame:
@@ -77,12 +98,15 @@ def like_for_like_rate_index(calendars: DataFrame) -> DataFrame:
     per_month = sorted(scrapes.groupBy("mois").agg(F.count("*"), F.sum("rate")).collect())
     if not per_month:
         return spark.createDataFrame(_INDEX.empty_table())
-    if len(per_month) > MAX_MONTHS:
-        raise ValueError(f"The history has {len(per_month)} different months; check its dates")
 
     months, observations, totals = map(list, zip(*per_month))
-    overlap, explained = _listing_moments(scrapes, months)
-    effects = _month_effects(np.diag(observations) - overlap, totals - explained)
+    ties = _ties(scrapes)
+    explained, ties = ties[ties.mois == ties.other], ties[ties.mois != ties.other]
+    unknowns = np.union1d(months, ties.other)
+    loads = np.zeros(len(unknowns))
+    loads[: len(months)] = totals - explained.strength.to_numpy()
+    a, b = np.searchsorted(unknowns, [ties.mois, ties.other])
+    effects = _effects(a, b, ties.strength.to_numpy(), loads)[: len(months)]
     index = totals[0] / observations[0] + effects
     columns = [months, observations, pa.array(index, mask=np.isnan(index))]
     return spark.createDataFrame(pa.table(columns, schema=_INDEX))

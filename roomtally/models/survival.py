@@ -4,22 +4,22 @@ The mean stay of those that have left is too short, because the longest stays ha
 Here a listing that is still on the market counts for as long as it could be followed.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtally.history.market import SCRAPE_VALID_DAYS
-from roomtally.history.timelines import dated_scrapes
+from roomtally.history.observation import SCRAPE_VALID_DAYS, Observation, observe
 
 DAYS_PER_STEP = 30
 
 
-def _stays(calendars: DataFrame, valid_days: int) -> DataFrame:
+def _stays(observed: Observation, valid_days: int) -> DataFrame:
     """Each new listing's first room type, whether it ``has_left``, and the ``days`` it lasted."""
-    scrapes = dated_scrapes(calendars)
-    opening = F.date_add(scrapes.select(F.min("scrape_date")).scalar(), valid_days)
+    opening = F.date_add(F.lit(observed.first.isoformat()), valid_days)
     # A departure shows only after valid_days without a scrape, so no stay is followed beyond this.
-    closing = F.date_sub(scrapes.select(F.max("scrape_date")).scalar(), valid_days)
-    listings = scrapes.groupBy("listing_id").agg(
+    closing = F.date_sub(F.lit(observed.last.isoformat()), valid_days)
+    listings = observed.scrapes.groupBy("listing_id").agg(
         F.min(F.struct("scrape_date", "room_type")).alias("arrival"),
         F.max("scrape_date").alias("last_seen"),
     )
@@ -31,15 +31,20 @@ def _stays(calendars: DataFrame, valid_days: int) -> DataFrame:
     )
 
 
-def listing_survival(calendars: DataFrame, valid_days: int = SCRAPE_VALID_DAYS) -> DataFrame:
+def listing_survival(
+    calendars: DataFrame,
+    valid_days: int = SCRAPE_VALID_DAYS,
+    window: tuple[date, date] | None = None,
+) -> DataFrame:
     """The share of new listings that outlast each step of ``DAYS_PER_STEP``, by room type.
 
     A listing is new if the history's first ``valid_days`` do not have it, and has left if the last
     ``valid_days`` do not. There is a row for each step, from ``from_day``, in which a stay ends.
-    The earliest and latest dates set those margins, so filter out any that are absurd.
+    The ``window`` of :func:`observe` sets those margins; every row counts the scrapes outside it.
     """
+    observed = observe(calendars, valid_days, window)
     from_day = (F.floor(F.col("days") / DAYS_PER_STEP) * DAYS_PER_STEP).alias("from_day")
-    stays = _stays(calendars, valid_days)
+    stays = _stays(observed, valid_days)
     steps = stays.groupBy("room_type", from_day).agg(
         F.count("*").alias("ended"), F.count_if("has_left").alias("departed")
     )
@@ -52,4 +57,5 @@ def listing_survival(calendars: DataFrame, valid_days: int = SCRAPE_VALID_DAYS)
         "at_risk",
         "departed",
         (remaining.over(by_type.orderBy("from_day")) * 100).alias("surviving_pct"),
+        F.lit(observed.outside).cast("bigint").alias("scrapes_outside_window"),
     )

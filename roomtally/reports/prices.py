@@ -1,24 +1,31 @@
 """What a night costs."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions.labels import neighbourhood, or_unknown
 from roomtally.functions.parsing import parse_double
-from roomtally.operators.aggregates import histogram, histogram_quantiles
+from roomtally.operators.aggregates import histogram_quantiles
 
 QUARTILES = {"price_q1": 0.25, "price_median": 0.5, "price_q3": 0.75}
-# A greater price is taken for a fault in the data, like a price of zero or less.
-HIGHEST_PRICE = 100_000
 
 
-def price_quartiles(listings: DataFrame) -> DataFrame:
-    """The exact quartiles of plausible prices, in whole cents, by neighbourhood and room type."""
+def price_quartiles(listings: DataFrame, highest_price: float = math.inf) -> DataFrame:
+    """The exact quartiles of prices, in whole cents, by neighbourhood and room type.
+
+    ``unpriced_rows`` counts the listings left out: those whose price is missing, malformed, below
+    a cent, too great for a number, or above the caller's ``highest_price``.
+    """
     keys = {"quartier": neighbourhood(), "room_type": or_unknown("room_type")}
-    prices = histogram(listings.withColumns(keys), F.rint(parse_double("price") * 100), list(keys))
-    plausible = prices.where(prices.value.between(1, HIGHEST_PRICE * 100))
-    groups = plausible.groupBy(*keys).agg(
-        F.sum("frequency").alias("priced_rows"),
+    rows = listings.withColumns(keys | {"value": F.rint(parse_double("price") * 100)})
+    prices = rows.groupBy(*keys, "value").agg(F.count("*").alias("frequency"))
+    is_usable = prices.value.between(1, highest_price * 100) & (prices.value < math.inf)
+    prices = prices.withColumn("value", F.when(is_usable, prices.value))
+    groups = prices.groupBy(*keys).agg(
+        F.sum(F.nvl2("value", "frequency", F.lit(0))).alias("priced_rows"),
+        F.sum(F.nvl2("value", F.lit(0), "frequency")).alias("unpriced_rows"),
         histogram_quantiles(list(QUARTILES.values())).alias("cents"),
     )
     quartiles = {name: groups.cents[place] / 100 for place, name in enumerate(QUARTILES)}

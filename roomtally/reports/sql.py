@@ -181,11 +181,13 @@ FROM (SELECT {QUARTIER} AS quartier, {ROOM_TYPE} AS room_type, host_id,
 GROUP BY CUBE (quartier, room_type) HAVING count(*) > 0"""
 
 PRICE_QUARTILES = f"""
-SELECT {QUARTIER} AS quartier, {ROOM_TYPE} AS room_type, count(*) AS priced_rows,
+SELECT {QUARTIER} AS quartier, {ROOM_TYPE} AS room_type, count(cents) AS priced_rows,
+    count(*) - count(cents) AS unpriced_rows,
     quantile_cont(cents, 0.25) / 100 AS price_q1, quantile_cont(cents, 0.5) / 100 AS price_median,
     quantile_cont(cents, 0.75) / 100 AS price_q3
-FROM (SELECT *, round_even({PRICE} * 100, 0) AS cents FROM listings)
-WHERE cents BETWEEN 1 AND 10000000 GROUP BY 1, 2"""
+FROM (SELECT *, round_even({PRICE} * 100, 0) AS rounded,
+          CASE WHEN rounded >= 1 AND isfinite(rounded) THEN rounded END AS cents FROM listings)
+GROUP BY 1, 2"""
 
 
 def _audit_row(column: str, well_formed: str, in_range: str = "true") -> str:

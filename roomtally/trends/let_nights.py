@@ -39,7 +39,8 @@ def yearly_nights(feed: DataFrame, nights_per_review: int = NIGHTS_PER_REVIEW) -
         F.max(F.struct(*order, "quartier", "room_type")).alias("latest"),
     )
     observed = F.datediff(ends.latest.day, ends.earliest.day)
-    gained = ends.latest.reviews - ends.earliest.reviews
+    # A review a day already fills the year, and any more could overflow the product.
+    gained = F.least(ends.latest.reviews - ends.earliest.reviews, observed)
     nights = F.least(F.floor(gained * nights_per_review * 365 / observed), F.lit(365))
     return ends.where((observed >= MIN_OBSERVED_DAYS) & (gained >= 0)).select(
         "id", "latest.quartier", "latest.room_type", nights.alias("nights")

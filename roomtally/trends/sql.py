@@ -72,9 +72,13 @@ WITH firsts AS (
     SELECT id, min(snapshot_no) AS first_snapshot,
         count(*) OVER (PARTITION BY min(snapshot_no)) AS at_start
     FROM listing_feed WHERE id IS NOT NULL GROUP BY id)
-SELECT first_snapshot, snapshot_no, count(DISTINCT id) AS listings,
-    {percentage("count(DISTINCT id)", "at_start")} AS retained_pct
-FROM listing_feed JOIN firsts USING (id) GROUP BY first_snapshot, snapshot_no, at_start"""
+SELECT first_snapshot, later.snapshot_no, count(seen.id) AS listings,
+    {percentage("count(seen.id)", "at_start")} AS retained_pct
+FROM firsts JOIN (SELECT DISTINCT snapshot_no FROM listing_feed) later
+    ON later.snapshot_no >= first_snapshot
+LEFT JOIN (SELECT DISTINCT id, snapshot_no FROM listing_feed) seen
+    ON seen.id = firsts.id AND seen.snapshot_no = later.snapshot_no
+GROUP BY first_snapshot, later.snapshot_no, at_start"""
 
 SUPERHOST_TRANSITIONS = """
 WITH statuses AS (
@@ -120,7 +124,7 @@ ESTIMATED_LET_NIGHTS = f"""
 WITH usable AS (
     SELECT id, {SCRAPE_DATE} AS day, snapshot_no, delivered_at, number_of_reviews AS reviews,
         {QUARTIER} AS quartier, {ROOM_TYPE} AS room_type
-    FROM {_TYPED} WHERE id IS NOT NULL AND day IS NOT NULL AND reviews BETWEEN 0 AND 100000),
+    FROM {_TYPED} WHERE id IS NOT NULL AND day IS NOT NULL AND reviews >= 0),
 latest AS (
     SELECT *, day - first(day) OVER w AS observed, reviews - first(reviews) OVER w AS gained
     FROM usable
@@ -131,6 +135,6 @@ SELECT quartier, room_type, count(*) AS listings,
     {nearest_integer("sum(nights) * 100", "count(*)")} / 100 AS mean_nights,
     count(*) FILTER (nights > 120) AS over_limit,
     {percentage("over_limit", "count(*)")} AS over_limit_pct
-FROM (SELECT *, least(gained * 6 * 365 // observed, 365) AS nights
+FROM (SELECT *, least(gained::HUGEINT * 6 * 365 // observed, 365) AS nights
       FROM latest WHERE observed >= 180 AND gained >= 0)
 GROUP BY 1, 2"""

@@ -46,11 +46,20 @@ def snapshot_churn(feed: DataFrame) -> DataFrame:
 
 
 def listing_retention(feed: DataFrame) -> DataFrame:
-    """How many of the listings that first appeared in a snapshot are in each later one."""
+    """How many of the listings that first appeared in a snapshot are in each later one, if any."""
     appearances = feed.dropna(subset="id").select("id", "snapshot_no").distinct()
     cohort = F.min("snapshot_no").over(Window.partitionBy("id"))
-    cohorts = appearances.withColumn("first_snapshot", cohort)
-    present = cohorts.groupBy("first_snapshot", "snapshot_no").agg(F.count("*").alias("listings"))
+    members = appearances.withColumn("first_snapshot", cohort)
+    tally = members.groupBy("first_snapshot", "snapshot_no").count()
+    counts = F.map_from_entries(F.collect_list(F.struct("snapshot_no", "count"))).alias("counts")
+    snapshots = feed.select(F.collect_set("snapshot_no")).scalar()
+    cohorts = tally.groupBy("first_snapshot").agg(counts).withColumn("all", snapshots)
+    present = (
+        cohorts.withColumn("snapshot_no", F.explode("all"))
+        .where(F.col("snapshot_no") >= F.col("first_snapshot"))
+        .withColumn("listings", F.coalesce(F.try_element_at("counts", "snapshot_no"), F.lit(0)))
+        .drop("counts", "all")
+    )
     at_start = F.max("listings").over(Window.partitionBy("first_snapshot"))
     return present.withColumn("retained_pct", percentage(present.listings, at_start))
 

@@ -29,10 +29,17 @@ def feed(spark, *records):
 def test_price_quartiles_interpolate_and_skip_implausible_prices(spark):
     prices = ["10", "20.0", "3e1", "50.004", "0", "-1", "1e999", "€90", None]
     listings = frame(spark, "listings", [{"price": price} for price in prices])
-    assert rows(price_quartiles(listings)) == [("inconnu", "inconnu", 4, 17.5, 25.0, 35.0)]
+    assert rows(price_quartiles(listings)) == [("inconnu", "inconnu", 4, 5, 17.5, 25.0, 35.0)]
 
 
-def test_a_scrape_stands_until_the_next_one_or_until_it_is_too_old(spark):
+def test_high_prices_count_unless_the_caller_sets_a_limit(spark):
+    listings = frame(spark, "listings", [{"price": f"{n}000"} for n in (90, 120, 150, 200)])
+    assert rows(price_quartiles(listings))[0][2:] == (4, 0, 112_500, 135_000, 162_500)
+    assert rows(price_quartiles(listings, highest_price=50_000))[0][2:] == (0, 4, None, None, None)
+
+
+@pytest.mark.parametrize("mistyped", [[], ["2042-02-09"], ["1924-02-09", "0024-2-9"]])
+def test_a_scrape_stands_until_the_next_one_or_until_it_is_too_old(spark, mistyped):
     calendars = history(
         spark,
         ("stays", "2024-01-10", 30),
@@ -41,8 +48,11 @@ def test_a_scrape_stands_until_the_next_one_or_until_it_is_too_old(spark):
         ("120 days before April ends", "2024-01-01", 15),
         ("121 days before April ends", "2023-12-31", None),
         ("new", "2024-05-02", 30),
+        *(("stays", day, 30) for day in mistyped),
     )
-    assert sorted(rows(month_end_market(calendars).drop("room_type"))) == [
+    market = sorted(rows(month_end_market(calendars).drop("room_type")))
+    assert {row[-1] for row in market} == {len(mistyped)}
+    assert [row[:-1] for row in market] == [
         (date(2023, 12, 1), 1, 0, None),
         (date(2024, 1, 1), 3, 0, 25.0),
         (date(2024, 2, 1), 3, 0, 25.0),
@@ -52,6 +62,12 @@ def test_a_scrape_stands_until_the_next_one_or_until_it_is_too_old(spark):
     ]
 
 
+def test_the_caller_may_choose_the_observed_days(spark):
+    calendars = history(spark, ("a", "2024-1-9", 30), ("a", "2024-2-9", 0), ("b", "2030-1-1", 0))
+    market = month_end_market(calendars, window=(date(2030, 1, 1), date(2030, 2, 1)))
+    assert sorted(rows(market)) == [(date(2030, n, 1), None, 1, 0, 100.0, 2) for n in (1, 2)]
+
+
 def test_the_booking_curve_separates_the_horizons(spark):
     calendars = history(
         spark,
@@ -66,10 +82,10 @@ def test_the_booking_curve_separates_the_horizons(spark):
     ]
 
 
-def test_retention_counts_a_listing_that_comes_back(spark):
+def test_retention_counts_a_listing_that_comes_back_and_a_cohort_that_has_left(spark):
     records = feed(spark, ("a", 1), ("a", 1), ("b", 1), ("a", 2), ("c", 2), ("a", 5), ("b", 5))
     expected = [(1, 1, 2, 100.0), (1, 2, 1, 50.0), (1, 5, 2, 100.0), (2, 2, 1, 100.0)]
-    assert sorted(rows(listing_retention(records))) == expected
+    assert sorted(rows(listing_retention(records))) == [*expected, (2, 5, 0, 0.0)]
 
 
 def test_let_nights_follow_from_the_reviews_gained_in_a_year(spark):
@@ -84,6 +100,12 @@ def test_let_nights_follow_from_the_reviews_gained_in_a_year(spark):
     assert rows(estimated_let_nights(records)) == [("inconnu", "Flat", 3, 203.67, 2, 66.67)]
 
 
+def test_no_review_count_is_too_high(spark):
+    scrapes = [("a", 1, "2023-01-01", "200000"), ("a", 2, "2024-01-01", "200020")]
+    scrapes += [("b", 1, "2023-01-01", "0"), ("b", 2, "2024-01-01", str(2**63 - 1))]
+    assert dict(rows(yearly_nights(feed(spark, *scrapes))["id", "nights"])) == {"a": 120, "b": 365}
+
+
 def test_a_respelt_category_shows_as_drift_but_a_larger_delivery_does_not(spark):
     def snapshot(*room_types):
         return frame(spark, "listings", [{"room_type": value} for value in room_types])

@@ -71,6 +71,18 @@ def test_index_follows_chains_of_listings_and_is_null_beyond_them(spark):
     assert rows(like_for_like_rate_index(calendars(spark, []))) == []
 
 
+@pytest.mark.parametrize("months_per_listing", [2, 4097])
+def test_index_over_thousands_of_months(spark, months_per_listing):
+    records = [
+        {"listing_id": str(first), "calendar_last_scraped": f"{1700 + n // 12}-{n % 12 + 1}-1"}
+        | {"availability_30": 30 - n % 7 * 3 - first % 5}
+        for first in range(4098 - months_per_listing)
+        for n in range(first, first + months_per_listing)
+    ]
+    index = rows(like_for_like_rate_index(frame(spark, "calendars", records)))
+    assert [row[2] for row in index] == pytest.approx([n % 7 * 10 for n in range(4097)], abs=1e-6)
+
+
 def test_every_plausible_row_gets_a_segment(spark, tables):
     segments = queries.availability_segments(spark, tables)
     assert bag(segments.drop("segment")) == bag(run_sql(tables, POINTS).select(CALENDAR_KEY))
@@ -179,11 +191,18 @@ def test_an_unchanging_calendar_is_forecast_to_stay(spark, scrapes, free_days):
 
 
 def test_survival_agrees_with_following_each_listing(spark, tables):
-    dated = f"""
+    dated = f"(SELECT *, {SCRAPE_DATE} AS day FROM calendars WHERE day IS NOT NULL)"
+    margin, periods = timedelta(days=120), [[]]
+    for (day,) in rows(run_sql(tables, f"SELECT day FROM {dated} ORDER BY day")):
+        if periods[-1] and day > periods[-1][-1] + margin:
+            periods.append([])
+        periods[-1].append(day)
+    observed = max(periods, key=len) or [date.min]
+    outside = sum(map(len, periods)) - len(observed)
+    spans = f"""
         SELECT min(day), max(day), first(room_type ORDER BY day, room_type NULLS FIRST)
-        FROM (SELECT *, {SCRAPE_DATE} AS day FROM calendars WHERE day IS NOT NULL)
-        GROUP BY listing_id"""
-    listings, margin = rows(run_sql(tables, dated)), timedelta(days=120)
+        FROM {dated} WHERE day BETWEEN '{observed[0]}' AND '{observed[-1]}' GROUP BY listing_id"""
+    listings = rows(run_sql(tables, spans))
     opening = min((first for first, _, _ in listings), default=date.min) + margin
     closing = max((last for _, last, _ in listings), default=date.max) - margin
     stays = [
@@ -196,7 +215,7 @@ def test_survival_agrees_with_following_each_listing(spark, tables):
         at_risk = sum(other == kind and end >= day for other, end, _ in stays)
         departed = stays.count((kind, day, True))
         surviving[kind] = surviving.get(kind, 100) * (at_risk - departed) / at_risk
-        expected[kind, day] = (at_risk, departed, pytest.approx(surviving[kind]))
+        expected[kind, day] = (at_risk, departed, pytest.approx(surviving[kind]), outside)
     assert {row[:2]: row[2:] for row in rows(queries.listing_survival(spark, tables))} == expected
 
 
@@ -211,3 +230,7 @@ def test_survival_finds_a_known_rate_of_departure_although_most_stays_are_open(s
     curve = listing_survival(frame(spark, "calendars", scrapes))
     surviving = dict(rows(curve.select("from_day", "surviving_pct")))
     assert [surviving[day] for day in (0, 90, 180)] == pytest.approx([90, 81, 72.9], abs=2)
+
+    mistyped = [{"listing_id": "0", "calendar_last_scraped": f"{y}-02-09"} for y in (1924, 2042)]
+    unmoved = listing_survival(frame(spark, "calendars", scrapes + mistyped))
+    assert bag(unmoved) == bag(curve.withColumn("scrapes_outside_window", F.lit(2)))
