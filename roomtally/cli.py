@@ -15,6 +15,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from roomtally.history.backfill import backfill, merged_snapshots
 from roomtally.history.merge import import_history, merge_snapshot
 from roomtally.history.monthly_report import refresh_monthly_report
+from roomtally.history.withdrawal import withdraw_snapshot
+from roomtally.operators.compaction import compact
 from roomtally.plans.snapshot_run import PUBLISHED_OBJECT, run_snapshot, store_reports
 from roomtally.plans.warehouse import Warehouse
 from roomtally.reports.drift import WATCHED_COLUMNS, delivery_drift
@@ -39,6 +41,7 @@ from roomtally.streaming.feed import catch_up, read_feed_stream
 from roomtally.streaming.history import history_writer
 from roomtally.streaming.landing import landing_writer
 from roomtally.streaming.large_hosts import large_hosts_writer, open_holdings, open_large_hosts
+from roomtally.workspace import cached, idle_runs
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -75,6 +78,7 @@ def _run(spark: SparkSession, args: Namespace) -> None:
         object_name=args.object_name,
         dialect=_dialect(args),
         pattern=args.files,
+        max_columns=args.max_columns,
         allow_empty=args.allow_empty,
     )
     print(result.load, result.merge, result.publication, sep="\n")
@@ -83,10 +87,13 @@ def _run(spark: SparkSession, args: Namespace) -> None:
 
 def _check(spark: SparkSession, args: Namespace) -> int:
     """Check the files of a drop folder before a load; exit with 1 if any is faulty."""
-    verdicts = validate_drop_files(spark, args.drop_folder, dialect=_dialect(args))
-    faulty = verdicts.where(~verdicts.is_valid).persist()
-    _show(faulty)
-    return 0 if faulty.isEmpty() else 1
+    with cached(validate_drop_files(spark, args.drop_folder, dialect=_dialect(args))) as verdicts:
+        if args.output:
+            verdicts.write.parquet(args.output)
+        faulty = verdicts.where(~verdicts.is_valid | ~verdicts.is_decodable)
+        for file in faulty.orderBy("file_name").toLocalIterator():
+            print(", ".join(f"{name}={value!r}" for name, value in file.asDict().items()))
+        return 0 if faulty.isEmpty() else 1
 
 
 def _drift(spark: SparkSession, args: Namespace) -> None:
@@ -98,7 +105,8 @@ def _drift(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace the listings table with the snapshot in a drop folder."""
     table = Warehouse(spark, args.warehouse).listings_location
-    print(load_snapshot(spark, args.drop_folder, table, _dialect(args), args.files))
+    guards = {"max_columns": args.max_columns, "allow_empty": args.allow_empty}
+    print(load_snapshot(spark, args.drop_folder, table, _dialect(args), args.files, **guards))
 
 
 def _purge(spark: SparkSession, args: Namespace) -> None:
@@ -142,6 +150,24 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     refresh_monthly_report(warehouse.monthly_report(), warehouse.history())
 
 
+def _withdraw(spark: SparkSession, args: Namespace) -> None:
+    """Take a faulty snapshot back out of the history, restoring what it overwrote."""
+    warehouse = Warehouse(spark, args.warehouse)
+    feed = spark.read.schema(LISTING_FEED).parquet(args.feed)
+    imported = spark.createDataFrame([], CALENDARS)
+    if args.calendars:
+        imported = spark.read.schema(CALENDARS).parquet(args.calendars)
+    changed = withdraw_snapshot(warehouse.history(), args.snapshot, feed, imported)
+    _show(changed.groupBy("change").count())
+    refresh_monthly_report(warehouse.monthly_report(), warehouse.history())
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Fold the changes of many merges into the history's files, and drop superseded rows."""
+    done = compact(Warehouse(spark, args.warehouse).history())
+    print(f"Before: {done.before}", f"After: {done.after}", *done.unused_folders, sep="\n")
+
+
 def _stream_writer(warehouse: Warehouse, args: Namespace) -> DataStreamWriter:
     spark, table = warehouse.spark, warehouse.location(args.job)
     if args.job == "landing":
@@ -171,11 +197,11 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """List the folders that only superseded versions of the history and its report need."""
-    warehouse = Warehouse(spark, args.warehouse)
-    for table in (warehouse.history(), warehouse.monthly_report()):
-        for folder in table.unused_folders():
-            print(folder)
+    """List the folders that only superseded versions need, and the idle working folders."""
+    tables = Warehouse(spark, args.warehouse).versioned_tables()
+    superseded = [folder for table in tables for folder in table.unused_folders()]
+    for folder in superseded + idle_runs(spark, args.idle_hours):
+        print(folder)
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -198,6 +224,11 @@ def build_parser() -> ArgumentParser:
     drop_folder.add_argument("--drop-folder", required=True, help="folder of delivered CSV files")
     snapshot = ArgumentParser(add_help=False, parents=[warehouse, drop_folder])
     snapshot.add_argument("--files", default=SNAPSHOT_FILES, help="pattern of the files to read")
+    load = ArgumentParser(add_help=False, parents=[snapshot])
+    load.add_argument("--allow-empty", action="store_true", help="accept a folder without records")
+    load.add_argument("--max-columns", type=int, help="refuse files that name more columns")
+    stored_feed = ArgumentParser(add_help=False, parents=[warehouse])
+    stored_feed.add_argument("--feed", required=True, help="Parquet table of delivered records")
 
     parser = ArgumentParser(prog="roomtally", description=__doc__, fromfile_prefix_chars="@")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
@@ -208,27 +239,31 @@ def build_parser() -> ArgumentParser:
         subparser.set_defaults(handler=handler)
         return subparser
 
-    run = command("run", _run, snapshot)
+    run = command("run", _run, load)
     run.add_argument("--publish-to", required=True, help="folder or bucket for the published CSV")
     run.add_argument("--object-name", default=PUBLISHED_OBJECT)
-    run.add_argument("--allow-empty", action="store_true", help="accept a folder without records")
-    command("check", _check, drop_folder)
+    check = command("check", _check, drop_folder)
+    check.add_argument("--output", help="new Parquet table for the verdicts on all files")
     command("drift", _drift, snapshot)
-    command("load", _load, snapshot)
+    command("load", _load, load)
     command("purge", _purge, warehouse)
     command("questions", _questions, warehouse)
     command("import-history", _import_history, warehouse).add_argument("--calendars", required=True)
     command("merge", _merge, warehouse)
     command("reports", _reports, warehouse)
-    backlog = command("backfill", _backfill, warehouse)
-    backlog.add_argument("--feed", required=True, help="Parquet table of delivered records")
+    backlog = command("backfill", _backfill, stored_feed)
     backlog.add_argument("--stop-after", type=int, metavar="SNAPSHOTS")
+    withdraw = command("withdraw", _withdraw, stored_feed)
+    withdraw.add_argument("snapshot", type=int)
+    withdraw.add_argument("--calendars", help="the table that the history was imported from")
+    command("compact", _compact, warehouse)
     stream = command("stream", _stream, warehouse, dialect)
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--inbox", required=True, help="CSV files for landing, else feed Parquet")
     stream.add_argument("--files-per-batch", type=int, default=10_000)
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '10 minutes'")
-    command("unused", _unused, warehouse)
+    unused = command("unused", _unused, warehouse)
+    unused.add_argument("--idle-hours", type=float, default=168, help="age of a working folder")
     query = command("query", _query)
     query.add_argument("name", choices=sorted(available_queries()), metavar="NAME")
     query.add_argument("--tables", required=True, help="folder of the input tables")

@@ -1,40 +1,56 @@
 """Catching up on a backlog of snapshots.
 
-Merging one snapshot after another would rewrite the recent months once per snapshot. Instead,
+Merging one snapshot after another would read the recent months once per snapshot. Instead,
 consecutive snapshots are merged together: a window over each key's few versions gives every
 snapshot the counters that it would have had on its own, and only the last version is stored.
 It is stored with its snapshot and arrival time, so that a stream can take over afterwards.
 """
 
+import logging
 from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from roomtally.history.calendars import calendar_rows, document_counts
+from roomtally.history.calendars import document_counts
+from roomtally.history.deliveries import PRECEDENCE, delivered_rows, payload_of
 from roomtally.history.merge import MergeCounts
 from roomtally.operators.keyed import (
     CHANGES,
+    GREATEST_WINS,
     INSERTED,
+    UNCHANGED,
     change_counts,
     change_label,
     classify_changes,
     greatest_per_key,
 )
-from roomtally.operators.upsert import apply_changes, stored_candidates
-from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD, DELIVERED_PAYLOAD, DELIVERY_ORDER
+from roomtally.operators.upsert import apply_changes, stored_candidates, upsert
+from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD
 from roomtally.sources.tables import counter_table
-from roomtally.sources.versioned import VersionedTable
+from roomtally.sources.versioned import POSITION, Version, VersionedTable
 from roomtally.workspace import cached
 
+log = logging.getLogger(__name__)
+
 LEDGER_COLUMNS = ("snapshot_no", *MergeCounts._fields, "rows_stored")
 
-_LEDGER = "merged_snapshots"
+# The history's notes: the counters of each finished snapshot, and how much of it has been seen.
+_LEDGER, _SEEN = "merged_snapshots", "records_seen"
+
+
+def _extent(snapshot: Row) -> list[int]:
+    return [snapshot.source_documents, snapshot.last_arrival]
+
+
+def _seen(base: Version, snapshots: Sequence[Row] = ()) -> dict[str, list[int]]:
+    return base.notes.get(_SEEN, {}) | {str(s.snapshot_no): _extent(s) for s in snapshots}
 
 
-def _ledger(history: VersionedTable) -> list[dict[str, int]]:
-    return history.version().notes.get(_LEDGER, [])
+def _rows_of(feed: DataFrame, base: Version, snapshots: Sequence[Row]) -> DataFrame:
+    numbers = [snapshot.snapshot_no for snapshot in snapshots]
+    return delivered_rows(feed.where(F.col("snapshot_no").isin(numbers)), base)
 
 
 def _key_versions(rows: DataFrame, stored: DataFrame) -> DataFrame:
@@ -42,26 +58,24 @@ def _key_versions(rows: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``change`` compares it with the stored row, and ``step`` with what earlier snapshots leave.
     """
-    winners = greatest_per_key(
-        rows, [*CALENDAR_KEY, "snapshot_no"], ["delivered_at", *CALENDAR_PAYLOAD]
-    )
+    winners = greatest_per_key(rows, [*CALENDAR_KEY, "snapshot_no"], PRECEDENCE[1:])
     in_order = Window.partitionBy(*CALENDAR_KEY).orderBy("snapshot_no")
-    payload = F.struct(*CALENDAR_PAYLOAD)
-    stored_payload = F.col("stored").dropFields(*DELIVERY_ORDER)
+    stored_payload = payload_of(F.col("stored"))
+    is_newer = F.col("change") != UNCHANGED
+    payload = F.when(is_newer, F.struct(*CALENDAR_PAYLOAD)).otherwise(stored_payload)
     previous = F.coalesce(F.lag(payload).over(in_order), stored_payload)
-    return classify_changes(winners, stored, CALENDAR_KEY, DELIVERED_PAYLOAD).select(
-        *CALENDAR_KEY,
-        *DELIVERED_PAYLOAD,
-        "change",
+    versions = classify_changes(winners, stored, CALENDAR_KEY, PRECEDENCE, GREATEST_WINS, POSITION)
+    return versions.select(
+        "*",
         change_label(payload, previous).alias("step"),
         F.lead("snapshot_no").over(in_order).isNull().alias("is_last"),
     )
 
 
 def _merge_together(feed: DataFrame, history: VersionedTable, snapshots: Sequence[Row]) -> None:
-    numbers = [snapshot.snapshot_no for snapshot in snapshots]
-    rows = calendar_rows(feed.where(F.col("snapshot_no").isin(numbers)), keep=DELIVERY_ORDER)
-    base, ledger = history.version().widened(rows.schema), _ledger(history)
+    base = history.version()
+    rows = _rows_of(feed, base, snapshots)
+    base, ledger = base.widened(rows.schema), list(base.notes.get(_LEDGER, []))
     rows_stored = history.read(base).count()
     versions = _key_versions(rows, stored_candidates(history, base, rows, CALENDAR_KEY))
     with cached(versions):
@@ -71,8 +85,18 @@ def _merge_together(feed: DataFrame, history: VersionedTable, snapshots: Sequenc
             entry = snapshot.asDict() | changes.get(snapshot.snapshot_no, dict.fromkeys(CHANGES, 0))
             rows_stored += entry[INSERTED]
             ledger.append(entry | {"rows_stored": rows_stored})
-        newest = versions.where("is_last").select(*CALENDAR_KEY, *DELIVERED_PAYLOAD, "change")
-        apply_changes(history, base, newest, CALENDAR_KEY, notes={_LEDGER: ledger})
+        newest = versions.where("is_last").drop("step", "is_last")
+        notes = {_LEDGER: ledger, _SEEN: _seen(base, snapshots)}
+        apply_changes(history, base, newest, CALENDAR_KEY, notes=notes)
+
+
+def _merge_late_records(feed: DataFrame, history: VersionedTable, finished: Sequence[Row]) -> None:
+    """Merge again the finished snapshots that have grown; the rows merged before change nothing."""
+    base = history.version()
+    if grown := [s for s in finished if _seen(base).get(str(s.snapshot_no)) != _extent(s)]:
+        rows, notes = _rows_of(feed, base, grown), {_SEEN: _seen(base, grown)}
+        counts = upsert(history, rows, CALENDAR_KEY, PRECEDENCE, GREATEST_WINS, notes=notes)
+        log.warning("Late records of snapshots %s: %s", [s.snapshot_no for s in grown], counts)
 
 
 def backfill(
@@ -86,19 +110,19 @@ def backfill(
 
     Finished snapshots are recorded in the same commit as their rows, so after any stop the next
     call goes on where this one left off. ``stop_after`` ends the call after that many snapshots,
-    to fit a backlog into maintenance windows.
+    to fit a backlog into maintenance windows. Records that came late for a finished snapshot are
+    merged and logged, and leave its counters as they are.
     """
-    finished = {entry["snapshot_no"] for entry in _ledger(history)}
-    unfinished = feed.where(~F.col("snapshot_no").isin(finished))
-    backlog = sorted(unfinished.groupBy("snapshot_no").agg(*document_counts()).collect())
-    if finished and backlog and backlog[0].snapshot_no < max(finished):
-        raise ValueError(f"Snapshot {backlog[0].snapshot_no} would undo snapshot {max(finished)}")
-    pending = backlog[:stop_after]
-    for snapshots in batched(pending, snapshots_per_commit):
-        _merge_together(feed, history, snapshots)
+    finished = {entry["snapshot_no"] for entry in history.version().notes.get(_LEDGER, [])}
+    last_arrival = F.unix_micros(F.max("delivered_at")).alias("last_arrival")
+    snapshots = sorted(feed.groupBy("snapshot_no").agg(*document_counts(), last_arrival).collect())
+    _merge_late_records(feed, history, [s for s in snapshots if s.snapshot_no in finished])
+    pending = [s for s in snapshots if s.snapshot_no not in finished][:stop_after]
+    for together in batched(pending, snapshots_per_commit):
+        _merge_together(feed, history, together)
     return [snapshot.snapshot_no for snapshot in pending]
 
 
 def merged_snapshots(history: VersionedTable) -> DataFrame:
     """The counters of every snapshot that :func:`backfill` has finished."""
-    return counter_table(history.spark, _ledger(history), LEDGER_COLUMNS)
+    return counter_table(history.spark, history.version().notes.get(_LEDGER, []), LEDGER_COLUMNS)

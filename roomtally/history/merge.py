@@ -4,13 +4,16 @@ from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomtally.functions.parsing import parse_month
 from roomtally.history.calendars import calendar_rows, document_counts, with_rates_and_hash
-from roomtally.operators.keyed import require_unique_key
-from roomtally.operators.upsert import upsert
-from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD, CALENDARS, HISTORY
-from roomtally.sources.versioned import VersionedTable
+from roomtally.history.deliveries import IS_MERGED
+from roomtally.operators.keyed import classify_changes, greatest_per_key, require_unique_key
+from roomtally.operators.upsert import apply_changes, stored_candidates, weigh_keys
+from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD, CALENDARS, DELIVERY_ORDER, HISTORY
+from roomtally.sources.versioned import POSITION, VersionedTable
+from roomtally.workspace import cached
 
 
 class MergeCounts(NamedTuple):
@@ -50,10 +53,22 @@ def merge_snapshot(
     """Store the snapshot's new keys, and replace the rows whose fingerprint would differ.
 
     A fingerprint follows from key and payload, so the payloads are compared: they are a fraction
-    of the bytes, and unchanged rows are never hashed. The merge takes effect whole or not at all,
-    and merging a snapshot again writes nothing.
+    of the bytes, and unchanged rows are never hashed. Only new and changed rows are written, whole
+    or not at all, so merging a snapshot again writes nothing. A row that replaces a delivered one
+    inherits its standing, and gives way only to a newer delivery.
     """
-    documents = listings.agg(*document_counts()).first()
-    rows = calendar_rows(listings)
-    changes = upsert(history, rows, CALENDAR_KEY, CALENDAR_PAYLOAD, before_commit=before_commit)
-    return MergeCounts(*documents, *changes)
+    base, rows = history.version(), calendar_rows(listings)
+    months = weigh_keys(history, listings, ["id", "calendar_last_scraped"], *document_counts())
+    keyed = [month for month in months if month.calendar_documents]
+    inherited = [name for name in DELIVERY_ORDER if name in base.schema.names]
+    changes = classify_changes(
+        greatest_per_key(rows, CALENDAR_KEY, CALENDAR_PAYLOAD),
+        stored_candidates(history, base, rows, CALENDAR_KEY, keyed),
+        CALENDAR_KEY,
+        CALENDAR_PAYLOAD,
+        carried=[*inherited, *POSITION],
+    )
+    with cached(changes.withColumn(IS_MERGED, F.lit(True)) if inherited else changes) as changes:
+        counts = apply_changes(history, base, changes, CALENDAR_KEY, before_commit=before_commit)
+    source_documents = sum(month.source_documents for month in months)
+    return MergeCounts(source_documents, sum(month.calendar_documents for month in keyed), *counts)

@@ -1,13 +1,18 @@
-"""The room-type report over the whole history, stored and kept current month by month."""
+"""The room-type report over the whole history, stored and kept current from the history's changes.
 
-from pyspark.sql import SparkSession
+Beside each mean the table keeps its exact sum and count. A refresh adds the rows that came and
+subtracts those that went, so its cost follows the changes and not the size of a month.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructType
+from pyspark.sql.types import DateType, DecimalType, DoubleType, LongType, StringType, StructType
 
-from roomtally.operators.upsert import refresh_derived
-from roomtally.reports.booking_rates import monthly_room_type_rates
-from roomtally.schema import MEAN_RATE, fields
-from roomtally.sources.versioned import VersionedTable
+from roomtally.functions.parsing import parse_month
+from roomtally.functions.rates import mean_of_hundredths, rate_hundredths
+from roomtally.operators.upsert import backlog
+from roomtally.schema import AVAILABILITY, HORIZONS, MEAN_RATE, fields
+from roomtally.sources.versioned import SIGN, VersionedTable
 
 MONTHLY_REPORT = StructType(
     fields(DateType(), "mois_scraping")
@@ -16,12 +21,49 @@ MONTHLY_REPORT = StructType(
     + fields(DoubleType(), *MEAN_RATE.values())
 )
 
+_KEY = ("mois_scraping", "room_type")
+_HUNDREDTHS = {days: f"hundredths_{days}" for days in HORIZONS}
+_RATED = {days: f"rated_{days}" for days in HORIZONS}
+_SUMS = ("nombre_annonces", *_HUNDREDTHS.values(), *_RATED.values())
+_STORED = StructType(
+    MONTHLY_REPORT.fields
+    + fields(DecimalType(38, 0), *_HUNDREDTHS.values())
+    + fields(LongType(), *_RATED.values())
+)
+
 
 def open_monthly_report(spark: SparkSession, location: str) -> VersionedTable:
     """The stored report at ``location``, partitioned by month like the history."""
-    return VersionedTable(spark, location, MONTHLY_REPORT, F.col("mois_scraping"))
+    return VersionedTable(spark, location, _STORED, F.col("mois_scraping"))
+
+
+def read_monthly_report(report: VersionedTable) -> DataFrame:
+    """The stored report without the sums behind its means."""
+    return report.read().select(MONTHLY_REPORT.names)
+
+
+def _contributions(changes: DataFrame) -> DataFrame:
+    """What each row that came or went adds to the ``_SUMS`` of its month and room type."""
+    sign = F.col(SIGN)
+    sums = {"mois_scraping": parse_month("calendar_last_scraped"), "nombre_annonces": sign}
+    for days, free_days in AVAILABILITY.items():
+        sums[_HUNDREDTHS[days]] = sign * rate_hundredths(free_days, days)
+        sums[_RATED[days]] = F.nvl2(free_days, sign, F.lit(0))
+    return changes.withColumns(sums).select(*_KEY, *_SUMS)
 
 
 def refresh_monthly_report(report: VersionedTable, history: VersionedTable) -> set[str]:
-    """Redo the months that have changed in the history since the last refresh, and return them."""
-    return refresh_derived(report, history, monthly_room_type_rates)
+    """Apply what has changed in the history since the last refresh, and return those months."""
+    base = report.version()
+    _, changes, notes = backlog(base, history)
+    if months := changes.continued | changes.rewritten:
+        so_far = report.read(base, changes.continued).select(*_KEY, *_SUMS)
+        groups = so_far.union(_contributions(changes.rows)).groupBy(*_KEY)
+        sums = groups.agg(*(F.sum(name).alias(name) for name in _SUMS))
+        means = {
+            MEAN_RATE[days]: mean_of_hundredths(sums[_HUNDREDTHS[days]], sums[_RATED[days]])
+            for days in HORIZONS
+        }
+        rows = sums.where(sums.nombre_annonces > 0).withColumns(means).select(_STORED.names)
+        report.commit(base, rows, replacing=months, notes=notes)
+    return months

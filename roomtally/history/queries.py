@@ -6,10 +6,17 @@ location in the shared working folder.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomtally.history import calendars, market, timelines
+from roomtally.history import calendars, market, timelines, withdrawal
 from roomtally.history.backfill import backfill, merged_snapshots
+from roomtally.history.deliveries import merge_in_order, upsert_deliveries
 from roomtally.history.merge import MergeCounts, import_history, merge_snapshot, open_history
-from roomtally.history.monthly_report import open_monthly_report, refresh_monthly_report
+from roomtally.history.monthly_report import (
+    open_monthly_report,
+    read_monthly_report,
+    refresh_monthly_report,
+)
+from roomtally.operators.compaction import compact
+from roomtally.schema import CALENDARS
 from roomtally.sources.tables import counter_table, read_input
 from roomtally.sources.versioned import VersionedTable
 from roomtally.workspace import new_location
@@ -79,7 +86,24 @@ def refresh_monthly_unavailability(spark: SparkSession, sf_dir: str) -> DataFram
     refresh_monthly_report(report, history)
     merge_snapshot(read_input(spark, sf_dir, "listings"), history)
     refresh_monthly_report(report, history)
-    return report.read()
+    return read_monthly_report(report)
+
+
+def compact_calendar_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Merge the feed's snapshots one by one, compact the history, and say which wrote each row."""
+    feed, history = read_input(spark, sf_dir, "listing_feed"), _imported_history(spark, sf_dir)
+    merge_in_order(feed, history)
+    compact(history)
+    rows = history.read(history.version().widened(feed.select("snapshot_no").schema))
+    return rows.select(*CALENDARS.names, rows.snapshot_no.alias("written_in"))
+
+
+def withdraw_snapshot(spark: SparkSession, sf_dir: str, snapshot_no: int = 2) -> DataFrame:
+    """Merge the whole feed, take one snapshot back out, and return the keys that this changes."""
+    feed, history = read_input(spark, sf_dir, "listing_feed"), _imported_history(spark, sf_dir)
+    upsert_deliveries(feed, history)
+    imported = read_input(spark, sf_dir, "calendars")
+    return withdrawal.withdraw_snapshot(history, snapshot_no, feed, imported)
 
 
 def listing_availability_changes(spark: SparkSession, sf_dir: str) -> DataFrame:

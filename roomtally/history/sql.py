@@ -85,12 +85,14 @@ SELECT 1::BIGINT AS run_no, source_documents, calendar_documents, keys AS insert
 UNION ALL SELECT 2, source_documents, calendar_documents, 0, 0, keys, keys FROM sizes
 UNION ALL SELECT 3, 0, 0, 0, 0, 0, keys FROM sizes"""
 
-BACKFILL_CALENDARS = f"""
-WITH versions AS (
+_VERSIONS = f"""
     SELECT {_KEY}, snapshot_no, {_PAYLOAD} AS payload FROM {calendar_rows("listing_feed")}
     QUALIFY 1 = row_number() OVER (PARTITION BY {_KEY}, snapshot_no
         ORDER BY {greatest_first("delivered_at", *CALENDAR_PAYLOAD)})
-    UNION ALL SELECT {_KEY}, NULL, {_PAYLOAD} FROM calendars),
+    UNION ALL SELECT {_KEY}, NULL, {_PAYLOAD} FROM calendars"""
+
+BACKFILL_CALENDARS = f"""
+WITH versions AS ({_VERSIONS}),
 changes AS (
     SELECT snapshot_no, count(*) AS keys, count(*) FILTER (place = 1) AS new_keys,
         count(*) FILTER (place > 1 AND payload IS NOT DISTINCT FROM previous) AS same_keys
@@ -104,6 +106,27 @@ SELECT sizes.*, coalesce(new_keys, 0) AS inserted,
 FROM (SELECT snapshot_no, {_DOCUMENT_COUNTS} FROM listing_feed GROUP BY snapshot_no) sizes
 LEFT JOIN changes USING (snapshot_no)"""
 
+COMPACT_CALENDAR_HISTORY = f"""
+WITH writes AS (
+    SELECT {_KEY}, snapshot_no AS written_in, unnest(payload) FROM ({_VERSIONS})
+    QUALIFY payload IS DISTINCT FROM
+        lag(payload) OVER (PARTITION BY {_KEY} ORDER BY snapshot_no NULLS FIRST))
+SELECT {_COLUMNS}, written_in FROM writes
+QUALIFY 1 = row_number() OVER (PARTITION BY {_KEY} ORDER BY {greatest_first("written_in")})"""
+
+
+def _fed_history(condition: str) -> str:
+    feed = f"(SELECT * FROM listing_feed WHERE {condition})"
+    merged = merged_history(winning_rows(feed, "snapshot_no", "delivered_at"))
+    return f"(SELECT *, {_PAYLOAD} AS payload FROM ({merged}))"
+
+
+WITHDRAW_SNAPSHOT = f"""
+SELECT {_COLUMNS}, CASE WHEN kept.listing_id IS NULL THEN 'deleted' ELSE 'restored' END AS change
+FROM (SELECT {_KEY}, payload FROM {_fed_history("true")}) whole
+LEFT JOIN {_fed_history("snapshot_no <> 2")} kept USING ({_KEY})
+WHERE whole.payload IS DISTINCT FROM kept.payload"""
+
 REFRESH_MONTHLY_UNAVAILABILITY = room_type_rates(_MERGED)
 
 LISTING_AVAILABILITY_CHANGES = f"""
@@ -131,18 +154,26 @@ SELECT listing_id, count(*) AS history_rows, min({SCRAPE_DATE}) AS first_date,
 FROM calendars ANTI JOIN (SELECT id FROM listings) ON id = listing_id GROUP BY listing_id"""
 
 MONTH_END_MARKET = f"""
-WITH month_ends AS (
+WITH periods AS (
+    SELECT *, count(*) FILTER (pause > 120) OVER (ORDER BY scrape_date) AS period
+    FROM (SELECT *, scrape_date - lag(scrape_date) OVER (ORDER BY scrape_date) AS pause
+          FROM {_DATED})),
+observed AS (
+    SELECT * FROM periods
+    WHERE period = (SELECT period FROM periods GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)),
+month_ends AS (
     SELECT *, last_day(scrape_date + to_months(unnest([0, 1, 2, 3, 4]))) AS month_end
-    FROM {_DATED}),
+    FROM observed),
 standing AS (
     SELECT * FROM month_ends
     WHERE month_end - scrape_date <= 120
-        AND month_end <= (SELECT last_day(max(scrape_date)) FROM {_DATED})
+        AND month_end <= (SELECT last_day(max(scrape_date)) FROM observed)
     QUALIFY 1 = row_number() OVER (
         PARTITION BY listing_id, month_end ORDER BY scrape_date DESC, calendar_last_scraped DESC))
 SELECT date_trunc('month', month_end)::DATE AS mois, room_type, count(*) AS listings,
     count(*) FILTER (availability_365 = 0) AS closed_calendars,
-    {mean_rate("availability_30", 30)} AS mean_rate_30_pct
+    {mean_rate("availability_30", 30)} AS mean_rate_30_pct,
+    (SELECT count(*) FROM periods) - (SELECT count(*) FROM observed) AS scrapes_outside_window
 FROM standing GROUP BY 1, 2"""
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.operators.skew import with_group_aggregates
-from roomtally.workspace import materialize
+from roomtally.workspace import iterate
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -49,7 +49,5 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = edges.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )
-    while True:
-        links = materialize(_small_star(_large_star(links)), "links")
-        if _are_stars(links):
-            return links.withColumnRenamed("parent", "component")
+    stars = iterate(links, lambda rows: _small_star(_large_star(rows)), _are_stars, "links")
+    return stars.withColumnRenamed("parent", "component")

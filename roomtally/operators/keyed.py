@@ -87,12 +87,13 @@ def classify_changes(
     keys: Sequence[str],
     compared: Sequence[str],
     precedence: Precedence = INCOMING_WINS,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Add to each incoming row its ``change``, and as ``stored`` the values it was compared with.
 
     Both sides have one row per key, and neither is broadcast. By default any difference replaces;
-    null equals null.
+    null equals null. The ``carried`` columns of the stored row are added as they are.
     """
-    before = stored.select(*keys, F.struct(*compared).alias("stored")).hint("merge")
+    before = stored.select(*keys, F.struct(*compared).alias("stored"), *carried).hint("merge")
     change = change_label(F.struct(*compared), F.col("stored"), precedence)
     return incoming.join(before, list(keys), "left").withColumn("change", change)

@@ -19,8 +19,12 @@ def top_n_per_group(
     """The first ``n`` rows of each group, numbered from 1 in the new column ``rank``.
 
     Up to an ``n`` of 1000, Spark keeps only ``n`` rows per group before the shuffle, so a huge
-    group costs no more than a small one.
+    group costs no more than a small one. Beyond that, each task's rows are thinned out first.
     """
+    if n > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        in_task = F.row_number().over(Window.partitionBy(*keys, "_origin").orderBy(*order))
+        tagged = rows.withColumn("_origin", F.spark_partition_id())
+        rows = tagged.withColumn(rank, in_task).where(F.col(rank) <= n).drop("_origin")
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     best = rows.withColumn(rank, place).where(F.col(rank) <= n)
     return best.withColumn(rank, F.col(rank).cast("bigint"))

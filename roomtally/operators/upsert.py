@@ -1,32 +1,39 @@
-"""Keeping versioned tables current: upserting by key, and refreshing what is derived from them."""
+"""Keeping versioned tables current: upserting by key, and following another table's changes."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from roomtally.operators.compaction import compact_where_due
 from roomtally.operators.keyed import (
     CHANGES,
     INCOMING_WINS,
     INSERTED,
     REPLACED,
-    UNCHANGED,
     Precedence,
     change_counts,
     classify_changes,
     winner_per_key,
 )
-from roomtally.sources.versioned import PARTITION, Version, VersionedTable
+from roomtally.sources.versioned import (
+    PARTITION,
+    POSITION,
+    Changes,
+    Retirement,
+    Version,
+    VersionedTable,
+)
 from roomtally.workspace import cached
 
-# A partition that has this many folders is rewritten as one instead of being appended to again.
-MAX_FOLDERS = 16
+DELETED = "deleted"
 # A partition with more changed rows than this is written by several tasks.
 LARGE_PARTITION_ROWS = 100_000
 # The most that keys may weigh to be broadcast, and what each weighs beyond its text.
 MAX_BROADCAST_BYTES = 32 << 20
 _KEY_OVERHEAD_BYTES = 64
+_SOURCE_VERSION = "source_version"
 
 
 class UpsertCounts(NamedTuple):
@@ -37,8 +44,34 @@ class UpsertCounts(NamedTuple):
     unchanged: int
 
 
-def _key_bytes(keys: Sequence[str]) -> Column:
-    return F.octet_length(F.concat_ws("", *keys)) + _KEY_OVERHEAD_BYTES
+def weigh_keys(
+    table: VersionedTable, rows: DataFrame, keys: Sequence[str], *aggregates: Column
+) -> list[Row]:
+    """Each partition that ``rows`` fall in, with their ``key_bytes`` and ``aggregates`` there."""
+    key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys)) + _KEY_OVERHEAD_BYTES)
+    return rows.groupBy(table.partition).agg(key_bytes.alias("key_bytes"), *aggregates).collect()
+
+
+def stored_candidates(
+    table: VersionedTable,
+    base: Version,
+    rows: DataFrame,
+    keys: Sequence[str],
+    weights: Collection[Row] | None = None,
+) -> DataFrame:
+    """The stored rows that ``rows`` could meet, with their positions: those of their partitions.
+
+    If the keys of ``rows`` are small enough to broadcast, they also filter the scan, so that a
+    small batch never makes a large table go through a shuffle. A caller that already has the
+    ``weights`` of :func:`weigh_keys` saves a pass over ``rows``.
+    """
+    if not base.folders:
+        return table.read(base, positions=True)
+    weights = weigh_keys(table, rows, keys) if weights is None else weights
+    stored = table.read(base, {row[PARTITION] for row in weights}, positions=True)
+    if sum(row.key_bytes for row in weights) > MAX_BROADCAST_BYTES:
+        return stored
+    return stored.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
 
 
 def upsert(
@@ -48,36 +81,19 @@ def upsert(
     compared: Sequence[str],
     precedence: Precedence = INCOMING_WINS,
     *,
-    before_commit: Callable[[], None] | None = None,
+    notes: Mapping[str, Any] | None = None,
 ) -> UpsertCounts:
     """Insert new keys and replace changed rows whole, in one commit; delete nothing.
 
-    A row consists of ``keys``, which decide its partition, and ``compared``. Keys may repeat. If
-    nothing changes, no row is written, so repeating an upsert is harmless.
+    A row consists of ``keys``, which decide its partition, and ``compared``. Keys may repeat. Only
+    new and changed rows are written, so repeating an upsert is harmless.
     """
     winners = winner_per_key(rows, keys, compared, precedence)
     base = table.version().widened(winners.schema)
     stored = stored_candidates(table, base, rows, keys)
-    changes = classify_changes(winners, stored, keys, compared, precedence).drop("stored")
+    changes = classify_changes(winners, stored, keys, compared, precedence, carried=POSITION)
     with cached(changes):
-        return apply_changes(table, base, changes, keys, before_commit=before_commit)
-
-
-def stored_candidates(
-    table: VersionedTable, base: Version, rows: DataFrame, keys: Sequence[str]
-) -> DataFrame:
-    """The stored rows that ``rows`` could meet: those of the partitions that they fall in.
-
-    If the keys of ``rows`` are small enough to broadcast, they also filter the scan, so that a
-    small batch never makes a large table go through a shuffle.
-    """
-    if not base.folders:
-        return table.read(base)
-    touched = dict(rows.groupBy(table.partition).agg(F.sum(_key_bytes(keys))).collect())
-    stored = table.read(base, touched)
-    if sum(touched.values()) > MAX_BROADCAST_BYTES:
-        return stored
-    return stored.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+        return apply_changes(table, base, changes, keys, notes=notes)
 
 
 def apply_changes(
@@ -91,67 +107,44 @@ def apply_changes(
 ) -> UpsertCounts:
     """Commit rows that say in the column ``change`` how they differ from the version ``base``.
 
-    A partition that merely gains keys is appended to; one with a replaced row is rewritten.
+    Inserted and replaced rows are appended. Replaced and ``DELETED`` ones retire the ``stored``
+    values at their position. The other rows of the table are not touched.
     """
-    is_replaced = F.col("change") == REPLACED
-    weight = F.sum(F.when(is_replaced, _key_bytes(keys)).otherwise(0)).alias("replaced_bytes")
-    per_partition = changes.groupBy(table.partition).agg(*change_counts(), weight).collect()
-    counts = UpsertCounts(*(sum(row[change] for row in per_partition) for change in CHANGES))
-    crowded = {name for name, folders in base.folders.items() if len(folders) >= MAX_FOLDERS}
-    rewritten = {
-        row[PARTITION]
-        for row in per_partition
-        if row[REPLACED] or (row[INSERTED] and row[PARTITION] in crowded)
-    }
-    sizes = {row[PARTITION]: row[INSERTED] + row[REPLACED] for row in per_partition}
-    changed = kept = None
-    if counts.inserted or counts.replaced:
-        changed = changes.where(F.col("change") != UNCHANGED).drop("change")
-    if rewritten:
-        replaced_bytes = sum(row.replaced_bytes for row in per_partition)
-        replaced = changes.where(is_replaced).select(*keys)
-        kept = _without_keys(table, table.read(base, rewritten), replaced, replaced_bytes)
-    if changed is not None or notes or base.number == 0:
-        table.commit(
+    deleted = F.count_if(F.col("change") == DELETED).alias(DELETED)
+    tally = changes.groupBy(table.partition).agg(*change_counts(), deleted).collect()
+    counts = UpsertCounts(*(sum(row[change] for row in tally) for change in CHANGES))
+    coming = {row[PARTITION]: n for row in tally if (n := row[INSERTED] + row[REPLACED])}
+    going = {row[PARTITION]: n for row in tally if (n := row[REPLACED] + row[DELETED])}
+    if coming or going or notes or base.number == 0:
+        new = changes.where(F.col("change").isin(INSERTED, REPLACED))
+        old = changes.where(F.col("change").isin(REPLACED, DELETED))
+        committed = table.commit(
             base,
-            changed,
-            replacing=rewritten,
-            kept=kept,
-            large=[partition for partition, size in sizes.items() if size > LARGE_PARTITION_ROWS],
+            new.drop("change", "stored", *POSITION) if coming else None,
+            retiring=Retirement(old.select(*keys, "stored.*", *POSITION), going),
+            large=[partition for partition, size in coming.items() if size > LARGE_PARTITION_ROWS],
             notes=notes,
             before_commit=before_commit,
         )
+        compact_where_due(table, committed, coming | going)
     return counts
 
 
-def _without_keys(
-    table: VersionedTable, stored: DataFrame, keys: DataFrame, key_bytes: int
-) -> DataFrame:
-    """The ``stored`` rows that have none of ``keys``, with each partition's rows still together.
+class Backlog(NamedTuple):
+    """The ``changes`` of a source ``since`` a version, and the ``notes`` that mark them done."""
 
-    Few keys are broadcast, and the rows go from file to file without a shuffle.
-    """
-    if key_bytes <= MAX_BROADCAST_BYTES:
-        return stored.join(F.broadcast(keys), keys.columns, "left_anti")
-    return table.clustered(stored.join(keys, keys.columns, "left_anti"))
+    since: Version
+    changes: Changes
+    notes: dict[str, int]
 
 
-def refresh_derived(
-    derived: VersionedTable, source: VersionedTable, derive: Callable[[DataFrame], DataFrame]
-) -> set[str]:
-    """Redo the partitions of ``derived`` whose source partition changed, and return them.
+def backlog(derived: Version, source: VersionedTable) -> Backlog:
+    """What a derived table has yet to reflect, after any number of missed commits of its source.
 
-    Both tables are partitioned alike, and ``derive`` works within a partition. ``derived`` notes
-    the source folders that it reflects, so it catches up after any number of missed changes.
+    The notes are committed with the derived rows, so no change is applied twice or left out.
     """
-    base, current = derived.version(), source.version()
-    reflected = base.notes.get("source_folders", {})
-    stale = {
-        partition
-        for partition in current.folders.keys() | reflected.keys()
-        if current.folders.get(partition) != reflected.get(partition)
-    }
-    if stale:
-        rows = derive(source.read(current, stale))
-        derived.commit(base, rows, replacing=stale, notes={"source_folders": current.folders})
-    return stale
+    since, until = source.version(derived.notes.get(_SOURCE_VERSION, 0)), source.version()
+    changes = source.changes(since, until)
+    if not since.number:
+        changes = Changes(changes.rows, set(), changes.continued | derived.folders.keys())
+    return Backlog(since, changes, {_SOURCE_VERSION: until.number})

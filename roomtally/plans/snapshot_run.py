@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
@@ -21,11 +22,11 @@ from roomtally.reports.booking_rates import (
 from roomtally.reports.listings import listings_by_neighbourhood
 from roomtally.reports.questions import write_question_report
 from roomtally.reports.reviews import median_reviews, median_reviews_by_host_category
-from roomtally.session import side_by_side
+from roomtally.session import in_background, side_by_side
 from roomtally.sources.csv_writer import Publication, publish_csv
 from roomtally.sources.dialect import CsvDialect
-from roomtally.sources.drop_folder import SNAPSHOT_FILES, read_snapshot
-from roomtally.sources.tables import LoadCounts, replace_rows, write_table
+from roomtally.sources.drop_folder import SNAPSHOT_FILES, load_snapshot
+from roomtally.sources.tables import LoadCounts, write_table
 
 log = logging.getLogger(__name__)
 
@@ -84,26 +85,37 @@ def run_snapshot(
     object_name: str = PUBLISHED_OBJECT,
     dialect: CsvDialect = CsvDialect(),
     pattern: str = SNAPSHOT_FILES,
+    max_columns: int | None = None,
     allow_empty: bool = False,
     on_step: Callable[[Step], None] = log.info,
 ) -> RunResult:
     """Take the snapshot in ``drop_folder`` through the warehouse, and publish at ``destination``.
 
-    A folder without records is more often a failed delivery than an empty market, so unless
-    ``allow_empty`` is set it fails the run before anything is replaced. ``on_step`` hears of the
-    run's progress, and may raise to stop it.
+    ``max_columns`` and ``allow_empty`` say which deliveries :func:`load_snapshot` refuses.
+    ``on_step`` hears of the run's progress, and may raise to stop it.
     """
-    snapshot = read_snapshot(warehouse.spark, drop_folder, dialect, pattern)
-    if not allow_empty and snapshot.isEmpty():
-        raise ValueError(f"No records in {drop_folder}")
-    load = replace_rows(snapshot, warehouse.listings_location)
+    spark, table = warehouse.spark, warehouse.listings_location
+    guards = {"max_columns": max_columns, "allow_empty": allow_empty}
+    load = load_snapshot(spark, drop_folder, table, dialect, pattern, **guards)
     on_step(Step.LOADED)
 
-    listings, history = warehouse.listings(), warehouse.history()
-    answers = write_question_report(listings, warehouse.report_location("questions"))
-    on_step(Step.ANSWERED)
+    # The questions are answered while the merge computes, which waits for them to commit.
+    listings = warehouse.listings()
+    answer = partial(write_question_report, listings, warehouse.report_location("questions"))
+    with in_background(spark, answer) as answering:
 
-    merge = merge_snapshot(listings, history, before_commit=lambda: on_step(Step.MERGING))
+        @cache
+        def answered() -> DataFrame:
+            stored = answering.result()
+            on_step(Step.ANSWERED)
+            return stored
+
+        def before_commit() -> None:
+            answered()
+            on_step(Step.MERGING)
+
+        merge = merge_snapshot(listings, warehouse.history(), before_commit)
+    answers = answered()
     on_step(Step.MERGED)
 
     reports = store_reports(warehouse)

@@ -3,10 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roomtally.history.merge import open_history
 from roomtally.history.monthly_report import open_monthly_report
 from roomtally.schema import LISTINGS
+from roomtally.sources import files
+from roomtally.sources.tables import read_stored
 from roomtally.sources.versioned import VersionedTable
 
 
@@ -32,7 +35,7 @@ class Warehouse:
 
     def listings(self) -> DataFrame:
         """The listing columns of the loaded snapshot."""
-        return self.spark.read.schema(LISTINGS).parquet(self.listings_location)
+        return read_stored(self.spark, self.listings_location).select(LISTINGS.names)
 
     def history(self) -> VersionedTable:
         """The availability history."""
@@ -41,3 +44,12 @@ class Warehouse:
     def monthly_report(self) -> VersionedTable:
         """The room-type report over the whole history."""
         return open_monthly_report(self.spark, self.report_location("monthly_unavailability"))
+
+    def versioned_tables(self) -> list[VersionedTable]:
+        """Every table and report that keeps versions, opened only to be read or measured."""
+        return [
+            VersionedTable(self.spark, f"{folder}/{name}", StructType())
+            for folder in (self.location(), self.location("reports"))
+            for name in files.child_names(self.spark, folder)
+            if files.exists(self.spark, f"{folder}/{name}/versions")
+        ]

@@ -45,8 +45,6 @@ CALENDAR_PAYLOAD = (*AVAILABILITY.values(), "room_type", "property_type")
 HASH = "payload_hash"
 # Of two feed records, the one that is greater in these columns is the newer.
 DELIVERY_ORDER = ("snapshot_no", "delivered_at")
-# What the history keeps of a feed record, so that it can tell a later arrival from a newer one.
-DELIVERED_PAYLOAD = (*DELIVERY_ORDER, *CALENDAR_PAYLOAD)
 
 
 def fields(data_type: DataType, *names: str) -> list[StructField]:

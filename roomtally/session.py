@@ -1,7 +1,8 @@
 """The Spark session: starting or copying one, and running independent jobs on it side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,6 +45,13 @@ def with_shuffle_partitions(spark: SparkSession, partitions: int) -> SparkSessio
     return session
 
 
+@contextmanager
+def in_background(spark: SparkSession, job: Callable[[], Result]) -> Iterator[Future[Result]]:
+    """Run ``job`` beside a block, which does not end before the job has."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(job))
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

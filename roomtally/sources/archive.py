@@ -6,7 +6,8 @@ from pathlib import PurePosixPath
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from roomtally.sources.files import make_folder, qualify, write_atomically
+from roomtally.sources.files import make_folder, qualify
+from roomtally.sources.storage import Storage
 from roomtally.workspace import new_location
 
 
@@ -16,17 +17,18 @@ def unpack_files(archive: DataFrame, folder: str) -> int:
     Executors write the files beside the folder and rename them into it, so a lost or repeated
     task leaves nothing half written where a load could find it.
     """
-    folder = qualify(archive.sparkSession, folder)
-    staging = f"{folder}.incoming"
-    make_folder(folder)
-    make_folder(staging)
+    spark = archive.sparkSession
+    folder = qualify(spark, folder)
+    storage, staging = Storage.at(spark, folder), f"{folder}.incoming"
+    make_folder(spark, folder)
+    make_folder(spark, staging)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
                 if path.startswith("/") or ".." in PurePosixPath(path).parts:
                     raise ValueError(f"{path!r} would lie outside the folder")
-                with write_atomically(f"{folder}/{path}", staging_folder=staging) as stream:
+                with storage.write(f"{folder}/{path}", staging) as stream:
                     stream.write(content.as_buffer())
             yield batch.select(["file_path"])
 
@@ -39,6 +41,6 @@ def restore_folder(archive: DataFrame, subfolder: str | None = None) -> str:
     if subfolder:
         archive = archive.where(archive.file_path.startswith(f"{subfolder}/"))
         folder = f"{root}/{subfolder}"
-        make_folder(folder)
+        make_folder(archive.sparkSession, folder)
     unpack_files(archive, root)
     return folder

@@ -14,12 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roomtally.sources.dialect import BYTE_ORDER_MARK, CsvDialect
-from roomtally.sources.files import File, open_file
+from roomtally.sources.storage import File, Storage, storage_of
 from roomtally.workspace import materialize
 
 # A task holds one block in memory at a time, and works through about TASK_BYTES of them.
 BLOCK_BYTES = 16 << 20
 TASK_BYTES = 128 << 20
+# Opening a remote file takes about as long as reading this much of it.
+OPENING_BYTES = 2 << 20
 
 _FILES = pa.schema([("name", pa.string()), ("location", pa.string()), ("size", pa.int64())])
 _QUOTE_SCAN = (
@@ -32,8 +34,8 @@ def _spread(blocks: DataFrame, files: Sequence[File], block_bytes: int) -> DataF
     """Deal blocks out by the bytes that they stand for; Spark sees only their tiny descriptions."""
     total = sum(file.size for file in files)
     cores = blocks.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, len(files) + total // block_bytes), math.ceil(total / TASK_BYTES), 1)
-    return blocks.repartition(tasks)
+    by_cost = math.ceil((total + len(files) * OPENING_BYTES) / TASK_BYTES)
+    return blocks.repartition(max(min(cores, len(files) + total // block_bytes), by_cost, 1))
 
 
 def _ranges(spark: SparkSession, files: Sequence[File], block_bytes: int) -> DataFrame:
@@ -51,15 +53,19 @@ def byte_blocks(
 
 
 def map_blocks(
-    blocks: DataFrame, work: Callable[..., pa.Table | dict[str, Any]], schema: StructType
+    blocks: DataFrame,
+    storage: Storage,
+    work: Callable[..., pa.Table | dict[str, Any]],
+    schema: StructType,
 ) -> DataFrame:
-    """Run ``work(name, location, start, end)`` on each block; it gives a table or a single row."""
+    """Run ``work(name, file, start, end)`` on each block; it gives a table or a single row."""
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in batch.to_pylist():
-                result = work(**block)
+                with storage.open(block["location"]) as file:
+                    result = work(block["name"], file, block["start"], block["end"])
                 if isinstance(result, dict):
                     result = pa.Table.from_pylist([block | result], arrow_schema)
                 yield from result.to_batches()
@@ -67,9 +73,11 @@ def map_blocks(
     return blocks.mapInArrow(run, schema)
 
 
-def _scan_quotes(name: str, location: str, start: int, end: int, delimiter: str) -> dict[str, Any]:
+def _scan_quotes(
+    name: str, file: pa.NativeFile, start: int, end: int, delimiter: str
+) -> dict[str, Any]:
     """Follow the quotes of the lines that start in a block, from outside and from inside a cell."""
-    with io.BufferedReader(open_file(location)) as stream:
+    with io.BufferedReader(file) as stream:
         if start > 0:
             stream.seek(start - 1)
             stream.readline()
@@ -91,7 +99,7 @@ def _scan_quotes(name: str, location: str, start: int, end: int, delimiter: str)
     }
 
 
-def _align_to_records(blocks: DataFrame, delimiter: str) -> DataFrame:
+def _align_to_records(blocks: DataFrame, storage: Storage, delimiter: str) -> DataFrame:
     """Move the edges of even blocks to the start of a record.
 
     A line feed may lie inside a quoted cell, which a block cannot tell by itself. So each block
@@ -99,7 +107,7 @@ def _align_to_records(blocks: DataFrame, delimiter: str) -> DataFrame:
     block keeps the state that it finds, flips it, or ends in the same state whatever it finds.
     """
     scan = functools.partial(_scan_quotes, delimiter=delimiter)
-    scans = map_blocks(blocks, scan, StructType.fromDDL(_QUOTE_SCAN))
+    scans = map_blocks(blocks, storage, scan, StructType.fromDDL(_QUOTE_SCAN))
     in_file = Window.partitionBy("location").orderBy("start")
     resets = F.count_if(F.col("ends_quoted") == F.col("ends_quoted_if_quoted")).over(in_file)
     since_reset = Window.partitionBy("location", "resets").orderBy("start")
@@ -129,6 +137,7 @@ def record_blocks(
         block_bytes = max([block_bytes, *(file.size for file in files)])
     blocks = _ranges(spark, [file for file in files if file.size <= block_bytes], block_bytes)
     if large := [file for file in files if file.size > block_bytes]:
-        aligned = _align_to_records(byte_blocks(spark, large, block_bytes), dialect.delimiter)
+        even = byte_blocks(spark, large, block_bytes)
+        aligned = _align_to_records(even, storage_of(spark, large), dialect.delimiter)
         blocks = blocks.unionByName(materialize(aligned, "blocks"))
     return _spread(blocks, files, block_bytes)

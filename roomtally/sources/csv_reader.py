@@ -13,15 +13,15 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from roomtally.schema import fields
 from roomtally.sources.blocks import BLOCK_BYTES, byte_blocks, map_blocks, record_blocks
+from roomtally.sources.cells import parse_records
 from roomtally.sources.dialect import BYTE_ORDER_MARK, CsvDialect
-from roomtally.sources.files import File, open_file
+from roomtally.sources.storage import File, storage_of
 
 SOURCE_FILE = "source_file"
 
@@ -38,70 +38,50 @@ class _Block(NamedTuple):
     records: pa.Table
     short_records: int
     long_records: int
+    is_decodable: bool
 
 
-def _read_header(location: str, dialect: CsvDialect) -> list[str]:
+def _read_header(file: pa.NativeFile, dialect: CsvDialect) -> list[str]:
+    """The first record of a file, which is closed afterwards."""
     csv.field_size_limit(_LONGEST_CELL)
-    with io.BufferedReader(open_file(location)) as stream:
-        if stream.read(len(BYTE_ORDER_MARK)) != BYTE_ORDER_MARK:
-            stream.seek(0)
-        text = io.TextIOWrapper(stream, dialect.encoding, errors="replace", newline="")
+    is_marked = file.read_at(len(BYTE_ORDER_MARK), 0) == BYTE_ORDER_MARK
+    file.seek(len(BYTE_ORDER_MARK) if is_marked else 0)
+    with io.TextIOWrapper(io.BufferedReader(file), dialect.encoding, "replace", newline="") as text:
         return next(filter(None, csv.reader(text, delimiter=dialect.delimiter)), [])
 
 
-def _parse_text(text: str, width: int, delimiter: str) -> tuple[pa.Table, list[list[str]]]:
-    """The records with ``width`` cells as a table, and the few others as lists of cells."""
-    ragged = []
-
-    def set_aside(row: arrow_csv.InvalidRow) -> str:
-        ragged.extend(csv.reader([row.text], delimiter=delimiter))
-        return "skip"
-
-    data = f"\n{text}".encode()
-    names = [str(position) for position in range(width)]
-    regular = arrow_csv.read_csv(
-        pa.BufferReader(data),
-        arrow_csv.ReadOptions(column_names=names, block_size=len(data) + 1, use_threads=False),
-        arrow_csv.ParseOptions(
-            delimiter=delimiter, newlines_in_values=True, invalid_row_handler=set_aside
-        ),
-        arrow_csv.ConvertOptions(
-            column_types=dict.fromkeys(names, pa.string()),
-            null_values=[""],
-            strings_can_be_null=True,
-        ),
-    )
-    return regular, ragged
-
-
-def _parse_block(location: str, start: int, end: int, dialect: CsvDialect, errors: str) -> _Block:
-    header = _read_header(location, dialect)
+def _parse_block(file: pa.NativeFile, start: int, end: int, dialect: CsvDialect) -> _Block:
+    data = file.read_at(end - start, start)
+    header = _read_header(file, dialect)
     width = len(header)
     if not width:
-        return _Block(header, pa.table({}), 0, 0)
-    with open_file(location) as stream:
-        data = stream.read_at(end - start, start)
+        return _Block(header, pa.table({}), 0, 0, True)
     if start == 0:
         data = data.removeprefix(BYTE_ORDER_MARK)
-    regular, ragged = _parse_text(data.decode(dialect.encoding, errors), width, dialect.delimiter)
+    try:
+        text, is_decodable = data.decode(dialect.encoding), True
+    except UnicodeDecodeError:
+        text, is_decodable = data.decode(dialect.encoding, "replace"), False
 
-    names = regular.column_names
-    fitted = [{name: cell for name, cell in zip(names, cells) if cell} for cells in ragged]
-    without_header = regular.slice(1 if start == 0 else 0)
-    records = pa.concat_tables([without_header, pa.Table.from_pylist(fitted, regular.schema)])
+    by_length = parse_records(text, width, dialect.delimiter)
+    if start == 0:
+        by_length[width] = by_length[width].slice(1)
+    records = pa.concat_tables(by_length.values())
     has_value = functools.reduce(pc.or_, map(pc.is_valid, records.columns))
-    short = sum(len(cells) < width for cells in ragged)
-    return _Block(header, records.filter(has_value), short, len(ragged) - short)
+    short = sum(len(table) for cells, table in by_length.items() if cells < width)
+    long = sum(len(table) for cells, table in by_length.items() if cells > width)
+    return _Block(header, records.filter(has_value), short, long, is_decodable)
 
 
 def read_headers(spark: SparkSession, files: Sequence[File], dialect: CsvDialect) -> DataFrame:
     """The ``name`` and ``header`` of each file, reading no further than its first record."""
 
-    def work(name: str, location: str, start: int, end: int) -> dict[str, Any]:
-        return {"header": _read_header(location, dialect)}
+    def work(name: str, file: pa.NativeFile, start: int, end: int) -> dict[str, Any]:
+        return {"header": _read_header(file, dialect)}
 
     heads = byte_blocks(spark, [file._replace(size=_HEADER_BYTES) for file in files])
-    return map_blocks(heads, work, StructType.fromDDL("name string, header array<string>"))
+    schema = StructType.fromDDL("name string, header array<string>")
+    return map_blocks(heads, storage_of(spark, files), work, schema)
 
 
 def read_records(
@@ -119,18 +99,18 @@ def read_records(
     """
     names = [SOURCE_FILE, *columns.values()]
 
-    def work(name: str, location: str, start: int, end: int) -> pa.Table:
-        try:
-            block = _parse_block(location, start, end, dialect, errors="strict")
-        except UnicodeDecodeError as error:
-            raise ValueError(f"{location} is not valid {dialect.encoding}") from error
+    def work(name: str, file: pa.NativeFile, start: int, end: int) -> pa.Table:
+        block = _parse_block(file, start, end, dialect)
+        if not block.is_decodable:
+            raise ValueError(f"{name} is not valid {dialect.encoding}")
         count = block.records.num_rows
         cells = dict(zip(block.header, block.records.columns))
         values = [cells.get(column, pa.nulls(count, pa.string())) for column in columns]
         return pa.table([pa.repeat(name, count), *values], names).combine_chunks()
 
     blocks = record_blocks(spark, files, dialect, block_bytes)
-    return map_blocks(blocks, work, StructType(fields(StringType(), *names)))
+    schema = StructType(fields(StringType(), *names))
+    return map_blocks(blocks, storage_of(spark, files), work, schema)
 
 
 def profile_files(
@@ -138,17 +118,20 @@ def profile_files(
 ) -> DataFrame:
     """One row per file, however faulty: ``name``, ``location``, ``header`` and three counts.
 
-    ``record_count`` is what :func:`read_records` would give. ``short_records`` and
-    ``long_records`` have fewer or more cells than the header; empty lines are not records.
+    ``record_count`` is what :func:`read_records` would give, provided the file ``is_decodable``.
+    ``short_records`` and ``long_records`` have fewer or more cells than the header; empty lines
+    are not records.
     """
 
-    def work(name: str, location: str, start: int, end: int) -> dict[str, Any]:
-        block = _parse_block(location, start, end, dialect, errors="replace")
-        counts = (block.records.num_rows, block.short_records, block.long_records)
-        return {"header": block.header, **dict(zip(_COUNTS, counts))}
+    def work(name: str, file: pa.NativeFile, start: int, end: int) -> dict[str, Any]:
+        block = _parse_block(file, start, end, dialect)
+        return block._asdict() | {"record_count": block.records.num_rows}
 
     counts = ", ".join(f"{count} bigint" for count in _COUNTS)
-    schema = StructType.fromDDL(f"name string, location string, header array<string>, {counts}")
-    per_block = map_blocks(record_blocks(spark, files, dialect, block_bytes), work, schema)
-    totals = [F.sum(count).alias(count) for count in _COUNTS]
-    return per_block.groupBy("name", "location", "header").agg(*totals)
+    schema = f"name string, location string, header array<string>, {counts}, is_decodable boolean"
+    blocks = record_blocks(spark, files, dialect, block_bytes)
+    per_block = map_blocks(blocks, storage_of(spark, files), work, StructType.fromDDL(schema))
+    return per_block.groupBy("name", "location", "header").agg(
+        *(F.sum(count).alias(count) for count in _COUNTS),
+        F.bool_and("is_decodable").alias("is_decodable"),
+    )

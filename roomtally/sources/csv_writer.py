@@ -1,6 +1,5 @@
 """Writing CSV: a whole table as a folder of files, or a small report as one published object."""
 
-import shutil
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -41,14 +40,8 @@ def upload_file(
     spark: SparkSession, source: str, target: str, content_type: str = CSV_CONTENT_TYPE
 ) -> Publication:
     """Copy one file to any storage. Readers see the old object until the new one is whole."""
-    target = files.qualify(spark, target)
-    with (
-        files.open_file(files.qualify(spark, source)) as original,
-        files.write_atomically(target, content_type=content_type) as copy,
-    ):
-        shutil.copyfileobj(original, copy)
-    with files.open_file(target) as published:
-        return Publication(target, published.size(), content_type)
+    size = files.copy_file(spark, source, target, content_type)
+    return Publication(files.qualify(spark, target), size, content_type)
 
 
 def publish_csv(
@@ -61,8 +54,8 @@ def publish_csv(
     spark = report.sparkSession
     staging = new_location(spark, "publication")
     export_csv(report.repartition(1).sortWithinPartitions(*order), staging)
-    (staged,) = (file for file in files.list_files(spark, staging) if file.name.endswith(".csv"))
-    return upload_file(spark, staged.location, f"{destination.rstrip('/')}/{object_name}")
+    (staged,) = (name for name in files.child_names(spark, staging) if name.endswith(".csv"))
+    return upload_file(spark, f"{staging}/{staged}", f"{destination.rstrip('/')}/{object_name}")
 
 
 def read_published(spark: SparkSession, publication: Publication, schema: StructType) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from fnmatch import fnmatchcase
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -13,12 +14,10 @@ from roomtally.schema import LISTING_COLUMNS, REQUIRED_LISTING_COLUMNS
 from roomtally.sources.blocks import BLOCK_BYTES, byte_blocks, map_blocks
 from roomtally.sources.csv_reader import SOURCE_FILE, profile_files, read_headers, read_records
 from roomtally.sources.dialect import CsvDialect
-from roomtally.sources.files import File, list_files, open_file
+from roomtally.sources.storage import File, list_files, storage_of
 from roomtally.sources.tables import LoadCounts, replace_rows
 
 SNAPSHOT_FILES = "*.csv"
-# More different header names than this mean that files came without a header.
-MAX_COLUMNS = 10_000
 
 
 def snapshot_files(spark: SparkSession, folder: str, pattern: str = SNAPSHOT_FILES) -> list[File]:
@@ -46,14 +45,14 @@ def count_file_lines(spark: SparkSession, folder: str, block_bytes: int = BLOCK_
     A line ends at a line feed, also inside a quoted cell, or at the end of the file.
     """
 
-    def work(name: str, location: str, start: int, end: int) -> dict[str, Any]:
-        with open_file(location) as stream:
-            data = stream.read_at(end - start, start)
-            open_last_line = 0 < end == stream.size() and not data.endswith(b"\n")
+    def work(name: str, file: pa.NativeFile, start: int, end: int) -> dict[str, Any]:
+        data = file.read_at(end - start, start)
+        open_last_line = 0 < end == file.size() and not data.endswith(b"\n")
         return {"file_path": name, "lines": data.count(b"\n") + open_last_line}
 
-    blocks = byte_blocks(spark, list_files(spark, folder, recursive=True), block_bytes)
-    per_block = map_blocks(blocks, work, StructType.fromDDL("file_path string, lines bigint"))
+    files = list_files(spark, folder, recursive=True)
+    blocks, schema = byte_blocks(spark, files, block_bytes), "file_path string, lines bigint"
+    per_block = map_blocks(blocks, storage_of(spark, files), work, StructType.fromDDL(schema))
     return per_block.groupBy("file_path").agg(F.sum("lines").alias("line_count"))
 
 
@@ -69,7 +68,8 @@ def validate_drop_files(
 ) -> DataFrame:
     """Check each file's header against the expected fields, and its records against the header.
 
-    A file is valid if it lacks no field and all its records are as long as the header.
+    A file is valid if it lacks no field and all its records are as long as the header. A load
+    also needs every file to be decodable in the dialect's encoding.
     """
     expected = F.lit(list(expected_fields))
     missing = F.array_except(expected, "header")
@@ -82,18 +82,20 @@ def validate_drop_files(
         "short_records",
         "long_records",
         (faults == 0).alias("is_valid"),
+        "is_decodable",
     )
 
 
-def _table_columns(headers: DataFrame) -> dict[str, str]:
+def _table_columns(headers: DataFrame, max_columns: int | None) -> dict[str, str]:
     """A column for each listing field and each other header name.
 
     Spark ignores case in column names, so a name that is empty or taken gets underscores added.
     """
     distinct = headers.select(F.explode("header").alias("name")).distinct()
-    names = {row.name for row in distinct.take(MAX_COLUMNS + 1)}
-    if len(names) > MAX_COLUMNS:
-        raise ValueError(f"The files name more than {MAX_COLUMNS} columns; do they have headers?")
+    found = distinct.collect() if max_columns is None else distinct.take(max_columns + 1)
+    if max_columns is not None and len(found) > max_columns:
+        raise ValueError(f"The files name more than {max_columns} columns; do they have headers?")
+    names = {row.name for row in found}
     columns = {name: name for name in LISTING_COLUMNS}
     taken = {"", SOURCE_FILE, *LISTING_COLUMNS}
     for name in sorted(names - columns.keys()):
@@ -111,15 +113,18 @@ def read_snapshot(
     dialect: CsvDialect = CsvDialect(),
     pattern: str = SNAPSHOT_FILES,
     columns: Sequence[str] | None = None,
+    max_columns: int | None = None,
 ) -> DataFrame:
     """All records of the snapshot as text: their file, the listing columns, then any others.
 
     Naming the ``columns`` to read saves the look at all headers, and carrying the other cells.
+    Files without a header show as ever more columns; ``max_columns`` refuses such a delivery.
     """
     files = snapshot_files(spark, folder, pattern)
     if columns is not None:
         return read_records(spark, files, {name: name for name in columns}, dialect)
-    return read_records(spark, files, _table_columns(read_headers(spark, files, dialect)), dialect)
+    names = _table_columns(read_headers(spark, files, dialect), max_columns)
+    return read_records(spark, files, names, dialect)
 
 
 def load_snapshot(
@@ -128,6 +133,16 @@ def load_snapshot(
     table: str,
     dialect: CsvDialect = CsvDialect(),
     pattern: str = SNAPSHOT_FILES,
+    *,
+    max_columns: int | None = None,
+    allow_empty: bool = False,
 ) -> LoadCounts:
-    """Replace the rows of the listings table with the snapshot, creating the table if absent."""
-    return replace_rows(read_snapshot(spark, folder, dialect, pattern), table)
+    """Replace the rows of the listings table with the snapshot, creating the table if absent.
+
+    A folder without records is more often a failed delivery than an empty market, so it is refused
+    unless ``allow_empty`` is set. After any failure the table keeps the rows that it had.
+    """
+    snapshot = read_snapshot(spark, folder, dialect, pattern, max_columns=max_columns)
+    if not allow_empty and snapshot.isEmpty():
+        raise ValueError(f"No records in {folder}")
+    return replace_rows(snapshot, table)

@@ -1,140 +1,154 @@
-"""Access to single files on the storage that Spark reads: mounted disks, HDFS or object stores."""
+"""Single files and folders, reached through Spark's own Hadoop file systems and settings."""
 
-import functools
 import os
-import posixpath
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
-from pathlib import PurePosixPath
 from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow import fs
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_URI = re.compile(r"(?P<scheme>[a-z][a-z0-9+.-]*):(?P<authority>//[^/]*)?(?P<path>/.*|)", re.DOTALL)
-# Hadoop schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 # The names in a folder that Spark wrote: data and bookkeeping with their checksums, and partitions.
 _SPARK_OUTPUT = re.compile(r"\.?(part-\d|_|spark-staging)|\w+=")
 
 
-class _Connections(dict[str, tuple[fs.FileSystem, str]]):
-    """The connection to each bucket or cluster, with the path of its root."""
-
-    def __reduce__(self) -> tuple:
-        """Connections do not travel with a job; each task makes its own, once."""
-        return dict, ()
+class Entry(NamedTuple):
+    """A file or folder within a folder. ``modified`` is in seconds since 1970."""
 
+    name: str
+    size: int
+    modified: float
 
-_connections = _Connections()
 
+def hadoop_settings(spark: SparkSession) -> JavaObject:
+    """The configuration with which this session's readers and writers reach storage."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
 
-class File(NamedTuple):
-    """A listed file: its path within the folder, its full location and its size in bytes."""
 
-    name: str
-    location: str
-    size: int
+def _hadoop_class(spark: SparkSession, name: str) -> JavaObject:
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
 
 
-@functools.lru_cache(maxsize=1)
-def _default_filesystem(spark: SparkSession) -> str:
-    return spark.sql("SET fs.defaultFS").first().value
+def _open(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = _hadoop_class(spark, "Path")(location)
+    return path.getFileSystem(hadoop_settings(spark)), path
 
 
 def qualify(spark: SparkSession, location: str) -> str:
-    """Spell out the file system of a bare path, so that it means to Arrow what it does to Spark."""
-    if not _URI.fullmatch(location):
-        default = _default_filesystem(spark)
-        if not (location.startswith("/") or default.startswith("file:")):
-            raise ValueError(f"On {default}, a path must be absolute: {location}")
-        location = default.rstrip("/") + os.path.abspath(location)
-    return location.rstrip("/")
-
-
-def path_of(location: str) -> PurePosixPath:
-    """A qualified location without its file system."""
-    return PurePosixPath(posixpath.normpath(_URI.fullmatch(location)["path"] or "/"))
-
-
-def resolve(location: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a qualified location, and the path on it."""
-    scheme, authority, path = _URI.fullmatch(location).groups("")
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    storage = f"{_ARROW_SCHEMES.get(scheme, scheme)}:{authority}/"
-    if storage not in _connections:
-        _connections[storage] = fs.FileSystem.from_uri(storage)
-    filesystem, root = _connections[storage]
-    return filesystem, root.rstrip("/") + path
-
-
-def exists(location: str) -> bool:
-    """Whether there is a file or folder at a qualified location."""
-    filesystem, path = resolve(location)
-    return filesystem.get_file_info(path).type != fs.FileType.NotFound
-
-
-def open_file(location: str) -> pa.NativeFile:
-    """Open the file at a qualified location for reading at any offset."""
-    filesystem, path = resolve(location)
-    return filesystem.open_input_file(path)
-
-
-def make_folder(location: str) -> None:
-    """Create the folder at a qualified location, with its parents, unless it exists."""
-    filesystem, path = resolve(location)
-    filesystem.create_dir(path)
-
-
-@contextmanager
-def write_atomically(
-    location: str, *, staging_folder: str | None = None, content_type: str | None = None
-) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name and rename it once whole, replacing any old one.
-
-    The hidden file lies beside the final one, or in ``staging_folder`` on the same file system.
-    """
-    folder = location.rpartition("/")[0]
-    make_folder(folder)
-    filesystem, path = resolve(location)
-    _, partial = resolve(f"{staging_folder or folder}/.{uuid.uuid4().hex}.partial")
-    metadata = {"Content-Type": content_type} if content_type else None
-    with filesystem.open_output_stream(partial, compression=None, metadata=metadata) as stream:
-        yield stream
-    filesystem.move(partial, path)
-
-
-def child_names(folder: str) -> list[str]:
-    """The sorted names of the files and folders in a qualified folder; none if it is missing."""
-    filesystem, path = resolve(folder)
-    children = filesystem.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    return sorted(child.base_name for child in children)
-
-
-def require_replaceable(spark: SparkSession, location: str) -> None:
-    """Raise ``FileExistsError`` if an overwrite would lose more than an earlier output."""
-    folder = qualify(spark, location)
-    foreign = [name for name in child_names(folder) if not _SPARK_OUTPUT.match(name)]
-    if foreign:
-        raise FileExistsError(f"Not replacing {folder}, which holds {foreign[0]}")
-
-
-def list_files(spark: SparkSession, folder: str, *, recursive: bool = False) -> list[File]:
-    """The files of a folder by name, including the empty and hidden ones that Spark's scans skip.
-
-    Raises ``FileNotFoundError`` or ``NotADirectoryError`` if there is no such folder.
-    """
-    folder = qualify(spark, folder)
-    filesystem, path = resolve(folder)
-    kind = filesystem.get_file_info(path).type
-    if kind == fs.FileType.NotFound:
-        raise FileNotFoundError(f"No such folder: {folder}")
-    if kind != fs.FileType.Directory:
+    """A location with its file system spelt out, and with any ``viewfs`` mount resolved."""
+    filesystem, path = _open(spark, location)
+    path, missing = filesystem.makeQualified(path), []
+    if path.toString().startswith("viewfs:"):
+        while not filesystem.exists(path):
+            path, missing = path.getParent(), [path.getName(), *missing]
+        path = filesystem.resolvePath(path)
+    return "/".join([path.toString().rstrip("/"), *missing])
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    filesystem, path = _open(spark, location)
+    return filesystem.exists(path)
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder, with its parents, unless it exists."""
+    filesystem, path = _open(spark, location)
+    filesystem.mkdirs(path)
+
+
+def _children(spark: SparkSession, folder: str) -> list[JavaObject]:
+    filesystem, path = _open(spark, folder)
+    if not filesystem.exists(path):
+        return []
+    if filesystem.getFileStatus(path).isFile():
         raise NotADirectoryError(f"Not a folder: {folder}")
-    entries = filesystem.get_file_info(fs.FileSelector(path, recursive=recursive))
-    sizes = {entry.path.removeprefix(f"{path}/"): entry.size for entry in entries if entry.is_file}
-    return [File(name, f"{folder}/{name}", size) for name, size in sorted(sizes.items())]
+    return list(filesystem.listStatus(path))
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names of the files and folders in a folder; none if it is missing."""
+    return sorted(child.getPath().getName() for child in _children(spark, folder))
+
+
+def entries(spark: SparkSession, folder: str) -> list[Entry]:
+    """Like :func:`child_names`, with sizes and times."""
+    return sorted(
+        Entry(child.getPath().getName(), child.getLen(), child.getModificationTime() / 1000)
+        for child in _children(spark, folder)
+    )
+
+
+def require_replaceable(spark: SparkSession, location: str, *own_names: str) -> None:
+    """Raise ``FileExistsError`` if a folder holds more than an earlier output and ``own_names``."""
+    for name in child_names(spark, location):
+        if not _SPARK_OUTPUT.match(name) and name not in own_names:
+            raise FileExistsError(f"Not replacing {location}, which holds {name}")
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    filesystem, path = _open(spark, location)
+    stream = filesystem.open(path)
+    try:
+        return bytes(stream.readAllBytes())
+    finally:
+        stream.close()
+
+
+def _staging(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject, JavaObject]:
+    """The file system of a location, its path, and a hidden path beside it to write to first."""
+    filesystem, path = _open(spark, qualify(spark, location))
+    if path.toString().startswith("file:"):
+        # Otherwise a checksum file would be left beside every file.
+        filesystem = filesystem.getRawFileSystem()
+    hidden = _hadoop_class(spark, "Path")(path.getParent(), f".{uuid.uuid4().hex}.partial")
+    return filesystem, path, hidden
+
+
+def create_new(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a small file appear whole, or raise ``FileExistsError`` if another writer was first."""
+    filesystem, path, hidden = _staging(spark, location)
+    stream = filesystem.create(hidden, False)
+    try:
+        stream.write(content)
+        stream.close()
+        # On a disk a rename replaces its target, whereas a link fails. Elsewhere a rename fails.
+        if path.toString().startswith("file:"):
+            os.link(hidden.toUri().getPath(), path.toUri().getPath())
+        elif not filesystem.rename(hidden, path):
+            raise FileExistsError(location)
+    finally:
+        filesystem.delete(hidden, False)
+
+
+def copy_file(spark: SparkSession, source: str, target: str, content_type: str) -> int:
+    """Copy a file between any storages, and return its size. It replaces the old one once whole."""
+    origin, source_path = _open(spark, source)
+    if not origin.exists(source_path):
+        raise FileNotFoundError(f"No such file: {source}")
+    filesystem, path, hidden = _staging(spark, target)
+    try:
+        builder = filesystem.createFile(hidden).recursive()
+        copy = builder.opt("fs.s3a.create.header.Content-Type", content_type).build()
+        copier = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
+        copier.copyBytes(origin.open(source_path), copy, 1 << 20, True)
+        if path.toString().startswith("file:"):
+            os.replace(hidden.toUri().getPath(), path.toUri().getPath())
+        else:
+            option = _hadoop_class(spark, "Options$Rename")
+            overwrite = spark.sparkContext._gateway.new_array(option, 1)
+            overwrite[0] = option.OVERWRITE
+            context = _hadoop_class(spark, "FileContext")
+            context = context.getFileContext(path.toUri(), filesystem.getConf())
+            context.rename(hidden, path, overwrite)
+        return filesystem.getFileStatus(path).getLen()
+    except Py4JJavaError as error:
+        raise OSError(f"Could not write {target}") from error
+
+
+def delete_working_table(spark: SparkSession, location: str) -> None:
+    """Remove a table that the caller itself wrote to a new location of the working folder."""
+    filesystem, path = _open(spark, location)
+    filesystem.delete(path, True)

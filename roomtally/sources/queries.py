@@ -35,7 +35,7 @@ def _drop_folder(spark: SparkSession, sf_dir: str) -> str:
 
 def _load(spark: SparkSession, folder: str, dialect: CsvDialect) -> DataFrame:
     table = new_location(spark, "listings")
-    drop_folder.load_snapshot(spark, folder, table, dialect)
+    drop_folder.load_snapshot(spark, folder, table, dialect, allow_empty=True)
     return extract(spark, table, [SOURCE_FILE, *LISTING_COLUMNS])
 
 
@@ -51,7 +51,7 @@ def count_file_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validate_drop_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is wrong with each file's header and record lengths, checked before a load."""
-    return drop_folder.validate_drop_files(spark, _drop_folder(spark, sf_dir))
+    return drop_folder.validate_drop_files(spark, _drop_folder(spark, sf_dir)).drop("is_decodable")
 
 
 def load_snapshot_folder(spark: SparkSession, sf_dir: str) -> DataFrame:

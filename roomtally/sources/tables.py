@@ -1,4 +1,4 @@
-"""Plain Parquet tables: reading, extracting, replacing and purging."""
+"""Whole tables: reading, extracting, replacing and purging."""
 
 import logging
 from collections.abc import Iterable, Mapping, Sequence
@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from roomtally.schema import INPUT_TABLES
 from roomtally.sources import files
+from roomtally.sources.versioned import LAYOUT, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +33,13 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_location(folder, name))
 
 
+def read_stored(spark: SparkSession, location: str) -> DataFrame:
+    """The current rows of a table that :func:`replace_rows` loaded, or of a plain Parquet table."""
+    table = VersionedTable(spark, location, StructType())
+    newest = table.version()
+    return table.read(newest) if newest.number else spark.read.parquet(location)
+
+
 def extract(
     spark: SparkSession,
     location: str,
@@ -38,37 +47,40 @@ def extract(
     condition: Column | str | None = None,
 ) -> DataFrame:
     """Read ``columns`` of a stored table, from the rows that meet ``condition`` if one is given."""
-    rows = spark.read.parquet(location)
+    rows = read_stored(spark, location)
     return (rows if condition is None else rows.where(condition)).select(*columns)
 
 
 def count_rows(spark: SparkSession, location: str) -> int:
-    """The rows of a stored table, from its Parquet footers; 0 if it was never written."""
-    if not files.exists(files.qualify(spark, location)):
-        return 0
-    # Counting reads no column, and a stated schema also copes with a folder that has no files.
-    return spark.read.schema("unread string").parquet(location).count()
+    """The rows of a loaded table, from its Parquet footers; 0 if it was never loaded."""
+    table = VersionedTable(spark, location, StructType())
+    newest = table.version()
+    return table.read(newest).count() if newest.number else 0
 
 
 def write_table(rows: DataFrame, location: str) -> DataFrame:
-    """Store ``rows`` in place of whatever the table held, and read them back."""
+    """Store a result that can be made again as plain Parquet, in place, and read it back."""
     files.require_replaceable(rows.sparkSession, location)
     rows.write.parquet(location, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
 def replace_rows(rows: DataFrame, location: str) -> LoadCounts:
-    """Like :func:`write_table`, but report how many rows left the table and how many came."""
-    files.require_replaceable(rows.sparkSession, location)
-    deleted = count_rows(rows.sparkSession, location)
-    counts = LoadCounts(deleted, inserted=write_table(rows, location).count())
+    """Make ``rows`` the whole table, and report how many rows left it and how many came.
+
+    The new rows are written first and then switched to, so a failure leaves the old ones readable.
+    """
+    spark = rows.sparkSession
+    files.require_replaceable(spark, location, *LAYOUT)
+    deleted, table = count_rows(spark, location), VersionedTable(spark, location, rows.schema)
+    counts = LoadCounts(deleted, inserted=table.read(table.overwrite(rows)).count())
     log.info("Loaded %s: %s", location, counts)
     return counts
 
 
 def purge(spark: SparkSession, location: str) -> int:
     """Empty a table but keep its columns; return the number of rows that it held."""
-    return replace_rows(spark.read.parquet(location).limit(0), location).deleted
+    return replace_rows(read_stored(spark, location).limit(0), location).deleted
 
 
 def counter_table(

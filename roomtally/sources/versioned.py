@@ -1,32 +1,46 @@
-"""A partitioned Parquet table that changes all at once or not at all.
+"""A Parquet table that changes all at once or not at all, and writes only what changes.
 
-Overwriting Parquet partitions in place loses rows if the job stops between deleting and
-renaming. Here Spark writes each change to a new folder, and the change takes effect when a small
-file appears that lists the current folders of every partition::
+Overwriting Parquet files in place loses rows if the job stops between deleting and renaming. Here
+Spark writes each change to new folders, and the change takes effect when a small file appears that
+lists the current folders of every partition::
 
     <table>/data/<version>-<token>/_partition=2024-03-01/part-*.parquet
     <table>/versions/0000000007.json
 
-Nothing is ever deleted, so running readers and older versions stay valid. A table has one writer
-at a time.
+A row that is replaced or deleted stays in its file until a compaction. It is *retired*: written
+once more, with its position. Readers skip those positions, and tables derived from this one
+subtract those values. No file is ever deleted, so running readers and older versions stay valid.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from dataclasses import dataclass, replace
-from typing import Any
+from dataclasses import asdict, dataclass, field, replace
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType
 
+from roomtally.schema import fields
+from roomtally.session import side_by_side
 from roomtally.sources import files
 
 PARTITION = "_partition"
+# Where a stored row lies: a hash of its file's name, and its number in that file.
+POSITION = ("_file", "_row")
+# In changes, 1 for a row that came and -1 for one that went.
+SIGN = "_sign"
+# The names in a table's folder.
+LAYOUT = ("data", "versions")
+# The most positions of retired rows that a reader broadcasts.
+MAX_BROADCAST_POSITIONS = 2_000_000
 
+_WHOLE = "all"
 _SALTS = 16
 
+Folders = dict[str, list[str]]
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed after this one had read the table."""
@@ -36,23 +50,62 @@ class ConcurrentWriteError(RuntimeError):
 class Version:
     """One state of a table. Number 0 is the empty table before its first commit.
 
-    ``folders`` maps each partition to the folders that hold its rows. ``notes`` is where jobs
-    record their progress, so that progress and rows are committed together.
+    For each partition, ``folders`` hold its rows and ``retired`` those ``retired_rows`` of them
+    that no longer count. ``notes`` is where jobs record their progress, so that progress and rows
+    are committed together.
     """
 
     number: int
     schema: StructType
-    folders: dict[str, list[str]]
-    notes: dict[str, Any]
+    folders: Folders = field(default_factory=dict)
+    retired: Folders = field(default_factory=dict)
+    retired_rows: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
     def widened(self, schema: StructType) -> "Version":
         """This version with the columns of ``schema`` that it lacks; they read as null."""
-        added = [field for field in schema if field.name not in self.schema.names]
+        added = [column for column in schema if column.name not in self.schema.names]
         return replace(self, schema=StructType(self.schema.fields + added))
 
+    def without(self, partitions: Collection[str]) -> "Version":
+        """This version with these partitions emptied."""
+        per_partition = ("folders", "retired", "retired_rows")
+        kept = {
+            name: {key: held for key, held in getattr(self, name).items() if key not in partitions}
+            for name in per_partition
+        }
+        return replace(self, **kept)
+
+    def folders_of(self, partition: str) -> list[str]:
+        """All folders that a reader of the partition needs, the oldest rows first."""
+        return self.folders.get(partition, []) + self.retired.get(partition, [])
+
+
+class Retirement(NamedTuple):
+    """Stored ``rows`` with their ``POSITION``, and their ``counts`` by partition."""
+
+    rows: DataFrame
+    counts: Mapping[str, int]
+
+
+class Changes(NamedTuple):
+    """What happened between two versions, as ``rows`` with their ``SIGN``.
+
+    They add to the earlier rows of the ``continued`` partitions, and are all that the
+    ``rewritten`` partitions hold.
+    """
+
+    rows: DataFrame
+    continued: set[str]
+    rewritten: set[str]
+
+
+def _extended(held: Folders, written: Mapping[str, str]) -> Folders:
+    return held | {key: [*held.get(key, []), folder] for key, folder in written.items()}
+
 
 class VersionedTable:
-    """The table at ``location``, whose rows are divided by the value of ``partition``.
+    """The table at ``location``, whose rows are divided by the value of ``partition``, if any.
 
     That value must be a date or a number, of which there are few. ``generate`` adds to new rows
     the columns that follow from the others. It runs last, so those columns are never shuffled.
@@ -63,131 +116,198 @@ class VersionedTable:
         spark: SparkSession,
         location: str,
         schema: StructType,
-        partition: Column,
+        partition: Column | None = None,
         generate: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.location = files.qualify(spark, location)
-        self.partition = F.coalesce(partition.cast("string"), F.lit("none")).alias(PARTITION)
+        self._is_partitioned = partition is not None
+        value = partition.cast("string") if self._is_partitioned else F.lit(_WHOLE)
+        self.partition = F.coalesce(value, F.lit("none")).alias(PARTITION)
         self._generate = generate
-        self._empty = Version(0, schema, {}, {})
+        self._empty = Version(0, schema)
 
     def version(self, number: int | None = None) -> Version:
         """The version with that number, or else the newest."""
-        if number is None:
-            names = files.child_names(f"{self.location}/versions")
-            committed = [name.removesuffix(".json") for name in names if name.endswith(".json")]
-            number = max(map(int, committed), default=0)
+        number = self._newest() if number is None else number
         if number == 0:
             return self._empty
-        with files.open_file(self._version_file(number)) as stream:
-            stored = json.loads(stream.read())
+        stored = json.loads(files.read_bytes(self.spark, self._version_file(number)))
         schema = StructType.fromJson(stored["schema"])
-        return Version(number, schema, stored["folders"], stored["notes"])
+        return Version(**stored | {"number": number, "schema": schema})
 
     def read(
-        self, version: Version | None = None, partitions: Collection[str] | None = None
+        self,
+        version: Version | None = None,
+        partitions: Collection[str] | None = None,
+        *,
+        positions: bool = False,
     ) -> DataFrame:
-        """The rows of a version, by default the newest; of all partitions or of those given."""
+        """The rows of a version, by default the newest; of all partitions or of those given.
+
+        Nothing is shuffled unless the retired rows are too many to broadcast, and then only the
+        partitions that have any. ``positions`` adds each row's ``POSITION``.
+        """
         version = version or self.version()
-        paths = [
-            f"{self.location}/{folder}"
-            for partition, folders in version.folders.items()
-            if partitions is None or partition in partitions
-            for folder in folders
-        ]
-        if paths:
-            return self.spark.read.schema(version.schema).parquet(*paths)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in version.schema]
-        return self.spark.range(0).select(nulls).limit(0)
+        wanted = [key for key in version.folders if partitions is None or key in partitions]
+        patched = [key for key in wanted if key in version.retired]
+        intact = [key for key in wanted if key not in patched]
 
-    def clustered(self, rows: DataFrame, large: Collection[str] = ()) -> DataFrame:
-        """Shuffle ``rows`` so that a small partition gets one file, and a large one many tasks.
+        def stored(keys: list[str], positioned: bool) -> DataFrame:
+            folders = [folder for key in keys for folder in version.folders[key]]
+            return self._scan(version.schema, folders, positioned)
 
-        Spark splits what exceeds its advisory size. Partitions known to be ``large`` are also
-        salted, which splits them sooner.
+        if not patched:
+            return stored(intact, positions)
+        schema = StructType(fields(LongType(), *POSITION))
+        retired = self._scan(schema, [folder for key in patched for folder in version.retired[key]])
+        are_few = sum(version.retired_rows[key] for key in patched) <= MAX_BROADCAST_POSITIONS
+        retired = retired.hint("broadcast" if are_few else "merge")
+        live = stored(patched, True).join(retired, list(POSITION), "left_anti")
+        return stored(intact, positions).unionByName(live if positions else live.drop(*POSITION))
+
+    def changes(self, since: Version, until: Version) -> Changes:
+        """How ``until`` differs from the earlier ``since``, read only from what was written since.
+
+        Columns that the table generates are null in the rows that went.
         """
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
-        placed = rows.withColumn(PARTITION, self.partition)
-        salted = placed.withColumn("_salt", F.when(placed[PARTITION].isin(list(large)), salt))
-        return salted.hint("rebalance", PARTITION, "_salt").drop("_salt")
+        changed = {
+            key
+            for key in since.folders.keys() | until.folders.keys()
+            if since.folders_of(key) != until.folders_of(key)
+        }
+        continued = {key for key in changed if {*since.folders_of(key)} <= {*until.folders_of(key)}}
+        known = {folder for key in continued for folder in since.folders_of(key)}
+
+        def signed(held: Folders, sign: int) -> DataFrame:
+            new = [folder for key in changed for folder in held.get(key, []) if folder not in known]
+            return self._scan(until.schema, sorted(new)).withColumn(SIGN, F.lit(sign))
+
+        rows = signed(until.folders, 1).union(signed(until.retired, -1))
+        return Changes(rows, continued, changed - continued)
 
     def commit(
         self,
         base: Version,
         rows: DataFrame | None,
         *,
+        retiring: Retirement | None = None,
         replacing: Collection[str] = (),
-        kept: DataFrame | None = None,
         large: Collection[str] = (),
         notes: Mapping[str, Any] | None = None,
         before_commit: Callable[[], None] | None = None,
     ) -> Version:
         """Make the version after ``base``: without the partitions ``replacing``, plus ``rows``.
 
-        ``rows`` are :meth:`clustered` first. ``kept`` are complete rows of the replaced partitions
-        that stay, and are written as they come. Columns that the table lacks are added, and are
-        null in older rows. ``before_commit`` is called when the files are written but not yet
-        visible; if it raises, nothing changes.
+        Columns that the table lacks are added, and are null in older rows. ``before_commit`` is
+        called when the files are written but not yet visible; if it raises, nothing changes. Of
+        two writers with the same ``base``, the later gets a :class:`ConcurrentWriteError`.
         """
-        number, schema = base.number + 1, base.schema
-        folders = {key: held for key, held in base.folders.items() if key not in replacing}
+        after = replace(base.without(replacing), number=base.number + 1)
+        writes = {}
         if rows is not None:
-            schema = base.widened(rows.schema).schema
-            written = self._write(self.clustered(rows, large), kept, number)
-            for partition, folder in written.items():
-                folders[partition] = [*folders.get(partition, []), folder]
+            after = after.widened(rows.schema)
+            writes["folders"] = self._generate(self._clustered(rows, large))
+        if retiring and any(retiring.counts.values()):
+            writes["retired"] = self._clustered(retiring.rows, large)
+            counts = {key: after.retired_rows.get(key, 0) + n for key, n in retiring.counts.items()}
+            after = replace(after, retired_rows=after.retired_rows | counts)
+
+        def write(name: str) -> Folders:
+            return _extended(getattr(after, name), self._write(writes[name], after.number))
+
+        written = dict(zip(writes, side_by_side(self.spark, write, writes)))
         if before_commit:
             before_commit()
-        version = Version(number, schema, folders, {**base.notes, **(notes or {})})
-        self._publish(version)
-        return version
+        return self._publish(replace(after, **written, notes={**base.notes, **(notes or {})}))
 
     def overwrite(self, rows: DataFrame) -> Version:
-        """Start afresh with ``rows``, without the earlier rows and the notes about them."""
-        return self.commit(replace(self._empty, number=self.version().number), rows)
+        """Start afresh with ``rows``, without the earlier rows and the notes about them.
+
+        A table without partitions takes them as they come, without a shuffle.
+        """
+        fresh = replace(self._empty, number=self._newest())
+        if self._is_partitioned:
+            return self.commit(fresh, rows)
+        folders = _extended({}, self._write(self._generate(rows), fresh.number + 1))
+        return self._publish(Version(fresh.number + 1, fresh.widened(rows.schema).schema, folders))
+
+    def file_sizes(self, folders: Collection[str]) -> list[int]:
+        """The bytes of each Parquet file in some of the table's folders."""
+        listings = (files.entries(self.spark, f"{self.location}/{folder}") for folder in folders)
+        return [file.size for found in listings for file in found if file.name.endswith(".parquet")]
 
     def unused_folders(self) -> list[str]:
         """Data folders that the newest version does not need, for a retention job to expire."""
         newest = self.version()
-        used = {folder for folders in newest.folders.values() for folder in folders}
+        used = {folder for key in newest.folders for folder in newest.folders_of(key)}
         return [
             f"{self.location}/{folder}"
-            for write in files.child_names(f"{self.location}/data")
+            for write in files.child_names(self.spark, f"{self.location}/data")
             if int(write.partition("-")[0]) <= newest.number
-            for folder in self._partition_folders(f"data/{write}").values()
+            for folder in self._partition_folders(f"data/{write}").values() or [f"data/{write}"]
             if folder not in used
         ]
 
-    def _write(self, rows: DataFrame, kept: DataFrame | None, number: int) -> dict[str, str]:
+    def _scan(self, schema: StructType, folders: list[str], positions: bool = False) -> DataFrame:
+        if not folders:
+            columns = schema.fields + fields(LongType(), *POSITION) * positions
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in columns]
+            return self.spark.range(0).select(nulls).limit(0)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.location}/{f}" for f in folders))
+        if not positions:
+            return rows
+        file = F.xxhash64(F.substring_index("_metadata.file_path", "/", -2))
+        return rows.withColumns(dict(zip(POSITION, (file, F.col("_metadata.row_index")))))
+
+    def _clustered(self, rows: DataFrame, large: Collection[str]) -> DataFrame:
+        """Shuffle ``rows`` so that a small partition gets one file, and a large one many tasks.
+
+        Spark splits what exceeds its advisory size. Partitions known to be ``large`` are also
+        salted, which splits them sooner.
+        """
+        if not self._is_partitioned:
+            return rows.hint("rebalance")
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
+        placed = rows.withColumn(PARTITION, self.partition)
+        salted = placed.withColumn("_salt", F.when(placed[PARTITION].isin(list(large)), salt))
+        return salted.hint("rebalance", PARTITION, "_salt").drop("_salt")
+
+    def _write(self, rows: DataFrame, number: int) -> dict[str, str]:
         write = f"data/{number:010d}-{uuid.uuid4().hex[:8]}"
-        written = self._generate(rows)
-        if kept is not None:
-            kept = kept.withColumn(PARTITION, self.partition)
-            written = written.unionByName(kept, allowMissingColumns=True)
+        writer = rows.write.partitionBy(PARTITION) if self._is_partitioned else rows.write
         # Unlike the default codec, this one halves the fingerprints, which are most of a history.
-        written.write.partitionBy(PARTITION).parquet(f"{self.location}/{write}", compression="zstd")
-        return self._partition_folders(write)
+        writer.parquet(f"{self.location}/{write}", compression="zstd")
+        return self._partition_folders(write) if self._is_partitioned else {_WHOLE: write}
 
     def _partition_folders(self, write: str) -> dict[str, str]:
         prefix = f"{PARTITION}="
         return {
             name.removeprefix(prefix): f"{write}/{name}"
-            for name in files.child_names(f"{self.location}/{write}")
+            for name in files.child_names(self.spark, f"{self.location}/{write}")
             if name.startswith(prefix)
         }
 
-    def _publish(self, version: Version) -> None:
-        location = self._version_file(version.number)
-        if files.exists(location):
-            raise ConcurrentWriteError(f"{self.location} already has version {version.number}")
-        stored = {
-            "schema": version.schema.jsonValue(),
-            "folders": version.folders,
-            "notes": version.notes,
-        }
-        with files.write_atomically(location) as stream:
-            stream.write(json.dumps(stored).encode())
+    def _publish(self, version: Version) -> Version:
+        stored = json.dumps(asdict(version) | {"schema": version.schema.jsonValue()})
+        try:
+            files.create_new(self.spark, self._version_file(version.number), stored.encode())
+        except FileExistsError:
+            message = f"{self.location} already has version {version.number}"
+            raise ConcurrentWriteError(message) from None
+        return version
+
+    def _newest(self) -> int:
+        """Versions have no gaps, so bisection finds the last without listing thousands."""
+        if not files.exists(self.spark, self._version_file(1)):
+            names = files.child_names(self.spark, f"{self.location}/versions")
+            return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
+        present, step = 1, 1
+        while files.exists(self.spark, self._version_file(present + step)):
+            present, step = present + step, step * 2
+        while step := step // 2:
+            present += step * files.exists(self.spark, self._version_file(present + step))
+        return present
 
     def _version_file(self, number: int) -> str:
         return f"{self.location}/versions/{number:010d}.json"

@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 from roomtally.operators.keyed import GREATEST_WINS
 from roomtally.operators.upsert import upsert
 from roomtally.schema import DELIVERY_ORDER, LISTING_FEED
-from roomtally.sources.shards import shard_of
 from roomtally.sources.versioned import VersionedTable
 
 # What is kept of a listing. The row that is greatest in these, left to right, is the current one.
@@ -20,14 +19,12 @@ CURRENT_COLUMNS = (
     "availability_30",
     "number_of_reviews",
 )
-# Part of the stored layout. It does not limit parallelism, as a shard may have many files.
-_SHARDS = 8
 
 
 def open_current_listings(spark: SparkSession, location: str) -> VersionedTable:
-    """The table of current listings at ``location``, partitioned by a hash of the id."""
+    """The table of current listings at ``location``."""
     schema = StructType([LISTING_FEED[name] for name in ("id", *CURRENT_COLUMNS)])
-    return VersionedTable(spark, location, schema, shard_of("id", _SHARDS))
+    return VersionedTable(spark, location, schema)
 
 
 def current_listings_writer(feed: DataFrame, table: VersionedTable) -> DataStreamWriter:

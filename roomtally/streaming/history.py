@@ -3,32 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from roomtally.history.calendars import calendar_rows
+from roomtally.history.deliveries import upsert_deliveries
 from roomtally.history.monthly_report import refresh_monthly_report
-from roomtally.operators.keyed import GREATEST_WINS
-from roomtally.operators.upsert import UpsertCounts, upsert
-from roomtally.schema import CALENDAR_KEY, DELIVERED_PAYLOAD, DELIVERY_ORDER
+from roomtally.schema import CALENDAR_PAYLOAD, DELIVERY_ORDER
 from roomtally.sources.versioned import VersionedTable
 
 # The columns of the feed that the history is made from.
-HISTORY_INPUTS = ("id", "calendar_last_scraped", *DELIVERED_PAYLOAD)
-
-
-def upsert_deliveries(records: DataFrame, history: VersionedTable) -> UpsertCounts:
-    """Store each key's newest delivered record, unless the stored one is newer still.
-
-    The history keeps the snapshot and arrival time of such rows in two more columns, so that a
-    late or repeated delivery can never undo newer values. Rows that did not come from the feed
-    have neither, and give way to any delivery.
-    """
-    rows = calendar_rows(records, keep=DELIVERY_ORDER)
-    return upsert(history, rows, CALENDAR_KEY, DELIVERED_PAYLOAD, GREATEST_WINS)
+HISTORY_INPUTS = ("id", "calendar_last_scraped", *DELIVERY_ORDER, *CALENDAR_PAYLOAD)
 
 
 def history_writer(
     feed: DataFrame, history: VersionedTable, monthly_report: VersionedTable | None = None
 ) -> DataStreamWriter:
-    """Upsert each batch into the history, then redo the months that it changed in the report.
+    """Upsert each batch into the history, then apply what it changed to the report.
 
     A correction replaces the row that it corrects, so the report never counts both.
     """

@@ -1,26 +1,20 @@
 """Watching the drop folder, and appending each new CSV file to a landing table exactly once."""
 
+from itertools import groupby
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType, StructType
 
 from roomtally.schema import LISTING_COLUMNS, fields
+from roomtally.sources.arriving_files import arriving_files
 from roomtally.sources.csv_reader import SOURCE_FILE, read_records
 from roomtally.sources.dialect import CsvDialect
-from roomtally.sources.files import File, make_folder, path_of, qualify
-from roomtally.streaming.feed import file_stream
+from roomtally.sources.drop_folder import SNAPSHOT_FILES
+from roomtally.sources.storage import File
 
 LANDING = StructType(fields(StringType(), SOURCE_FILE, *LISTING_COLUMNS))
 
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def _top_level_files(arrivals: DataFrame, folder: str) -> list[File]:
-    """The files of one batch that lie directly in the folder."""
-    # A set, because Spark lists a batch's other files twice if one name looks like a glob pattern.
-    listed = {File(path.rpartition("/")[2], path, size) for path, size in arrivals.collect()}
-    return sorted(file for file in listed if path_of(file.location).parent == path_of(folder))
-
 
 def landing_writer(
     spark: SparkSession,
@@ -32,22 +26,18 @@ def landing_writer(
     """Load the ``*.csv`` files that appear directly in ``folder``, by the rules of a batch load.
 
     The stream carries only names and sizes; the files are read in blocks like any snapshot. Each
-    batch owns a partition of the table, so a repeated batch overwrites its own rows. As usual in
-    Spark, a name that starts with ``.`` or ``_`` marks an upload that is not finished.
+    lot of ``files_per_batch`` owns a partition of the table, so a repeated one overwrites its own
+    rows. A file must be whole when it gets its name: upload it under another, and rename it.
     """
-    make_folder(qualify(spark, table))
-    folder = qualify(spark, folder)
     columns = {name: name for name in LISTING_COLUMNS}
 
-    def write(arrivals: DataFrame, batch_id: int) -> None:
-        records = read_records(spark, _top_level_files(arrivals, folder), columns, dialect)
-        records.write.parquet(f"{table}/batch_no={batch_id}", mode="overwrite")
+    def write(arrivals: DataFrame, _batch_id: int) -> None:
+        for lot, rows in groupby(sorted(arrivals.collect()), lambda row: row.lot):
+            records = read_records(spark, [File(*row[1:]) for row in rows], columns, dialect)
+            records.write.parquet(f"{table}/batch_no={lot}", mode="overwrite")
 
-    # Without the recursive lookup, Spark would take sub-folders for partitions of a table.
-    files = file_stream(spark, files_per_batch).load(
-        folder, "binaryFile", _BINARY_FILES, pathGlobFilter="*.csv", recursiveFileLookup=True
-    )
-    return files.select("path", "length").writeStream.foreachBatch(write)
+    arrivals = arriving_files(spark, folder, SNAPSHOT_FILES, f"{table}/_arrivals", files_per_batch)
+    return arrivals.writeStream.foreachBatch(write)
 
 
 def read_landing(spark: SparkSession, table: str) -> DataFrame:

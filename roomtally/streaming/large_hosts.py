@@ -7,14 +7,18 @@ from pyspark.sql.types import StructType
 
 from roomtally.operators.keyed import LEAST_WINS
 from roomtally.operators.ranking import top_n_per_group
-from roomtally.operators.upsert import refresh_derived, upsert
+from roomtally.operators.upsert import backlog, stored_candidates, upsert, weigh_keys
 from roomtally.reports.hosts import LARGE_HOST_THRESHOLD, hosted
-from roomtally.sources.versioned import VersionedTable
+from roomtally.sources.versioned import SIGN, VersionedTable
+from roomtally.workspace import cached
 
 _HOST = ["snapshot_no", "host_id"]
 _HOLDING = [*_HOST, "id"]
 _HOLDINGS = "snapshot_no bigint, host_id string, id string, first_seen timestamp"
-_LARGE_HOSTS = "snapshot_no bigint, host_id string, distinct_listings bigint, crossed_at timestamp"
+_FIGURES = ["distinct_listings", "crossed_at", "earliest"]
+_LARGE_HOSTS = """
+    snapshot_no bigint, host_id string, distinct_listings bigint, crossed_at timestamp,
+    earliest array<struct<first_seen: timestamp, id: string>>"""
 
 
 def open_holdings(spark: SparkSession, location: str) -> VersionedTable:
@@ -23,18 +27,50 @@ def open_holdings(spark: SparkSession, location: str) -> VersionedTable:
 
 
 def open_large_hosts(spark: SparkSession, location: str) -> VersionedTable:
-    """The stored list of large hosts per snapshot."""
+    """The large hosts of each snapshot, each with the ``earliest`` holdings up to its crossing."""
     return VersionedTable(spark, location, StructType.fromDDL(_LARGE_HOSTS), F.col("snapshot_no"))
 
 
-def threshold_crossings(holdings: DataFrame, threshold: int) -> DataFrame:
-    """The hosts with more than ``threshold`` listings, and the delivery that took them there."""
-    sizes = holdings.groupBy(_HOST).agg(F.count("*").alias("distinct_listings"))
-    earliest = top_n_per_group(holdings, _HOST, [F.asc("first_seen")], threshold + 1, "place")
-    crossings = earliest.where(earliest.place > threshold)
-    return sizes.where(sizes.distinct_listings > threshold).join(
-        crossings.select(*_HOST, F.col("first_seen").alias("crossed_at")), _HOST
+def threshold_crossings(sightings: DataFrame, threshold: int) -> DataFrame:
+    """The hosts with more than ``threshold`` listings, and the delivery that took them there.
+
+    A host's sightings include its earliest ones, and what they ``add`` sums to its listings.
+    """
+    holdings = sightings.groupBy(_HOLDING).agg(F.min("first_seen").alias("first_seen"))
+    order = [F.asc("first_seen"), F.asc("id")]
+    earliest = top_n_per_group(holdings, _HOST, order, threshold + 1, "place")
+    crossings = earliest.groupBy(_HOST).agg(
+        F.max("first_seen").alias("crossed_at"),
+        F.sort_array(F.collect_list(F.struct("first_seen", "id"))).alias("earliest"),
+    )
+    sizes = sightings.groupBy(_HOST).agg(F.sum("add").alias("distinct_listings"))
+    return sizes.where(sizes.distinct_listings > threshold).join(crossings, _HOST)
+
+
+def refresh_large_hosts(
+    large_hosts: VersionedTable, holdings: VersionedTable, threshold: int
+) -> None:
+    """Redo the hosts whose holdings have changed since the last refresh.
+
+    A first sighting can only move to an earlier time. So a listed host needs just its count, its
+    stored earliest holdings and the changes. Any other host had ``threshold`` holdings at most.
+    """
+    base = large_hosts.version()
+    since, changes, notes = backlog(base, holdings)
+    if not changes.continued | changes.rewritten:
+        return
+    named = changes.rows.select(_HOST)
+    weights = weigh_keys(holdings, named, _HOST) if changes.continued else []
+    listed = stored_candidates(large_hosts, base.without(changes.rewritten), named, _HOST, weights)
+    held = stored_candidates(holdings, since.without(changes.rewritten), named, _HOST, weights)
+    unlisted = held.join(listed, _HOST, "left_anti").withColumn("add", F.lit(1))
+    remembered = listed.select("*", F.posexplode("earliest").alias("place", "holding")).select(
+        *_HOST, "holding.*", F.when(F.col("place") == 0, F.col("distinct_listings")).alias("add")
     )
+    sightings = changes.rows.withColumnRenamed(SIGN, "add").unionByName(remembered)
+    sightings = sightings.unionByName(unlisted.select(sightings.columns))
+    with cached(threshold_crossings(sightings, threshold)) as crossings:
+        upsert(large_hosts, crossings, _HOST, _FIGURES, notes=notes)
 
 
 def large_hosts_writer(
@@ -43,14 +79,14 @@ def large_hosts_writer(
     large_hosts: VersionedTable,
     threshold: int = LARGE_HOST_THRESHOLD,
 ) -> DataStreamWriter:
-    """After each batch, redo the list for the snapshots in which the batch brought news.
+    """After each batch, update the list for the hosts about which the batch brought news.
 
     A late record can move a listing's first sighting, and with it a crossing, to an earlier time.
     """
 
     def write(batch: DataFrame, _batch_id: int) -> None:
         upsert(holdings, batch, _HOLDING, ["first_seen"], LEAST_WINS)
-        refresh_derived(large_hosts, holdings, lambda rows: threshold_crossings(rows, threshold))
+        refresh_large_hosts(large_hosts, holdings, threshold)
 
     sightings = hosted(feed).dropna(subset="id").withColumnRenamed("delivered_at", "first_seen")
     return sightings.select(*_HOLDING, "first_seen").writeStream.foreachBatch(write)

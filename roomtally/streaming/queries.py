@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.labels import is_set
 from roomtally.history.merge import import_history, open_history
-from roomtally.history.monthly_report import open_monthly_report
+from roomtally.history.monthly_report import open_monthly_report, read_monthly_report
 from roomtally.schema import DELIVERY_ORDER
 from roomtally.session import with_shuffle_partitions
 from roomtally.sources.csv_reader import SOURCE_FILE
@@ -60,7 +60,7 @@ def stream_unavailability_by_room_type(spark: SparkSession, sf_dir: str) -> Data
     report = open_monthly_report(spark, new_location(spark, "monthly-report"))
     records = _feed(spark, sf_dir, *HISTORY_INPUTS)
     replay_feed(records, lambda feed: history_writer(feed, history, report))
-    return report.read()
+    return read_monthly_report(report)
 
 
 def stream_current_listings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def stream_large_hosts(spark: SparkSession, sf_dir: str) -> DataFrame:
     large_hosts = open_large_hosts(spark, new_location(spark, "large-hosts"))
     records = _feed(spark, sf_dir, "id", "host_id", *DELIVERY_ORDER)
     replay_feed(records, lambda feed: large_hosts_writer(feed, holdings, large_hosts))
-    return large_hosts.read()
+    return large_hosts.read().drop("earliest")
 
 
 def stream_daily_arrivals(spark: SparkSession, sf_dir: str) -> DataFrame:

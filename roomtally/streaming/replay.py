@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from roomtally.sources.archive import unpack_files
-from roomtally.sources.files import list_files
+from roomtally.sources.files import child_names
 from roomtally.streaming.feed import catch_up, read_feed_stream
 from roomtally.streaming.landing import landing_writer
 from roomtally.workspace import new_location
@@ -39,18 +39,18 @@ def replay_feed(feed: DataFrame, job: Callable[[DataFrame], DataStreamWriter]) -
     for half in (arrival < F.lit(midway), arrival >= F.lit(midway)):
         writer = feed.where(half).write.option("maxRecordsPerFile", rows_per_file)
         writer.parquet(inbox, mode="append")
-        files = sum(file.name.endswith(".parquet") for file in list_files(spark, inbox))
+        files = sum(name.endswith(".parquet") for name in child_names(spark, inbox))
         stream = read_feed_stream(spark, inbox, _files_per_batch(files - files_before))
         catch_up(job(stream), checkpoint)
         files_before = files
 
 
 def replay_drop_folder(archive: DataFrame, landing_table: str) -> None:
-    """Let the files of an archived drop folder arrive again, and stream them into a table."""
+    """Let an archived drop folder arrive again in three waves, and resume the stream for each."""
     spark = archive.sparkSession
     folder, checkpoint = new_location(spark, "drop"), new_location(spark, "progress")
-    comes_early = F.xxhash64("file_path") < 0
-    for half in (comes_early, ~comes_early):
-        per_batch = _files_per_batch(unpack_files(archive.where(half), folder))
-        writer = landing_writer(spark, folder, landing_table, files_per_batch=per_batch)
+    wave = F.pmod(F.xxhash64("file_path"), F.lit(3))
+    writer = landing_writer(spark, folder, landing_table)
+    for number in range(3):
+        unpack_files(archive.where(wave == number), folder)
         catch_up(writer, checkpoint)

@@ -1,12 +1,17 @@
 """Working storage that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomtally.sources import files
+
+_RUN_PREFIX = "roomtally-"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names in ``spark.checkpoint.dir``.
@@ -18,25 +23,58 @@ def shared_root(spark: SparkSession) -> str:
     if root is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-        root = tempfile.mkdtemp(prefix="roomtally-")
-    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix=_RUN_PREFIX))
+        root = context.getCheckpointDir()
+    elif context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def _run_folder(spark: SparkSession) -> str:
+    return f"{_RUN_PREFIX}{spark.sparkContext.applicationId}"
+
+
 def new_location(spark: SparkSession, purpose: str) -> str:
     """A path under the shared folder that nothing else uses."""
-    run = f"roomtally-{spark.sparkContext.applicationId}"
-    return f"{shared_root(spark)}/{run}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``rows`` once into a working table, cutting their lineage."""
-    location = new_location(rows.sparkSession, purpose)
+def idle_runs(spark: SparkSession, idle_hours: float) -> list[str]:
+    """The working folders of other applications that have added no table for ``idle_hours``."""
+    root, since = shared_root(spark), time.time() - idle_hours * 3600
+    runs = (run for run in files.entries(spark, root) if run.name.startswith(_RUN_PREFIX))
+    others = (run for run in runs if run.name != _run_folder(spark))
+    return [f"{root}/{run.name}" for run in others if run.modified <= since]
+
+
+def _written(rows: DataFrame, location: str) -> DataFrame:
     rows.write.parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``rows`` once into a working table, cutting their lineage."""
+    return _written(rows, new_location(rows.sparkSession, purpose))
+
+
+def iterate(
+    rows: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    is_done: Callable[[DataFrame], bool],
+    purpose: str,
+) -> DataFrame:
+    """Apply ``step`` until ``is_done``. Each pass's working table replaces that of the last."""
+    spark, previous = rows.sparkSession, None
+    while True:
+        location = new_location(spark, purpose)
+        rows = _written(step(rows), location)
+        if previous:
+            files.delete_working_table(spark, previous)
+        if is_done(rows):
+            return rows
+        previous = location
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like :func:`materialize`, but keeping the partitions and the order of their rows."""
     shared_root(rows.sparkSession)

@@ -15,7 +15,8 @@ _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UsePar
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+    scratch = tmp_path_factory.getbasetemp().as_uri()
     session = start_session(
         {
             "spark.master": "local[*]",
@@ -24,6 +25,7 @@ def spark() -> Iterator[SparkSession]:
             "spark.driver.extraJavaOptions": _QUICK_JVM,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.hadoop.fs.viewfs.mounttable.store.link./mnt": scratch,
         }
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -31,9 +33,17 @@ def spark() -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def mounted(tmp_path: Path) -> str:
+    """``tmp_path`` by a name that only the session's Hadoop settings can resolve."""
+    return f"viewfs://store/mnt/{tmp_path.name}"
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     """A market of a few thousand listings."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -113,6 +113,10 @@ def stored_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def rows_in(files: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def partition_sizes(result: DataFrame) -> list[int]:
     return list(Counter(rows(result.select(F.spark_partition_id()))).values())
 

@@ -3,17 +3,21 @@
 import csv
 import io
 import random
+import time
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import PythonException
 
 from roomtally.schema import LISTING_COLUMNS, REQUIRED_LISTING_COLUMNS
 from roomtally.sources import drop_folder, queries
 from roomtally.sources.archive import unpack_files
+from roomtally.sources.cells import parse_records
 from roomtally.sources.csv_reader import profile_files, read_records
 from roomtally.sources.dialect import CsvDialect
-from roomtally.sources.tables import LoadCounts
+from roomtally.sources.tables import LoadCounts, read_stored
 from tests.support import (
     bag,
     csv_cells,
@@ -106,6 +110,42 @@ def test_records_do_not_depend_on_where_a_file_is_cut(spark, tmp_path, block_byt
     assert lines == {name: len(io.BytesIO(text).readlines()) for name, text in contents.items()}
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.text('a,"\n\r', max_size=25))
+def test_records_of_any_length_are_parsed_as_the_standard_library_does(text):
+    parsed = parse_records(text, 3, ",")
+    found = [(cells, *row) for cells, table in parsed.items() for row in rows(table)]
+    records = sorted(csv_cells(text.encode()), key=len)
+    assert found == [(len(cells), *(c or None for c in [*cells, "", ""][:3])) for cells in records]
+
+
+def test_a_wholly_ragged_block_parses_about_as_fast_as_a_regular_one():
+    def seconds(line_end):
+        record = ",".join(["12345", '"A flat, with a view"', *["some value"] * 18])
+        text = (record + line_end) * 20_000
+        started = time.process_time()
+        parse_records(text, 20, ",")
+        return time.process_time() - started
+
+    regular, ragged = map(min, zip(*[(seconds("\n"), seconds(",\n")) for _ in range(7)]))
+    assert ragged < 3 * regular
+
+
+def test_a_refused_load_leaves_the_old_rows(spark, tmp_path, mounted):
+    def load(name, content, **guards):
+        write_files(tmp_path / name, {"a.csv": content})
+        return drop_folder.load_snapshot(spark, f"{mounted}/{name}", f"{mounted}/table", **guards)
+
+    assert load("good", "id\n1\n2\n").inserted == 2
+    with pytest.raises(PythonException, match="not valid utf-8"):
+        load("other encoding", "id\né\n".encode("latin-1"), allow_empty=True)
+    with pytest.raises(ValueError, match="No records"):
+        load("empty", "id\n")
+    with pytest.raises(ValueError, match="more than 2 columns"):
+        load("headless", "1,2,3\n4,5,6\n", max_columns=2)
+    assert sorted(rows(read_stored(spark, f"{mounted}/table").select("id"))) == [("1",), ("2",)]
+
+
 def test_one_large_file_is_read_by_all_cores(spark, tmp_path):
     folder = write_files(tmp_path, {"large.csv": "id,name\n" + '1,"two\nlines"\n' * 20_000})
     files = drop_folder.snapshot_files(spark, folder)
@@ -118,7 +158,7 @@ def test_other_columns_are_stored_under_names_that_do_not_clash(spark, tmp_path)
     files = {"a.csv": "id,ID,,source_file,min.nights\n1,2,3,4,5\n,,,,6\n", "b.csv": "id,id\n7,8\n"}
     table = str(tmp_path / "listings")
     counts = drop_folder.load_snapshot(spark, write_files(tmp_path / "drop", files), table)
-    stored = spark.read.parquet(table).drop(*LISTING_COLUMNS[1:])
+    stored = read_stored(spark, table).drop(*LISTING_COLUMNS[1:])
     assert counts == LoadCounts(deleted=0, inserted=3)
     assert stored.columns == ["source_file", "id", "_", "ID_", "min.nights", "source_file_"]
     assert set(rows(stored)) == {

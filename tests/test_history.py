@@ -8,16 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomtally.history.backfill import backfill, merged_snapshots
+from roomtally.history.deliveries import merge_in_order, upsert_deliveries
 from roomtally.history.merge import import_history, merge_snapshot, open_history
-from roomtally.history.monthly_report import open_monthly_report, refresh_monthly_report
+from roomtally.history.monthly_report import (
+    open_monthly_report,
+    read_monthly_report,
+    refresh_monthly_report,
+)
+from roomtally.history.withdrawal import withdraw_snapshot
+from roomtally.operators.compaction import compact
 from roomtally.operators.keyed import InvalidKeyError
 from roomtally.reports.booking_rates import monthly_room_type_rates
 from roomtally.schema import CALENDARS, HISTORY
 from roomtally.sources.tables import read_input
-from roomtally.streaming.history import upsert_deliveries
 from roomtally.streaming.sql import STREAM_MERGE_CALENDARS
 from tests.small_snapshot import RECORDS
-from tests.support import bag, frame, rows, run_sql, stored_files
+from tests.support import bag, frame, rows, rows_in, run_sql, stored_files
 
 
 def snapshot(spark, edits=None, without=()):
@@ -26,8 +32,8 @@ def snapshot(spark, edits=None, without=()):
 
 
 @pytest.fixture
-def history(spark, tmp_path):
-    table = open_history(spark, str(tmp_path / "history"))
+def history(spark, mounted):
+    table = open_history(spark, f"{mounted}/history")
     assert merge_snapshot(snapshot(spark), table) == (10, 8, 8, 0, 0)
     return table
 
@@ -53,14 +59,14 @@ def test_a_changed_snapshot_replaces_inserts_and_deletes_nothing(spark, history)
     assert stored[0] == ("1", 10, None)
 
 
-def test_only_months_with_a_replaced_row_are_rewritten(spark, history):
-    before = history.version().folders
+def test_a_merge_appends_its_changes_and_rewrites_no_month(spark, history, tmp_path):
+    before, files = history.version().folders, stored_files(tmp_path)
     edits = {"1": {"availability_30": "10"}, "7": {"calendar_last_scraped": "2024-7-2"}}
     merge_snapshot(snapshot(spark, edits), history)
-    after = history.version().folders
-    assert set(after["2024-06-01"]).isdisjoint(before["2024-06-01"])
-    assert set(after["2024-07-01"]) > set(before["2024-07-01"])
-    assert after["none"] == before["none"]
+    after = history.version()
+    assert all(set(after.folders[month]) > set(before[month]) for month in before.keys() - {"none"})
+    assert after.folders["none"] == before["none"] and after.retired_rows == {"2024-06-01": 1}
+    assert rows_in(stored_files(tmp_path) - files) == 3
 
 
 def test_stored_rows_carry_the_hash_of_their_other_columns(spark, history, tmp_path):
@@ -108,7 +114,25 @@ def test_the_report_redoes_exactly_the_changed_months(spark, history, tmp_path):
     merge_snapshot(snapshot(spark, {"7": {"room_type": "Shared"}}), history)
     assert refresh_monthly_report(report, history) == {"2024-07-01", "none"}
     assert report.version().folders["2024-06-01"] == june
-    assert bag(report.read()) == bag(monthly_room_type_rates(history.read()))
+    assert bag(read_monthly_report(report)) == bag(monthly_room_type_rates(history.read()))
+
+
+def test_the_report_reads_only_the_changes_and_survives_a_compaction(spark, history, tmp_path):
+    report = open_monthly_report(spark, str(tmp_path / "report"))
+    refresh_monthly_report(report, history)
+    earlier = {file: file.read_bytes() for file in stored_files(tmp_path / "history")}
+    merge_snapshot(snapshot(spark, {"1": {"availability_30": "1", "room_type": "Tent"}}), history)
+    for file in earlier:
+        file.write_bytes(b"unreadable on purpose")
+    refresh_monthly_report(report, history)
+    for file, content in earlier.items():
+        file.write_bytes(content)
+    assert bag(read_monthly_report(report)) == bag(monthly_room_type_rates(history.read()))
+
+    compact(history)
+    merge_snapshot(snapshot(spark), history)
+    refresh_monthly_report(report, history)
+    assert bag(read_monthly_report(report)) == bag(monthly_room_type_rates(history.read()))
 
 
 def test_backfill_in_one_pass_equals_one_snapshot_at_a_time(spark, odd_tables, tmp_path):
@@ -128,17 +152,89 @@ def test_backfill_in_one_pass_equals_one_snapshot_at_a_time(spark, odd_tables, t
     assert bag(together.read().select(CALENDARS.names)) == bag(expected)
 
 
-def test_backfill_refuses_a_snapshot_older_than_a_finished_one(spark, odd_tables, history):
+def test_backfill_takes_an_older_snapshot_without_undoing_a_newer_one(spark, odd_tables, tmp_path):
     feed = read_input(spark, odd_tables, "listing_feed")
+    history = import_history(read_input(spark, odd_tables, "calendars"), str(tmp_path))
     backfill(feed.where(F.col("snapshot_no") == 7), history)
-    with pytest.raises(ValueError, match="Snapshot 2 would undo snapshot 7"):
-        backfill(feed, history)
+    assert backfill(feed, history) == [2, 3, 5, 10]
+    expected = run_sql(odd_tables, STREAM_MERGE_CALENDARS)
+    assert bag(history.read().select(CALENDARS.names)) == bag(expected)
+
+
+def delivery(spark, snapshot_no, free_days, day=1, listing_id="1"):
+    record = {"id": listing_id, "calendar_last_scraped": "2024-06-10"}
+    order = {"snapshot_no": snapshot_no, "delivered_at": datetime(2025, 1, day, tzinfo=UTC)}
+    return frame(spark, "listing_feed", [record | order | {"availability_30": str(free_days)}])
+
+
+def free_days_of(history):
+    return sorted(rows(history.read().select("listing_id", "availability_30")))
+
+
+def test_a_backfill_does_not_undo_a_stream(spark, tmp_path):
+    history = open_history(spark, str(tmp_path))
+    upsert_deliveries(delivery(spark, 5, free_days=25), history)
+    backfill(delivery(spark, 1, free_days=1), history)
+    assert free_days_of(history) == [("1", 25)]
+    assert rows(merged_snapshots(history)) == [(1, 1, 1, 0, 0, 1, 1)]
+
+
+def test_only_a_newer_delivery_undoes_a_merge(spark, tmp_path):
+    history = open_history(spark, str(tmp_path))
+    upsert_deliveries(delivery(spark, 1, free_days=20), history)
+    assert merge_snapshot(delivery(spark, 1, free_days=17), history).replaced == 1
+    upsert_deliveries(delivery(spark, 1, free_days=20), history)
+    assert free_days_of(history) == [("1", 17)]
+    upsert_deliveries(delivery(spark, 1, free_days=3, day=2), history)
+    assert free_days_of(history) == [("1", 3)]
 
 
-def delivery(spark, snapshot_no, free_days):
-    record = {"id": "1", "calendar_last_scraped": "2024-06-10", "availability_30": str(free_days)}
-    order = {"snapshot_no": snapshot_no, "delivered_at": datetime(2025, 1, 1, tzinfo=UTC)}
-    return frame(spark, "listing_feed", [record | order])
+def test_backfill_merges_late_records_of_a_finished_snapshot_once(spark, tmp_path, caplog):
+    history, feed = open_history(spark, str(tmp_path)), delivery(spark, 1, free_days=10)
+    backfill(feed, history)
+    counters = rows(merged_snapshots(history))
+    feed = feed.union(delivery(spark, 1, 4, day=2)).union(delivery(spark, 1, 6, listing_id="2"))
+    assert backfill(feed, history) == backfill(feed, history) == []
+    assert free_days_of(history) == [("1", 4), ("2", 6)]
+    assert rows(merged_snapshots(history)) == counters
+    assert caplog.text.count("Late records of snapshots [1]") == 1
+
+
+def test_merging_in_order_writes_no_row_that_only_confirms_a_payload(spark, tmp_path):
+    history = open_history(spark, str(tmp_path))
+    feed = delivery(spark, 1, 10).union(delivery(spark, 2, 12)).union(delivery(spark, 4, 12))
+    assert merge_in_order(feed, history) == {1: (1, 0, 0), 2: (0, 1, 0), 4: (0, 0, 1)}
+    assert rows(history.read().select("availability_30", "snapshot_no")) == [(12, 2)]
+
+
+def test_a_withdrawal_restores_deletes_and_keeps_what_came_later(spark, tmp_path):
+    def stop():
+        raise InterruptedError
+
+    key = {"listing_id": "imported", "calendar_last_scraped": "2024-06-10"}
+    calendars = frame(spark, "calendars", [key | {"availability_30": 7}])
+    feed = delivery(spark, 1, 11, listing_id="older").union(delivery(spark, 3, 13, 1, "newer"))
+    feed = feed.union(delivery(spark, 1, 12, listing_id="same"))
+    for name in ("imported", "older", "newer", "same", "only", "merged"):
+        feed = feed.union(delivery(spark, 2, 12, listing_id=name))
+    history = import_history(calendars, str(tmp_path))
+    upsert_deliveries(feed, history)
+    merge_snapshot(delivery(spark, 2, 30, listing_id="merged"), history)
+    before = bag(history.read())
+    with pytest.raises(InterruptedError):
+        withdraw_snapshot(history, 2, feed, calendars, before_commit=stop)
+    assert bag(history.read()) == before
+
+    changed = withdraw_snapshot(history, 2, feed, calendars)
+    changed = changed.select("listing_id", "availability_30", "change")
+    restored = [("imported", 7, "restored"), ("older", 11, "restored"), ("only", None, "deleted")]
+    assert sorted(rows(changed)) == restored
+    version = history.version()
+    assert [withdraw_snapshot(history, n, feed, calendars).count() for n in (2, 9)] == [0, 0]
+    upsert_deliveries(feed, history)
+    assert history.version() == version
+    expected = [("imported", 7), ("merged", 30), ("newer", 13), ("older", 11), ("same", 12)]
+    assert free_days_of(history) == expected
 
 
 @pytest.mark.parametrize("free_days_before", [7, 20])

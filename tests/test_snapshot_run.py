@@ -12,6 +12,7 @@ from roomtally.plans.snapshot_run import PUBLISHED_OBJECT, Step, run_snapshot
 from roomtally.plans.warehouse import Warehouse
 from roomtally.reports.sql import PUBLISH_UNAVAILABILITY_REPORT
 from roomtally.schema import CALENDARS
+from roomtally.workspace import shared_root
 from tests import small_snapshot
 from tests.support import (
     bag,
@@ -143,15 +144,28 @@ def test_commands_for_a_snapshot(command, drop_folder, tmp_path):
     assert "unchanged=8" in printed
     assert (tmp_path / PUBLISHED_OBJECT).read_text().startswith("mois_scraping,room_type,")
     assert command("purge") == "10 rows deleted\n"
+    assert command("unused").count("/listings/data/") == 2
 
 
 def test_commands_for_a_backlog(command, odd_tables):
-    assert "imported" in command("import-history", "--calendars", f"{odd_tables}/calendars.parquet")
-    printed = command("backfill", "--feed", f"{odd_tables}/listing_feed.parquet", "--stop-after=1")
-    assert printed.count("\n|") == 2
+    feed = f"--feed={odd_tables}/listing_feed.parquet"
+    calendars = f"--calendars={odd_tables}/calendars.parquet"
+    assert "imported" in command("import-history", calendars)
+    assert command("backfill", feed, "--stop-after=1").count("\n|") == 2
+    assert "restored" in command("withdraw", "2", feed, calendars)
+    assert "/reports/monthly_unavailability/data/" in command("unused")
+    stored_rows = len(read_table(odd_tables, "calendars"))
+    assert f"stored_rows={stored_rows})" in command("compact").splitlines()[1]
     assert "calendars/data/0000000001-" in command("unused")
 
 
+def test_idle_working_folders_of_other_applications_are_listed(spark, command):
+    other = Path(shared_root(spark).removeprefix("file:"), "roomtally-ended")
+    other.mkdir()
+    assert command("unused") == ""
+    assert command("unused", "--idle-hours=0").removeprefix("file:") == f"{other}\n"
+
+
 @pytest.mark.parametrize(
     "job", ["landing", "history", "current-listings", "large-hosts", "daily-arrivals"]
 )
@@ -171,6 +185,15 @@ def test_the_check_command_fails_on_a_faulty_file(spark, drop_folder, tmp_path):
     assert main(["check", "--drop-folder", write_files(tmp_path, {"a.csv": "id\n1\n"})]) == 1
 
 
+def test_the_check_reports_every_file_that_a_load_would_refuse(spark, tmp_path, capsys):
+    # A byte that is not UTF-8, made up for the test.
+    content = small_snapshot.CSV.encode().replace(b"2024", b"\xe9")
+    folder = write_files(tmp_path / "drop", {f"{n}.csv": content for n in range(120)})
+    assert main(["check", "--drop-folder", folder, "--output", str(tmp_path / "verdicts")]) == 1
+    assert capsys.readouterr().out.count("is_valid=True, is_decodable=False") == 120
+    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == 120
+
+
 def test_named_queries_are_listed_and_can_be_stored(spark, sample_tables, tmp_path, capsys):
     main(["queries"])
     assert "listing_count: The number of listings" in capsys.readouterr().out
