@@ -13,9 +13,12 @@ from roomtally.functions.labels import is_present, is_set, is_truthy, neighbourh
 from roomtally.functions.parsing import parse_long
 from roomtally.functions.rates import mean_rate, percentage
 from roomtally.operators.aggregates import exact_median
+from roomtally.sources.tables import counter_table
 
 # A host is large with strictly more listings than this.
 LARGE_HOST_THRESHOLD = 100
+# The most large hosts whose ids are broadcast to look up their names.
+MAX_BROADCAST_HOSTS = 200_000
 
 
 def hosted(listings: DataFrame) -> DataFrame:
@@ -33,16 +36,15 @@ def host_sizes(listings: DataFrame, by: Sequence[Column | str] = ()) -> DataFram
     return per_host.agg(F.count("*").alias("listing_rows"), _is_superhost())
 
 
-def host_totals(
-    listings: DataFrame, by: Sequence[str] = (), threshold: int = LARGE_HOST_THRESHOLD
-) -> DataFrame:
-    """``hosts``, ``large_hosts``, ``superhosts``, ``large_pct`` and ``superhost_pct`` per group."""
-    groups = host_sizes(listings, by).groupBy(*by)
-    totals = groups.agg(
+def _host_counts(threshold: int) -> list[Column]:
+    return [
         F.count("*").alias("hosts"),
         F.count_if(F.col("listing_rows") > threshold).alias("large_hosts"),
         F.count_if("is_superhost").alias("superhosts"),
-    )
+    ]
+
+
+def _with_shares(totals: DataFrame) -> DataFrame:
     return totals.select(
         "*",
         percentage(totals.large_hosts, totals.hosts).alias("large_pct"),
@@ -50,6 +52,13 @@ def host_totals(
     )
 
 
+def host_totals(
+    listings: DataFrame, by: Sequence[str] = (), threshold: int = LARGE_HOST_THRESHOLD
+) -> DataFrame:
+    """``hosts``, ``large_hosts``, ``superhosts``, ``large_pct`` and ``superhost_pct`` per group."""
+    return _with_shares(host_sizes(listings, by).groupBy(*by).agg(*_host_counts(threshold)))
+
+
 def distinct_host_count(listings: DataFrame) -> DataFrame:
     """The exact number of different hosts."""
     return hosted(listings).agg(F.count_distinct("host_id").alias("count"))
@@ -71,11 +80,7 @@ def superhost_share(listings: DataFrame) -> DataFrame:
     )
 
 
-def large_hosts(listings: DataFrame, threshold: int = LARGE_HOST_THRESHOLD) -> DataFrame:
-    """The hosts with more than ``threshold`` listings, largest first.
-
-    Name and address come together from the host's listing with the smallest id.
-    """
+def _named_large_hosts(listings: DataFrame, threshold: int) -> DataFrame:
     first_listing = F.min(F.struct(F.isnull("id"), "id", "host_name", "host_url")).alias("first")
     size = F.count("*").alias("annonces_dans_collection")
     return (
@@ -84,10 +89,38 @@ def large_hosts(listings: DataFrame, threshold: int = LARGE_HOST_THRESHOLD) -> D
         .agg(first_listing, size)
         .where(F.col("annonces_dans_collection") > threshold)
         .select("host_id", "first.host_name", "first.host_url", "annonces_dans_collection")
-        .orderBy(F.desc("annonces_dans_collection"), "host_id")
     )
 
 
+def large_hosts(listings: DataFrame, threshold: int = LARGE_HOST_THRESHOLD) -> DataFrame:
+    """The hosts with more than ``threshold`` listings, largest first.
+
+    Name and address come together from the host's listing with the smallest id.
+    """
+    named = _named_large_hosts(listings, threshold)
+    return named.orderBy(F.desc("annonces_dans_collection"), "host_id")
+
+
+def host_answers(
+    listings: DataFrame, threshold: int = LARGE_HOST_THRESHOLD
+) -> tuple[DataFrame, DataFrame]:
+    """:func:`host_totals` and unsorted :func:`large_hosts`, from one count per host, run at once.
+
+    Names and addresses are then carried only for the large hosts, unless those are too many.
+    """
+    large_id = F.when(F.col("listing_rows") > threshold, F.col("host_id")).alias("host_id")
+    # One row for each large host, and one for all the others together.
+    tally = host_sizes(listings).groupBy(large_id).agg(*_host_counts(threshold))
+    counted = tally.limit(MAX_BROADCAST_HOSTS + 1).toArrow()
+    if len(counted) > MAX_BROADCAST_HOSTS:
+        return host_totals(listings, threshold=threshold), _named_large_hosts(listings, threshold)
+    spark, counts = listings.sparkSession, counted.drop_columns("host_id")
+    sums = {name: sum(values) for name, values in counts.to_pydict().items()}
+    large = F.broadcast(spark.createDataFrame(counted.select(["host_id"])))
+    named = _named_large_hosts(listings.join(large, "host_id", "left_semi"), threshold)
+    return _with_shares(counter_table(spark, [sums], list(sums))), named
+
+
 def large_host_share(listings: DataFrame, threshold: int = LARGE_HOST_THRESHOLD) -> DataFrame:
     """The hosts with more than ``threshold`` listings as a share of all hosts."""
     return host_totals(listings, threshold=threshold).select(

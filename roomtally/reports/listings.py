@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.functions.labels import host_category, is_set, is_truthy, neighbourhood
@@ -25,12 +25,13 @@ def sample_listing(listings: DataFrame) -> DataFrame:
     return listings.limit(1)
 
 
-def listing_totals(listings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``listing_rows``, ``available_rows``, ``instant_rows`` and ``instant_pct`` per group."""
+def listing_totals(listings: DataFrame, by: Sequence[str] = (), *more: Column) -> DataFrame:
+    """``listing_rows``, ``available_rows``, ``instant_rows``, ``instant_pct`` and ``more``."""
     totals = listings.groupBy(*by).agg(
         F.count("*").alias("listing_rows"),
         F.count_if(is_set("has_availability")).alias("available_rows"),
         F.count_if(is_truthy("instant_bookable")).alias("instant_rows"),
+        *more,
     )
     return totals.withColumn("instant_pct", percentage(totals.instant_rows, totals.listing_rows))
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.reports.hosts import host_totals, large_hosts
-from roomtally.reports.listings import listing_totals, listings_by_property_type, sample_listing
+from roomtally.reports.hosts import host_answers
+from roomtally.reports.listings import listing_totals, sample_listing
 from roomtally.reports.reviews import most_reviewed_listings
 from roomtally.sources.files import require_replaceable
 
@@ -43,6 +43,7 @@ def answer_questions(listings: DataFrame) -> DataFrame:
     sample = sample_listing(listings).select(F.struct("*").alias("listing"), F.lit(1).alias("one"))
     # On its own the sample reads one file; as a branch of the union it would open all of them.
     shown = _figures(sample, _figure(1, "shown", "one", shown=("listing.*",))).toArrow()
+    host_totals, large_hosts = host_answers(listings)
     parts = [
         _figures(
             listing_totals(listings),
@@ -52,18 +53,19 @@ def answer_questions(listings: DataFrame) -> DataFrame:
             _figure(7, "instant_pct", "instant_pct"),
         ),
         _figures(
-            listings_by_property_type(listings), _figure(4, "listings", "count", "property_type")
+            listings.groupBy("property_type").count(),
+            _figure(4, "listings", "count", "property_type"),
         ),
         _figures(
             most_reviewed_listings(listings),
             _figure(5, "reviews", "number_of_reviews_int", "id", ("name", "listing_url")),
         ),
         _figures(
-            large_hosts(listings).withColumnRenamed("annonces_dans_collection", "size"),
+            large_hosts.withColumnRenamed("annonces_dans_collection", "size"),
             _figure(8, "listings", "size", "host_id", ("host_name", "host_url")),
         ),
         _figures(
-            host_totals(listings),
+            host_totals,
             _figure(6, "hosts", "hosts"),
             _figure(8, "large_hosts", "large_hosts"),
             _figure(8, "large_pct", "large_pct"),

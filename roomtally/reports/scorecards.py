@@ -14,16 +14,17 @@ from roomtally.reports.listings import listing_totals
 _GRAINS = ("both", "quartier", "room_type", "total")
 
 
-def scorecard(listings: DataFrame, key: str) -> DataFrame:
+def scorecard(listings: DataFrame, key: str, *more_totals: Column) -> DataFrame:
     """The listing totals, host totals and ``median_reviews`` of each value of a non-null key.
 
     Each of the three reads its own few columns and is one row per key before they are joined.
     """
     medians = exact_median(listings, parse_long("number_of_reviews"), [key])
+    hosts = host_totals(listings, [key])
     return (
-        listing_totals(listings, [key])
-        .join(host_totals(listings, [key]), key, "left")
-        .fillna(0)
+        listing_totals(listings, [key], *more_totals)
+        .join(hosts, key, "left")
+        .fillna(0, hosts.drop(key).columns)
         .join(medians.select(key, F.col("median").alias("median_reviews")), key, "left")
     )
 
@@ -31,8 +32,7 @@ def scorecard(listings: DataFrame, key: str) -> DataFrame:
 def neighbourhood_scorecard(listings: DataFrame) -> DataFrame:
     """The standard questions answered for each neighbourhood."""
     rows = listings.select("*", neighbourhood(), parse_long("availability_30").alias("free_days"))
-    rates = rows.groupBy("quartier").agg(mean_rate("free_days", 30).alias("mean_rate_30_pct"))
-    figures = scorecard(rows, "quartier").join(rates, "quartier")
+    figures = scorecard(rows, "quartier", mean_rate("free_days", 30).alias("mean_rate_30_pct"))
     return figures.select(
         "quartier",
         "listing_rows",

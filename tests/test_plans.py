@@ -9,11 +9,12 @@ import pytest
 from roomtally.history import queries as history
 from roomtally.reports import queries as reports
 from roomtally.reports.quality import faulty_listings, verdict_counts
+from roomtally.reports.questions import answer_questions
 from roomtally.sketches import queries as sketches
 from roomtally.sources import queries as sources
 from roomtally.sources.tables import read_input
 from roomtally.trends import queries as trends
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE, bag, settings
 
 # Each query with the most shuffles that it may need, and the most columns that a scan may read.
 BUDGETS = {
@@ -74,6 +75,25 @@ def test_a_query_stays_in_its_budget_and_in_compiled_code(spark, sample_tables,
     assert longest_method(result) <= LONGEST_COMPILED_METHOD
 
 
+@pytest.mark.parametrize(
+    "query", [reports.neighbourhood_scorecard, trends.snapshot_question_trends]
+)
+def test_a_scorecard_scans_once_for_totals_hosts_and_medians_each(spark, sample_tables, query):
+    planned = operators(query(spark, sample_tables))
+    assert planned.count("Scan") == 3 and planned.count("Exchange") <= 5
+
+
+def test_the_questions_carry_only_the_names_of_large_hosts(spark, sample_tables, monkeypatch):
+    listings = read_input(spark, sample_tables, "listings")
+    answers = answer_questions(listings)
+    assert plan(answers).count("ReadSchema") <= 4 and operators(answers).count("Exchange") <= 4
+    assert "BroadcastHashJoin LeftSemi" in plan(answers)
+
+    monkeypatch.setattr("roomtally.reports.hosts.MAX_BROADCAST_HOSTS", 1)
+    with_many_hosts = answer_questions(listings)
+    assert "Broadcast" not in plan(with_many_hosts) and bag(with_many_hosts) == bag(answers)
+
+
 @pytest.mark.parametrize("audit", [faulty_listings, verdict_counts])
 def test_the_audit_stays_in_compiled_code(spark, sample_tables, audit):
     listings = read_input(spark, sample_tables, "listings")
