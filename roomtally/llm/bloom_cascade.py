@@ -106,7 +106,7 @@ def build_cascade(
     """The cascade that tells the ``listed`` keys from all others of the ``universe``.
 
     Both have non-null texts in ``key``, and may repeat them. The universe is scanned twice and
-    only its false positives are shuffled. The cascade takes about ``1.44 * log2(universe / listed)``
+    only its false positives are shuffled. The cascade takes ``1.44 * log2(universe / listed)``
     bits per listed key, and at least 9. It has to fit every worker, so one of more than
     ``max_bytes`` is refused; the default holds 100 million keys in a universe of 10^12.
     """

@@ -114,4 +114,5 @@ def link_similar_sets(
     undecided = compared.where(F.size("buckets") > 0).drop("pivot")
     if undecided.where("is_stray").isEmpty():
         return links
-    return links.union(settle(_links_of_strays(sets, undecided, similarity, tile_shingles), "links"))
+    further = _links_of_strays(sets, undecided, similarity, tile_shingles)
+    return links.union(settle(further, "links"))

@@ -117,7 +117,7 @@ def _with_copies(
 def plan_mix(
     docs: DataFrame, weights: DataFrame, budget: MixBudget = MixBudget(), size: Column | None = None
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``copies``, ``source``.
+    """Per row: doc_id, size, source_size, its source's target, the size taken, copies and source.
 
     ``weights`` has a ``weight`` per ``source``; a source without a positive one is left out. Null
     is a source like any other. ``size`` measures a document, by default in words. Documents of

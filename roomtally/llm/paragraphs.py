@@ -67,7 +67,7 @@ def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
 
 
 def sign_units(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[pa.RecordBatch]:
-    """Cut documents into ``UNITS``; ``unit`` is a hash of the words, and seams have no ``bands``."""
+    """Cut documents into ``UNITS``; ``unit`` hashes the words, and seams have no ``bands``."""
     bands, rows = tune_bands(rule.similarity, rule.recall)
     for docs, words in _in_pieces(batches):
         first, end, paragraphs = _units(words, rule.min_words)

@@ -38,7 +38,7 @@ class PrefixCounter:
 
     @cached_property
     def _tokens(self) -> ahocorasick.Automaton:
-        """Finds each piece, or lone character, with its length and the tokens that it stands for."""
+        """Finds each piece, or lone character, with its length and its cost in tokens."""
         tokens = ahocorasick.Automaton()
         for token in {*self._scores, *"".join(self._scores)}:
             tokens.add_word(token, (token, len(token), self._cost(token)))

@@ -110,7 +110,7 @@ class TokenAutomaton:
         return self._moves[states, token]
 
     def _opening_pairs(self) -> tuple[np.ndarray, np.ndarray]:
-        """A table of the two words with which a match may start, and each first word's row in it."""
+        """The row of each first word, and a table of the second words that may follow it."""
         firsts = sorted({token for state in self._opening for token in self._on_token[state]})
         rows = np.zeros(len(self._tokens), np.intp)
         table = np.zeros((len(firsts) + 1, len(self._tokens)), bool)

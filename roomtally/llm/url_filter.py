@@ -80,7 +80,7 @@ def judge_urls(
 ) -> DataFrame:
     """Each row's ``page_id``, ``host``, ``path``, deciding ``rule``, ``verdict`` and ``reason``.
 
-    ``rules`` has a ``verdict`` (allow or block), a ``host`` and a ``path``. A rule fits its host and
+    A rule has a ``verdict`` (allow or block), a ``host`` and a ``path``. It fits its host and
     all subdomains if the URL's path starts with its own, which is null, empty or starts with ``/``.
     Other rows are ignored. The longest rule wins, then that with the longer host, then block.
     Where none fits, a URL is blocked if its host has one of the ``host_words`` between non-letters,

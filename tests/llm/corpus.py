@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-ODD_TEXTS = [None, "", " \t\r\n", "one", "Two\x0bWORDS", "É\xa0é \x00 🙂\u2003x", "?! 42 ...", "x" * 70]
+ODD_TEXTS = [None, "", " \t\r\n", "one", "Two\x0bWORDS", "É\xa0é \x00 🙂\u2003x", "?! 42 ..."]
+ODD_TEXTS += ["x" * 70]
 # Names that the operators use for their own columns.
 CLASHING = """size key range draw count document fingerprint component _salt unit digest spans host
     path place lines part score rank leaky_id entry scan guess""".split()

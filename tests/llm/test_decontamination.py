@@ -63,7 +63,7 @@ def test_the_sample_documents_that_hold_an_item_are_caught(spark, sample_tables)
     docs = read_table(sample_tables, "documents")
     expected = {doc["doc_id"]: any(item in doc["text"] for item in items) for doc in docs}
     assert any(expected.values())
-    assert {row[0]: row[1] for row in rows(queries.benchmark_leaks(spark, sample_tables))} == expected
+    assert dict(row[:2] for row in rows(queries.benchmark_leaks(spark, sample_tables))) == expected
 
 
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 2000])
@@ -74,7 +74,8 @@ def test_an_item_is_found_wherever_it_stands(spark, shard_bytes):
         for size, item in items.items()
         for at in (0, 1, 30, 63, 64, 65, 127, 128, 700)
     ]
-    leaks = find_leaks(documents(spark, docs), table(spark, ITEMS, items.items()), shard_bytes=shard_bytes)
+    benchmark = table(spark, ITEMS, items.items())
+    leaks = find_leaks(documents(spark, docs), benchmark, shard_bytes=shard_bytes)
     assert exchanges(leaks) == 0
     assert bag(leaks) == Counter((doc, doc // 1000, 1.0, 1.0, 1.0, 1.0) for doc, _ in docs)
 

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,8 @@ def test_runs_of_words_hash_alike_exactly_if_they_are_equal(words, n):
 @given(st.lists(st.text("aB é\n\x0c\x1c\xa0", max_size=12), min_size=1, max_size=6))
 def test_words_are_those_of_the_pattern_even_in_a_slice(texts):
     words = Words(pa.array(["left out", *texts])[1:])
-    spelt = [word.decode()[:-1] for word in batches.binary_array(*words.single_spaced()).to_pylist()]
-    assert [spelt[a:b] for a, b in zip(words.bounds, words.bounds[1:])] == list(map(words_of, texts))
+    spelt = [word.as_py().decode()[:-1] for word in batches.binary_array(*words.single_spaced())]
+    assert [spelt[a:b] for a, b in pairwise(words.bounds)] == list(map(words_of, texts))
 
 
 def test_pieces_cover_all_rows_and_stay_small():

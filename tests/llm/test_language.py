@@ -67,14 +67,16 @@ def test_the_probabilities_of_all_bytes_sum_to_one(context):
 
 
 def test_a_very_long_text_is_coded_whole():
-    one, two, many = code_lengths(pa.array([GERMAN * n for n in (1, 2, 20_000)]), [tree_of([ENGLISH], 3)])
+    texts = pa.array([GERMAN * times for times in (1, 2, 20_000)])
+    one, two, many = code_lengths(texts, [tree_of([ENGLISH], 3)])
     assert many == pytest.approx(one + 19_999 * (two - one), rel=1e-10)
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_tables, tmp_path):
     docs = read_table(sample_tables, "documents")
     held_out = {d["doc_id"]: d["lang"] for d in docs if crc32(b"%d" % d["doc_id"]) % 4 == 2}
-    masked = [(d["doc_id"], d["text"], "hidden" if d["doc_id"] in held_out else d["lang"]) for d in docs]
+    hidden = dict.fromkeys(held_out, "hidden")
+    masked = [(d["doc_id"], d["text"], hidden.get(d["doc_id"], d["lang"])) for d in docs]
     documents(spark, masked).write.parquet(f"{tmp_path}/documents.parquet")
     result = queries.document_languages(spark, str(tmp_path))
     assert exchanges(result) == 0
@@ -95,7 +97,8 @@ def test_odd_rows(spark):
     assert [guesses[n][0] for n in (1, None, 6)] == ["en", "de", "de"]
     assert [guesses[n] for n in (2, 3, 4)] == [("und", 0, None)] * 3
     assert guesses[5][0] in model.trees
-    assert bag(keep_identified(docs, model)) == bag(docs.where("doc_id in (1, 6) or doc_id is null"))
+    clear = docs.where("doc_id in (1, 6) or doc_id is null")
+    assert bag(keep_identified(docs, model)) == bag(clear)
 
 
 def test_a_tie_goes_to_the_first_language_and_is_not_clear_enough_to_keep(spark):
@@ -109,7 +112,8 @@ def test_a_tie_goes_to_the_first_language_and_is_not_clear_enough_to_keep(spark)
 def test_the_training_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     docs = documents(spark, [(n, prose(n, 30), "xx") for n in range(400)])
     texts = pa.array([prose(n, 30) for n in range(400)])
-    trees = [train_language_model(d, training_bytes=2000).trees["xx"] for d in (docs, docs.repartition(7))]
+    models = [train_language_model(d, training_bytes=2000) for d in (docs, docs.repartition(7))]
+    trees = [model.trees["xx"] for model in models]
     first, second = code_lengths(texts, trees).T / [len(text.as_buffer()) for text in texts]
     assert first.tolist() == second.tolist()
     assert 1 <= np.count_nonzero(first < 2) <= 9

@@ -62,7 +62,7 @@ def test_the_fit_is_as_near_as_any_choice(histogram, data):
     taken = fit_budget(lengths, counts, budget)
     choices = product(*(range(count + 1) for count in counts))
     assert ((0 <= taken) & (taken <= counts)).all()
-    assert abs(lengths @ taken - budget) == min(abs(lengths @ choice - budget) for choice in choices)
+    assert abs(lengths @ taken - budget) == min(abs(lengths @ other - budget) for other in choices)
 
 
 def test_a_huge_budget_is_met_exactly_without_favouring_any_length():

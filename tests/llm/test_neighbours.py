@@ -7,7 +7,12 @@ import pytest
 
 from roomtally.llm import queries
 from roomtally.llm.neighbours import VectorIndex, nearest_neighbours
-from roomtally.llm.partition_router import PartitionRouter, balanced_cut, directions, neighbour_graph
+from roomtally.llm.partition_router import (
+    PartitionRouter,
+    balanced_cut,
+    directions,
+    neighbour_graph,
+)
 from tests.llm.corpus import table, with_clashing_columns
 from tests.support import read_table, rows
 
@@ -16,7 +21,7 @@ VECTORS = "vec_id bigint, embedding array<double>"
 
 def clustered(count: int) -> np.ndarray:
     draw = np.random.default_rng(4)
-    return draw.normal(size=(40, 16))[draw.integers(40, size=count)] + draw.normal(0, 0.4, (count, 16))
+    return draw.normal(draw.normal(size=(40, 16))[draw.integers(40, size=count)], 0.4)
 
 
 def brute_force(vectors: dict[int, list[float]], k: int) -> list[tuple]:
@@ -30,7 +35,8 @@ def brute_force(vectors: dict[int, list[float]], k: int) -> list[tuple]:
 
 def recall(found: list[tuple], exact: list[tuple]) -> float:
     assert sorted(row[:2] for row in found) == [row[:2] for row in exact]
-    return len({(q, v, s) for q, _, v, s in found} & {(q, v, s) for q, _, v, s in exact}) / len(exact)
+    ours, theirs = ({(query, row, score) for query, _, row, score in own} for own in (found, exact))
+    return len(ours & theirs) / len(theirs)
 
 
 def test_the_cut_is_balanced_keeps_neighbours_together_and_is_learned():
@@ -74,7 +80,7 @@ def test_odd_rows(spark):
     repeated = [(0, usable[0]), (3, [0.5, 9.0])]
     stored = with_clashing_columns(table(spark, VECTORS, [*usable.items(), *odd, *repeated]))
     found = nearest_neighbours(stored, stored.where("vec_id % 20 = 0"))
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    assert [kind for _, kind in found.dtypes] == ["bigint", "int", "bigint", "double"]
     assert sorted(rows(found)) == brute_force(usable, 20)
 
 

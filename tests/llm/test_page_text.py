@@ -55,7 +55,8 @@ def test_the_alignment_is_a_longest_common_subsequence(ours, theirs):
     def longest(i: int, j: int) -> int:
         if i == len(ours) or j == len(theirs):
             return 0
-        return max(longest(i + 1, j), longest(i, j + 1), longest(i + 1, j + 1) + (ours[i] == theirs[j]))
+        matched = longest(i + 1, j + 1) + (ours[i] == theirs[j])
+        return max(longest(i + 1, j), longest(i, j + 1), matched)
 
     shared, remaining = sorted(shared_lines(ours, theirs)), iter(theirs)
     assert len(shared) == longest(0, 0)
@@ -66,7 +67,7 @@ def test_the_sample_pages_give_their_articles(spark, sample_tables):
     expected = {}
     for page in read_table(sample_tables, "pages"):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page["html"], re.S)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected[page["page_id"]] = (page["url"], text, len(text))
     assert {row[0]: row[1:4] for row in rows(queries.page_texts(spark, sample_tables))} == expected
 

@@ -65,7 +65,7 @@ def test_bands_reach_their_recall_at_the_threshold():
     bands, per_band = tune_bands(0.8, 0.995)
     shingles = np.random.default_rng(5).integers(2**64, size=(5000, 100), dtype=np.uint64)
     starts = np.arange(5000) * 90
-    a, b = (band_keys(s.ravel(), starts, bands, per_band) for s in (shingles[:, :90], shingles[:, 10:]))
+    a, b = (band_keys(shingles[:, at : at + 90].ravel(), starts, bands, per_band) for at in (0, 10))
     assert (bands, per_band) == (11, 4)
     assert (a == b).any(axis=1).mean() > 0.993
     assert (a == b).mean() == pytest.approx(0.8**4, abs=0.01)
@@ -122,7 +122,8 @@ def test_odd_rows_keep_their_columns_and_their_line_breaks(spark):
     docs = with_clashing_columns(documents(spark, [case[:2] for case in cases]))
     result = remove_repeats(docs)
     assert result.columns == docs.columns
-    assert bag(result["doc_id", "text", "spans"]) == Counter((n, t, "own spans") for n, _, t in cases)
+    expected = Counter((doc_id, left, "own spans") for doc_id, _, left in cases)
+    assert bag(result["doc_id", "text", "spans"]) == expected
 
 
 def test_no_documents(spark):
