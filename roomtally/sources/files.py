@@ -3,6 +3,7 @@
 import os
 import re
 import uuid
+from collections.abc import Callable
 from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
@@ -148,7 +149,10 @@ def copy_file(spark: SparkSession, source: str, target: str, content_type: str)
         raise OSError(f"Could not write {target}") from error
 
 
-def delete_working_table(spark: SparkSession, location: str) -> None:
-    """Remove a table that the caller itself wrote to a new location of the working folder."""
+def claim_folder(spark: SparkSession, location: str) -> Callable[[], object]:
+    """Create a folder that did not exist, and return the function that removes it again."""
     filesystem, path = _open(spark, location)
-    filesystem.delete(path, True)
+    if filesystem.exists(path):
+        raise FileExistsError(location)
+    filesystem.mkdirs(path)
+    return lambda: filesystem.delete(path, True)

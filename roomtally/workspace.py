@@ -64,15 +64,16 @@ def iterate(
     purpose: str,
 ) -> DataFrame:
     """Apply ``step`` until ``is_done``. Each pass's working table replaces that of the last."""
-    spark, previous = rows.sparkSession, None
+    spark, remove_previous = rows.sparkSession, None
     while True:
-        location = new_location(spark, purpose)
-        rows = _written(step(rows), location)
-        if previous:
-            files.delete_working_table(spark, previous)
+        folder = new_location(spark, purpose)
+        remove = files.claim_folder(spark, folder)
+        rows = _written(step(rows), f"{folder}/rows")
+        if remove_previous:
+            remove_previous()
         if is_done(rows):
             return rows
-        previous = location
+        remove_previous = remove
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from roomtally.plans.snapshot_run import PUBLISHED_OBJECT, Step, run_snapshot
 from roomtally.plans.warehouse import Warehouse
 from roomtally.reports.sql import PUBLISH_UNAVAILABILITY_REPORT
 from roomtally.schema import CALENDARS
-from roomtally.workspace import shared_root
 from tests import small_snapshot
 from tests.support import (
     bag,
@@ -159,11 +158,12 @@ def test_commands_for_a_backlog(command, odd_tables):
     assert "calendars/data/0000000001-" in command("unused")
 
 
-def test_idle_working_folders_of_other_applications_are_listed(spark, command):
-    other = Path(shared_root(spark).removeprefix("file:"), "roomtally-ended")
-    other.mkdir()
+def test_idle_working_folders_of_other_runs_are_listed(command, tmp_path, monkeypatch, spark):
+    monkeypatch.setattr("roomtally.workspace.shared_root", lambda _: str(tmp_path))
+    for name in ("roomtally-ended", f"roomtally-{spark.sparkContext.applicationId}", "foreign"):
+        (tmp_path / name).mkdir()
     assert command("unused") == ""
-    assert command("unused", "--idle-hours=0").removeprefix("file:") == f"{other}\n"
+    assert command("unused", "--idle-hours=0") == f"{tmp_path}/roomtally-ended\n"
 
 
 @pytest.mark.parametrize(
