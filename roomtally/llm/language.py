@@ -12,6 +12,7 @@ from roomtally.llm.batches import broadcast_model, map_texts, struct_array, whol
 from roomtally.llm.ppm import MAX_ORDER, ContextTree, code_lengths, grams
 
 UNDETERMINED = "und"
+_LETTER = r"\p{L}"
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,7 @@ class LanguageModel:
         """The fields of :func:`identify_language` for a piece of texts."""
         best = np.full(len(texts), len(self.trees))
         score, cost = np.zeros(len(texts)), np.full(len(texts), np.nan)
-        judged = np.flatnonzero(pc.match_substring_regex(texts, r"\pL"))
+        judged = np.flatnonzero(pc.match_substring_regex(texts, _LETTER))
         if self.trees and len(judged):
             lettered = texts.take(judged)
             bits = code_lengths(lettered, list(self.trees.values()))
@@ -98,6 +99,9 @@ def keep_identified(
 
     ``min_score`` rejects texts that are undetermined or fit several languages alike.
     ``max_bits_per_byte`` rejects those that fit none, such as other scripts and encoded data.
+    A model that has learned no language has no grounds to reject any text that has a letter.
     """
+    if not model.trees:
+        return docs.where(F.col("text").rlike(_LETTER))
     guess = identify_language(docs.sparkSession, model, "text")
     return docs.where((guess["score"] >= min_score) & (guess["bits_per_byte"] <= max_bits_per_byte))

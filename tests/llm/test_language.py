@@ -123,4 +123,5 @@ def test_no_documents_teach_no_language(spark):
     model = train_language_model(documents(spark, []))
     guess = identify_language(spark, model, "text")
     assert rows(documents(spark, [(1, ENGLISH)]).select(guess)) == [(("und", 0, None),)]
-    assert rows(keep_identified(documents(spark, []), model)) == []
+    kept = keep_identified(documents(spark, [(1, ENGLISH), (2, "42"), (3, None)]), model)
+    assert rows(kept.select("doc_id")) == [(1,)]
