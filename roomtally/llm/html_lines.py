@@ -147,9 +147,9 @@ class _Reader:
         runs, self._runs = self._runs, []
         text, element = " ".join("".join(run for run, _ in runs).split()), runs[0][1]
         is_prose = element.in_article and element.block in _PROSE
-        # Outside an article's prose, a block with no word beside its links is a menu.
+        # Unless it is prose or the title, a block with no word beside its links is a menu.
         is_menu = (
-            not is_prose
+            not (is_prose or element.block == "h1")
             and any(at.in_link for _, at in runs)
             and not any(re.search(r"\w", run) for run, at in runs if not at.in_link)
         )

@@ -37,13 +37,14 @@ def unmarked_page(template: object, *article: str) -> str:
         ("<form><p>x<main><p>a</main></form>", ["a"]),
         ("<ul><li class=share>x<li>a</ul><p hidden>x<p style='display: none'>x<p>b", ["a", "b"]),
         ("<div><a href=/>Home</a> | <a href=/b>Blog</a></div><p>See <a href=/c>c", ["See c"]),
+        ("<h1><a href=/here>Title</a></h1><ul><li><a href=/>Home</a></ul>", ["Title"]),
         ("<table><tr><td class=menu>x<td>a<tr><td>b</table>", ["a", "b"]),
         ('<p title="a > b">1 < 2</p></div></p><![odd]><svg/>c<p class="cut', ["1 < 2", "c"]),
         (f"&#{'9' * 5000};", ["\ufffd"]),
         ("<a " * 100_000, []),
         ("<div>" * 100_000 + "deep", ["deep"]),
     ],
-    ids=range(15),
+    ids=range(16),
 )
 def test_markup_is_read_into_lines(page, lines):
     assert [line.text for line in content_lines(page)] == lines
