@@ -31,13 +31,18 @@ _ROW = ["doc_id", "digest"]
 
 def _collisions(units: DataFrame) -> DataFrame:
     """Each ``unit`` that collides with another: whole, in these ``bands``, or ``in_part``."""
-    distinct = units.select("unit", "bands", "stretch_bands").dropDuplicates(["unit"])
-    keys = distinct.select(
-        "unit",
-        F.size("bands").alias("whole_bands"),
-        F.posexplode(F.concat("bands", "stretch_bands")).alias("place", "band"),
-    ).select("unit", "band", (F.col("place") < F.col("whole_bands")).alias("is_whole"))
-    colliding = with_other_owners(keys, "band", "unit").where("has_other").groupBy("unit")
+    distinct = units.groupBy("unit").agg(
+        F.min("doc_id").alias("doc_id"),
+        F.any_value(F.size("bands")).alias("whole_bands"),
+        F.any_value(F.concat("bands", "stretch_bands")).alias("bands"),
+    )
+    is_whole = F.col("place") < F.col("whole_bands")
+    # Neighbouring units of a text overlap, so a stretch counts only against other documents.
+    owner = F.when(is_whole, F.col("unit")).otherwise(F.col("doc_id")).alias("owner")
+    keys = distinct.select("*", F.posexplode("bands").alias("place", "band")).select(
+        "unit", "band", owner, is_whole.alias("is_whole")
+    )
+    colliding = with_other_owners(keys, "band", "owner").where("has_other").groupBy("unit")
     return colliding.agg(
         F.collect_list(F.when(F.col("is_whole"), F.col("band"))).alias("bands"),
         F.bool_or(~F.col("is_whole")).alias("in_part"),
