@@ -66,9 +66,8 @@ def _compare_tiles(
 def _links_of_strays(
     sets: DataFrame, members: DataFrame, similarity: float, tile_shingles: int
 ) -> DataFrame:
-    shingles = sets.join(members, "unit", "left_semi").select(
-        "unit", "size", F.explode("shingles").alias("shingle")
-    )
+    involved = sets.join(members, "unit", "left_semi").sortWithinPartitions("unit")
+    shingles = involved.select("unit", "size", F.explode("shingles").alias("shingle"))
     shared = with_other_owners(shingles, "shingle", "unit").where("has_other")
     shared = shared.groupBy("unit", "size").agg(F.collect_list("shingle").alias("shared"))
     # At best, a partner has every shingle that the set shares at all, and as few others as can be.

@@ -61,6 +61,8 @@ def with_other_owners(rows: DataFrame, key: str, owner: str) -> DataFrame:
     occur once, so an aggregate and a join would shuffle everything twice. Here a task first
     compares a million rows at a time. Only each key's earliest owner among them has to meet those
     of other tasks; the remaining rows already know their answer and are spread evenly.
+
+    Each partition must be stored or sorted, so that a repeated task sends every row the same way.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,10 +25,14 @@ from roomtally.llm.shuffles import settle, with_facts, with_other_owners
 from roomtally.operators.components import connected_components
 from roomtally.operators.skew import with_group_aggregates
 
-# A hash of the text tells apart rows that share an id.
 _ROW = ["doc_id", "digest"]
 
 
+def _digest() -> Column:
+    """A hash of the text, which tells apart rows that share an id."""
+    return F.xxhash64("text").alias("digest")
+
+
 def _collisions(units: DataFrame) -> DataFrame:
     """Each ``unit`` that collides with another: whole, in these ``bands``, or ``in_part``."""
     distinct = units.groupBy("unit").agg(
@@ -36,6 +40,7 @@ def _collisions(units: DataFrame) -> DataFrame:
         F.any_value(F.size("bands")).alias("whole_bands"),
         F.any_value(F.concat("bands", "stretch_bands")).alias("bands"),
     )
+    distinct = distinct.sortWithinPartitions("unit")
     is_whole = F.col("place") < F.col("whole_bands")
     # Neighbouring units of a text overlap, so a stretch counts only against other documents.
     owner = F.when(is_whole, F.col("unit")).otherwise(F.col("doc_id")).alias("owner")
@@ -79,9 +84,7 @@ def _verdicts(evidence: DataFrame, rule: RepeatRule) -> DataFrame:
 def _repeated_spans(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     """The ``spans`` of words to remove, for each ``doc_id`` and ``digest`` that has any."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("bigint"),
-        F.xxhash64("text").alias("digest"),
-        whole_text("text").alias("text"),
+        F.col("doc_id").cast("bigint"), _digest(), whole_text("text").alias("text")
     )
     sign = partial(paragraphs.sign_units, rule=rule)
     units = settle(texts.mapInArrow(sign, paragraphs.UNITS), "paragraphs")
@@ -106,7 +109,7 @@ def _repeated_spans(docs: DataFrame, rule: RepeatRule) -> DataFrame:
 
 def _cut(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     """Each row as a ``document``, with its ``spans`` and the ``text`` that they leave."""
-    rows = docs.select("doc_id", F.xxhash64("text").alias("digest"), F.struct("*").alias("document"))
+    rows = docs.select("doc_id", _digest(), F.struct("*").alias("document"))
     text = F.col("document.text")
     # Only the texts that lose something travel to Python.
     touched = whole_text(F.when(F.col("spans").isNotNull(), text))
@@ -124,10 +127,11 @@ def find_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
     rows without an id take no part. Null, empty and short texts come back unchanged, a text that is
     all repeats becomes empty, and other columns are ignored.
     """
-    spans = F.coalesce("spans", F.array())
-    removed = F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, s: n + s.end_word - s.first_word)
     cut = _cut(docs.select("doc_id", "text"), rule)
-    return cut.select("document.doc_id", "text", removed.alias("removed_words"), spans.alias("spans"))
+    cut = cut.withColumn("spans", F.coalesce("spans", F.array()))
+    sizes = F.transform("spans", lambda span: span.end_word - span.first_word)
+    removed = F.aggregate(sizes, F.lit(0).cast("bigint"), lambda total, size: total + size)
+    return cut.select("document.doc_id", "text", removed.alias("removed_words"), "spans")
 
 
 def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
