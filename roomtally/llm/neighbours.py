@@ -27,6 +27,10 @@ log = logging.getLogger(__name__)
 
 _SCORED = "query_id bigint, vec_id bigint, score double, part int"
 _SCORES_AT_ONCE = 1 << 20
+# A query is copied to every tile that it visits, so tiles are as large as a task can easily hold.
+_TILE_COMPONENTS = 1 << 21
+# Sending a query to a smaller part costs more than comparing it, so only small indexes have such.
+_PART_ROWS, _FEWEST_PARTS = 2048, 16
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -116,7 +120,7 @@ class VectorIndex:
     ) -> "VectorIndex | None":
         """Fit the router on at most ``sample_rows`` rows and index all; None if none is usable.
 
-        The parts grow in number with the root of the rows, as long as each has 32 of the sample.
+        The parts grow in number with the rows, as long as each has 32 of the sample.
         """
         usable = _usable(vectors)
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
@@ -126,12 +130,13 @@ class VectorIndex:
         usable = usable.where(F.size("embedding") == length)
         _, sample = _unpack(_sample(usable, total, sample_rows, seed))
         sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
-        router = PartitionRouter.fit(sample, max(1, min(math.isqrt(total) // 2, len(sample) // 32)))
+        parts = min(max(_FEWEST_PARTS, total // _PART_ROWS), max(1, len(sample) // 32))
+        router = PartitionRouter.fit(sample, parts)
         once = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
         return cls(settle(_routed(once, router, 1), "vector-index"), router)
 
     def _comparable(self, queries: DataFrame) -> DataFrame:
-        fitting = _usable(queries).where(F.size("embedding") == len(self.router.weights) - 1)
+        fitting = _usable(queries).where(F.size("embedding") == self.router.dimensions)
         return fitting.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
 
     def recall_by_visits(self, queries: DataFrame, k: int, trials: int = 256) -> np.ndarray:
@@ -153,9 +158,12 @@ class VectorIndex:
         needed = [turn[found.query_id][found.part] for found in truth]
         return np.bincount(needed, minlength=self.router.parts).cumsum() / len(needed)
 
-    def search(self, queries: DataFrame, k: int, visits: int, tile_rows: int = 2048) -> DataFrame:
+    def search(
+        self, queries: DataFrame, k: int, visits: int, tile_rows: int | None = None
+    ) -> DataFrame:
         """Each query's ``k`` best rows in its ``visits`` most probable parts."""
         parts = self.router.parts
+        tile_rows = tile_rows or math.ceil(_TILE_COMPONENTS / self.router.dimensions)
         stored, tiles_per_part = _tiles(self.rows, parts, tile_rows)
         asked, _ = _tiles(_routed(self._comparable(queries), self.router, visits), parts, tile_rows)
         each_tile = F.explode(F.sequence(F.lit(0), F.get(F.lit(tiles_per_part), "part") - 1))

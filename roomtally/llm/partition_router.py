@@ -101,6 +101,11 @@ class PartitionRouter:
         """The number of parts."""
         return self.weights.shape[1]
 
+    @property
+    def dimensions(self) -> int:
+        """The length of the vectors."""
+        return len(self.weights) - 1
+
     def rank(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` most probable parts of each vector, the most probable first."""
         logits = directions(vectors) @ self.weights[:-1] + self.weights[-1]

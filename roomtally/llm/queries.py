@@ -15,7 +15,7 @@ from roomtally.llm.neighbours import nearest_neighbours
 from roomtally.llm.page_text import extract_main_text
 from roomtally.llm.simhash import near_duplicate_groups
 from roomtally.llm.substring_dedup import find_repeats
-from roomtally.llm.tables import read_corpus_table
+from roomtally.llm.tables import read_corpus_table, read_embeddings
 from roomtally.llm.token_counts import TokenCounter
 from roomtally.llm.url_filter import ALLOW, BLOCK, judge_urls
 
@@ -96,7 +96,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the largest inner product that were found."""
-    vectors = read_corpus_table(spark, folder, "embeddings")
+    vectors = read_embeddings(spark, folder)
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 

@@ -7,7 +7,6 @@ from roomtally.sources.tables import input_location
 CORPUS_TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<double>",
     "benchmark": "item_id bigint, text string",
 }
 
@@ -15,3 +14,8 @@ CORPUS_TABLES = {
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one of ``CORPUS_TABLES`` from a folder of tables, with its declared schema."""
     return spark.read.schema(CORPUS_TABLES[name]).parquet(input_location(folder, name))
+
+
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``vec_id`` and ``embedding`` of each vector, in the precision in which it is stored."""
+    return spark.read.parquet(input_location(folder, "embeddings")).select("vec_id", "embedding")

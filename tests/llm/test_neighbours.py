@@ -59,10 +59,10 @@ def test_few_visits_suffice_where_vectors_cluster_and_all_give_the_exact_answer(
     stored = table(spark, VECTORS, vectors.items())
     asked, exact = stored.where("vec_id % 20 = 0"), brute_force(vectors, 10)
     index = VectorIndex.build(stored, sample_rows=1000)
-    assert index.rows.count() == 4000 and index.router.parts == 31
-    reached = recall(rows(index.search(asked, 10, visits=5)), exact)
-    assert reached == pytest.approx(index.recall_by_visits(asked, 10)[4]) and reached > 0.9
-    assert sorted(rows(index.search(asked, 10, visits=31, tile_rows=50))) == exact
+    assert index.rows.count() == 4000 and index.router.parts == 16
+    reached = recall(rows(index.search(asked, 10, visits=2)), exact)
+    assert reached == pytest.approx(index.recall_by_visits(asked, 10)[1]) and reached > 0.9
+    assert sorted(rows(index.search(asked, 10, visits=16, tile_rows=50))) == exact
 
 
 def test_equal_vectors_tie_to_the_smaller_id(spark):
