@@ -4,7 +4,7 @@ import math
 
 import numpy as np
 
-from roomtally.llm.hashing import scrambled
+from roomtally.llm.hashing import gram_hashes, scrambled
 
 
 def tune_bands(similarity: float, recall: float, max_hashes: int = 48) -> tuple[int, int]:
@@ -33,20 +33,16 @@ def band_keys(shingles: np.ndarray, starts: np.ndarray, bands: int, rows: int) -
     return keys.T
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
+def sliding_band_keys(word_hashes: np.ndarray, stretch_words: int) -> np.ndarray:
+    """A band of one row for every run of ``stretch_words``, over shingles of a third that length.
 
-
-def sliding_band_keys(shingles: np.ndarray, width: int) -> np.ndarray:
-    """One band of two rows for every run of ``width`` hashes.
-
-    Equal runs always collide, wherever they stand. Neighbouring runs mostly have the same minima,
-    so a text has only about ``4 / width`` different keys per word.
+    Equal stretches always collide, wherever they stand, and common phrases are too short to.
+    Neighbouring stretches mostly have the same minimum, so a text has only about three different
+    keys for every ``stretch_words`` words.
     """
-    high = _sliding_minimum((shingles >> 32).astype(np.uint32), width)
-    low = _sliding_minimum(shingles.astype(np.uint32), width)
-    return high.astype(np.uint64) << 32 | low
+    covered = max(1, stretch_words // 3)
+    least = gram_hashes(word_hashes, covered)
+    reach = 1
+    while step := min(reach, stretch_words - covered):
+        least, covered, reach = np.minimum(least[:-step], least[step:]), covered + step, 2 * reach
+    return least

@@ -20,7 +20,7 @@ from roomtally.llm.words import Words
 UNITS = """doc_id bigint, digest bigint, first_word bigint, end_word bigint, unit bigint,
     bands array<bigint>, stretch_bands array<bigint>"""
 EVIDENCE = """doc_id bigint, unit bigint, bands array<bigint>, size bigint, shingles array<bigint>,
-    stretches array<bigint>"""
+    stretches array<struct<at: int, stretch: bigint>>"""
 SPANS = "array<struct<first_word: bigint, end_word: bigint>>"
 
 
@@ -82,9 +82,8 @@ def sign_units(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[
         whole = band_keys(own, offsets_of(sizes)[:-1], bands, rows)
 
         stretches = end - first - rule.min_words + 1
-        sliding = sliding_band_keys(shingles, rule.min_words - rule.shingle_words + 1)
-        sliding, starts = sliding[ranges(first, stretches)], offsets_of(stretches)[:-1]
-        is_new = sliding != np.roll(sliding, 1)
+        sliding = sliding_band_keys(words.hashes, rule.min_words)[ranges(first, stretches)]
+        starts, is_new = offsets_of(stretches)[:-1], sliding != np.roll(sliding, 1)
         is_new[starts] = True
         yield pa.record_batch(
             {
@@ -106,8 +105,8 @@ def gather_evidence(
 ) -> Iterator[pa.RecordBatch]:
     """The ``EVIDENCE`` for the units in each document's ``suspects``.
 
-    A unit gets its distinct shingles if it collided whole, and the hash of each of its stretches
-    in turn if one of those collided.
+    A unit gets its distinct shingles if it collided whole, and the start and the hash of each
+    stretch whose band collided.
     """
     for docs, words in _in_pieces(batches):
         suspects = docs["suspects"].flatten()
@@ -122,9 +121,15 @@ def gather_evidence(
         sets = [pc.unique(shingles[start : start + size]) for start, size in zip(first, sizes)]
         sizes = np.array(list(map(len, sets)))
 
-        is_partial = suspects.field("in_part").to_numpy(zero_copy_only=False)
-        counts = (end - first - rule.min_words + 1) * is_partial
-        stretches = gram_hashes(words.hashes, rule.min_words)[ranges(first, counts)]
+        counts = end - first - rule.min_words + 1
+        starts, owners = ranges(first, counts), np.repeat(np.arange(len(first)), counts)
+        bands = sliding_band_keys(words.hashes, rule.min_words)[starts].view(np.int64)
+        collided = np.flatnonzero(pc.is_in(bands, suspects.field("stretch_bands").flatten()))
+        starts, owners = starts[collided], owners[collided]
+        stretches = struct_array(
+            at=(starts - first[owners]).astype(np.int32),
+            stretch=gram_hashes(words.hashes, rule.min_words)[starts].view(np.int64),
+        )
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(doc),
@@ -132,7 +137,7 @@ def gather_evidence(
                 "bands": suspects.field("bands"),
                 "size": sizes,
                 "shingles": list_array(pa.concat_arrays(sets), sizes),
-                "stretches": list_array(stretches.view(np.int64), counts),
+                "stretches": list_array(stretches, np.bincount(owners, minlength=len(first))),
             }
         )
 

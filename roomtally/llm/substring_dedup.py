@@ -34,7 +34,7 @@ def _digest() -> Column:
 
 
 def _collisions(units: DataFrame) -> DataFrame:
-    """Each ``unit`` that collides with another: whole, in these ``bands``, or ``in_part``."""
+    """Each ``unit`` that collides with another, in these ``bands`` and ``stretch_bands``."""
     distinct = units.groupBy("unit").agg(
         F.min("doc_id").alias("doc_id"),
         F.any_value(F.size("bands")).alias("whole_bands"),
@@ -50,7 +50,7 @@ def _collisions(units: DataFrame) -> DataFrame:
     colliding = with_other_owners(keys, "band", "owner").where("has_other").groupBy("unit")
     return colliding.agg(
         F.collect_list(F.when(F.col("is_whole"), F.col("band"))).alias("bands"),
-        F.bool_or(~F.col("is_whole")).alias("in_part"),
+        F.collect_list(F.when(~F.col("is_whole"), F.col("band"))).alias("stretch_bands"),
     )
 
 
@@ -58,7 +58,7 @@ def _evidence(texts: DataFrame, units: DataFrame, rule: RepeatRule) -> DataFrame
     """The words of each colliding unit, from the earliest document that has it."""
     earliest = F.min(F.struct(*_ROW, "first_word", "end_word")).alias("earliest")
     suspects = units.groupBy("unit").agg(earliest).join(_collisions(units), "unit")
-    suspect = F.struct("unit", "earliest.first_word", "earliest.end_word", "bands", "in_part")
+    suspect = F.struct("unit", "earliest.first_word", "earliest.end_word", "bands", "stretch_bands")
     wanted = suspects.groupBy("earliest.doc_id", "earliest.digest").agg(
         F.collect_list(suspect).alias("suspects")
     )
@@ -75,7 +75,7 @@ def _verdicts(evidence: DataFrame, rule: RepeatRule) -> DataFrame:
     )
     keepers = with_group_aggregates(clustered, "cluster", "unit", F.min("doc_id").alias("keeper"))
 
-    stretches = evidence.select("unit", "doc_id", F.posexplode("stretches").alias("at", "stretch"))
+    stretches = evidence.select("unit", "doc_id", F.inline("stretches"))
     copied = with_other_owners(stretches, "stretch", "doc_id").where("has_earlier")
     copied = copied.groupBy("unit").agg(F.collect_list("at").alias("copied"))
     return keepers.select("unit", "keeper").join(copied, "unit", "left")
