@@ -165,7 +165,7 @@ def _withdraw(spark: SparkSession, args: Namespace) -> None:
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Fold the changes of many merges into the history's files, and drop superseded rows."""
     done = compact(Warehouse(spark, args.warehouse).history())
-    print(f"Before: {done.before}", f"After: {done.after}", *done.unused_folders, sep="\n")
+    print(f"Before: {done.before}", f"After: {done.after}", *done.unused_files, sep="\n")
 
 
 def _stream_writer(warehouse: Warehouse, args: Namespace) -> DataStreamWriter:

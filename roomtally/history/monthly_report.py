@@ -54,7 +54,7 @@ def _contributions(changes: DataFrame) -> DataFrame:
 
 def refresh_monthly_report(report: VersionedTable, history: VersionedTable) -> set[str]:
     """Apply what has changed in the history since the last refresh, and return those months."""
-    base = report.version()
+    base = report.version().widened(_STORED)
     _, changes, notes = backlog(base, history)
     if months := changes.continued | changes.rewritten:
         so_far = report.read(base, changes.continued).select(*_KEY, *_SUMS)

@@ -2,9 +2,11 @@
 
 import logging
 from collections.abc import Callable, Collection
+from contextlib import suppress
 from dataclasses import dataclass, replace
 
-from roomtally.sources.versioned import Version, VersionedTable
+from roomtally.sources.files import child_names
+from roomtally.sources.versioned import ConcurrentWriteError, Version, VersionedTable
 
 log = logging.getLogger(__name__)
 
@@ -25,11 +27,11 @@ class Footprint:
 
 @dataclass(frozen=True)
 class Compaction:
-    """A table before and after a compaction, and the folders whose files it no longer needs."""
+    """A table before and after a compaction, and the files that it no longer needs."""
 
     before: Footprint
     after: Footprint
-    unused_folders: list[str]
+    unused_files: list[str]
 
 
 def footprint(table: VersionedTable, version: Version) -> Footprint:
@@ -58,7 +60,12 @@ def compact(table: VersionedTable, before_commit: Callable[[], None] | None = No
     base = table.version()
     changed = [key for key in base.folders if len(base.folders_of(key)) > 1]
     compacted = _rewrite(table, base, changed, before_commit)
-    result = Compaction(footprint(table, base), footprint(table, compacted), table.unused_folders())
+    unused = [
+        f"{folder}/{name}"
+        for folder in table.unused_folders()
+        for name in child_names(table.spark, folder)
+    ]
+    result = Compaction(footprint(table, base), footprint(table, compacted), unused)
     log.info("Compacted %s from %s to %s", table.location, result.before, result.after)
     return result
 
@@ -72,4 +79,6 @@ def compact_where_due(table: VersionedTable, base: Version, partitions: Collecti
         first, appended = sum(table.file_sizes(folders[:1])), sum(table.file_sizes(folders[1:]))
         return appended >= APPENDED_SHARE * first
 
-    _rewrite(table, base, [key for key in partitions if is_due(base.folders_of(key))])
+    # If another writer is first, the partitions are still due at the next commit.
+    with suppress(ConcurrentWriteError):
+        _rewrite(table, base, [key for key in partitions if is_due(base.folders_of(key))])

@@ -58,20 +58,23 @@ def stored_candidates(
     rows: DataFrame,
     keys: Sequence[str],
     weights: Collection[Row] | None = None,
+    *,
+    only_matches: bool = False,
 ) -> DataFrame:
     """The stored rows that ``rows`` could meet, with their positions: those of their partitions.
 
     If the keys of ``rows`` are small enough to broadcast, they also filter the scan, so that a
-    small batch never makes a large table go through a shuffle. A caller that already has the
-    ``weights`` of :func:`weigh_keys` saves a pass over ``rows``.
+    small batch never makes a large table go through a shuffle. With ``only_matches`` they filter
+    it in any case. A caller that has the ``weights`` of :func:`weigh_keys` saves a pass.
     """
     if not base.folders:
         return table.read(base, positions=True)
     weights = weigh_keys(table, rows, keys) if weights is None else weights
     stored = table.read(base, {row[PARTITION] for row in weights}, positions=True)
-    if sum(row.key_bytes for row in weights) > MAX_BROADCAST_BYTES:
-        return stored
-    return stored.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+    wanted = rows.select(*keys)
+    if 0 < sum(row.key_bytes for row in weights) <= MAX_BROADCAST_BYTES:
+        return stored.join(F.broadcast(wanted), list(keys), "left_semi")
+    return stored.join(wanted, list(keys), "left_semi") if only_matches else stored
 
 
 def upsert(

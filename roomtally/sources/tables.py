@@ -33,11 +33,13 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(input_location(folder, name))
 
 
-def read_stored(spark: SparkSession, location: str) -> DataFrame:
-    """The current rows of a table that :func:`replace_rows` loaded, or of a plain Parquet table."""
+def read_stored(spark: SparkSession, location: str, plain_schema: str | None = None) -> DataFrame:
+    """The current rows of a table that keeps versions, or else of a plain Parquet table."""
     table = VersionedTable(spark, location, StructType())
     newest = table.version()
-    return table.read(newest) if newest.number else spark.read.parquet(location)
+    if newest.number:
+        return table.read(newest)
+    return spark.read.load(location, "parquet", plain_schema)
 
 
 def extract(
@@ -52,10 +54,11 @@ def extract(
 
 
 def count_rows(spark: SparkSession, location: str) -> int:
-    """The rows of a loaded table, from its Parquet footers; 0 if it was never loaded."""
-    table = VersionedTable(spark, location, StructType())
-    newest = table.version()
-    return table.read(newest).count() if newest.number else 0
+    """The rows of :func:`read_stored`, from Parquet footers; 0 if the table was never written."""
+    if not files.exists(spark, location):
+        return 0
+    # Counting reads no column, and a stated schema also copes with a folder that has no files.
+    return read_stored(spark, location, "unread string").count()
 
 
 def write_table(rows: DataFrame, location: str) -> DataFrame:

@@ -55,20 +55,21 @@ def refresh_large_hosts(
     A first sighting can only move to an earlier time. So a listed host needs just its count, its
     stored earliest holdings and the changes. Any other host had ``threshold`` holdings at most.
     """
-    base = large_hosts.version()
+    base = large_hosts.version().widened(StructType.fromDDL(_LARGE_HOSTS))
     since, changes, notes = backlog(base, holdings)
     if not changes.continued | changes.rewritten:
         return
     named = changes.rows.select(_HOST)
     weights = weigh_keys(holdings, named, _HOST) if changes.continued else []
     listed = stored_candidates(large_hosts, base.without(changes.rewritten), named, _HOST, weights)
-    held = stored_candidates(holdings, since.without(changes.rewritten), named, _HOST, weights)
-    unlisted = held.join(listed, _HOST, "left_anti").withColumn("add", F.lit(1))
+    unlisted = named.distinct().join(listed, _HOST, "left_anti")
+    earlier = since.without(changes.rewritten)
+    held = stored_candidates(holdings, earlier, unlisted, _HOST, weights, only_matches=True)
     remembered = listed.select("*", F.posexplode("earliest").alias("place", "holding")).select(
         *_HOST, "holding.*", F.when(F.col("place") == 0, F.col("distinct_listings")).alias("add")
     )
     sightings = changes.rows.withColumnRenamed(SIGN, "add").unionByName(remembered)
-    sightings = sightings.unionByName(unlisted.select(sightings.columns))
+    sightings = sightings.unionByName(held.withColumn("add", F.lit(1)).select(sightings.columns))
     with cached(threshold_crossings(sightings, threshold)) as crossings:
         upsert(large_hosts, crossings, _HOST, _FIGURES, notes=notes)
 
