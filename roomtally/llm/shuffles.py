@@ -1,6 +1,7 @@
 """Shuffles that stay even when one key holds a large share of all rows."""
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,9 @@ from roomtally.workspace import materialize
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROWS_COMPARED_AT_ONCE = 1 << 20
+# The most 64-bit words of a filter on ids, and the ids per word that it wants and still helps with.
+MAX_FILTER_WORDS = 1 << 21
+_IDS_PER_WORD, _MOST_IDS_PER_WORD = 4, 32
 
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
@@ -42,6 +46,31 @@ def with_facts(
     return salted.join(per_salt, [key, "_salt"]).drop("_salt")
 
 
+def split_by_ids(docs: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_id`` may occur in a ``stored`` table, and those whose id does not.
+
+    Only the first need be shuffled to be joined with that table. A Bloom filter of bounded size
+    tells them apart; if the ids are too many for it, all rows are among the first.
+    """
+    count = stored.count()
+    if count > _MOST_IDS_PER_WORD * MAX_FILTER_WORDS:
+        return docs, docs.limit(0)
+    words = min(count // _IDS_PER_WORD + 1, MAX_FILTER_WORDS)
+
+    def place(rows: DataFrame) -> tuple[Column, Column]:
+        word, *probes = (F.xxhash64(F.lit(n), rows["doc_id"].cast("bigint")) for n in range(4))
+        one = F.lit(1).cast("bigint")
+        bits = [F.call_function("shiftleft", one, F.pmod(at, 64).cast("int")) for at in probes]
+        return F.pmod(word, words), reduce(lambda a, b: a.bitwiseOR(b), bits)
+
+    word, bits = place(stored)
+    marks = stored.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+    word, bits = place(docs)
+    is_marked = (marks.word == word) & (marks.bits.bitwiseAND(bits) == bits)
+    marks = F.broadcast(marks)
+    return docs.join(marks, is_marked, "left_semi"), docs.join(marks, is_marked, "left_anti")
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, rows = [], 0
     for batch in batches:

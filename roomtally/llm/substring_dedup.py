@@ -21,7 +21,7 @@ from roomtally.llm import paragraphs
 from roomtally.llm.batches import whole_text
 from roomtally.llm.jaccard import link_similar_sets
 from roomtally.llm.paragraphs import RepeatRule
-from roomtally.llm.shuffles import settle, with_facts, with_other_owners
+from roomtally.llm.shuffles import settle, split_by_ids, with_facts, with_other_owners
 from roomtally.operators.components import connected_components
 from roomtally.operators.skew import with_group_aggregates
 
@@ -62,8 +62,10 @@ def _evidence(texts: DataFrame, units: DataFrame, rule: RepeatRule) -> DataFrame
     wanted = suspects.groupBy("earliest.doc_id", "earliest.digest").agg(
         F.collect_list(suspect).alias("suspects")
     )
+    wanted = settle(wanted, "suspects")
+    holders, _ = split_by_ids(texts, wanted)
     gather = partial(paragraphs.gather_evidence, rule=rule)
-    return texts.join(settle(wanted, "suspects"), _ROW).mapInArrow(gather, paragraphs.EVIDENCE)
+    return holders.join(wanted, _ROW).mapInArrow(gather, paragraphs.EVIDENCE)
 
 
 def _verdicts(evidence: DataFrame, rule: RepeatRule) -> DataFrame:
@@ -110,12 +112,13 @@ def _repeated_spans(docs: DataFrame, rule: RepeatRule) -> DataFrame:
 def _cut(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     """Each row as a ``document``, with its ``spans`` and the ``text`` that they leave."""
     rows = docs.select("doc_id", _digest(), F.struct("*").alias("document"))
-    text = F.col("document.text")
-    # Only the texts that lose something travel to Python.
-    touched = whole_text(F.when(F.col("spans").isNotNull(), text))
-    remains = F.arrow_udf(paragraphs.cut_spans, "string")(touched, "spans")
-    joined = rows.join(_repeated_spans(docs, rule), _ROW, "left")
-    return joined.select("document", "spans", F.coalesce(remains, text).alias("text"))
+    repeats, text = _repeated_spans(docs, rule), F.col("document.text")
+    touched, untouched = split_by_ids(rows, repeats)
+    # Unless it is marked so, a caller's filter on the text would run the function a second time.
+    cut = F.arrow_udf(paragraphs.cut_spans, "string").asNondeterministic()
+    remains = F.coalesce(cut(whole_text(text), "spans"), text).alias("text")
+    touched = touched.join(repeats, _ROW, "left").select("document", "spans", remains)
+    return touched.unionByName(untouched.select("document", text), allowMissingColumns=True)
 
 
 def find_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:

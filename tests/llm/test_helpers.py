@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roomtally.llm import batches
 from roomtally.llm.hashing import gram_hashes, xxh64
-from roomtally.llm.shuffles import spanning_links, with_facts, with_other_owners
+from roomtally.llm.shuffles import spanning_links, split_by_ids, with_facts, with_other_owners
 from roomtally.llm.words import Words
 from tests.llm.corpus import components, table, words_of
 from tests.support import AS_IF_LARGE, bag, partition_sizes, rows, settings
@@ -79,3 +79,14 @@ def test_a_key_with_half_of_all_rows_fills_no_partition(spark):
         for result in (compared, with_facts(skewed, facts, "k", "id")):
             sizes = partition_sizes(result)
             assert sum(sizes) == 8000 and max(sizes) < 1400
+
+
+def test_a_split_by_ids_loses_no_row_and_spares_most_others_the_join(spark, monkeypatch):
+    docs = spark.range(5000).selectExpr("nullif(id, 0) AS doc_id", "1 AS word", "2 AS bits")
+    stored = table(spark, "doc_id bigint", [(None,), *((n,) for n in range(10, 5000, 10))])
+    maybe, others = map(rows, split_by_ids(docs, stored))
+    assert Counter(maybe + others) == bag(docs)
+    assert {row[:1] for row in maybe} >= set(rows(stored)) and len(maybe) < 600
+
+    monkeypatch.setattr("roomtally.llm.shuffles.MAX_FILTER_WORDS", 8)
+    assert [part.count() for part in split_by_ids(docs, stored)] == [5000, 0]
