@@ -102,7 +102,7 @@ def _links_of_strays(
 
 
 def link_similar_sets(
-    sets: DataFrame, similarity: float, tile_shingles: int = 1 << 15
+    sets: DataFrame, similarity: float, tile_shingles: int = 1 << 13
 ) -> DataFrame:
     """Links ``a``, ``b`` that connect all sets that share a band and reach ``similarity``.
 
