@@ -1,4 +1,4 @@
-"""Each corpus operator with its production settings, over a whole table of a folder."""
+"""Each corpus operator with its production settings, over a whole table of the folder ``sf_dir``."""
 
 import os
 
@@ -30,34 +30,34 @@ TOKENIZER_FILE = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 
 
-def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of each document a mix takes in which the sources weigh 5, 2, 1 in turn."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     return plan_mix(docs, repeating_weights(docs, SOURCE_WEIGHTS))
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
-    extracted = extract_main_text(read_corpus_table(spark, folder, "pages"))
+    extracted = extract_main_text(read_corpus_table(spark, sf_dir, "pages"))
     n_chars = F.length("text").cast("bigint").alias("n_chars")
     return extracted.select("page_id", "url", "text", n_chars, "partner_id", "deleted_lines")
 
 
-def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near duplicates."""
-    groups = near_duplicate_groups(read_corpus_table(spark, folder, "documents"))
+    groups = near_duplicate_groups(read_corpus_table(spark, sf_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     rules = spark.createDataFrame(pa.Table.from_pylist(URL_RULES))
-    return judge_urls(read_corpus_table(spark, folder, "pages"), rules)
+    return judge_urls(read_corpus_table(spark, sf_dir, "pages"), rules)
 
 
-def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The licences that each document names or applies; the score is the share of its words."""
-    scanned = scan_licenses(read_corpus_table(spark, folder, "documents"))
+    scanned = scan_licenses(read_corpus_table(spark, sf_dir, "documents"))
     named = F.filter("matches", lambda match: match["kind"] == NAME)
     return scanned.select(
         "doc_id",
@@ -71,13 +71,13 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+def token_counts(spark: SparkSession, sf_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Every document's tokens, and how much of it fits a context of 4,096.
 
     ``tokenizers`` is the folder of the vocabulary file, by default that named in TOKENIZER_DIR.
     """
     model_file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    measured = read_corpus_table(spark, folder, "documents").select(
+    measured = read_corpus_table(spark, sf_dir, "documents").select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         TokenCounter(spark, model_file).measure("text", CONTEXT_TOKENS).alias("size"),
@@ -88,29 +88,29 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
     )
 
 
-def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document gives away a benchmark item, and how much of it."""
-    benchmark = read_corpus_table(spark, folder, "benchmark")
-    return contamination_report(read_corpus_table(spark, folder, "documents"), benchmark)
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return contamination_report(read_corpus_table(spark, sf_dir, "documents"), benchmark)
 
 
-def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+def embedding_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every twentieth vector, the 20 others with the largest inner product that were found."""
-    vectors = read_embeddings(spark, folder)
+    vectors = read_embeddings(spark, sf_dir)
     return nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
-def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's language, by a model that never saw the quarter that is held out."""
-    docs = read_corpus_table(spark, folder, "documents")
+    docs = read_corpus_table(spark, sf_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     guess = identify_language(spark, train_language_model(docs.where(~held_out)), "text")
     guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
     return guessed.select("doc_id", "held_out", "guess.*").withColumnRenamed("lang", "lang_pred")
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one already has."""
-    found = find_repeats(read_corpus_table(spark, folder, "documents"))
+    found = find_repeats(read_corpus_table(spark, sf_dir, "documents"))
     has_repeats = (F.col("removed_words") > 0).alias("has_repeats")
     return found.select("doc_id", has_repeats, "removed_words", "spans", "text")
