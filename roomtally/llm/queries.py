@@ -1,4 +1,4 @@
-"""Each corpus operator with its production settings, over a whole table of the folder ``sf_dir``."""
+"""Each corpus operator with its production settings, over a whole table in ``sf_dir``."""
 
 import os
 
