@@ -275,10 +275,12 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, number: int) -> dict[str, str]:
         write = f"data/{number:010d}-{uuid.uuid4().hex[:8]}"
-        writer = rows.write.partitionBy(PARTITION) if self._is_partitioned else rows.write
+        if not self._is_partitioned:
+            rows.write.parquet(f"{self.location}/{write}")
+            return {_WHOLE: write}
         # Unlike the default codec, this one halves the fingerprints, which are most of a history.
-        writer.parquet(f"{self.location}/{write}", compression="zstd")
-        return self._partition_folders(write) if self._is_partitioned else {_WHOLE: write}
+        rows.write.partitionBy(PARTITION).parquet(f"{self.location}/{write}", compression="zstd")
+        return self._partition_folders(write)
 
     def _partition_folders(self, write: str) -> dict[str, str]:
         prefix = f"{PARTITION}="
