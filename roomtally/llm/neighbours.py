@@ -34,9 +34,10 @@ _PART_ROWS, _FEWEST_PARTS = 2048, 16
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    vector = F.col("embedding").cast("array<double>")
-    is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
+    least, greatest = F.array_min("embedding"), F.array_max("embedding")
+    # The search for NaN gives null, and so fails the filter, if a component is null.
+    is_finite = ~F.array_contains("embedding", math.nan) & (F.greatest(-least, greatest) < math.inf)
+    is_usable = F.col("vec_id").isNotNull() & is_finite & ((least != 0) | (greatest != 0))
     return vectors.where(is_usable).select(F.col("vec_id").cast("bigint"), "embedding")
 
 
