@@ -21,7 +21,7 @@ from roomtally.llm import paragraphs
 from roomtally.llm.batches import whole_text
 from roomtally.llm.jaccard import link_similar_sets
 from roomtally.llm.paragraphs import RepeatRule
-from roomtally.llm.shuffles import settle, split_by_ids, with_facts, with_other_owners
+from roomtally.llm.shuffles import settle, split_by_ids, with_other_owners
 from roomtally.operators.components import connected_components
 from roomtally.operators.skew import with_group_aggregates
 
@@ -69,7 +69,7 @@ def _evidence(texts: DataFrame, units: DataFrame, rule: RepeatRule) -> DataFrame
 
 
 def _verdicts(evidence: DataFrame, rule: RepeatRule) -> DataFrame:
-    """Per ``unit``: the ``keeper`` of its cluster, and the starts of its ``copied`` stretches."""
+    """Per suspect: the ``keeper`` of its cluster, and the starts of its ``copied`` stretches."""
     links = link_similar_sets(evidence.where(F.col("size") > 0), rule.similarity)
     components = connected_components(links, "a", "b").withColumnRenamed("node", "unit")
     clustered = evidence.join(components, "unit", "left").select(
@@ -80,7 +80,7 @@ def _verdicts(evidence: DataFrame, rule: RepeatRule) -> DataFrame:
     stretches = evidence.select("unit", "doc_id", F.inline("stretches"))
     copied = with_other_owners(stretches, "stretch", "doc_id").where("has_earlier")
     copied = copied.groupBy("unit").agg(F.collect_list("at").alias("copied"))
-    return keepers.select("unit", "keeper").join(copied, "unit", "left")
+    return keepers.select("unit", "doc_id", "keeper").join(copied, "unit", "left")
 
 
 def _repeated_spans(docs: DataFrame, rule: RepeatRule) -> DataFrame:
@@ -93,14 +93,14 @@ def _repeated_spans(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     evidence = settle(_evidence(texts, units, rule), "evidence")
     verdicts = settle(_verdicts(evidence, rule), "verdicts")
 
-    places = units.drop("bands", "stretch_bands")
-    judged = with_facts(places, verdicts, "unit", "doc_id", F.min("doc_id").alias("earliest"))
+    places = with_other_owners(units.drop("bands", "stretch_bands"), "unit", "doc_id")
+    judged = places.join(verdicts, ["unit", "doc_id"], "left")
 
     def stretch(at: Column) -> Column:
         first = F.col("first_word") + at
         return F.struct(first.alias("first_word"), (first + rule.min_words).alias("end_word"))
 
-    is_copy = F.col("doc_id") > F.coalesce("keeper", "earliest")
+    is_copy = F.col("has_earlier") | (F.col("doc_id") > F.col("keeper"))
     spans = F.when(is_copy, F.array(F.struct("first_word", "end_word")))
     spans = spans.otherwise(F.transform("copied", stretch))
     merge = F.arrow_udf(paragraphs.merge_spans, paragraphs.SPANS)
