@@ -14,6 +14,18 @@ from pyspark.sql import functions as F
 
 # Arrays over this much text stay in the processor's cache.
 PIECE_BYTES = 1 << 19
+BATCH_BYTES = 4 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def keep_batches_small(spark: SparkSession) -> None:
+    """Have the session hand Python ``BATCH_BYTES`` at a time, unless its owner has chosen a size.
+
+    Texts fill Spark's default of 64 MB, of which a task holds several copies outside the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
 
 
 def whole_text(text: Column | str) -> Column:
@@ -34,6 +46,7 @@ def map_texts(text: Column | str, compute: Callable[[pa.Array], pa.Array], retur
     def over_batch(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[piece]) for piece in pieces(texts)])
 
+    keep_batches_small(SparkSession.active())
     return F.arrow_udf(over_batch, returns)(whole_text(text))
 
 

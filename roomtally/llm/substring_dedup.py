@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.llm import paragraphs
-from roomtally.llm.batches import whole_text
+from roomtally.llm.batches import keep_batches_small, whole_text
 from roomtally.llm.jaccard import link_similar_sets
 from roomtally.llm.paragraphs import RepeatRule
 from roomtally.llm.shuffles import settle, split_by_ids, with_other_owners
@@ -85,6 +85,7 @@ def _verdicts(evidence: DataFrame, rule: RepeatRule) -> DataFrame:
 
 def _repeated_spans(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     """The ``spans`` of words to remove, for each ``doc_id`` and ``digest`` that has any."""
+    keep_batches_small(docs.sparkSession)
     texts = docs.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("bigint"), _digest(), whole_text("text").alias("text")
     )
