@@ -1,6 +1,6 @@
 """Shuffles that stay even when one key holds a large share of all rows."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -17,6 +17,8 @@ _ROWS_COMPARED_AT_ONCE = 1 << 20
 # The most 64-bit words of a filter on ids, and the ids per word that it wants and still helps with.
 MAX_FILTER_WORDS = 1 << 21
 _IDS_PER_WORD, _MOST_IDS_PER_WORD = 4, 32
+# The most rows of integer keys that are broadcast as they are.
+MAX_BROADCAST_KEYS = 1 << 19
 
 
 def settle(rows: DataFrame, purpose: str) -> DataFrame:
@@ -71,6 +73,24 @@ def split_by_ids(docs: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFra
     return docs.join(marks, is_marked, "left_semi"), docs.join(marks, is_marked, "left_anti")
 
 
+def split_by_keys(
+    docs: DataFrame, stored: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Exactly the rows whose integer ``keys`` occur in a ``stored`` table, and the others.
+
+    The keys include ``doc_id``, and null equals null. A small table is broadcast. For a larger one,
+    only the rows that :func:`split_by_ids` cannot rule out are shuffled.
+    """
+    wanted = stored.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys))
+    is_same = [F.col(key).eqNullSafe(wanted[f"_wanted_{key}"]) for key in keys]
+    if stored.count() <= MAX_BROADCAST_KEYS:
+        wanted = F.broadcast(wanted)
+        return docs.join(wanted, is_same, "left_semi"), docs.join(wanted, is_same, "left_anti")
+    maybe, others = split_by_ids(docs, stored)
+    mistaken = maybe.join(wanted, is_same, "left_anti")
+    return maybe.join(wanted, is_same, "left_semi"), others.union(mistaken)
+
+
 def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     held, rows = [], 0
     for batch in batches:

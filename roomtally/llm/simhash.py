@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from roomtally.llm.batches import map_texts, offsets_of, ranges
 from roomtally.llm.hashing import xxh64
-from roomtally.llm.shuffles import LINKS, settle, spanning_links, with_facts
+from roomtally.llm.shuffles import LINKS, settle, spanning_links, split_by_keys, with_facts
 from roomtally.llm.words import Words
 from roomtally.operators.components import connected_components
 from roomtally.operators.skew import with_group_aggregates
@@ -31,6 +31,8 @@ SEED = 42
 # More lanes skip more pairs, but send each tile to more neighbouring counts.
 _MOST_LANES = 16
 _MOST_NEIGHBOURS = 300
+# A hash of the text tells apart rows that share an id.
+_ROW = ("doc_id", "digest")
 
 
 def _majority(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -135,6 +137,15 @@ def link_fingerprints(rows: DataFrame, radius: int = 2, tile_rows: int = 1024) -
     return settle(tile_pairs.select("rows", "other_rows").mapInArrow(compare, LINKS), "links")
 
 
+def _in_components(prints: DataFrame, radius: int, tile_rows: int) -> DataFrame:
+    """Give each row the ``component`` of its ``fingerprint``."""
+    prints = settle(prints, "fingerprints")
+    linked = connected_components(link_fingerprints(prints, radius, tile_rows), "a", "b")
+    linked = linked.withColumnRenamed("node", "fingerprint")
+    grouped = with_facts(prints, linked, "fingerprint", "doc_id")
+    return grouped.withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = 3, radius: int = 2, tile_rows: int = 1024
 ) -> DataFrame:
@@ -145,19 +156,37 @@ def near_duplicate_groups(
     in links but names no group. Other columns are ignored.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
-    prints = settle(docs.select("doc_id", fingerprint), "fingerprints")
-    linked = connected_components(link_fingerprints(prints, radius, tile_rows), "a", "b")
-    linked = linked.withColumnRenamed("node", "fingerprint")
-    grouped = with_facts(prints, linked, "fingerprint", "doc_id").withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
+    grouped = _in_components(docs.select("doc_id", fingerprint), radius, tile_rows)
     smallest = F.min("doc_id").alias("component_id")
     named = with_group_aggregates(grouped, "component", "doc_id", smallest)
     return named.select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
-    """Keep, with all their columns, the rows of each group's smallest id and those without id."""
-    groups = near_duplicate_groups(docs, shingle_words, radius)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(settle(copies, "copies"), "doc_id", "left_anti").select(docs["*"])
+def _surplus(grouped: DataFrame) -> DataFrame:
+    """Each ``_ROW`` that has to go, or that ``is_first`` of its group but stands more than once."""
+    place = F.struct(F.isnull("doc_id"), *_ROW)
+    first, members = F.min(place).alias("first"), F.count("*").alias("members")
+    judged = with_group_aggregates(grouped, "component", "doc_id", first, members)
+    is_first = (place == F.col("first")).alias("is_first")
+    counted = judged.where(F.col("members") > 1).groupBy(*_ROW, is_first).count()
+    return counted.where(~F.col("is_first") | (F.col("count") > 1))
+
+
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, radius: int = 2, tile_rows: int = 1024
+) -> DataFrame:
+    """Exactly one row of each of the :func:`near_duplicate_groups`, with all its columns.
+
+    It is that with the smallest id, null last. Between rows of one id a hash of the text decides,
+    and then their other values. Rows that share an id but not a group do not affect each other.
+    """
+    digest = F.xxhash64("text").alias("digest")
+    prints = docs.select("doc_id", digest, simhash("text", shingle_words).alias("fingerprint"))
+    surplus = settle(_surplus(_in_components(prints, radius, tile_rows)), "copies")
+    rows = docs.select("doc_id", digest, F.struct("*").alias("document"))
+    kept = split_by_keys(rows, surplus, _ROW)[1].select("document")
+    if not (firsts := surplus.where("is_first")).isEmpty():
+        repeated, _ = split_by_keys(rows, firsts, _ROW)
+        least = F.min_by("document", F.col("document").cast("string")).alias("document")
+        kept = kept.union(repeated.groupBy(*_ROW).agg(least).select("document"))
+    return kept.select("document.*")

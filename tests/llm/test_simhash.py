@@ -69,7 +69,16 @@ def test_odd_rows(spark):
 
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter(row[0] for row in rows(kept)) == Counter([0, 3, 3, 4, 5, 6, 7, 8, 11, 12, None])
+    assert Counter(row[0] for row in rows(kept)) == Counter([0, 3, 4, 5, 6, 7, 8, 11, 12])
+
+
+@pytest.mark.parametrize("broadcast_keys", [100, 0])
+def test_one_row_of_each_group_stays_whatever_the_ids(spark, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("roomtally.llm.shuffles.MAX_BROADCAST_KEYS", broadcast_keys)
+    a, b, c, d = (prose(seed, 40) for seed in "abcd")
+    staying = [(1, a, "de", None), (2, b, "en", None), (None, c, "en", None), (None, d, "en", None)]
+    going = [(1, a, "de"), (1, a, "en"), (2, a, "en"), (None, a, "en"), (None, c, "en")]
+    assert bag(drop_near_duplicates(documents(spark, going + staying))) == Counter(staying)
 
 
 def test_no_documents(spark):
