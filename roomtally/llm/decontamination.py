@@ -15,7 +15,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.llm.batches import broadcast_model, map_texts, offsets_of, ranges, whole_text
@@ -25,6 +25,7 @@ from roomtally.llm.shuffles import settle
 from roomtally.llm.words import NOT_SPACE_OR_PUNCTUATION, Words
 
 STRIDE = 64
+SHARD_BYTES = 8 << 20
 _FIGURES = ("overlap", "question_overlap", "answer_overlap", "bm25")
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), **dict.fromkeys(_FIGURES, pa.float64())}))
 
@@ -118,19 +119,8 @@ class _ItemIndex:
         return pa.array(leaks, _LEAKS)
 
 
-def find_leaks(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), shard_bytes: int = 8 << 20
-) -> DataFrame:
-    """A row per ``doc_id`` and leaked ``item_id``, with three overlaps and the ``bm25`` share.
-
-    ``benchmark`` has an integer ``item_id`` and a ``text``. That is the question if the item has an
-    ``answer``; otherwise the last quarter of its words counts as the answer. Case and ASCII
-    punctuation do not matter. Null and empty texts match nothing, repeated items count once,
-    repeated documents are reported each time, ids may be null, and other columns are ignored.
-
-    The benchmark is measured first, and indexed and broadcast in shards of about ``shard_bytes``.
-    Each shard costs one scan of the documents.
-    """
+def _searches(benchmark: DataFrame, rule: LeakRule, shard_bytes: int) -> Iterator[Column]:
+    """For each shard of the benchmark, the array of its items that a row's ``text`` gives away."""
     answer = F.make_valid_utf8("answer") if "answer" in benchmark.columns else F.lit(None)
     items = benchmark.select(
         F.col("item_id").cast("bigint"),
@@ -141,14 +131,34 @@ def find_leaks(
     shards = math.ceil((size or 1) / shard_bytes)
     returns = f"array<struct<item_id: bigint, {', '.join(f'{f}: double' for f in _FIGURES)}>>"
 
-    def search(shard: int) -> DataFrame:
+    def search(shard: int) -> Column:
         own = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(shards)) == shard).toArrow()
         own = own.sort_by([(name, "ascending") for name in own.column_names])
-        index = broadcast_model(docs.sparkSession, _ItemIndex(own, rule))
-        leaks = map_texts("text", lambda texts: index.value.leaks(texts), returns)
-        return docs.select("doc_id", F.inline_outer(leaks)).where(F.col("bm25").isNotNull())
+        index = broadcast_model(benchmark.sparkSession, _ItemIndex(own, rule))
+        return map_texts("text", lambda texts: index.value.leaks(texts), returns)
 
-    return reduce(DataFrame.unionByName, map(search, range(shards)))
+    return map(search, range(shards))
+
+
+def find_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    shard_bytes: int = SHARD_BYTES,
+) -> DataFrame:
+    """A row per ``doc_id`` and leaked ``item_id``, with three overlaps and the ``bm25`` share.
+
+    ``benchmark`` has an integer ``item_id`` and a ``text``. That is the question if the item has an
+    ``answer``; otherwise the last quarter of its words counts as the answer. Case and ASCII
+    punctuation do not matter. Null and empty texts match nothing, repeated items count once,
+    repeated documents are reported each time, ids may be null, and other columns are ignored.
+
+    The benchmark is measured first, and indexed and broadcast in shards of about ``shard_bytes``.
+    Each shard costs one scan of the documents.
+    """
+    searches = _searches(benchmark, rule, shard_bytes)
+    found = (docs.select("doc_id", F.inline_outer(leaks)) for leaks in searches)
+    return reduce(DataFrame.unionByName, found).where(F.col("bm25").isNotNull())
 
 
 def contamination_report(
@@ -170,8 +180,17 @@ def contamination_report(
     )
 
 
-def decontaminate(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
-    """The rows, unchanged, of the ids that leak no item; rows without an id count as one id."""
-    leaky = find_leaks(docs, benchmark, rule).select(F.col("doc_id").alias("leaky_id")).distinct()
-    leaky = settle(leaky, "leaky-documents")
-    return docs.join(leaky, docs["doc_id"].eqNullSafe(leaky["leaky_id"]), "left_anti")
+def decontaminate(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    shard_bytes: int = SHARD_BYTES,
+) -> DataFrame:
+    """The rows, unchanged, in whose ``text`` :func:`find_leaks` finds no item.
+
+    Each row is judged by its own text as it is scanned, so ids play no part and nothing is joined.
+    What one shard leaves is stored before the next, so that a task holds only one index.
+    """
+    for shard, leaks in enumerate(_searches(benchmark, rule, shard_bytes)):
+        docs = (settle(docs, "partly-clean") if shard else docs).where(F.size(leaks) == 0)
+    return docs

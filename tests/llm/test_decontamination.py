@@ -112,3 +112,14 @@ def test_no_documents_or_no_items(spark):
     some = [(1, prose(1, 30))]
     assert rows(find_leaks(documents(spark, []), table(spark, ITEMS, some))) == []
     assert rows(find_leaks(documents(spark, some), table(spark, ITEMS, []))) == []
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 400])
+def test_a_clean_row_stays_even_if_a_leaky_one_has_its_id(spark, shard_bytes):
+    items = [(n, prose(f"item {n}", 30)) for n in range(3)]
+    clean = [(1, prose("first", 60)), (None, prose("second", 60)), (3, None), (3, None)]
+    leaky = [(doc_id, f"{prose(n, 20)} {text}") for doc_id, (n, text) in zip((1, None, 2), items)]
+    benchmark = table(spark, ITEMS, items)
+    kept = decontaminate(documents(spark, clean + leaky), benchmark, shard_bytes=shard_bytes)
+    assert exchanges(kept) == 0
+    assert bag(kept.select("doc_id", "text")) == Counter(clean)
