@@ -4,6 +4,9 @@ A source is first taken in as many full passes as its target holds. For the rema
 documents are counted by exact length, a subset sum decides how many of each length to take once
 more, and a seeded order decides which. Only the counts by length meet in one task: a source of
 ``n`` words has fewer than ``sqrt(2n) + 1`` different lengths.
+
+The documents taken once more are those of each length up to a last draw. So the mix itself needs
+only that cutoff for each source and length, and can be made without shuffling a text.
 """
 
 from collections.abc import Sequence
@@ -18,6 +21,11 @@ from roomtally.llm.subset_sum import fit_budget
 from roomtally.llm.words import WORD_PATTERN
 from roomtally.operators.ranking import number_rows
 
+# The most that cutoffs may weigh to be broadcast, and what each weighs beyond its source's name.
+MAX_CUTOFF_BYTES = 128 << 20
+_CUTOFF_BYTES = 160
+_LENGTH = ["key", "size"]
+
 
 @dataclass(frozen=True)
 class MixBudget:
@@ -91,27 +99,56 @@ def _quotas(lengths: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     return rows.groupBy("key").applyInPandas(fit, fitted).drop("count")
 
 
-def _with_copies(
-    rows: DataFrame, sized: DataFrame, weights: DataFrame, budget: MixBudget
-) -> DataFrame:
-    """Give ``rows`` their source's figures and their ``copies``, planned from ``sized``.
-
-    A quota goes to the smallest draws. Many documents may share a source and a length, so they are
-    ranked within ranges of draws, and the quota is used up range by range.
-    """
+def _with_range(rows: DataFrame) -> DataFrame:
+    """Many documents may share a source and a length, so they are split into ranges of draws."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    draw_range = F.shiftright("draw", 64 - partitions.bit_length()).alias("range")
-    cell = ["key", "size", "range"]
-    cells = settle(sized.groupBy("key", "size", draw_range).count(), "lengths")
-    lengths = cells.groupBy("key", "size").agg(F.sum("count").alias("count"))
+    return rows.withColumn("range", F.shiftright("draw", 64 - partitions.bit_length()))
+
+
+def _shares(sized: DataFrame, weights: DataFrame, budget: MixBudget) -> DataFrame:
+    """Per source, length and range: the source's figures, and what is left of the ``quota``."""
+    cells = settle(_with_range(sized).groupBy(*_LENGTH, "range").count(), "lengths")
+    lengths = cells.groupBy(_LENGTH).agg(F.sum("count").alias("count"))
     quotas = _quotas(lengths, _targets(lengths, weights, budget), budget.seed)
-    so_far = F.sum("count").over(Window.partitionBy("key", "size").orderBy("range"))
-    shares = cells.join(quotas, ["key", "size"]).withColumn(
-        "quota", F.col("quota") - so_far + F.col("count")
-    )
-    place = F.row_number().over(Window.partitionBy(*cell).orderBy("draw"))
-    planned = rows.select("*", draw_range).join(settle(shares.drop("count"), "quotas"), cell)
-    return planned.withColumn("copies", F.col("epochs") + (place <= F.col("quota")).cast("int"))
+    so_far = F.sum("count").over(Window.partitionBy(_LENGTH).orderBy("range"))
+    left = F.col("quota") - so_far + F.col("count")
+    return settle(cells.join(quotas, _LENGTH).withColumn("quota", left).drop("count"), "quotas")
+
+
+def _by_rank(rows: DataFrame, shares: DataFrame) -> DataFrame:
+    """Give ``rows`` their source's figures and ``copies``; a quota goes to the smallest draws."""
+    cell = [*_LENGTH, "range"]
+    place = F.row_number().over(Window.partitionBy(cell).orderBy("draw"))
+    copies = F.col("epochs") + (place <= F.col("quota")).cast("int")
+    return _with_range(rows).join(shares, cell).withColumn("copies", copies)
+
+
+def _cutoffs(planned: DataFrame) -> DataFrame:
+    """Per source and length: the ``last_draw`` taken again, and whether one left out ties it."""
+    again = F.col("copies") > F.col("epochs")
+    last, next_draw = F.max(F.when(again, F.col("draw"))), F.min(F.when(~again, F.col("draw")))
+    is_tied = (last == next_draw).eqNullSafe(True).alias("is_tied")
+    return planned.groupBy(*_LENGTH, "epochs").agg(last.alias("last_draw"), is_tied)
+
+
+def _by_cutoff(rows: DataFrame, sized: DataFrame, shares: DataFrame) -> DataFrame:
+    """The ``copies`` of :func:`_by_rank`, ranking only the rows that no broadcast cutoff decides.
+
+    Those are the rows of a length whose cutoff falls between equal ids, or all rows if the cutoffs
+    weigh too much.
+    """
+    cutoffs = settle(_cutoffs(_by_rank(sized, shares)), "cutoffs")
+    weight = F.sum(F.octet_length(F.concat_ws("", "key")) + _CUTOFF_BYTES)
+    are_many, has_ties = cutoffs.agg(weight > MAX_CUTOFF_BYTES, F.bool_or("is_tied")).first()
+    if are_many:
+        return _by_rank(rows, shares)
+    copies = F.col("epochs") + (F.col("draw") <= F.col("last_draw")).eqNullSafe(True).cast("int")
+    decided = rows.join(F.broadcast(cutoffs.where(~F.col("is_tied"))), _LENGTH)
+    decided = decided.withColumn("copies", copies)
+    if not has_ties:
+        return decided
+    tied = rows.join(F.broadcast(cutoffs.where("is_tied")), _LENGTH, "left_semi")
+    return decided.unionByName(_by_rank(tied, shares), allowMissingColumns=True)
 
 
 def plan_mix(
@@ -126,7 +163,7 @@ def plan_mix(
     """
     sized = settle(_sized(docs, size, budget.seed, "doc_id", "source"), "sizes")
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    planned = _with_copies(sized, sized, weights, budget)
+    planned = _by_rank(sized, _shares(sized, weights, budget))
     return planned.select("doc_id", "size", "source_size", "target", taken, "copies", "source")
 
 
@@ -138,7 +175,8 @@ def mix_sources(
     ``epoch`` numbers the copies of a row from 1, and replaces any column of that name.
     """
     rows = _sized(docs, size, budget.seed, F.struct("*").alias("document"))
-    chosen = _with_copies(rows, rows, weights, budget).where(F.col("copies") > 0)
+    sized = settle(rows.drop("document"), "sizes")
+    chosen = _by_cutoff(rows, sized, _shares(sized, weights, budget)).where(F.col("copies") > 0)
     copies = chosen.select("document", F.explode(F.sequence(F.lit(1), "copies")).alias("epoch"))
     numbered = F.col("document").withField("epoch", F.col("epoch"))
     return copies.select(numbered.alias("document")).select("document.*")

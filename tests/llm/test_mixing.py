@@ -111,6 +111,27 @@ def test_the_seed_chooses_among_equal_lengths_and_spreads_them(spark):
     assert len(first) == len(second) == 1000 and len(first & second) < 350
 
 
+def test_the_mix_shuffles_texts_only_if_the_cutoffs_are_too_many(spark, monkeypatch):
+    docs = documents(spark, [(n, "w " * (n % 5), None, "ab"[n % 2]) for n in range(200)])
+    weights = table(spark, "source string, weight double", [("a", 5.0), ("b", 2.0)])
+
+    def is_shuffled(mix) -> bool:
+        return "hashpartitioning" in mix._jdf.queryExecution().executedPlan().toString()
+
+    with settings(spark, AS_IF_LARGE):
+        by_cutoff = mix_sources(docs, weights)
+        monkeypatch.setattr("roomtally.llm.mixing.MAX_CUTOFF_BYTES", 0)
+        by_rank = mix_sources(docs, weights)
+        assert is_shuffled(by_rank) and not is_shuffled(by_cutoff)
+    assert bag(by_cutoff) == bag(by_rank)
+
+
+def test_a_budget_that_ends_among_repeated_rows_is_met_exactly(spark):
+    docs = documents(spark, [(None, "a b", None, "s")] * 10)
+    weights = table(spark, "source string, weight double", [("s", 1.0)])
+    assert bag(mix_sources(docs, weights, MixBudget(26)).select("epoch")) == {(1,): 10, (2,): 3}
+
+
 def test_one_very_long_document_and_a_source_without_weight(spark):
     docs = documents(spark, [(1, "w " * 300_000, None, "long"), (2, "a b", None, "unweighted")])
     weights = table(spark, "source string, weight double", [("long", 1.0)])
