@@ -5,21 +5,24 @@ and is scored exactly against all their rows. How many it visits is measured, no
 queries are first answered by brute force over all rows, and the index takes the fewest visits that
 reach the wanted recall on them. Rows and queries meet in tiles of bounded size, so a partition may
 be of any size.
+
+The partitions grow in number with the rows, so that a visit costs about the same at any size. When
+they outgrow the sample, tasks cut each of them again, from a sample of its own rows.
 """
 
 import logging
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.llm.batches import list_array
-from roomtally.llm.partition_router import PartitionRouter
+from roomtally.llm.batches import broadcast_model, list_array
+from roomtally.llm.partition_router import NestedRouter, PartitionRouter, Router
 from roomtally.llm.shuffles import settle
 from roomtally.operators.ranking import top_n_per_group
 
@@ -30,7 +33,8 @@ _SCORES_AT_ONCE = 1 << 20
 # A query is copied to every tile that it visits, so tiles are as large as a task can easily hold.
 _TILE_COMPONENTS = 1 << 21
 # Sending a query to a smaller part costs more than comparing it, so only small indexes have such.
-_PART_ROWS, _FEWEST_PARTS = 2048, 16
+PART_ROWS, _FEWEST_PARTS = 2048, 16
+_SAMPLED_PER_PART = 32
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -49,9 +53,13 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
 
 
+def _draw(seed: int) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "vec_id"), 11) / 2.0**53
+
+
 def _sample(vectors: DataFrame, total: int, size: int, seed: int) -> pa.StructArray:
     """At most ``size`` of ``total`` rows, and at least one if there is any, in a seeded order."""
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "vec_id"), 11) / 2.0**53
+    draw = _draw(seed)
     for rows in (vectors.where(draw * total <= 2 * size), vectors):
         if len(drawn := rows.orderBy(draw, "embedding").limit(size).toArrow()):
             break
@@ -88,24 +96,61 @@ def _best(scored: DataFrame, k: int) -> DataFrame:
     return top_n_per_group(scored, ["query_id"], [F.desc("score"), F.asc("vec_id")], k, "rank")
 
 
-def _routed(vectors: DataFrame, router: PartitionRouter, visits: int) -> DataFrame:
+def _routed(vectors: DataFrame, router: Router, visits: int) -> DataFrame:
     """Each vector once for each ``part`` of its most probable ``visits``."""
+    shared = broadcast_model(vectors.sparkSession, router)
 
     @F.arrow_udf("array<int>")
     def parts(batch: pa.Array) -> pa.Array:
-        ranked = router.rank(_matrix(batch), visits)
+        ranked = shared.value.rank(_matrix(batch), visits)
         return list_array(ranked.ravel(), np.full(len(batch), ranked.shape[1]))
 
     return vectors.withColumn("part", F.explode_outer(parts("embedding")))
 
 
-def _tiles(routed: DataFrame, parts: int, tile_rows: int) -> tuple[DataFrame, list[int]]:
-    """Tiles of about ``tile_rows`` rows of one ``part``, and how many of them each part has."""
+def _part_sizes(routed: DataFrame, parts: int) -> list[int]:
     sizes = dict(routed.groupBy("part").count().collect())
-    counts = [math.ceil(sizes.get(part, 1) / tile_rows) for part in range(parts)]
-    tile = F.pmod(F.xxhash64("vec_id"), F.get(F.lit(counts), "part")).alias("tile")
+    return [sizes.get(part, 0) for part in range(parts)]
+
+
+def _of_part(numbers: Iterable[int]) -> Column:
+    """That of the ``numbers`` which belongs to a row's ``part``; they travel as one literal."""
+    return F.get(F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<bigint>"), "part")
+
+
+def _tiles(routed: DataFrame, parts: int, tile_rows: int) -> tuple[DataFrame, Column]:
+    """Tiles of about ``tile_rows`` rows of one ``part``, and how many of them a part has."""
+    count = _of_part(max(1, math.ceil(size / tile_rows)) for size in _part_sizes(routed, parts))
+    tile = F.pmod(F.xxhash64("vec_id"), count).alias("tile")
     rows = F.collect_list(F.struct("vec_id", "embedding", "part")).alias("rows")
-    return routed.groupBy("part", tile).agg(rows), counts
+    return routed.groupBy("part", tile).agg(rows), count
+
+
+def _fit(sample: np.ndarray, parts: int) -> PartitionRouter:
+    """A router with as many of the ``parts`` as the different vectors of the sample can carry."""
+    sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
+    return PartitionRouter.fit(sample, max(1, min(parts, len(sample) // _SAMPLED_PER_PART)))
+
+
+def _cut_again(
+    routed: DataFrame, outer: PartitionRouter, sample_rows: int, part_rows: int, seed: int
+) -> NestedRouter:
+    """Fit a router within each part, in a task that gets about ``sample_rows`` of its rows."""
+    sizes = _part_sizes(routed, outer.parts)
+
+    def fit(drawn: pa.Table) -> pa.Table:
+        sample = _matrix(drawn.sort_by("draw")["embedding"][:sample_rows].combine_chunks())
+        router = _fit(sample, sizes[drawn["part"][0].as_py()] // part_rows)
+        return pa.table({"part": drawn["part"][:1], "weights": [router.weights.ravel()]})
+
+    drawn = routed.withColumn("draw", _draw(seed))
+    samples = drawn.where(F.col("draw") * _of_part(sizes) <= sample_rows).groupBy("part")
+    fitted = samples.applyInArrow(fit, "part int, weights array<double>").toArrow()
+    inputs = len(outer.weights)
+    inner = [PartitionRouter(np.zeros((inputs, 1)))] * outer.parts
+    for part, weights in zip(fitted["part"].to_pylist(), fitted["weights"]):
+        inner[part] = PartitionRouter(weights.values.to_numpy().reshape(inputs, -1))
+    return NestedRouter(outer, inner)
 
 
 @dataclass(frozen=True)
@@ -113,15 +158,17 @@ class VectorIndex:
     """All usable ``rows``, each with its ``part``, and the ``router`` that chose it."""
 
     rows: DataFrame
-    router: PartitionRouter
+    router: Router
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, sample_rows: int = 8192, seed: int = 0
+        cls, vectors: DataFrame, sample_rows: int = 8192, seed: int = 0, part_rows: int = PART_ROWS
     ) -> "VectorIndex | None":
-        """Fit the router on at most ``sample_rows`` rows and index all; None if none is usable.
+        """Index all usable rows in parts of about ``part_rows``; None if there is none.
 
-        The parts grow in number with the rows, as long as each has 32 of the sample.
+        Each classifier is fitted on at most ``sample_rows`` rows, 32 or more for each of its parts.
+        Parts left at twice ``part_rows`` or more get a second level. So the router, which is
+        broadcast, holds a vector for at most ``(sample_rows / 32) ** 2`` inner parts.
         """
         usable = _usable(vectors)
         lengths = usable.groupBy(F.size("embedding").alias("length")).count()
@@ -130,11 +177,13 @@ class VectorIndex:
         length, total = commonest
         usable = usable.where(F.size("embedding") == length)
         _, sample = _unpack(_sample(usable, total, sample_rows, seed))
-        sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
-        parts = min(max(_FEWEST_PARTS, total // _PART_ROWS), max(1, len(sample) // 32))
-        router = PartitionRouter.fit(sample, parts)
+        router = _fit(sample, max(_FEWEST_PARTS, total // part_rows))
         once = usable.groupBy("vec_id").agg(F.max("embedding").alias("embedding"))
-        return cls(settle(_routed(once, router, 1), "vector-index"), router)
+        rows = settle(_routed(once, router, 1), "vector-index")
+        if total < 2 * part_rows * router.parts:
+            return cls(rows, router)
+        nested = _cut_again(rows, router, sample_rows, part_rows, seed)
+        return cls(settle(_routed(rows.drop("part"), nested, 1), "vector-index"), nested)
 
     def _comparable(self, queries: DataFrame) -> DataFrame:
         fitting = _usable(queries).where(F.size("embedding") == self.router.dimensions)
@@ -165,9 +214,9 @@ class VectorIndex:
         """Each query's ``k`` best rows in its ``visits`` most probable parts."""
         parts = self.router.parts
         tile_rows = tile_rows or math.ceil(_TILE_COMPONENTS / self.router.dimensions)
-        stored, tiles_per_part = _tiles(self.rows, parts, tile_rows)
+        stored, tiles_of_part = _tiles(self.rows, parts, tile_rows)
         asked, _ = _tiles(_routed(self._comparable(queries), self.router, visits), parts, tile_rows)
-        each_tile = F.explode(F.sequence(F.lit(0), F.get(F.lit(tiles_per_part), "part") - 1))
+        each_tile = F.explode(F.sequence(F.lit(0), tiles_of_part - 1))
         asked = asked.select("part", F.col("rows").alias("queries"), each_tile.alias("tile"))
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,8 +248,7 @@ def nearest_neighbours(
         return vectors.sparkSession.createDataFrame([], nothing)
     recalls = index.recall_by_visits(queries, k)
     # Even the smallest parts must together hold k rows beside the query's own.
-    sizes = dict(index.rows.groupBy("part").count().collect())
-    smallest = np.cumsum(sorted(sizes.get(part, 0) for part in range(len(recalls))))
+    smallest = np.cumsum(sorted(_part_sizes(index.rows, len(recalls))))
     visits = min(len(recalls), 1 + max(np.sum(recalls < recall), np.sum(smallest <= k)))
     log.info("Visiting %d of %d parts: recall %.3f", visits, len(recalls), recalls[visits - 1])
     return index.search(queries, k, int(visits))

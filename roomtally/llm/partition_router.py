@@ -2,17 +2,22 @@
 
 The sample's neighbour graph is cut into parts of equal size with few edges between them. A softmax
 classifier then learns to predict the parts of a vector and its neighbours, which extends the cut to
-the whole space and ranks the parts for a query.
+the whole space and ranks the parts for a query. Where one sample cannot carry enough parts, each
+part is cut again in the same way.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
+from roomtally.llm.batches import offsets_of
+
 _GRAPH_DEGREE = 10
 _SLACK = 1.05
 _ROWS_AT_ONCE = 512
+_SCORES_AT_ONCE = 1 << 21
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:
@@ -106,7 +111,58 @@ class PartitionRouter:
         """The length of the vectors."""
         return len(self.weights) - 1
 
+    def logits(self, vectors: np.ndarray) -> np.ndarray:
+        """The logarithm of each part's probability, up to a constant for each vector."""
+        return directions(vectors) @ self.weights[:-1] + self.weights[-1]
+
     def rank(self, vectors: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` most probable parts of each vector, the most probable first."""
-        logits = directions(vectors) @ self.weights[:-1] + self.weights[-1]
-        return np.argsort(-logits, axis=1, kind="stable")[:, :count].astype(np.int32)
+        return _highest(self.logits(vectors), count).astype(np.int32)
+
+
+def _highest(scores: np.ndarray, count: int) -> np.ndarray:
+    return np.argsort(-scores, axis=1, kind="stable")[:, :count]
+
+
+@dataclass(frozen=True)
+class NestedRouter:
+    """An ``outer`` router, and an ``inner`` one for each of its parts; theirs are numbered through.
+
+    An inner part scores its outer part's logit, less what it lacks of the best of its siblings. So
+    the best ``n`` inner parts lie in the best ``n`` outer ones, and only those are opened.
+    """
+
+    outer: PartitionRouter
+    inner: Sequence[PartitionRouter]
+
+    @property
+    def parts(self) -> int:
+        """The number of inner parts."""
+        return sum(router.parts for router in self.inner)
+
+    @property
+    def dimensions(self) -> int:
+        """The length of the vectors."""
+        return self.outer.dimensions
+
+    def rank(self, vectors: np.ndarray, count: int) -> np.ndarray:
+        """The ``count`` best inner parts of each vector, the best first."""
+        sizes = np.array([router.parts for router in self.inner])
+        firsts, width, ranked = offsets_of(sizes), sizes.max(), []
+        step = math.ceil(_SCORES_AT_ONCE / (min(count, len(sizes)) * width))
+        for start in range(0, len(vectors), step):
+            block = vectors[start : start + step]
+            outer = self.outer.logits(block)
+            opened = _highest(outer, count)
+            scores = np.full((*opened.shape, width), -np.inf)
+            for part in np.unique(opened):
+                rows, turns = np.nonzero(opened == part)
+                inner = self.inner[part].logits(block[rows])
+                shift = outer[rows, part] - inner.max(axis=1)
+                scores[rows, turns, : sizes[part]] = inner + shift[:, None]
+            best = _highest(scores.reshape(len(block), -1), min(count, firsts[-1]))
+            ranked.append(firsts[np.take_along_axis(opened, best // width, 1)] + best % width)
+        return np.vstack(ranked).astype(np.int32)
+
+
+Router = PartitionRouter | NestedRouter

@@ -65,6 +65,27 @@ def test_few_visits_suffice_where_vectors_cluster_and_all_give_the_exact_answer(
     assert sorted(rows(index.search(asked, 10, visits=16, tile_rows=50))) == exact
 
 
+def test_parts_that_outgrow_the_sample_are_cut_again(spark):
+    points = clustered(6000)
+    points[1::3] = points[1]
+    vectors = dict(enumerate(points.tolist()))
+    stored = table(spark, VECTORS, vectors.items())
+    asked, exact = stored.where("vec_id % 20 = 0"), brute_force(vectors, 10)
+    index = VectorIndex.build(stored, sample_rows=400, part_rows=60)
+    parts = index.router.parts
+    assert index.rows.count() == 6000 and parts > 4 * (400 // 32)
+
+    ranking = index.router.rank(points, parts)
+    assert (np.sort(ranking) == np.arange(parts)).all()
+    assert (index.router.rank(points, 3) == ranking[:, :3]).all()
+
+    visits = parts // 4
+    reached = recall(rows(index.search(asked, 10, visits)), exact)
+    assert reached == pytest.approx(index.recall_by_visits(asked, 10, trials=300)[visits - 1])
+    assert reached > 0.9
+    assert sorted(rows(index.search(asked, 10, parts, tile_rows=200))) == exact
+
+
 def test_equal_vectors_tie_to_the_smaller_id(spark):
     vectors = dict(enumerate(clustered(900).tolist()))
     vectors |= dict.fromkeys(range(0, 900, 3), [9.1] * 16)
