@@ -162,22 +162,36 @@ def find_leaks(
 
 
 def contamination_report(
-    docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
+    docs: DataFrame,
+    benchmark: DataFrame,
+    rule: LeakRule = LeakRule(),
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
-    """For each row: is its ``doc_id`` ``contaminated``, by ``n_items``, and its worst leak.
+    """Each row's ``doc_id``, whether it is ``contaminated``, by ``n_items``, and its worst leak.
 
-    The worst leak has the largest overlap, then the greatest other figures and item id.
+    The worst leak has the largest overlap, then the greatest other figures and item id. A row is
+    judged by its own text, also where ids repeat or are null. Nothing is shuffled, but for the hits
+    of any shards after the first, which are joined on by the id and a hash of the text.
     """
-    worst = F.max(F.struct(*_FIGURES, "item_id")).alias("worst")
-    leaks = find_leaks(docs, benchmark, rule).groupBy(F.col("doc_id").alias("leaky_id"))
-    leaks = leaks.agg(F.size(F.collect_set(F.array("item_id"))).alias("n_items"), worst)
-    judged = docs.select("doc_id").join(leaks, F.col("doc_id").eqNullSafe(leaks.leaky_id), "left")
-    return judged.select(
+    first, *further = _searches(benchmark, rule, shard_bytes)
+    row = F.struct("doc_id", F.xxhash64("text")).alias("row")
+    judged = docs.select("doc_id", row, first.alias("leaks"))
+    for leaks in further:
+        hits = docs.select(row, leaks.alias("more")).where(F.size("more") > 0)
+        both = F.concat("leaks", F.coalesce("more", F.array())).alias("leaks")
+        judged = judged.join(hits.dropDuplicates(["row"]), "row", "left")
+        judged = judged.select("doc_id", "row", both)
+
+    def gravity(leak: Column) -> Column:
+        return F.struct(*(leak[name].alias(name) for name in (*_FIGURES, "item_id")))
+
+    report = judged.select(
         "doc_id",
-        F.col("worst").isNotNull().alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items"),
-        "worst.*",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size(F.array_distinct("leaks.item_id")).cast("bigint").alias("n_items"),
+        F.array_max(F.transform("leaks", gravity)).alias("worst"),
     )
+    return report.select("doc_id", "contaminated", "n_items", "worst.*")
 
 
 def decontaminate(

@@ -123,3 +123,21 @@ def test_a_clean_row_stays_even_if_a_leaky_one_has_its_id(spark, shard_bytes):
     kept = decontaminate(documents(spark, clean + leaky), benchmark, shard_bytes=shard_bytes)
     assert exchanges(kept) == 0
     assert bag(kept.select("doc_id", "text")) == Counter(clean)
+
+
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 400])
+def test_the_report_judges_each_row_by_its_own_text(spark, shard_bytes):
+    items = [(n, prose(f"item {n}", 30)) for n in range(3)]
+    every_item = " ".join(text for _, text in items)
+    cases = [
+        *[(1, every_item, 3, 2)] * 2,
+        *((None, text, 1, n) for n, text in items),
+        (1, prose("first", 60), 0, None),
+        (None, prose("second", 60), 0, None),
+        (None, None, 0, None),
+    ]
+    docs = documents(spark, [case[:2] for case in cases])
+    report = contamination_report(docs, table(spark, ITEMS, items), shard_bytes=shard_bytes)
+    assert (exchanges(report) == 0) == (shard_bytes > 400)
+    expected = Counter((doc_id, count > 0, count, worst) for doc_id, _, count, worst in cases)
+    assert bag(report["doc_id", "contaminated", "n_items", "item_id"]) == expected
