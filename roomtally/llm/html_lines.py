@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
@@ -58,11 +59,19 @@ _FURNITURE_NAMES = _set(
 _DESCRIBING = _set("category has no tag with without")
 
 
+class Role(IntEnum):
+    """What a page's markup says about a block of text that it does not mark as furniture."""
+
+    AROUND = 0  # It lies outside the page's <article> or <main>.
+    UNMARKED = 1
+    PROSE = 2  # It is a paragraph, heading or the like of an <article>.
+
+
 class Line(NamedTuple):
-    """A block of text, and whether it is a paragraph, heading or the like of an ``<article>``."""
+    """A block of text."""
 
     text: str
-    is_prose: bool
+    role: Role
 
 
 class _Element(NamedTuple):
@@ -154,14 +163,14 @@ class _Reader:
             and not any(re.search(r"\w", run) for run, at in runs if not at.in_link)
         )
         if text and not is_menu:
-            self.blocks.append((Line(text, is_prose), element))
+            self.blocks.append((Line(text, Role.PROSE if is_prose else Role.UNMARKED), element))
 
 
-def content_lines(html: str) -> list[Line]:
-    """The blocks that may be the page's article, in page order, each single-spaced and decoded.
+def page_lines(html: str) -> list[Line]:
+    """The blocks of text in page order, each single-spaced and decoded.
 
-    These are the blocks of its ``<article>``, else of its ``<main>``, else of the whole page,
-    without scripts, styles, comments, hidden elements and what is marked as furniture.
+    Scripts, styles, comments, hidden elements and what is marked as furniture are left out. If the
+    page has an ``<article>``, or else a ``<main>``, the blocks outside it are ``AROUND``.
     """
     reader, read_to = _Reader(), 0
     for markup in _MARKUP.finditer(html):
@@ -174,8 +183,10 @@ def content_lines(html: str) -> list[Line]:
             reader.start(tag.lower(), attributes)
     reader.text(html[read_to:])
     reader.end_block()
-    return (
-        [line for line, element in reader.blocks if element.in_article]
-        or [line for line, element in reader.blocks if element.in_main]
-        or [line for line, _ in reader.blocks]
-    )
+    in_article = [element.in_article for _, element in reader.blocks]
+    inside = in_article if any(in_article) else [element.in_main for _, element in reader.blocks]
+    outside = Role.AROUND if any(inside) else Role.UNMARKED
+    return [
+        line if is_inside else Line(line.text, outside)
+        for (line, _), is_inside in zip(reader.blocks, inside)
+    ]

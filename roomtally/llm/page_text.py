@@ -4,7 +4,8 @@ Pages with similar paths share a template. So a page is paired with its neighbou
 its host's paths, their lines are aligned by longest common subsequence, and the shared ones go.
 Differencing alone would keep adverts and comments, which change from page to page, and would delete
 a sentence that two articles happen to share. Markup settles both where it speaks: what it marks as
-furniture is dropped beforehand, and the prose of an ``<article>`` is never deleted.
+furniture is dropped beforehand, and the prose of an ``<article>`` is never deleted. The lines around
+an article are aligned too, because they show the template to a neighbour that marks no article.
 
 Pages are parsed once and their lines are shuffled once, into ranges of URLs of about equal size,
 however large a host is. The first and last page of a range also visit the next range, so that no
@@ -12,8 +13,8 @@ pairing depends on where the ranges are cut.
 """
 
 from bisect import bisect_right
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import chain, islice, pairwise, tee
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import chain, groupby, islice, pairwise, repeat, tee
 from os.path import commonprefix
 from typing import Any
 
@@ -23,10 +24,10 @@ from pyspark.sql import functions as F
 
 from roomtally.llm.alignment import shared_lines
 from roomtally.llm.batches import PIECE_BYTES, map_texts
-from roomtally.llm.html_lines import content_lines
+from roomtally.llm.html_lines import Role, page_lines
 from roomtally.llm.urls import url_host, url_path
 
-_LINES = pa.list_(pa.struct({"text": pa.string(), "is_prose": pa.bool_()}))
+_LINES = pa.list_(pa.struct({"text": pa.string(), "role": pa.int8()}))
 _EXTRACTED = pa.schema(
     {
         "page_id": pa.int64(),
@@ -36,6 +37,7 @@ _EXTRACTED = pa.schema(
         "deleted_lines": pa.int64(),
     }
 )
+_ROW_BYTES = 32
 _SAMPLED_PER_RANGE = 32
 
 Page = Mapping[str, Any]
@@ -74,26 +76,37 @@ def _with_ranges(pages: DataFrame, count: int) -> DataFrame:
 def _difference(page: Page, neighbours: Sequence[Page | None], copy_share: float) -> dict[str, Any]:
     """Delete what the page shares with the nearer of its neighbours that is not a copy of it."""
     lines = [line["text"] for line in page["lines"]]
+    roles = [line["role"] for line in page["lines"]]
+    own = {at: len(line) for at, line in enumerate(lines) if roles[at] != Role.AROUND}
     candidates = [other for other in neighbours if other and other["host"] == page["host"] != ""]
     candidates.sort(key=lambda other: -len(commonprefix([page["place"], other["place"]])))
     partner_id, deleted = None, set()
     for other in candidates:
         shared = shared_lines(lines, [line["text"] for line in other["lines"]])
-        if sum(len(lines[at]) for at in shared) < copy_share * sum(map(len, lines)):
+        if sum(own.get(at, 0) for at in shared) < copy_share * sum(own.values()):
             partner_id = other["page_id"]
-            deleted = {at for at in shared if not page["lines"][at]["is_prose"]}
+            deleted = {at for at in shared if roles[at] == Role.UNMARKED}
             break
     return {
         "page_id": page["page_id"],
         "url": page["url"],
-        "text": "\n".join(line for at, line in enumerate(lines) if at not in deleted),
+        "text": "\n".join(lines[at] for at in own if at not in deleted),
         "partner_id": partner_id,
         "deleted_lines": len(deleted),
     }
 
 
+def _differences(rows: Iterable[Page], copy_share: float) -> Iterator[dict[str, Any]]:
+    """The result for each sorted row that is no guest; equal rows share their neighbours."""
+    pages = ({**page, "rows": sum(1 for _ in equal)} for page, equal in groupby(rows))
+    behind, here, ahead = tee(chain([None], pages, [None]), 3)
+    for before, page, after in zip(behind, islice(here, 1, None), islice(ahead, 2, None)):
+        if not page["is_guest"]:
+            yield from repeat(_difference(page, (before, after), copy_share), page["rows"])
+
+
 def _parse(pages: pa.Array) -> pa.Array:
-    return pa.array([content_lines(html) for html in pages.to_pylist()], _LINES)
+    return pa.array([page_lines(html) for html in pages.to_pylist()], _LINES)
 
 
 def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
@@ -103,20 +116,20 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
     the path; a tie goes to the one before. A neighbour that has ``copy_share`` of the page's text
     is a copy, which says nothing about the template, and is passed over. A page without partner,
     such as one without a URL, is judged by its markup alone. Null or empty ``html`` gives an empty
-    text. Repeated rows each get a row, ids may be null, and other columns are ignored.
+    text. Repeated rows each get the same row, ids may be null, and other columns are ignored.
     """
 
     def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
-        behind, here, ahead = tee(chain([None], rows, [None]), 3)
         done, size = [], 0
-        for before, page, after in zip(behind, islice(here, 1, None), islice(ahead, 2, None)):
-            if not page["is_guest"]:
-                done.append(_difference(page, (before, after), copy_share))
-                size += len(done[-1]["text"]) + len(page["place"])
-            if size >= PIECE_BYTES or (done and after is None):
+        for page in _differences(rows, copy_share):
+            done.append(page)
+            size += len(page["text"]) + len(page["url"] or "") + _ROW_BYTES
+            if size >= PIECE_BYTES:
                 yield pa.RecordBatch.from_pylist(done, _EXTRACTED)
                 done, size = [], 0
+        if done:
+            yield pa.RecordBatch.from_pylist(done, _EXTRACTED)
 
     page_id = F.col("page_id").cast("bigint")
     parsed = pages.select(
@@ -124,7 +137,7 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
         F.make_valid_utf8("url").alias("url"),
         url_host("url").alias("host"),
         F.concat_ws("#", url_host("url"), url_path("url"), page_id.cast("string")).alias("place"),
-        map_texts("html", _parse, "array<struct<text: string, is_prose: boolean>>").alias("lines"),
+        map_texts("html", _parse, "array<struct<text: string, role: tinyint>>").alias("lines"),
     )
     count = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     in_ranges = _with_ranges(parsed, count).repartitionById(count, "range")

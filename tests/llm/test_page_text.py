@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from roomtally.llm import queries
 from roomtally.llm.alignment import shared_lines
-from roomtally.llm.html_lines import content_lines
+from roomtally.llm.html_lines import Role, page_lines
 from roomtally.llm.page_text import extract_main_text
 from tests.llm.corpus import exchanges, prose, table, with_clashing_columns
 from tests.support import AS_IF_LARGE, bag, partition_sizes, read_table, rows, settings
@@ -47,7 +47,7 @@ def unmarked_page(template: object, *article: str) -> str:
     ids=range(16),
 )
 def test_markup_is_read_into_lines(page, lines):
-    assert [line.text for line in content_lines(page)] == lines
+    assert [line.text for line in page_lines(page) if line.role != Role.AROUND] == lines
 
 
 @given(*[st.lists(st.sampled_from("abcd"), max_size=14)] * 2)
@@ -121,5 +121,23 @@ def test_odd_pages(spark):
     }
 
 
+def test_the_lines_around_an_article_show_the_template_to_a_page_without_one(spark):
+    pages = [
+        (1, "http://mixed.test/1", unmarked_page("z", "<article><p>A marked story</article>")),
+        (2, "http://mixed.test/2", unmarked_page("z", "A story without any markup")),
+    ]
+    extracted = extract_main_text(table(spark, PAGES, pages))
+    assert sorted(rows(extracted.select("page_id", "text", "deleted_lines"))) == [
+        (1, "A marked story", 0),
+        (2, "A story without any markup", 3),
+    ]
+
+
+def test_repeated_rows_all_lose_their_template(spark):
+    pages = [(n, f"http://thrice.test/{n}", unmarked_page("z", prose(n, 20))) for n in range(30)]
+    extracted = extract_main_text(table(spark, PAGES, pages * 3))
+    assert bag(extracted.select("page_id", "text")) == {(n, prose(n, 20)): 3 for n in range(30)}
+
+
 def test_no_pages(spark):
     assert rows(extract_main_text(table(spark, PAGES, []))) == []
