@@ -3,6 +3,9 @@
 Each stage takes a session, the documents that the stage before kept, and the folder of input
 tables. Its result is stored in the shared working folder, so a lost executor never repeats an
 earlier stage. All stages return the columns of ``documents``; the last adds ``epoch``.
+
+In every stage, further columns pass through whatever their names, a text of any length is read
+whole, and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +22,48 @@ from roomtally.llm.tables import read_corpus_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop what is clearly in none of them."""
+    """Learn the languages from the labelled documents, and drop what is clearly in none of them.
+
+    Null and empty texts go, as do those without a letter and those that two languages tie for. Only
+    the text decides, so repeated rows stay or go together, and other columns may be null.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose SimHash fingerprints are linked, keep that with the smallest id."""
+    """Of documents whose SimHash fingerprints are linked, keep that with the smallest id.
+
+    A null id comes last, and of repeated rows or tied ids exactly one stays. Null and empty texts
+    form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has, and drop the documents that this empties."""
-    remains = remove_repeats(docs).where(~F.col("text").eqNullSafe(""))
+    """Cut out passages that an earlier document has, and drop the documents that this empties.
+
+    ``n_chars`` is counted anew. Null and empty texts stay as they are, and so do rows without an
+    id. Rows that share an id, repeated ones included, take nothing from each other.
+    """
+    remains = remove_repeats(docs, drop_emptied=True)
     return remains.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that give away an item of the benchmark."""
+    """Drop the documents that give away an item of the benchmark.
+
+    Only the text decides, so repeated rows stay or go together. Null and empty texts stay.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share of the words."""
+    """Repeat or leave out documents until each source has its share of the words.
+
+    Null is a source like any other, and repeated rows are separate documents. Null and empty texts
+    are left out. A seeded hash of the id, null or not, decides between documents of equal length.
+    ``epoch`` replaces any column of that name.
+    """
     return mix_sources(docs, repeating_weights(docs, SOURCE_WEIGHTS))
 
 

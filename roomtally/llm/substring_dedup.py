@@ -138,7 +138,15 @@ def find_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
     return cut.select("document.doc_id", "text", removed.alias("removed_words"), "spans")
 
 
-def remove_repeats(docs: DataFrame, rule: RepeatRule = RepeatRule()) -> DataFrame:
-    """All rows and columns of ``docs``, with the ``text`` that :func:`find_repeats` leaves."""
+def remove_repeats(
+    docs: DataFrame, rule: RepeatRule = RepeatRule(), *, drop_emptied: bool = False
+) -> DataFrame:
+    """All rows and columns of ``docs``, with the ``text`` that :func:`find_repeats` leaves.
+
+    With ``drop_emptied``, a row goes if its text was all repeats; one that came in empty stays.
+    """
+    cut = _cut(docs, rule)
+    if drop_emptied:
+        cut = cut.where(F.col("spans").isNull() | (F.col("text") != ""))
     changed = F.col("document").withField("text", F.col("text")).alias("document")
-    return _cut(docs, rule).select(changed).select("document.*")
+    return cut.select(changed).select("document.*")

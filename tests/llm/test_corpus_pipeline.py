@@ -2,11 +2,13 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from roomtally.llm.shuffles import settle
 from roomtally.llm.tables import CORPUS_TABLES, read_corpus_table
-from tests.llm.corpus import ODD_TEXTS, table, with_clashing_columns, words_of
-from tests.support import read_table, rows
+from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing_columns, words_of
+from tests.support import bag, read_table, rows
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_tables):
@@ -45,6 +47,40 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_tables):
     assert abs(after - before) < 0.1 * before and {doc["epoch"] for doc in kept[4]} <= {1, 2, 3}
 
 
+@pytest.mark.parametrize(
+    "stage, copies",
+    [
+        (corpus_pipeline.keep_known_languages, [0, 0, 0, 2, 1, 1]),
+        (corpus_pipeline.keep_one_of_each_group, [0, 1, 0, 1, 1, 1]),
+        (corpus_pipeline.cut_repeated_passages, [1, 1, 1, 2, 1, 1]),
+        (corpus_pipeline.drop_benchmark_leaks, [1, 1, 1, 2, 1, 1]),
+        (corpus_pipeline.mix_to_weights, [0, 0, 0, 6, 3, 1]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, sample_tables, stage, copies):
+    odd = [
+        (None, None, None, None),
+        (1, None, "en", "a"),
+        (2, "", "en", "a"),
+        (3, prose("twice", 80), "en", "a"),
+        (None, prose("nameless", 80), None, None),
+        (4, prose("long", 50_000), "en", "b"),
+    ]
+    odd = [(*doc, None if doc[1] is None else len(doc[1])) for doc in odd]
+    docs = table(spark, CORPUS_TABLES["documents"], [*odd, odd[3]])
+    result = stage(spark, with_clashing_columns(docs), sample_tables)
+    assert result.drop("epoch").columns == with_clashing_columns(docs).columns
+    kept = bag(result.select(docs.columns))
+    assert [kept[doc] for doc in odd] == copies and kept.total() == sum(copies)
+
+
+def test_a_document_that_is_all_repeats_goes(spark, sample_tables):
+    passage = prose("passage", 60)
+    docs = table(spark, CORPUS_TABLES["documents"], [(1, f"Title\n{passage}"), (2, passage)])
+    kept = corpus_pipeline.cut_repeated_passages(spark, docs, sample_tables)
+    assert rows(kept.select("doc_id", "n_chars")) == [(1, len(passage) + 6)]
+
+
 def test_empty_tables(spark, tmp_path):
     for name in ("documents", "benchmark"):
         table(spark, CORPUS_TABLES[name], []).write.parquet(f"{tmp_path}/{name}.parquet")
