@@ -16,14 +16,32 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomtally.llm.shuffles import LINKS, settle, spanning_links, with_facts, with_other_owners
+from roomtally.llm.shuffles import (
+    LINKS,
+    settle,
+    spanning_links,
+    split_by_ids,
+    with_facts,
+    with_other_owners,
+)
 from roomtally.operators.skew import with_group_aggregates
 
+_COPIES = "unit bigint, doc_id bigint"
 
-def _against_pivots(sets: DataFrame, similarity: float) -> DataFrame:
-    """Each ``unit`` and ``pivot`` that share ``buckets``, and whether the unit ``is_stray``."""
+
+def _sets_among(sets: DataFrame, stored: DataFrame) -> DataFrame:
+    """The sets whose ``unit`` may occur in a ``stored`` column, found without a shuffle."""
+    keyed = sets.select(F.col("unit").alias("doc_id"), "size", "shingles")
+    return split_by_ids(keyed, stored.toDF("doc_id"))[0].withColumnRenamed("doc_id", "unit")
+
+
+def _against_pivots(sets: DataFrame, similarity: float, *precedence: str) -> DataFrame:
+    """Each ``unit`` and ``pivot`` that share ``buckets``, and whether the unit ``is_stray``.
+
+    A bucket's pivot is among its least members by the columns of ``precedence``.
+    """
     # The set that collides in the most bands is likely to lie in the middle of its group.
-    merit = F.struct(-F.size("bands"), "size", "unit").alias("merit")
+    merit = F.struct(*precedence, -F.size("bands"), "size", "unit").alias("merit")
     members = with_group_aggregates(
         sets.select("unit", "size", merit, F.explode("bands").alias("band")),
         "band",
@@ -34,17 +52,18 @@ def _against_pivots(sets: DataFrame, similarity: float) -> DataFrame:
     )
     undecided = F.when(F.col("members") > 2, F.struct("band", "least_size"))
     pairs = members.where(F.col("unit") != F.col("pivot")).groupBy("unit", "pivot")
-    pairs = pairs.agg(F.collect_list(undecided).alias("buckets"))
-    pivots = sets.select(F.col("unit").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    pairs = with_facts(pairs, pivots, "pivot", "unit").join(sets, "unit")
+    pairs = settle(pairs.agg(F.collect_list(undecided).alias("buckets")), "pivot-pairs")
+    own, pivots = (_sets_among(sets, pairs.select(side)) for side in ("unit", "pivot"))
+    pivots = pivots.select(F.col("unit").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+    pairs = with_facts(pairs, pivots, "pivot", "unit").join(own, "unit")
     shared = F.size(F.array_intersect("shingles", "pivot_shingles"))
     is_stray = shared / (F.col("size") + F.size("pivot_shingles") - shared) < similarity
     return pairs.select("unit", "pivot", "buckets", is_stray.alias("is_stray"))
 
 
-def _compare_tiles(
-    batches: Iterator[pa.RecordBatch], similarity: float
-) -> Iterator[pa.RecordBatch]:
+def _similar_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[np.ndarray]:
+    """Per pair of tiles, the units and the owners of similar sets, with a row for either side."""
+
     def incidence(tile: pa.StructArray, shingles: pd.Index) -> np.ndarray:
         lists = tile.field("shared")
         matrix = np.zeros((len(tile), len(shingles) + 1), np.float32)
@@ -60,16 +79,37 @@ def _compare_tiles(
             shared = (incidence(a, common) @ incidence(b, common).T).astype(np.int64)
             union = np.add.outer(a.field("size").to_numpy(), b.field("size").to_numpy()) - shared
             in_a, in_b = np.nonzero(shared / union >= similarity)
-            yield spanning_links(a.field("unit").to_numpy()[in_a], b.field("unit").to_numpy()[in_b])
+            yield np.array(
+                [
+                    [a.field(name).to_numpy()[in_a], b.field(name).to_numpy()[in_b]]
+                    for name in ("unit", "owner")
+                ]
+            )
+
+
+def _links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    for units, _ in _similar_pairs(batches, similarity):
+        yield spanning_links(*units)
+
 
+def _later_sets(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
+    for units, owners in _similar_pairs(batches, similarity):
+        is_later = owners > owners[::-1]
+        later, places = np.unique(units[is_later], return_index=True)
+        yield pa.record_batch({"unit": later, "doc_id": owners[is_later][places]})
 
-def _links_of_strays(
-    sets: DataFrame, members: DataFrame, similarity: float, tile_shingles: int
+
+def _tiles_of_strays(
+    sets: DataFrame, members: DataFrame, owner: str, similarity: float, tile_shingles: int
 ) -> DataFrame:
+    """The tiles of ``strays`` and ``members`` in which sets that differ in ``owner`` may match."""
     involved = sets.join(members, "unit", "left_semi").sortWithinPartitions("unit")
-    shingles = involved.select("unit", "size", F.explode("shingles").alias("shingle"))
-    shared = with_other_owners(shingles, "shingle", "unit").where("has_other")
-    shared = shared.groupBy("unit", "size").agg(F.collect_list("shingle").alias("shared"))
+    shingles = involved.select(
+        *sorted({"unit", "size", owner}), F.explode("shingles").alias("shingle")
+    )
+    shared = with_other_owners(shingles, "shingle", owner).where("has_other")
+    shared = shared.groupBy("unit", "size", F.col(owner).alias("owner"))
+    shared = shared.agg(F.collect_list("shingle").alias("shared"))
     # At best, a partner has every shingle that the set shares at all, and as few others as can be.
     most_shared = F.size("shared")
     least_union = F.col("size") + F.greatest(F.col("least_size") - most_shared, F.lit(0))
@@ -85,7 +125,7 @@ def _links_of_strays(
     tiles = (
         buckets.where("has_strays")
         .groupBy("band", "tiles", "is_stray", F.pmod("unit", "tiles").alias("tile"))
-        .agg(F.collect_list(F.struct("unit", "size", "shared")).alias("members"))
+        .agg(F.collect_list(F.struct("unit", "owner", "size", "shared")).alias("members"))
     )
     tiles = settle(tiles, "bucket-tiles")
     strays = tiles.where("is_stray").select(
@@ -97,8 +137,7 @@ def _links_of_strays(
     tile_pairs = strays.join(tiles, ["band", "tile"]).where(
         ~F.col("is_stray") | (F.col("own_tile") <= F.col("tile"))
     )
-    compare = partial(_compare_tiles, similarity=similarity)
-    return tile_pairs.select("strays", "members").mapInArrow(compare, LINKS)
+    return tile_pairs.select("strays", "members")
 
 
 def link_similar_sets(
@@ -113,5 +152,33 @@ def link_similar_sets(
     undecided = compared.where(F.size("buckets") > 0).drop("pivot")
     if undecided.where("is_stray").isEmpty():
         return links
-    further = _links_of_strays(sets, undecided, similarity, tile_shingles)
+    tiles = _tiles_of_strays(sets, undecided, "unit", similarity, tile_shingles)
+    further = tiles.mapInArrow(partial(_links, similarity=similarity), LINKS)
     return links.union(settle(further, "links"))
+
+
+def similar_to_earlier(
+    sets: DataFrame, similarity: float, tile_shingles: int = 1 << 13
+) -> DataFrame:
+    """The ``unit`` and ``doc_id`` of each set that is similar to one with a smaller ``doc_id``.
+
+    Sets are as for :func:`link_similar_sets`, but a chain of similar ones proves nothing here.
+    """
+    owners = sets.select("unit", "doc_id")
+    compared = _against_pivots(sets, similarity, "doc_id").join(owners, "unit")
+    compared = settle(compared, "pivot-matches")
+    compared = with_facts(compared, owners.toDF("pivot", "earliest"), "pivot", "unit")
+    is_later = F.col("doc_id") > F.col("earliest")
+    copies = compared.where(is_later & ~F.col("is_stray")).select("unit", "doc_id").distinct()
+    copies = settle(copies, "copies")
+
+    # A set that has matched one pivot seeks no further, but may still be what another one matches.
+    members = compared.join(copies.select("unit", F.lit(True).alias("is_copy")), "unit", "left")
+    is_stray = (is_later & F.col("is_copy").isNull()).alias("is_stray")
+    members = members.where(F.size("buckets") > 0).select("unit", "buckets", is_stray)
+    members = settle(members, "bucket-members")
+    if members.where("is_stray").isEmpty():
+        return copies
+    tiles = _tiles_of_strays(sets, members, "doc_id", similarity, tile_shingles)
+    further = tiles.mapInArrow(partial(_later_sets, similarity=similarity), _COPIES)
+    return copies.union(further).distinct()

@@ -1,8 +1,11 @@
 """The units in which documents are compared for repeated passages, and cutting passages out.
 
-A stretch is any ``min_words`` consecutive words of a text. A paragraph is a line that holds a
-stretch. A seam is the text covered by a run of stretches that cross line breaks, so that every
-stretch lies in exactly one unit, paragraph or seam.
+Three kinds of unit are compared whole. A paragraph is a line. A block is all the consecutive lines
+that are each shorter than ``min_words``. A window runs from any line of a block over the fewest
+lines that hold ``min_words``, so a passage has the same windows whatever lines surround it.
+
+A stretch is any ``min_words`` consecutive words of a text. A seam is the text covered by a run of
+stretches that cross line breaks, so that every stretch belongs to exactly one paragraph or seam.
 """
 
 from collections.abc import Iterator
@@ -18,25 +21,33 @@ from roomtally.llm.minhash import band_keys, sliding_band_keys, tune_bands
 from roomtally.llm.words import Words
 
 UNITS = """doc_id bigint, digest bigint, first_word bigint, end_word bigint, unit bigint,
-    bands array<bigint>, stretch_bands array<bigint>"""
-EVIDENCE = """doc_id bigint, unit bigint, bands array<bigint>, size bigint, shingles array<bigint>,
-    stretches array<struct<at: int, stretch: bigint>>"""
+    is_window boolean, bands array<bigint>, stretch_bands array<bigint>"""
+EVIDENCE = """doc_id bigint, unit bigint, is_window boolean, bands array<bigint>, size bigint,
+    shingles array<bigint>, stretches array<struct<at: int, stretch: bigint>>"""
 SPANS = "array<struct<first_word: bigint, end_word: bigint>>"
 
+_SEAM, _PARAGRAPH, _BLOCK, _WINDOW = range(4)
+
 
 @dataclass(frozen=True)
 class RepeatRule:
     """What counts as a repeat.
 
-    Nothing shorter than ``min_words`` does. Paragraphs repeat each other if the Jaccard similarity
-    of their shingles of ``shingle_words`` reaches ``similarity``. The bands find a pair at just
-    that similarity with the probability ``recall``, and closer pairs more surely.
+    Any ``min_words`` words in a row do if they recur word for word. Paragraphs, blocks and windows
+    do if the Jaccard similarity of their shingles of ``shingle_words`` reaches ``similarity``. The
+    bands find a pair at just that similarity with the probability ``recall``, and closer pairs more
+    surely.
+
+    A paragraph or block of fewer than ``paragraph_words`` is a phrase, and goes only as a part of
+    something longer. The default is the least length at which a word can be replaced without
+    falling below the default similarity.
     """
 
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
     recall: float = 0.995
+    paragraph_words: int = 13
 
     def __post_init__(self) -> None:
         if not 1 <= self.shingle_words < self.min_words:
@@ -45,19 +56,35 @@ class RepeatRule:
             raise ValueError("Similarity and recall lie between 0 and 1")
 
 
-def _units(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The first word and the end of every unit, paragraphs first, and the number of paragraphs."""
+def _units(words: Words, rule: RepeatRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word, the end and the kind of every unit, in the order of the text."""
+    min_words = rule.min_words
+    floor = np.clip(rule.paragraph_words, rule.shingle_words, min_words)
     breaks = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
     lines = np.union1d(breaks, words.bounds)
-    is_long = np.diff(lines) >= min_words
+    starts, ends, sizes = lines[:-1], lines[1:], np.diff(lines)
+    is_paragraph, is_long = sizes >= floor, sizes >= min_words
+
+    borders = np.union1d(words.bounds, np.append(starts[is_long], ends[is_long]))
+    is_block = (np.diff(np.searchsorted(lines, borders)) > 1) & (np.diff(borders) >= floor)
+    words_left = borders[np.searchsorted(borders, starts, side="right")] - starts
+    windows = starts[~is_long & (words_left >= min_words)]
+
     stretch_ends = np.arange(len(words)) + min_words
-    crosses = (stretch_ends > np.repeat(lines[1:], np.diff(lines))) & (
+    crosses = (stretch_ends > np.repeat(ends, sizes)) & (
         stretch_ends <= np.repeat(words.bounds[1:], words.counts)
     )
     seams = np.flatnonzero(np.diff(crosses, prepend=False))
-    first = np.concatenate([lines[:-1][is_long], seams[::2]])
-    end = np.concatenate([lines[1:][is_long], seams[1::2] + min_words - 1])
-    return first, end, np.count_nonzero(is_long)
+    spans = {
+        _SEAM: (seams[::2], seams[1::2] + min_words - 1),
+        _PARAGRAPH: (starts[is_paragraph], ends[is_paragraph]),
+        _BLOCK: (borders[:-1][is_block], borders[1:][is_block]),
+        _WINDOW: (windows, lines[np.searchsorted(lines, windows + min_words)]),
+    }
+    first, end = map(np.concatenate, zip(*spans.values()))
+    kind = np.repeat(np.array(list(spans), np.uint8), [len(own) for own, _ in spans.values()])
+    order = np.argsort(first, kind="stable")
+    return first[order], end[order], kind[order]
 
 
 def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
@@ -70,21 +97,23 @@ def sign_units(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[
     """Cut documents into ``UNITS``; ``unit`` hashes the words, and seams have no ``bands``."""
     bands, rows = tune_bands(rule.similarity, rule.recall)
     for docs, words in _in_pieces(batches):
-        first, end, paragraphs = _units(words, rule.min_words)
+        first, end, kind = _units(words, rule)
         if not len(first):
             continue
-        is_paragraph, doc = np.arange(len(first)) < paragraphs, words.text_of(first)
-        unit = xxh64(words.hashes.view(np.uint8), 8 * first, 8 * end) + is_paragraph
-        shingles = gram_hashes(words.hashes, rule.shingle_words)
+        is_whole, doc = kind != _SEAM, words.text_of(first)
+        unit = xxh64(words.hashes.view(np.uint8), 8 * first, 8 * end) + kind
 
-        sizes = (end - first - rule.shingle_words + 1)[is_paragraph]
-        own = shingles[ranges(first[is_paragraph], sizes)]
-        whole = band_keys(own, offsets_of(sizes)[:-1], bands, rows)
+        # Units overlap, so they are signed in place, and the keys of the gaps between are dropped.
+        shingles = np.append(gram_hashes(words.hashes, rule.shingle_words), np.uint64(0))
+        edges = np.column_stack([first, end - rule.shingle_words + 1])[is_whole]
+        whole = band_keys(shingles, edges.ravel(), bands, rows)[::2]
 
-        stretches = end - first - rule.min_words + 1
+        has_stretches = np.isin(kind, (_SEAM, _PARAGRAPH)) & (end - first >= rule.min_words)
+        stretches = (end - first - rule.min_words + 1) * has_stretches
         sliding = sliding_band_keys(words.hashes, rule.min_words)[ranges(first, stretches)]
-        starts, is_new = offsets_of(stretches)[:-1], sliding != np.roll(sliding, 1)
-        is_new[starts] = True
+        offsets, is_new = offsets_of(stretches), sliding != np.roll(sliding, 1)
+        is_new[offsets[:-1][has_stretches]] = True
+        new = np.flatnonzero(is_new)
         yield pa.record_batch(
             {
                 "doc_id": docs["doc_id"].take(doc),
@@ -92,9 +121,10 @@ def sign_units(batches: Iterator[pa.RecordBatch], rule: RepeatRule) -> Iterator[
                 "first_word": first - words.bounds[doc],
                 "end_word": end - words.bounds[doc],
                 "unit": unit.view(np.int64),
-                "bands": list_array(whole.ravel().view(np.int64), bands * is_paragraph),
+                "is_window": kind == _WINDOW,
+                "bands": list_array(whole.ravel().view(np.int64), bands * is_whole),
                 "stretch_bands": list_array(
-                    sliding[is_new].view(np.int64), np.add.reduceat(is_new, starts, dtype=np.int64)
+                    sliding[new].view(np.int64), np.diff(np.searchsorted(new, offsets))
                 ),
             }
         )
@@ -121,7 +151,8 @@ def gather_evidence(
         sets = [pc.unique(shingles[start : start + size]) for start, size in zip(first, sizes)]
         sizes = np.array(list(map(len, sets)))
 
-        counts = end - first - rule.min_words + 1
+        has_stretches = pc.list_value_length(suspects.field("stretch_bands")).to_numpy() > 0
+        counts = (end - first - rule.min_words + 1) * has_stretches
         starts, owners = ranges(first, counts), np.repeat(np.arange(len(first)), counts)
         bands = sliding_band_keys(words.hashes, rule.min_words)[starts].view(np.int64)
         collided = np.flatnonzero(pc.is_in(bands, suspects.field("stretch_bands").flatten()))
@@ -134,6 +165,7 @@ def gather_evidence(
             {
                 "doc_id": docs["doc_id"].take(doc),
                 "unit": suspects.field("unit"),
+                "is_window": suspects.field("is_window"),
                 "bands": suspects.field("bands"),
                 "size": sizes,
                 "shingles": list_array(pa.concat_arrays(sets), sizes),

@@ -5,6 +5,10 @@
 3. Exact Jaccard similarity links them, and of each connected component only the paragraphs of the
    document with the smallest id stay.
 
+Short lines are also joined into blocks, which take part like paragraphs, and into overlapping
+windows. Components of windows would creep along a text into words that nobody else has, so a window
+goes only if it is itself similar to one of an earlier document.
+
 A passage pasted into the middle of a line leaves that line unlike any other. So besides the bands
 of the whole paragraph, each stretch of ``min_words`` words has a band. Units that collide there are
 verified stretch by stretch, and lose those that an earlier document has word for word.
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from roomtally.llm import paragraphs
 from roomtally.llm.batches import keep_batches_small, whole_text
-from roomtally.llm.jaccard import link_similar_sets
+from roomtally.llm.jaccard import link_similar_sets, similar_to_earlier
 from roomtally.llm.paragraphs import RepeatRule
 from roomtally.llm.shuffles import settle, split_by_ids, with_other_owners
 from roomtally.operators.components import connected_components
@@ -33,8 +37,11 @@ def _digest() -> Column:
     return F.xxhash64("text").alias("digest")
 
 
-def _collisions(units: DataFrame) -> DataFrame:
-    """Each ``unit`` that collides with another, in these ``bands`` and ``stretch_bands``."""
+def _collisions(units: DataFrame, whole_owner: str) -> DataFrame:
+    """Each ``unit`` that collides with another, in these ``bands`` and ``stretch_bands``.
+
+    Whole units collide only with those that differ from them in the column ``whole_owner``.
+    """
     distinct = units.groupBy("unit").agg(
         F.min("doc_id").alias("doc_id"),
         F.any_value(F.size("bands")).alias("whole_bands"),
@@ -43,7 +50,7 @@ def _collisions(units: DataFrame) -> DataFrame:
     distinct = distinct.sortWithinPartitions("unit")
     is_whole = F.col("place") < F.col("whole_bands")
     # Neighbouring units of a text overlap, so a stretch counts only against other documents.
-    owner = F.when(is_whole, F.col("unit")).otherwise(F.col("doc_id")).alias("owner")
+    owner = F.when(is_whole, F.col(whole_owner)).otherwise(F.col("doc_id")).alias("owner")
     keys = distinct.select("*", F.posexplode("bands").alias("place", "band")).select(
         "unit", "band", owner, is_whole.alias("is_whole")
     )
@@ -56,9 +63,13 @@ def _collisions(units: DataFrame) -> DataFrame:
 
 def _evidence(texts: DataFrame, units: DataFrame, rule: RepeatRule) -> DataFrame:
     """The words of each colliding unit, from the earliest document that has it."""
-    earliest = F.min(F.struct(*_ROW, "first_word", "end_word")).alias("earliest")
-    suspects = units.groupBy("unit").agg(earliest).join(_collisions(units), "unit")
-    suspect = F.struct("unit", "earliest.first_word", "earliest.end_word", "bands", "stretch_bands")
+    earliest = F.min(F.struct(*_ROW, "first_word", "end_word", "is_window")).alias("earliest")
+    # Windows meet only each other, so their keys need not be on disk together with the others.
+    windows = settle(_collisions(units.where("is_window"), "doc_id"), "collisions")
+    others = settle(_collisions(units.where(~F.col("is_window")), "unit"), "collisions")
+    suspects = units.groupBy("unit").agg(earliest).join(others.union(windows), "unit")
+    place = ("earliest.first_word", "earliest.end_word", "earliest.is_window")
+    suspect = F.struct("unit", *place, "bands", "stretch_bands")
     wanted = suspects.groupBy("earliest.doc_id", "earliest.digest").agg(
         F.collect_list(suspect).alias("suspects")
     )
@@ -69,7 +80,8 @@ def _evidence(texts: DataFrame, units: DataFrame, rule: RepeatRule) -> DataFrame
 
 
 def _verdicts(evidence: DataFrame, rule: RepeatRule) -> DataFrame:
-    """Per suspect: the ``keeper`` of its cluster, and the starts of its ``copied`` stretches."""
+    """Per suspect: whether it ``is_near_copy``, and the starts of its ``copied`` stretches."""
+    windows, evidence = evidence.where("is_window"), evidence.where(~F.col("is_window"))
     links = link_similar_sets(evidence.where(F.col("size") > 0), rule.similarity)
     components = connected_components(links, "a", "b").withColumnRenamed("node", "unit")
     clustered = evidence.join(components, "unit", "left").select(
@@ -80,7 +92,10 @@ def _verdicts(evidence: DataFrame, rule: RepeatRule) -> DataFrame:
     stretches = evidence.select("unit", "doc_id", F.inline("stretches"))
     copied = with_other_owners(stretches, "stretch", "doc_id").where("has_earlier")
     copied = copied.groupBy("unit").agg(F.collect_list("at").alias("copied"))
-    return keepers.select("unit", "doc_id", "keeper").join(copied, "unit", "left")
+    is_near_copy = (F.col("doc_id") > F.col("keeper")).alias("is_near_copy")
+    verdicts = keepers.select("unit", "doc_id", is_near_copy).join(copied, "unit", "left")
+    echoes = similar_to_earlier(windows, rule.similarity).withColumn("is_near_copy", F.lit(True))
+    return verdicts.unionByName(echoes, allowMissingColumns=True)
 
 
 def _repeated_spans(docs: DataFrame, rule: RepeatRule) -> DataFrame:
@@ -94,14 +109,14 @@ def _repeated_spans(docs: DataFrame, rule: RepeatRule) -> DataFrame:
     evidence = settle(_evidence(texts, units, rule), "evidence")
     verdicts = settle(_verdicts(evidence, rule), "verdicts")
 
-    places = with_other_owners(units.drop("bands", "stretch_bands"), "unit", "doc_id")
+    places = with_other_owners(units.drop("is_window", "bands", "stretch_bands"), "unit", "doc_id")
     judged = places.join(verdicts, ["unit", "doc_id"], "left")
 
     def stretch(at: Column) -> Column:
         first = F.col("first_word") + at
         return F.struct(first.alias("first_word"), (first + rule.min_words).alias("end_word"))
 
-    is_copy = F.col("has_earlier") | (F.col("doc_id") > F.col("keeper"))
+    is_copy = F.col("has_earlier") | F.col("is_near_copy")
     spans = F.when(is_copy, F.array(F.struct("first_word", "end_word")))
     spans = spans.otherwise(F.transform("copied", stretch))
     merge = F.arrow_udf(paragraphs.merge_spans, paragraphs.SPANS)

@@ -2,13 +2,13 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import accumulate, combinations, groupby, pairwise
 
 import numpy as np
 import pytest
 
 from roomtally.llm import queries
-from roomtally.llm.jaccard import link_similar_sets
+from roomtally.llm.jaccard import link_similar_sets, similar_to_earlier
 from roomtally.llm.minhash import band_keys, tune_bands
 from roomtally.llm.substring_dedup import find_repeats, remove_repeats
 from tests.llm.corpus import (
@@ -33,21 +33,37 @@ def similar_pairs(sets: dict) -> list[tuple]:
     return [(a, b) for a, b in pairs if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= 0.8]
 
 
+def shingles_of(words: list[str]) -> set[tuple]:
+    return set(zip(*(words[n:] for n in range(5))))
+
+
+def wrapped(text: str, *sizes: int) -> str:
+    lines = pairwise(accumulate(sizes, initial=0))
+    return "\n".join(" ".join(text.split()[start:end]) for start, end in lines)
+
+
 def brute_force(docs: dict[int, str]) -> dict[int, set[int]]:
     """The places of the words to remove from each document."""
-    removed, first_holder, paragraphs = {doc: set() for doc in docs}, {}, {}
+    removed, first_holder, paragraphs, windows = {doc: set() for doc in docs}, {}, {}, {}
     for doc, text in sorted(docs.items()):
-        words, start = words_of(text), 0
+        words = words_of(text)
         for at in range(len(words) - 49):
             if first_holder.setdefault(" ".join(words[at : at + 50]), doc) < doc:
                 removed[doc].update(range(at, at + 50))
-        for line in map(words_of, text.split("\n")):
-            if len(line) >= 50:
-                paragraphs[doc, start, len(line)] = set(zip(*(line[n:] for n in range(5))))
-            start += len(line)
-    for (doc, start, size), first in components(paragraphs, similar_pairs(paragraphs)).items():
-        if first[0] < doc:
-            removed[doc].update(range(start, start + size))
+        lines = pairwise(accumulate(map(len, map(words_of, text.split("\n"))), initial=0))
+        for are_short, run in groupby(lines, lambda line: line[1] - line[0] < 50):
+            run = list(run)
+            for start, end in run + [(run[0][0], run[-1][1])] * are_short:
+                if end - start >= 13:
+                    paragraphs[doc, start, end] = shingles_of(words[start:end])
+            for start, _ in run * are_short:
+                if ends := [end for _, end in run if end >= start + 50]:
+                    windows[doc, start, ends[0]] = shingles_of(words[start : ends[0]])
+    sources = list(components(paragraphs, similar_pairs(paragraphs)).items())
+    sources += [(max(pair), min(pair)) for pair in similar_pairs(windows)]
+    for (doc, start, end), source in sources:
+        if source[0] < doc:
+            removed[doc].update(range(start, end))
     return removed
 
 
@@ -98,12 +114,61 @@ def test_passages_are_found_inside_lines_across_lines_and_with_edits(spark):
         edited(paragraph, 39, 80),
         edited(paragraph, 39, 80, 10, 110),
         edited(paragraph, *range(0, 120, 20), mark="far"),
+        f"{prose('intro', 20)}\n{rewrapped}\n{prose('outro', 20)}",
+        f"{prose('left', 20)} {short} {prose('right', 20)}",
     ]
     docs = dict(enumerate(texts))
-    assert [len(places) for places in brute_force(docs).values()] == [0, *[50] * 39, 0, 120, 120, 0]
+    # The block from Intro to Outro is a near copy of the first two lines, and so links them.
+    expected = [0, 58 + 49, *[50 + 49] * 37, 52, 0, 120, 120, 0, 50, 0]
+    assert [len(places) for places in brute_force(docs).values()] == expected
     check(docs, find_repeats(documents(spark, docs.items())))
 
 
+def test_edited_passages_of_short_lines_go_without_a_shared_stretch(spark):
+    article, verse, note = prose("article", 96), prose("verse", 160), prose("note", 20)
+    sentence, phrase = prose("sentence", 13), prose("phrase", 12)
+
+    def among_other_lines(seed: int, passage: str) -> str:
+        before, after = (wrapped(prose((seed, side), 70), *[7] * 10) for side in "ab")
+        return f"{before}\n{prose(seed, seed)}\n{passage}\n{after}"
+
+    cases = [
+        (wrapped(article, 25, 48, 2, 21), 0),
+        (wrapped(edited(article, 25, 48), 25, 48, 2, 21), 96),
+        (edited(article, 47, mark="unwrapped"), 96),
+        (among_other_lines(1, wrapped(verse, *[8] * 20)), 0),
+        # The only window over the first line has two edits, and a similarity of 0.79.
+        (among_other_lines(4, wrapped(edited(verse, 0, 45, 90, 135), *[8] * 20)), 152),
+        (among_other_lines(5, f"{note}\n{prose('a', 9)}\n{sentence}\n{phrase}"), 0),
+        (among_other_lines(6, edited(note, 19)), 20),
+        (among_other_lines(7, sentence), 13),
+        (among_other_lines(8, phrase), 0),
+    ]
+    docs = {doc: text for doc, (text, _) in enumerate(cases)}
+    assert [len(places) for places in brute_force(docs).values()] == [n for _, n in cases]
+    check(docs, find_repeats(documents(spark, docs.items())))
+
+
+def test_overlapping_windows_do_not_take_the_new_lines_after_a_repeat(spark):
+    old, new = prose("old", 60), prose("new", 200)
+    texts = [old, f"{old} {new}", edited(f"{old} {new}", *range(0, 260, 60))]
+    docs = enumerate(wrapped(text, *[2] * 130) for text in texts)
+    left = dict(rows(find_repeats(documents(spark, docs))["doc_id", "text"]))
+    assert words_of(left[0]) == words_of(old) and left[2] == ""
+    assert words_of(left[1])[-196:] == words_of(new)[-196:] and len(words_of(left[1])) <= 200
+
+
+def test_a_crowded_bucket_yields_exactly_the_sets_like_an_earlier_one(spark):
+    draw = random.Random(7)
+    sets = {unit: set(range(at := draw.randrange(600), at + 40)) for unit in range(250)}
+    docs = {unit: draw.randrange(12) for unit in sets}
+    records = [(unit, docs[unit], sorted(own), len(own), [7]) for unit, own in sets.items()]
+    schema = "unit bigint, doc_id bigint, shingles array<bigint>, size bigint, bands array<bigint>"
+    found = similar_to_earlier(table(spark, schema, records), 0.8, tile_shingles=500)
+    later = {max(a, b, key=docs.get) for a, b in similar_pairs(sets) if docs[a] != docs[b]}
+    assert sorted(rows(found)) == [(unit, docs[unit]) for unit in sorted(later)] != []
+
+
 def test_odd_rows_keep_their_columns_and_their_line_breaks(spark):
     one, other, long_text = prose("one", 60), prose("other", 60), prose("long", 100_000)
     tail, end = prose("tail", 30), prose("end", 30)
