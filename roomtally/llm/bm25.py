@@ -66,6 +66,12 @@ class Bm25Index:
         """The number of each word's posting list, or -1 if it has none."""
         return self._words.get_indexer(words)
 
+    def score(self, terms: np.ndarray, entry: int) -> float:
+        """The score of one entry for a query of these terms, however low it is."""
+        keys = np.unique(terms[terms >= 0]) << 32 | entry
+        postings = np.searchsorted(self._keys, keys)
+        return float(self._impact[postings[self._keys[postings] == keys]].sum())
+
     def search(
         self, queries: np.ndarray, terms: np.ndarray, threshold: float
     ) -> list[tuple[int, int, float]]:

@@ -3,7 +3,8 @@
 The items are indexed with BM25 in parts of at most ``STRIDE`` words. Every document is cut into
 passages of twice that length that overlap by half, so each part of a leaked item lies whole in some
 passage. Every passage is a query, every item above the threshold is retrieved, and an exact
-comparison of word n-grams with its question and its answer decides. Documents are never shuffled.
+comparison of word n-grams with its question and its answer decides. A second index holds every long
+run of an item's words, which gives it away whatever share it is. Documents are never shuffled.
 """
 
 import math
@@ -13,6 +14,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -39,18 +41,28 @@ class LeakRule:
     the document has around those passages. The item has leaked if ``min_overlap`` of its question,
     or of question and answer together, is found, and that is ``min_words`` words or all it has.
     Items of fewer than ``gram_words`` words prove nothing, and are ignored.
+
+    Whatever the score and the shares, an item has also leaked if the document has ``run_words``
+    consecutive words of it, from its question, its answer or across the two.
     """
 
     min_bm25: float = 0.4
     gram_words: int = 5
     min_overlap: float = 0.5
     min_words: int = 8
+    run_words: int = 13
 
 
 def _words(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), NOT_SPACE_OR_PUNCTUATION)
 
 
+def _runs(words: Words, run_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first word and the hash of every run of ``run_words`` that lies within one text."""
+    starts = ranges(words.bounds[:-1], np.maximum(words.counts - run_words + 1, 0))
+    return starts, gram_hashes(words.hashes, run_words)[starts]
+
+
 class _ItemIndex:
     """One shard of a benchmark, ready to be searched."""
 
@@ -70,6 +82,15 @@ class _ItemIndex:
         indexed = words.hashes[words.bounds[item] + place]
         self._index = Bm25Index(part, indexed) if len(part) else None
 
+        part_of_word = np.full(len(words), -1)
+        part_of_word[words.bounds[item] + place] = part
+        starts, runs = _runs(words, rule.run_words)
+        held = pd.DataFrame({"run": runs, "part": part_of_word[starts]})
+        held = held[held["part"] >= 0].drop_duplicates().sort_values("run")
+        runs, holders = np.unique(held["run"], return_counts=True)
+        self._runs, self._run_offsets = pd.Index(runs), offsets_of(holders)
+        self._run_parts = held["part"].to_numpy()
+
     def _retrieve(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
         """The text, first word, item and score of each passage that retrieves an item."""
         if self._index is None:
@@ -87,13 +108,32 @@ class _ItemIndex:
             first_word = words.bounds[row] + (passage - firsts[row]) * STRIDE
             yield row, first_word, self._item_of_part[part], score
 
+    def _quotations(self, words: Words) -> Iterator[tuple[int, int, int, float]]:
+        """Like :meth:`_retrieve`, for each passage in which a long run of an item starts."""
+        starts, runs = _runs(words, self._rule.run_words)
+        runs = self._runs.get_indexer(runs)
+        starts, runs = starts[runs >= 0], runs[runs >= 0]
+        rows = words.text_of(starts)
+        first_words = starts - (starts - words.bounds[rows]) % STRIDE
+        quoted = defaultdict(set)
+        for row, first_word, run in set(zip(rows.tolist(), first_words.tolist(), runs.tolist())):
+            holders = self._run_parts[self._run_offsets[run] : self._run_offsets[run + 1]]
+            quoted[row, first_word].update(holders.tolist())
+        for (row, first_word), parts in quoted.items():
+            end = min(first_word + 2 * STRIDE, words.bounds[row + 1])
+            terms = self._index.terms(words.hashes[first_word:end])
+            for part in parts:
+                yield row, first_word, self._item_of_part[part], self._index.score(terms, part)
+
     def _found_words(self, wanted: np.ndarray, nearby: np.ndarray) -> int:
         if not (n := min(self._rule.gram_words, len(wanted))):
             return 0
         is_found = np.isin(gram_hashes(wanted, n), gram_hashes(nearby, n))
         return np.count_nonzero(np.convolve(is_found, np.ones(n)))
 
-    def _verify(self, item: int, nearby: np.ndarray) -> tuple[float | None, ...] | None:
+    def _verify(
+        self, item: int, nearby: np.ndarray, is_quoted: bool
+    ) -> tuple[float | None, ...] | None:
         """The shares found of the whole item, its question and its answer, if it has leaked."""
         whole = self._hashes[self._bounds[item] : self._bounds[item + 1]]
         question, answer = np.split(whole, [self._question_words[item]])
@@ -102,19 +142,21 @@ class _ItemIndex:
         shares = tuple(count / len(part) if len(part) else None for count, part in found)
         is_long_enough = asked + answered >= min(self._rule.min_words, len(whole))
         has_leaked = is_long_enough and max(shares[0], shares[1] or 0) >= self._rule.min_overlap
-        return shares if has_leaked else None
+        return shares if has_leaked or is_quoted else None
 
     def leaks(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it gives away."""
         words, retrieved = _words(texts), defaultdict(list)
-        for row, first_word, item, score in self._retrieve(words):
+        quotations = list(self._quotations(words))
+        quoted = {(row, item) for row, _, item, _ in quotations}
+        for row, first_word, item, score in (*self._retrieve(words), *quotations):
             retrieved[row, item].append((first_word, score))
         leaks = [[] for _ in range(len(texts))]
         for (row, item), passages in sorted(retrieved.items()):
             first_words, scores = zip(*passages)
             start = max(min(first_words) - STRIDE, words.bounds[row])
             end = min(max(first_words) + 3 * STRIDE, words.bounds[row + 1])
-            if shares := self._verify(item, words.hashes[start:end]):
+            if shares := self._verify(item, words.hashes[start:end], (row, item) in quoted):
                 leaks[row].append((self._ids[item], *shares, round(max(scores), 6)))
         return pa.array(leaks, _LEAKS)
 

@@ -96,6 +96,26 @@ def test_question_and_answer_are_verified_apart(spark):
     assert sorted(rows(found)) == [(1, 1.0, 1.0), (2, 1.0, 0.0), (4, 0.95, 1.0)]
 
 
+@pytest.mark.parametrize("shard_bytes", [1 << 20, 2000])
+def test_a_long_run_gives_an_item_away_whatever_its_share(spark, shard_bytes):
+    short, long = prose("short", 59).split(), prose("long", 400).split()
+    items = [short, long, [*prose("twin", 90).split(), *long[-13:]]]
+    excerpts = [short[-29:], long[100:240], long[52:65], long[-13:], long[52:64]]
+    excerpts.append(short[-7:] + long[:7])
+    docs = [(n, f"{prose(n, 60)} {' '.join(words)} end") for n, words in enumerate(excerpts)]
+    docs += [(6, " ".join(long[:7])), (7, " ".join(long[7:14]))]
+    benchmark = table(spark, ITEMS, enumerate(map(" ".join, items)))
+    leaks = sorted(rows(find_leaks(documents(spark, docs), benchmark, shard_bytes=shard_bytes)))
+    assert [leak[:3] for leak in leaks] == [
+        (0, 0, 29 / 59),
+        (1, 1, 140 / 400),
+        (2, 1, 13 / 400),
+        (3, 1, 13 / 400),
+        (3, 2, 13 / 103),
+    ]
+    assert leaks[0][4] == 1.0 and 0 < leaks[2][5] < 0.4
+
+
 def test_odd_rows(spark):
     item, other = prose("item", 20), prose("other", 20)
     items = [(1, item), (1, item), (2, item), (None, other), *((9, text) for text in ODD_TEXTS)]
