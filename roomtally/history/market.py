@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roomtally.functions.parsing import parse_month
 from roomtally.functions.rates import mean_of_hundredths, rate_hundredths
-from roomtally.history.observation import SCRAPE_VALID_DAYS, observe
+from roomtally.history.observation import SCRAPE_VALID_DAYS, STRAY_SHARE, observe
 from roomtally.history.timelines import timeline
 from roomtally.schema import AVAILABILITY, HORIZONS
 
@@ -22,29 +22,30 @@ def month_end_market(
     calendars: DataFrame,
     valid_days: int = SCRAPE_VALID_DAYS,
     window: tuple[date, date] | None = None,
+    stray_share: float = STRAY_SHARE,
 ) -> DataFrame:
     """The listings on the market on each month's last day, by room type, as last scraped by then.
 
     A report by scrape month sees only the listings that happened to be scraped in that month.
     Here a scrape stands until the listing's next one, for ``valid_days`` at most. The series covers
-    the ``window`` of :func:`observe`, and every row says how many scrapes lie outside it.
+    each period of :func:`observe`, and every row says how many scrapes lie outside them. Months
+    within a pause have no rows, since they would show a collapse that nobody observed.
     """
-    observed = observe(calendars, valid_days, window)
+    observed = observe(calendars, valid_days, window, stray_share)
     expiry = F.date_add("scrape_date", valid_days + 1)
     superseded = F.least(F.lead("scrape_date").over(timeline()), expiry)
     scrapes = observed.scrapes.withColumns(
         {"since": F.trunc("scrape_date", "month"), "until": F.trunc(superseded, "month")}
     )
     # Scrapes that stand for the same months are summed before they are copied to those months.
-    spans = scrapes.groupBy("since", "until", "room_type").agg(
+    spans = scrapes.groupBy("since", "until", "period_last", "room_type").agg(
         F.count("*").alias("listings"),
         F.count_if(scrapes.availability_365 == 0).alias("closed_calendars"),
         F.count("availability_30").alias("rated"),
         F.sum(rate_hundredths("availability_30", 30)).alias("hundredths"),
     )
-    latest = observed.last.isoformat()
     months = spans.withColumn("mois", F.explode(F.expr("sequence(since, until, INTERVAL 1 MONTH)")))
-    standing = months.where((months.mois < months.until) & (months.mois <= latest))
+    standing = months.where((months.mois < months.until) & (months.mois <= months.period_last))
     return standing.groupBy("mois", "room_type").agg(
         F.sum("listings").alias("listings"),
         F.sum("closed_calendars").alias("closed_calendars"),

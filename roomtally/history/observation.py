@@ -1,8 +1,10 @@
 """The days in which the market was observed, which a mistyped date must not stretch."""
 
-from datetime import date, timedelta
+import math
+from datetime import date
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,42 +12,53 @@ from roomtally.history.timelines import dated_scrapes
 
 # A listing is scraped about once a quarter, so after this long without a scrape it has left.
 SCRAPE_VALID_DAYS = 120
+# A period with no more than this share of all scrapes is taken for mistyped dates.
+STRAY_SHARE = 0.001
 
 _EPOCH = date(1970, 1, 1)
+_DAYS = pa.schema(dict.fromkeys(("scrape_date", "period_first", "period_last"), pa.date32()))
 
 
 class Observation(NamedTuple):
-    """The dated ``scrapes`` from a ``first`` to a ``last`` day, and how many lie ``outside``."""
+    """Dated ``scrapes`` with ``period_first`` and ``period_last``, and the count ``outside``."""
 
     scrapes: DataFrame
-    first: date
-    last: date
     outside: int
 
 
-def _busiest_period(per_day: dict[date, int], valid_days: int) -> tuple[date, date]:
-    periods: list[list[date]] = []
+def _periods(per_day: dict[int, int], valid_days: int, stray_share: float) -> list[list[int]]:
+    """The scraped days of each uninterrupted period that is not a stray."""
+    periods: list[list[int]] = []
     for day in sorted(per_day):
-        if not periods or (day - periods[-1][-1]).days > valid_days:
+        if not periods or day - periods[-1][-1] > valid_days:
             periods.append([])
         periods[-1].append(day)
-    busiest = max(periods, key=lambda days: sum(map(per_day.get, days)), default=[_EPOCH])
-    return busiest[0], busiest[-1]
+    sizes = [sum(map(per_day.get, days)) for days in periods]
+    negligible = min(math.ceil(stray_share * sum(sizes)), max(sizes, default=0) - 1)
+    return [days for days, size in zip(periods, sizes) if size > negligible]
 
 
 def observe(
-    calendars: DataFrame, valid_days: int, window: tuple[date, date] | None = None
+    calendars: DataFrame,
+    valid_days: int,
+    window: tuple[date, date] | None = None,
+    stray_share: float = STRAY_SHARE,
 ) -> Observation:
-    """The history within a ``window`` of a first and a last day.
+    """The history in all its periods, or within one ``window`` of a first and a last day.
 
-    A pause of more than ``valid_days`` without any scrape interrupts the observation. By default
-    the window is the uninterrupted period that has the most scrapes.
+    A pause of more than ``valid_days`` without any scrape ends a period. A period is left out only
+    if it has at most ``stray_share`` of the scrapes, rounded up, and another period has more.
     """
     scrapes = dated_scrapes(calendars)
     # One row per day of the calendar, however large the history is.
-    counted = scrapes.groupBy(F.unix_date("scrape_date")).count().collect()
-    per_day = {_EPOCH + timedelta(day): rows for day, rows in counted}
-    first, last = window or _busiest_period(per_day, valid_days)
-    outside = sum(rows for day, rows in per_day.items() if not first <= day <= last)
-    within = F.col("scrape_date").between(first.isoformat(), last.isoformat())
-    return Observation(scrapes.where(within), first, last, outside)
+    per_day = dict(scrapes.groupBy(F.unix_date("scrape_date")).count().collect())
+    if window:
+        first, last = ((day - _EPOCH).days for day in window)
+        observed = [(day, first, last) for day in per_day if first <= day <= last]
+    else:
+        periods = _periods(per_day, valid_days, stray_share)
+        observed = [(day, days[0], days[-1]) for days in periods for day in days]
+    outside = sum(per_day.values()) - sum(per_day[day] for day, *_ in observed)
+    table = pa.Table.from_pylist([dict(zip(_DAYS.names, row)) for row in observed], _DAYS)
+    days = calendars.sparkSession.createDataFrame(table)
+    return Observation(scrapes.join(F.broadcast(days), "scrape_date"), outside)

@@ -158,16 +158,17 @@ WITH periods AS (
     SELECT *, count(*) FILTER (pause > 120) OVER (ORDER BY scrape_date) AS period
     FROM (SELECT *, scrape_date - lag(scrape_date) OVER (ORDER BY scrape_date) AS pause
           FROM {_DATED})),
+sizes AS (SELECT period, count(*) AS size, max(scrape_date) AS period_last FROM periods GROUP BY 1),
 observed AS (
-    SELECT * FROM periods
-    WHERE period = (SELECT period FROM periods GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1)),
+    SELECT * FROM periods JOIN sizes USING (period)
+    WHERE size > (SELECT least(ceil(0.001 * sum(size)), max(size) - 1) FROM sizes)),
 month_ends AS (
     SELECT *, last_day(scrape_date + to_months(unnest([0, 1, 2, 3, 4]))) AS month_end
     FROM observed),
 standing AS (
     SELECT * FROM month_ends
     WHERE month_end - scrape_date <= 120
-        AND month_end <= (SELECT last_day(max(scrape_date)) FROM observed)
+        AND month_end <= last_day(period_last)
     QUALIFY 1 = row_number() OVER (
         PARTITION BY listing_id, month_end ORDER BY scrape_date DESC, calendar_last_scraped DESC))
 SELECT date_trunc('month', month_end)::DATE AS mois, room_type, count(*) AS listings,

@@ -9,19 +9,21 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomtally.history.observation import SCRAPE_VALID_DAYS, Observation, observe
+from roomtally.history.observation import SCRAPE_VALID_DAYS, STRAY_SHARE, Observation, observe
 
 DAYS_PER_STEP = 30
 
 
 def _stays(observed: Observation, valid_days: int) -> DataFrame:
     """Each new listing's first room type, whether it ``has_left``, and the ``days`` it lasted."""
-    opening = F.date_add(F.lit(observed.first.isoformat()), valid_days)
+    opening = F.date_add("period_first", valid_days)
     # A departure shows only after valid_days without a scrape, so no stay is followed beyond this.
-    closing = F.date_sub(F.lit(observed.last.isoformat()), valid_days)
+    closing = F.date_sub("period_last", valid_days)
     listings = observed.scrapes.groupBy("listing_id").agg(
         F.min(F.struct("scrape_date", "room_type")).alias("arrival"),
         F.max("scrape_date").alias("last_seen"),
+        F.min("period_first").alias("period_first"),
+        F.min("period_last").alias("period_last"),
     )
     arrived = listings.arrival.scrape_date
     return listings.where((arrived > opening) & (arrived < closing)).select(
@@ -35,14 +37,16 @@ def listing_survival(
     calendars: DataFrame,
     valid_days: int = SCRAPE_VALID_DAYS,
     window: tuple[date, date] | None = None,
+    stray_share: float = STRAY_SHARE,
 ) -> DataFrame:
     """The share of new listings that outlast each step of ``DAYS_PER_STEP``, by room type.
 
-    A listing is new if the history's first ``valid_days`` do not have it, and has left if the last
-    ``valid_days`` do not. There is a row for each step, from ``from_day``, in which a stay ends.
-    The ``window`` of :func:`observe` sets those margins; every row counts the scrapes outside it.
+    A listing is followed through the period of :func:`observe` in which it first appears. It is new
+    if that period's first ``valid_days`` do not have it, and has left if neither its last
+    ``valid_days`` nor a later period do. There is a row for each step, from ``from_day``, in which
+    a stay ends. Every row counts the scrapes outside the periods.
     """
-    observed = observe(calendars, valid_days, window)
+    observed = observe(calendars, valid_days, window, stray_share)
     from_day = (F.floor(F.col("days") / DAYS_PER_STEP) * DAYS_PER_STEP).alias("from_day")
     stays = _stays(observed, valid_days)
     steps = stays.groupBy("room_type", from_day).agg(

@@ -62,6 +62,17 @@ def test_a_scrape_stands_until_the_next_one_or_until_it_is_too_old(spark, mistyp
     ]
 
 
+def test_the_months_on_both_sides_of_a_long_pause_are_reported(spark):
+    before = [(name, "2023-01-10", 30) for name in "abc"]
+    after = [("a", "2024-01-10", 0), ("d", "2024-02-10", 0)]
+    calendars = history(spark, *before, *after, ("a", "2042-02-09", 0))
+    months = [(date(2023, 1, 1), 3), (date(2024, 1, 1), 1), (date(2024, 2, 1), 2)]
+    columns = ("mois", "listings", "scrapes_outside_window")
+    assert sorted(rows(month_end_market(calendars)[columns])) == [(*month, 1) for month in months]
+    everything = month_end_market(calendars, stray_share=0)[columns]
+    assert sorted(rows(everything)) == [(*month, 0) for month in [*months, (date(2042, 2, 1), 1)]]
+
+
 def test_the_caller_may_choose_the_observed_days(spark):
     calendars = history(spark, ("a", "2024-1-9", 30), ("a", "2024-2-9", 0), ("b", "2030-1-1", 0))
     market = month_end_market(calendars, window=(date(2030, 1, 1), date(2030, 2, 1)))

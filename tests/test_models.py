@@ -197,19 +197,21 @@ def test_survival_agrees_with_following_each_listing(spark, tables):
         if periods[-1] and day > periods[-1][-1] + margin:
             periods.append([])
         periods[-1].append(day)
-    observed = max(periods, key=len) or [date.min]
-    outside = sum(map(len, periods)) - len(observed)
-    spans = f"""
-        SELECT min(day), max(day), first(room_type ORDER BY day, room_type NULLS FIRST)
-        FROM {dated} WHERE day BETWEEN '{observed[0]}' AND '{observed[-1]}' GROUP BY listing_id"""
-    listings = rows(run_sql(tables, spans))
-    opening = min((first for first, _, _ in listings), default=date.min) + margin
-    closing = max((last for _, last, _ in listings), default=date.max) - margin
-    stays = [
-        (kind, (min(last, closing) - first).days // 30 * 30, last < closing)
-        for first, last, kind in listings
-        if opening < first < closing
-    ]
+    scrapes, most = sum(map(len, periods)), max(map(len, periods))
+    observed = [days for days in periods if len(days) > -(-scrapes // 1000) or len(days) == most]
+    outside = scrapes - sum(map(len, observed))
+    period_of = {day: days for days in observed for day in days}
+    listings = {}
+    in_order = f"SELECT listing_id, day, room_type FROM {dated} ORDER BY day, room_type NULLS FIRST"
+    for listing, day, kind in rows(run_sql(tables, in_order)):
+        if day in period_of:
+            listings.setdefault(listing, []).append((day, kind))
+    stays = []
+    for seen in listings.values():
+        (first, kind), (last, _) = seen[0], seen[-1]
+        opening, closing = period_of[first][0] + margin, period_of[first][-1] - margin
+        if opening < first < closing:
+            stays.append((kind, (min(last, closing) - first).days // 30 * 30, last < closing))
     expected, surviving = {}, {}
     for kind, day in sorted({stay[:2] for stay in stays}, key=lambda step: step[1]):
         at_risk = sum(other == kind and end >= day for other, end, _ in stays)
@@ -219,6 +221,25 @@ def test_survival_agrees_with_following_each_listing(spark, tables):
     assert {row[:2]: row[2:] for row in rows(queries.listing_survival(spark, tables))} == expected
 
 
+def test_survival_follows_the_stays_on_both_sides_of_a_long_pause(spark):
+    seen = {
+        "always there": [*range(0, 601, 50), *range(1000, 1601, 100)],
+        "leaves before the pause": [200, 230],
+        "there until the pause": [390, 490, 590],
+        "back after the pause": [390, 1300],
+        "came during the pause": [1010],
+        "leaves after the pause": [1200, 1260],
+    }
+    scrapes = [
+        {"listing_id": name, "calendar_last_scraped": str(date(2020, 1, 1) + timedelta(days=day))}
+        for name, days in seen.items()
+        for day in days
+    ]
+    curve = listing_survival(frame(spark, "calendars", scrapes)).drop("room_type")
+    half = pytest.approx(50)
+    assert sorted(rows(curve)) == [(30, 4, 1, 75, 0), (60, 3, 1, half, 0), (90, 2, 0, half, 0)]
+
+
 def test_survival_finds_a_known_rate_of_departure_although_most_stays_are_open(spark):
     draw, scrapes = random.Random(0), []
     for listing in range(4000):
