@@ -22,7 +22,9 @@ def _one_of(*wordings: str) -> str:
 
 
 _HOLDER = '<<var;name="holder";match=".+">>'
-_COPYRIGHT = _optional(f"Copyright {_HOLDER}")
+# This line never decides whether a licence matches, only where the match starts. Unbounded, it
+# would claim all the text since some earlier mention of copyright.
+_COPYRIGHT = _optional('Copyright <<var;name="copyright";max_words="30">>')
 _BULLET = _optional(_one_of("1", "2", "3", "a", "b", "c"))
 _LICENSE = _one_of("license", "licence")
 _UNDER = f"""{_one_of("licensed", "licenced", "released", "distributed", "published", "available")}

@@ -4,7 +4,8 @@ The markup is that of SPDX licence templates:
 
 - ``<<beginOptional>> ... <<endOptional>>`` may be left out as a whole, and may be nested.
 - ``<<var;name="...";match="one|or another">>`` is one of the wordings given.
-- Any other ``<<var ...>>`` stands for up to ``max_variable_words`` arbitrary words.
+- Any other ``<<var ...>>`` is a free region: any number of arbitrary words. It is bounded only if
+  it says ``max_words="..."``, or if the caller sets ``max_variable_words``.
 
 All remaining words are mandatory. ASCII case, punctuation and spacing never matter.
 """
@@ -12,7 +13,7 @@ All remaining words are mandatory. ASCII case, punctuation and spacing never mat
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from roomtally.llm.words import NOT_SPACE_OR_PUNCTUATION, Words
 
 _MARKUP = re.compile(r"<<(beginOptional|endOptional|var)\b(.*?)>>", re.DOTALL)
 _WORDINGS = re.compile(r'match="([\w |-]+)"')
+_MAX_WORDS = re.compile(r'max_words="(\d+)"')
 _START = 0
 _OTHER_WORD = 0
 _REMEMBERED_MOVES = 100_000
@@ -33,7 +35,7 @@ States = frozenset[int]
 class TokenAutomaton:
     """Finds every place in a text at which one of the templates matches."""
 
-    def __init__(self, templates: Sequence[str], max_variable_words: int = 30) -> None:
+    def __init__(self, templates: Sequence[str], max_variable_words: int | None = None) -> None:
         self._max_variable_words = max_variable_words
         self._tokens: dict[bytes, int] = {b"": _OTHER_WORD}
         self._on_token: dict[int, dict[int, list[int]]] = defaultdict(dict)
@@ -42,6 +44,13 @@ class TokenAutomaton:
         self._moves: dict[tuple[States, int], tuple[States, list[int]]] = {}
         states = count(_START + 1)
         self._accepting = {self._compile(text, states): n for n, text in enumerate(templates)}
+        # States are numbered in template order, and each template's last is the one that accepts.
+        loops = [state for state, after in self._on_any.items() if state == after]
+        self._loops = frozenset(loops)
+        self._loops_of = [
+            frozenset(state for state in loops if before < state <= last)
+            for before, last in pairwise([_START, *self._accepting])
+        ]
         opening = self._closure([_START])
         if opening & self._accepting.keys():
             raise ValueError("Every template needs a mandatory word")
@@ -67,8 +76,11 @@ class TokenAutomaton:
         if wordings := _WORDINGS.search(attributes):
             ends = [self._chain(state, wording, states) for wording in wordings[1].split("|")]
         else:
-            ends = [self._join([state], states)]
-            for _ in range(self._max_variable_words):
+            ends, declared = [self._join([state], states)], _MAX_WORDS.search(attributes)
+            max_words = int(declared[1]) if declared else self._max_variable_words
+            if max_words is None:
+                self._on_any[ends[0]] = ends[0]
+            for _ in range(max_words or 0):
                 ends.append(self._on_any.setdefault(ends[-1], next(states)))
         return self._join(ends, states)
 
@@ -104,8 +116,9 @@ class TokenAutomaton:
             if len(self._moves) >= _REMEMBERED_MOVES:
                 self._moves.clear()
             fixed = self._closure(to for at in states for to in self._on_token[at].get(token, ()))
-            free = self._closure(self._on_any[at] for at in states if at in self._on_any)
             completed = [self._accepting[state] for state in fixed if state in self._accepting]
+            still_open = states.difference(*(self._loops_of[template] for template in completed))
+            free = self._closure(self._on_any[at] for at in still_open if at in self._on_any)
             self._moves[states, token] = fixed | free, completed
         return self._moves[states, token]
 
@@ -121,25 +134,53 @@ class TokenAutomaton:
             table[row, [token for state in states for token in self._on_token[state]]] = True
         return rows, table
 
+    def _completions(
+        self, tokens: np.ndarray, starts: list[int], limits: list[int]
+    ) -> dict[tuple[int, int], tuple[int, int]]:
+        """By first word and template: the end, and where an unbounded region was first entered.
+
+        All attempts advance together, and those in the same states become one. So the time is
+        linear in the text, however many free regions are entered and never left.
+        """
+        never, attempts, found = len(tokens), {}, {}
+        for at, next_start, limit in zip(starts, [*starts[1:], never], limits):
+            attempts.setdefault(self._opening, (at, never))
+            while attempts and at < min(next_start, limit):
+                token, moved = tokens.item(at), {}
+                at += 1
+                for states, (first, free_from) in attempts.items():
+                    states, completed = self._move(states, token)
+                    for template in completed:
+                        found[first, template] = at, free_from
+                    if free_from == never and not self._loops.isdisjoint(states):
+                        free_from = at
+                    if states in moved and moved[states][1] <= first:
+                        del moved[states]
+                    if states:
+                        moved.setdefault(states, (first, free_from))
+                attempts = moved if at < limit else {}
+        return found
+
     def matches(self, words: Words) -> list[tuple[int, int, int]]:
         """The first word, the word after the last, and the template of each match, in that order.
 
         A match is as long as it can be, and one inside another of its template is not reported.
+        Unbounded regions are the exception: they end as soon as their template is complete, and a
+        match that starts within one takes the place of the match around it.
         """
         known = pa.array(list(self._tokens), pa.large_binary())
         tokens = pc.index_in(binary_array(*words.single_spaced()), known)
         tokens = tokens.fill_null(_OTHER_WORD).to_numpy()
         starts = np.flatnonzero(self._may_start[self._first_word_row[tokens], np.roll(tokens, -1)])
         limits = words.bounds[words.text_of(starts) + 1]
-        found, reported_to = [], {}
-        for start, limit in zip(starts.tolist(), limits.tolist()):
-            states, at, ends = self._opening, start, {}
-            while states and at < limit:
-                states, completed = self._move(states, tokens.item(at))
-                at += 1
-                ends.update(dict.fromkeys(completed, at))
-            for template, end in ends.items():
-                if end > reported_to.get(template, 0):
-                    found.append((start, end, template))
-                    reported_to[template] = end
+        completions = self._completions(tokens, starts.tolist(), limits.tolist())
+        found, latest = set(), {}
+        for (start, template), (end, free_from) in sorted(completions.items()):
+            outer_start, outer_end, outer_free_from = latest.get(template, (0, 0, 0))
+            if end <= outer_end:
+                if start < outer_free_from or not self._loops_of[template]:
+                    continue
+                found.remove((outer_start, outer_end, template))
+            found.add((start, end, template))
+            latest[template] = start, end, free_from
         return sorted(found)

@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from roomtally.llm import queries
-from roomtally.llm.license_templates import TEMPLATES
+from roomtally.llm.license_templates import FULL_TEXTS, TEMPLATES
 from roomtally.llm.licenses import scan_licenses
 from roomtally.llm.token_automaton import TokenAutomaton
 from roomtally.llm.words import NOT_SPACE_OR_PUNCTUATION, Words
@@ -89,6 +89,32 @@ def test_only_the_mandatory_wording_has_to_match(text, labels):
     assert {TEMPLATES[template].label for *_, template in matches(STANDARD, text)} == labels
 
 
+@pytest.mark.parametrize("holder_words", [31, 5000])
+@pytest.mark.parametrize("template", FULL_TEXTS, ids=lambda template: template.label)
+def test_a_list_of_holders_may_have_any_length(template, holder_words):
+    mandatory = re.sub("<<beginOptional>>.*?<<endOptional>>", "", template.markup)
+    text = re.sub("<<var.*?>>", "Example " * holder_words, mandatory)
+    assert matches(STANDARD, text) == [(0, base_figures(text)[0], TEMPLATES.index(template))]
+
+
+def test_a_free_region_does_not_claim_the_text_between_licences():
+    size, between, cut_off = base_figures(ISC)[0], " other" * 100 + " ", ISC.partition("Ltd")[0]
+    twice = matches(STANDARD, ISC + between + ISC)
+    assert [match[:2] for match in twice] == [(0, size), (size + 100, 2 * size + 100)]
+    for before in ("Copyright", cut_off, cut_off * 2000):
+        start = base_figures(before + between)[0]
+        found = matches(STANDARD, before + between + ISC)
+        assert [match[:2] for match in found] == [(start, start + size)]
+    assert matches(STANDARD, cut_off, ISC.removeprefix(cut_off)) == []
+
+
+@given(st.text("abcz", max_size=40))
+def test_free_regions_match_wherever_a_regular_expression_does(letters):
+    found = matches(TokenAutomaton(["a b <<var>> c c <<var>> a"]), " ".join(letters))
+    assert bool(found) == bool(re.search("ab.*cc.*a", letters))
+    assert all(re.fullmatch("ab.*cc.*a", letters[start:end]) for start, end, _ in found)
+
+
 def test_a_match_never_runs_into_the_next_text():
     assert matches(STANDARD, "the MIT", "", "License") == []
 
