@@ -2,8 +2,10 @@
 
 A bucket is mostly one group of near copies, so its members are first compared with one pivot only.
 Those that match it are connected and need not meet each other. The others, the strays, may still
-match any member, and are compared with all of them in tiles, after dropping the sets that share
-too little with anything. No bucket is capped, and no task holds more than two tiles.
+match any member, and are compared in tiles, after dropping the sets that share too little with
+anything. They first meet only the tiles next to their own, which settles most of a group of near
+copies with work in proportion to its size. Those that are still strays then meet the whole bucket.
+No bucket is capped, and no task holds more than two tiles.
 """
 
 from collections.abc import Iterator
@@ -13,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomtally.llm.shuffles import (
@@ -24,6 +26,7 @@ from roomtally.llm.shuffles import (
     with_facts,
     with_other_owners,
 )
+from roomtally.operators.components import connected_components
 from roomtally.operators.skew import with_group_aggregates
 
 _COPIES = "unit bigint, doc_id bigint"
@@ -88,8 +91,8 @@ def _similar_pairs(batches: Iterator[pa.RecordBatch], similarity: float) -> Iter
 
 
 def _links(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
-    for units, _ in _similar_pairs(batches, similarity):
-        yield spanning_links(*units)
+    for _, owners in _similar_pairs(batches, similarity):
+        yield spanning_links(*owners)
 
 
 def _later_sets(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
@@ -99,10 +102,29 @@ def _later_sets(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterato
         yield pa.record_batch({"unit": later, "doc_id": owners[is_later][places]})
 
 
+def _in_tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """The ``members`` of each bucket that has strays, in at most ``tiles`` tiles of either kind."""
+    weight, is_stray = F.size("shared"), F.col("is_stray")
+    buckets = with_group_aggregates(
+        members,
+        "band",
+        "unit",
+        F.ceil(F.sum(weight) / tile_shingles).alias("tiles"),
+        F.ceil(F.sum(F.when(is_stray, weight)) / tile_shingles).alias("stray_tiles"),
+    )
+    tile = F.pmod("unit", F.when(is_stray, F.col("stray_tiles")).otherwise(F.col("tiles")))
+    tiles = (
+        buckets.where(F.col("stray_tiles") > 0)
+        .groupBy("band", "tiles", "is_stray", tile.alias("tile"))
+        .agg(F.collect_list(F.struct("unit", "owner", "size", "shared")).alias("members"))
+    )
+    return settle(tiles, "bucket-tiles")
+
+
 def _tiles_of_strays(
     sets: DataFrame, members: DataFrame, owner: str, similarity: float, tile_shingles: int
 ) -> DataFrame:
-    """The tiles of ``strays`` and ``members`` in which sets that differ in ``owner`` may match."""
+    """The tiles of strays and of other members in which sets that differ in ``owner`` may match."""
     involved = sets.join(members, "unit", "left_semi").sortWithinPartitions("unit")
     shingles = involved.select(
         *sorted({"unit", "size", owner}), F.explode("shingles").alias("shingle")
@@ -115,24 +137,16 @@ def _tiles_of_strays(
     least_union = F.col("size") + F.greatest(F.col("least_size") - most_shared, F.lit(0))
     hopeful = members.join(shared, "unit").select("*", F.inline("buckets")).drop("buckets")
     hopeful = hopeful.where(most_shared / least_union >= similarity)
-    buckets = with_group_aggregates(
-        hopeful,
-        "band",
-        "unit",
-        F.ceil(F.sum(most_shared) / tile_shingles).alias("tiles"),
-        F.bool_or("is_stray").alias("has_strays"),
-    )
-    tiles = (
-        buckets.where("has_strays")
-        .groupBy("band", "tiles", "is_stray", F.pmod("unit", "tiles").alias("tile"))
-        .agg(F.collect_list(F.struct("unit", "owner", "size", "shared")).alias("members"))
-    )
-    tiles = settle(tiles, "bucket-tiles")
+    return _in_tiles(hopeful, tile_shingles)
+
+
+def _tile_pairs(tiles: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Each tile of ``strays`` with the ``members`` of its bucket's tiles ``first`` to ``last``."""
     strays = tiles.where("is_stray").select(
         "band",
         F.col("members").alias("strays"),
         F.col("tile").alias("own_tile"),
-        F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"),
+        F.explode(F.sequence(first, last)).alias("tile"),
     )
     tile_pairs = strays.join(tiles, ["band", "tile"]).where(
         ~F.col("is_stray") | (F.col("own_tile") <= F.col("tile"))
@@ -140,6 +154,38 @@ def _tiles_of_strays(
     return tile_pairs.select("strays", "members")
 
 
+def _adjacent_pairs(tiles: DataFrame) -> DataFrame:
+    tile, last = F.col("tile"), F.col("tiles") - 1
+    return _tile_pairs(tiles, F.greatest(tile - 1, F.lit(0)), F.least(tile + 1, last))
+
+
+def _all_pairs(tiles: DataFrame) -> DataFrame:
+    return _tile_pairs(tiles, F.lit(0), F.col("tiles") - 1)
+
+
+def _in_large_buckets(tiles: DataFrame) -> DataFrame:
+    """The members of the buckets in which not all tiles are adjacent."""
+    return tiles.where(F.col("tiles") > 2).select("band", "is_stray", F.inline("members"))
+
+
+def _by_component(members: DataFrame, components: DataFrame) -> DataFrame:
+    """Members with their component as ``owner``; strays are those outside a bucket's largest."""
+    members = members.join(components.withColumnRenamed("node", "unit"), "unit", "left")
+    members = settle(members.withColumn("owner", F.coalesce("component", "unit")), "bucket-members")
+    sizes = members.groupBy("band", "owner").count()
+    largest = sizes.groupBy("band").agg(F.max(F.struct("count", "owner"))["owner"].alias("largest"))
+    members = with_facts(members, largest, "band", "unit")
+    is_stray = F.col("owner") != F.col("largest")
+    return settle(members.withColumn("is_stray", is_stray), "bucket-members")
+
+
+def _still_seeking(members: DataFrame, copies: DataFrame) -> DataFrame:
+    """Members of which known ``copies`` are no strays; they may still be what a stray matches."""
+    members = members.join(copies.select("unit", F.lit(True).alias("is_copy")), "unit", "left")
+    is_stray = F.col("is_stray") & F.col("is_copy").isNull()
+    return settle(members.withColumn("is_stray", is_stray).drop("is_copy"), "bucket-members")
+
+
 def link_similar_sets(
     sets: DataFrame, similarity: float, tile_shingles: int = 1 << 13
 ) -> DataFrame:
@@ -153,8 +199,17 @@ def link_similar_sets(
     if undecided.where("is_stray").isEmpty():
         return links
     tiles = _tiles_of_strays(sets, undecided, "unit", similarity, tile_shingles)
-    further = tiles.mapInArrow(partial(_links, similarity=similarity), LINKS)
-    return links.union(settle(further, "links"))
+    link = partial(_links, similarity=similarity)
+    links = links.union(settle(_adjacent_pairs(tiles).mapInArrow(link, LINKS), "links")).distinct()
+    members = _in_large_buckets(tiles)
+    if members.isEmpty():
+        return links
+
+    # From here on whole components are linked, so sets that are already connected add no link.
+    components = connected_components(links, "a", "b")
+    tiles = _in_tiles(_by_component(members, components), tile_shingles)
+    further = settle(_all_pairs(tiles).mapInArrow(link, LINKS).distinct(), "links")
+    return components.toDF("a", "b").union(further)
 
 
 def similar_to_earlier(
@@ -172,13 +227,17 @@ def similar_to_earlier(
     copies = compared.where(is_later & ~F.col("is_stray")).select("unit", "doc_id").distinct()
     copies = settle(copies, "copies")
 
-    # A set that has matched one pivot seeks no further, but may still be what another one matches.
-    members = compared.join(copies.select("unit", F.lit(True).alias("is_copy")), "unit", "left")
-    is_stray = (is_later & F.col("is_copy").isNull()).alias("is_stray")
-    members = members.where(F.size("buckets") > 0).select("unit", "buckets", is_stray)
-    members = settle(members, "bucket-members")
+    members = compared.select("unit", "buckets", is_later.alias("is_stray"))
+    members = _still_seeking(members.where(F.size("buckets") > 0), copies)
     if members.where("is_stray").isEmpty():
         return copies
     tiles = _tiles_of_strays(sets, members, "doc_id", similarity, tile_shingles)
-    further = tiles.mapInArrow(partial(_later_sets, similarity=similarity), _COPIES)
-    return copies.union(further).distinct()
+    find_later = partial(_later_sets, similarity=similarity)
+    copies = copies.union(_adjacent_pairs(tiles).mapInArrow(find_later, _COPIES)).distinct()
+    members = _in_large_buckets(tiles)
+    if members.isEmpty():
+        return copies
+
+    copies = settle(copies, "copies")
+    tiles = _in_tiles(_still_seeking(members, copies), tile_shingles)
+    return copies.union(_all_pairs(tiles).mapInArrow(find_later, _COPIES)).distinct()

@@ -7,7 +7,7 @@ from itertools import accumulate, combinations, groupby, pairwise
 import numpy as np
 import pytest
 
-from roomtally.llm import queries
+from roomtally.llm import jaccard, queries
 from roomtally.llm.jaccard import link_similar_sets, similar_to_earlier
 from roomtally.llm.minhash import band_keys, tune_bands
 from roomtally.llm.substring_dedup import find_repeats, remove_repeats
@@ -99,6 +99,44 @@ def test_a_crowded_bucket_loses_no_link_whatever_its_pivot(spark):
     assert components(sets, links) == expected and 1 < len(set(expected.values())) < 200
 
 
+def one_bucket(spark, sets: dict):
+    records = [(unit, unit, list(own), len(own), [7]) for unit, own in sets.items()]
+    schema = "unit bigint, doc_id bigint, shingles array<bigint>, size bigint, bands array<bigint>"
+    return table(spark, schema, records)
+
+
+def test_near_copies_unlike_their_pivot_take_work_in_proportion(spark, monkeypatch):
+    # The smallest set becomes the pivot. It matches no other, while all the others match.
+    sets = {0: range(20)} | {unit: [*range(40), 1000 + unit] for unit in range(1, 401)}
+    bucket, tile_pairs, compared = one_bucket(spark, sets), jaccard._tile_pairs, []
+
+    def counting(*arguments):
+        pairs = tile_pairs(*arguments)
+        compared.extend(len(strays) * len(members) for strays, members in rows(pairs))
+        return pairs
+
+    monkeypatch.setattr(jaccard, "_tile_pairs", counting)
+    links = rows(link_similar_sets(bucket, 0.8, tile_shingles=400))
+    assert components(sets, links) == {0: 0} | dict.fromkeys(range(1, 401), 1)
+    assert len(links) < len(sets) and sum(compared) < 30 * len(sets)
+
+    compared.clear()
+    copies = rows(similar_to_earlier(bucket, 0.8, tile_shingles=400))
+    assert sorted(copies) == [(unit, unit) for unit in range(2, 401)]
+    assert sum(compared) < 30 * len(sets)
+
+
+def test_a_lone_match_is_found_in_any_tile_of_its_bucket(spark):
+    units = random.Random(7).sample(range(1, 201), 200)
+    couples = list(zip(units[::2], units[1::2]))
+    sets = {unit: range(100 * a, 100 * a + 40) for a, b in couples for unit in (a, b)}
+    bucket = one_bucket(spark, sets)
+    links = rows(link_similar_sets(bucket, 0.8, tile_shingles=400))
+    assert components(sets, links) == components(sets, couples)
+    copies = rows(similar_to_earlier(bucket, 0.8, tile_shingles=400))
+    assert sorted(unit for unit, _ in copies) == sorted(map(max, couples))
+
+
 def test_the_sample(spark, sample_tables):
     docs = {doc["doc_id"]: doc["text"] for doc in read_table(sample_tables, "documents")}
     check(docs, queries.repeated_passages(spark, sample_tables))
