@@ -1,6 +1,8 @@
 """Keeping versioned tables current: upserting by key, and following another table's changes."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -33,6 +35,9 @@ LARGE_PARTITION_ROWS = 100_000
 # The most that keys may weigh to be broadcast, and what each weighs beyond its text.
 MAX_BROADCAST_BYTES = 32 << 20
 _KEY_OVERHEAD_BYTES = 64
+# The most 64-bit words of a filter on keys, and the keys per word that it wants and can bear.
+MAX_FILTER_WORDS = 1 << 21
+_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 10, 32
 _SOURCE_VERSION = "source_version"
 
 
@@ -47,9 +52,29 @@ class UpsertCounts(NamedTuple):
 def weigh_keys(
     table: VersionedTable, rows: DataFrame, keys: Sequence[str], *aggregates: Column
 ) -> list[Row]:
-    """Each partition that ``rows`` fall in, with their ``key_bytes`` and ``aggregates`` there."""
+    """Each partition of ``rows``, with their ``key_count``, ``key_bytes`` and ``aggregates``."""
     key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys)) + _KEY_OVERHEAD_BYTES)
-    return rows.groupBy(table.partition).agg(key_bytes.alias("key_bytes"), *aggregates).collect()
+    weights = (F.count("*").alias("key_count"), key_bytes.alias("key_bytes"))
+    return rows.groupBy(table.partition).agg(*weights, *aggregates).collect()
+
+
+def _possible_matches(stored: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
+    """All ``stored`` rows that have one of the ``count`` keys ``wanted``, and a few others.
+
+    A Bloom filter of bounded size finds them without a shuffle. If the keys are too many for it,
+    or of another type than the stored ones and so hash differently, no row is left out.
+    """
+    keys = wanted.columns
+    if count > _MOST_KEYS_PER_WORD * MAX_FILTER_WORDS or wanted.dtypes != stored[keys].dtypes:
+        return stored
+    digest, one = F.xxhash64(*keys), F.lit(1).cast("bigint")
+    word = F.shiftrightunsigned(digest, 18) % min(count // _KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    places = (F.shiftright(digest, at).bitwiseAND(63).cast("int") for at in (0, 6, 12))
+    marked = (F.call_function("shiftleft", one, place) for place in places)
+    bits = reduce(lambda a, b: a.bitwiseOR(b), marked)
+    marks = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_marked = (F.col("_word") == word) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+    return stored.join(F.broadcast(marks), is_marked, "left_semi")
 
 
 def stored_candidates(
@@ -64,17 +89,24 @@ def stored_candidates(
     """The stored rows that ``rows`` could meet, with their positions: those of their partitions.
 
     If the keys of ``rows`` are small enough to broadcast, they also filter the scan, so that a
-    small batch never makes a large table go through a shuffle. With ``only_matches`` they filter
-    it in any case. A caller that has the ``weights`` of :func:`weigh_keys` saves a pass.
+    small batch never makes a large table go through a shuffle. More keys do so as a Bloom filter,
+    unless they outnumber the stored rows. With ``only_matches`` they filter it exactly in any
+    case. A caller that has the ``weights`` of :func:`weigh_keys` saves a pass.
     """
     if not base.folders:
         return table.read(base, positions=True)
     weights = weigh_keys(table, rows, keys) if weights is None else weights
-    stored = table.read(base, {row[PARTITION] for row in weights}, positions=True)
+    partitions = {row[PARTITION] for row in weights}
+    stored = table.read(base, partitions, positions=True)
     wanted = rows.select(*keys)
     if 0 < sum(row.key_bytes for row in weights) <= MAX_BROADCAST_BYTES:
         return stored.join(F.broadcast(wanted), list(keys), "left_semi")
-    return stored.join(wanted, list(keys), "left_semi") if only_matches else stored
+    if only_matches:
+        return stored.join(wanted, list(keys), "left_semi")
+    count = sum(row.key_count for row in weights)
+    # With the retired rows left in, this reads only Parquet footers.
+    is_worthwhile = 0 < count < table.read(replace(base, retired={}), partitions).count()
+    return _possible_matches(stored, wanted, count) if is_worthwhile else stored
 
 
 def upsert(

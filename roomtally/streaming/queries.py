@@ -10,7 +10,7 @@ from roomtally.functions.labels import is_set
 from roomtally.history.merge import import_history, open_history
 from roomtally.history.monthly_report import open_monthly_report, read_monthly_report
 from roomtally.schema import DELIVERY_ORDER
-from roomtally.session import with_shuffle_partitions
+from roomtally.session import in_background, with_shuffle_partitions
 from roomtally.sources.csv_reader import SOURCE_FILE
 from roomtally.sources.tables import read_input
 from roomtally.streaming.arrivals import (
@@ -48,10 +48,12 @@ def stream_load_drop_folder(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_merge_calendars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Upsert arriving records into the history; late or repeated ones never undo newer values."""
-    calendars = read_input(spark, sf_dir, "calendars")
-    history = import_history(calendars, new_location(spark, "history"))
-    replay_feed(_feed(spark, sf_dir, *HISTORY_INPUTS), lambda feed: history_writer(feed, history))
-    return history.read().select(calendars.columns)
+    calendars, location = read_input(spark, sf_dir, "calendars"), new_location(spark, "history")
+    records = _feed(spark, sf_dir, *HISTORY_INPUTS)
+    # The first deliveries arrive during the import, and the stream starts when that has ended.
+    with in_background(spark, lambda: import_history(calendars, location)) as history:
+        replay_feed(records, lambda feed: history_writer(feed, history.result()))
+    return history.result().read().select(calendars.columns)
 
 
 def stream_unavailability_by_room_type(spark: SparkSession, sf_dir: str) -> DataFrame:

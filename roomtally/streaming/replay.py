@@ -19,6 +19,8 @@ from roomtally.streaming.landing import landing_writer
 from roomtally.workspace import new_location
 
 BATCHES_PER_RUN = 2
+# One task reads a whole row group, and one of the default size holds millions of feed records.
+_ROW_GROUP_BYTES = 2 << 20
 
 
 def _files_per_batch(new_files: int) -> int:
@@ -38,7 +40,7 @@ def replay_feed(feed: DataFrame, job: Callable[[DataFrame], DataStreamWriter]) -
     files_before = 0
     for half in (arrival < F.lit(midway), arrival >= F.lit(midway)):
         writer = feed.where(half).write.option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(inbox, mode="append")
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(inbox, mode="append")
         files = sum(name.endswith(".parquet") for name in child_names(spark, inbox))
         stream = read_feed_stream(spark, inbox, _files_per_batch(files - files_before))
         catch_up(job(stream), checkpoint)
