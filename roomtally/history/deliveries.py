@@ -7,14 +7,14 @@ row's snapshot and arrival. So no late or repeated delivery undoes newer values,
 backfill or a merge stored them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from roomtally.history.calendars import calendar_rows
+from roomtally.history.calendars import calendar_rows, has_calendar_key
 from roomtally.operators.keyed import GREATEST_WINS, Precedence
-from roomtally.operators.upsert import UpsertCounts, upsert
+from roomtally.operators.upsert import UpsertCounts, upsert, weigh_keys
 from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD, DELIVERY_ORDER
-from roomtally.sources.versioned import Version, VersionedTable
+from roomtally.sources.versioned import PARTITION, Version, VersionedTable
 
 IS_MERGED = "is_merged"
 ORIGIN = (*DELIVERY_ORDER, IS_MERGED)
@@ -40,6 +40,19 @@ def upsert_deliveries(records: DataFrame, history: VersionedTable) -> UpsertCoun
     return upsert(history, rows, CALENDAR_KEY, PRECEDENCE, GREATEST_WINS)
 
 
+def weigh_snapshots(feed: DataFrame, history: VersionedTable) -> dict[int, list[Row]]:
+    """:func:`weigh_keys` of every snapshot, oldest first, from one pass over the feed.
+
+    Records without a key have a null partition.
+    """
+    key = ["id", "calendar_last_scraped"]
+    months = weigh_keys(history, feed, key, by=["snapshot_no"], only=has_calendar_key())
+    snapshots = {}
+    for month in months:
+        snapshots.setdefault(month.snapshot_no, []).append(month)
+    return dict(sorted(snapshots.items()))
+
+
 def merge_in_order(feed: DataFrame, history: VersionedTable) -> dict[int, UpsertCounts]:
     """Merge complete snapshots one by one, oldest first, writing only new keys and payloads.
 
@@ -49,7 +62,8 @@ def merge_in_order(feed: DataFrame, history: VersionedTable) -> dict[int, Upsert
     """
     is_news = Precedence(F.max, lambda new, old: (new > old) & (payload_of(new) != payload_of(old)))
     rows, counts = delivered_rows(feed, history.version()), {}
-    for (number,) in sorted(feed.select("snapshot_no").distinct().collect()):
+    for number, months in weigh_snapshots(feed, history).items():
         snapshot = rows.where(F.col("snapshot_no") == number)
-        counts[number] = upsert(history, snapshot, CALENDAR_KEY, PRECEDENCE, is_news)
+        keyed = [month for month in months if month[PARTITION]]
+        counts[number] = upsert(history, snapshot, CALENDAR_KEY, PRECEDENCE, is_news, weights=keyed)
     return counts

@@ -34,10 +34,17 @@ class Compaction:
     unused_files: list[str]
 
 
-def footprint(table: VersionedTable, version: Version) -> Footprint:
-    """Measure a version from its listings and Parquet footers."""
+def footprint(table: VersionedTable, version: Version, live_rows: int | None = None) -> Footprint:
+    """Measure a version from its listings and Parquet footers.
+
+    If its ``live_rows`` are known, no file is opened: all its other rows are retired ones.
+    """
     sizes = table.file_sizes([name for key in version.folders for name in version.folders_of(key)])
-    return Footprint(len(sizes), sum(sizes), table.read(replace(version, retired={})).count())
+    if live_rows is None:
+        stored_rows = table.read(replace(version, retired={})).count()
+    else:
+        stored_rows = live_rows + sum(version.retired_rows.values())
+    return Footprint(len(sizes), sum(sizes), stored_rows)
 
 
 def _rewrite(
@@ -65,7 +72,8 @@ def compact(table: VersionedTable, before_commit: Callable[[], None] | None = No
         for folder in table.unused_folders()
         for name in child_names(table.spark, folder)
     ]
-    result = Compaction(footprint(table, base), footprint(table, compacted), unused)
+    after = footprint(table, compacted)
+    result = Compaction(footprint(table, base, live_rows=after.stored_rows), after, unused)
     log.info("Compacted %s from %s to %s", table.location, result.before, result.after)
     return result
 

@@ -50,12 +50,22 @@ class UpsertCounts(NamedTuple):
 
 
 def weigh_keys(
-    table: VersionedTable, rows: DataFrame, keys: Sequence[str], *aggregates: Column
+    table: VersionedTable,
+    rows: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    by: Sequence[str] = (),
+    only: Column | None = None,
 ) -> list[Row]:
-    """Each partition of ``rows``, with their ``key_count``, ``key_bytes`` and ``aggregates``."""
+    """Each partition of ``rows``, with their ``key_count``, ``key_bytes`` and ``aggregates``.
+
+    The columns ``by`` tell several batches apart, so that one pass weighs them all. Rows that do
+    not meet the condition ``only`` are gathered under a null partition.
+    """
     key_bytes = F.sum(F.octet_length(F.concat_ws("", *keys)) + _KEY_OVERHEAD_BYTES)
     weights = (F.count("*").alias("key_count"), key_bytes.alias("key_bytes"))
-    return rows.groupBy(table.partition).agg(*weights, *aggregates).collect()
+    partition = table.partition if only is None else F.when(only, table.partition).alias(PARTITION)
+    return rows.groupBy(*by, partition).agg(*weights, *aggregates).collect()
 
 
 def _possible_matches(stored: DataFrame, wanted: DataFrame, count: int) -> DataFrame:
@@ -117,15 +127,17 @@ def upsert(
     precedence: Precedence = INCOMING_WINS,
     *,
     notes: Mapping[str, Any] | None = None,
+    weights: Collection[Row] | None = None,
 ) -> UpsertCounts:
     """Insert new keys and replace changed rows whole, in one commit; delete nothing.
 
     A row consists of ``keys``, which decide its partition, and ``compared``. Keys may repeat. Only
-    new and changed rows are written, so repeating an upsert is harmless.
+    new and changed rows are written, so repeating an upsert is harmless. A caller that has the
+    ``weights`` of :func:`weigh_keys`, for every partition of ``rows``, saves a pass.
     """
     winners = winner_per_key(rows, keys, compared, precedence)
     base = table.version().widened(winners.schema)
-    stored = stored_candidates(table, base, rows, keys)
+    stored = stored_candidates(table, base, rows, keys, weights)
     changes = classify_changes(winners, stored, keys, compared, precedence, carried=POSITION)
     with cached(changes):
         return apply_changes(table, base, changes, keys, notes=notes)

@@ -121,6 +121,18 @@ def partition_sizes(result: DataFrame) -> list[int]:
     return list(Counter(rows(result.select(F.spark_partition_id()))).values())
 
 
+def counting_passes(table: DataFrame) -> tuple[DataFrame, Callable[[], float]]:
+    """``table``, and a function that says how many times it has been read since."""
+    size, seen = table.count(), table.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    return table.mapInArrow(count, table.schema), lambda: seen.value / size
+
+
 def run_ahead(request: pytest.FixtureRequest, test: Callable, job: Callable) -> Callable:
     """Run ``job`` for all selected cases of ``test`` at once, as small jobs leave most cores idle.
 

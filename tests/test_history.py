@@ -23,7 +23,7 @@ from roomtally.schema import CALENDARS, HISTORY
 from roomtally.sources.tables import read_input
 from roomtally.streaming.sql import STREAM_MERGE_CALENDARS
 from tests.small_snapshot import RECORDS
-from tests.support import bag, frame, rows, rows_in, run_sql, stored_files
+from tests.support import bag, counting_passes, frame, rows, rows_in, run_sql, stored_files
 
 
 def snapshot(spark, edits=None, without=()):
@@ -207,6 +207,31 @@ def test_merging_in_order_writes_no_row_that_only_confirms_a_payload(spark, tmp_
     assert rows(history.read().select("availability_30", "snapshot_no")) == [(12, 2)]
 
 
+def test_merging_in_order_weighs_all_snapshots_in_one_pass(spark, history):
+    feed = delivery(spark, 1, 10).union(delivery(spark, 2, 12)).union(delivery(spark, 4, 12))
+    feed, passes = counting_passes(feed)
+    assert merge_in_order(feed, history) == {1: (0, 1, 0), 2: (0, 1, 0), 4: (0, 0, 1)}
+    # Each of the three merges then reads its keys and its rows.
+    assert passes() <= 1 + 3 * 2
+
+
+def odd_deliveries(spark):
+    """A repeated record, a snapshot without keys, a scrape text that is no date, a bad number."""
+    first, keyless = delivery(spark, 1, 10), delivery(spark, 2, 5, listing_id=None)
+    undated = delivery(spark, 3, 7).withColumn("calendar_last_scraped", F.lit(""))
+    last = undated.union(delivery(spark, 3, "many")).union(delivery(spark, 3, 1, listing_id=None))
+    return last.union(keyless).union(first).union(first)
+
+
+def test_merging_in_order_reports_every_snapshot_whatever_its_records(spark, tmp_path):
+    history = open_history(spark, str(tmp_path))
+    assert merge_in_order(frame(spark, "listing_feed", []), history) == {}
+    counts = merge_in_order(odd_deliveries(spark), history)
+    assert list(counts.items()) == [(1, (1, 0, 0)), (2, (0, 0, 0)), (3, (1, 1, 0))]
+    stored = history.read().select("calendar_last_scraped", "availability_30")
+    assert bag(stored) == {("2024-06-10", None): 1, ("", 7): 1}
+
+
 def test_a_withdrawal_restores_deletes_and_keeps_what_came_later(spark, tmp_path):
     def stop():
         raise InterruptedError
