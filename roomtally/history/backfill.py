@@ -7,14 +7,14 @@ It is stored with its snapshot and arrival time, so that a stream can take over
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from roomtally.history.calendars import document_counts
-from roomtally.history.deliveries import PRECEDENCE, delivered_rows, payload_of
+from roomtally.history.deliveries import PRECEDENCE, delivered_rows, payload_of, weigh_snapshots
 from roomtally.history.merge import MergeCounts
 from roomtally.operators.keyed import (
     CHANGES,
@@ -29,7 +29,7 @@ from roomtally.operators.keyed import (
 from roomtally.operators.upsert import apply_changes, stored_candidates, upsert
 from roomtally.schema import CALENDAR_KEY, CALENDAR_PAYLOAD
 from roomtally.sources.tables import counter_table
-from roomtally.sources.versioned import POSITION, Version, VersionedTable
+from roomtally.sources.versioned import PARTITION, POSITION, Version, VersionedTable
 from roomtally.workspace import cached
 
 log = logging.getLogger(__name__)
@@ -38,6 +38,25 @@ LEDGER_COLUMNS = ("snapshot_no", *MergeCounts._fields, "rows_stored")
 
 # The history's notes: the counters of each finished snapshot, and how much of it has been seen.
 _LEDGER, _SEEN = "merged_snapshots", "records_seen"
+# The note that says which version of the history the ledger's last entry counts.
+_COUNTED = "counted_version"
+
+
+def _totals(snapshot_no: int, months: Sequence[Row]) -> Row:
+    arrivals = [month.last_arrival for month in months if month.last_arrival is not None]
+    return Row(
+        snapshot_no=snapshot_no,
+        source_documents=sum(month.source_documents for month in months),
+        calendar_documents=sum(month.calendar_documents for month in months),
+        last_arrival=max(arrivals, default=None),
+    )
+
+
+def _rows_stored(history: VersionedTable, base: Version) -> int:
+    """The ledger knows the number of rows, unless another writer has committed since."""
+    if base.notes.get(_COUNTED) == base.number:
+        return base.notes[_LEDGER][-1]["rows_stored"]
+    return history.read(base).count()
 
 
 def _extent(snapshot: Row) -> list[int]:
@@ -72,12 +91,14 @@ def _key_versions(rows: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _merge_together(feed: DataFrame, history: VersionedTable, snapshots: Sequence[Row]) -> None:
+def _merge_together(
+    feed: DataFrame, history: VersionedTable, snapshots: Sequence[Row], weights: Collection[Row]
+) -> None:
     base = history.version()
     rows = _rows_of(feed, base, snapshots)
     base, ledger = base.widened(rows.schema), list(base.notes.get(_LEDGER, []))
-    rows_stored = history.read(base).count()
-    versions = _key_versions(rows, stored_candidates(history, base, rows, CALENDAR_KEY))
+    rows_stored = _rows_stored(history, base)
+    versions = _key_versions(rows, stored_candidates(history, base, rows, CALENDAR_KEY, weights))
     with cached(versions):
         steps = versions.groupBy("snapshot_no").agg(*change_counts("step")).collect()
         changes = {row.snapshot_no: row.asDict() for row in steps}
@@ -86,7 +107,7 @@ def _merge_together(feed: DataFrame, history: VersionedTable, snapshots: Sequenc
             rows_stored += entry[INSERTED]
             ledger.append(entry | {"rows_stored": rows_stored})
         newest = versions.where("is_last").drop("step", "is_last")
-        notes = {_LEDGER: ledger, _SEEN: _seen(base, snapshots)}
+        notes = {_LEDGER: ledger, _SEEN: _seen(base, snapshots), _COUNTED: base.number + 1}
         apply_changes(history, base, newest, CALENDAR_KEY, notes=notes)
 
 
@@ -103,23 +124,27 @@ def backfill(
     feed: DataFrame,
     history: VersionedTable,
     *,
-    stop_after: int | None = None,
+    stop_after: int | Callable[[int], int] | None = None,
     snapshots_per_commit: int = 8,
 ) -> list[int]:
     """Merge the feed's unfinished snapshots in order, and return their numbers.
 
     Finished snapshots are recorded in the same commit as their rows, so after any stop the next
     call goes on where this one left off. ``stop_after`` ends the call after that many snapshots,
-    to fit a backlog into maintenance windows. Records that came late for a finished snapshot are
-    merged and logged, and leave its counters as they are.
+    to fit a backlog into maintenance windows; it may be a function of how many are unfinished.
+    Records that came late for a finished snapshot are merged and logged, and leave its counters
+    as they are.
     """
     finished = {entry["snapshot_no"] for entry in history.version().notes.get(_LEDGER, [])}
     last_arrival = F.unix_micros(F.max("delivered_at")).alias("last_arrival")
-    snapshots = sorted(feed.groupBy("snapshot_no").agg(*document_counts(), last_arrival).collect())
+    months = weigh_snapshots(feed, history, *document_counts(), last_arrival, finished=finished)
+    snapshots = [_totals(number, months[number]) for number in months]
     _merge_late_records(feed, history, [s for s in snapshots if s.snapshot_no in finished])
-    pending = [s for s in snapshots if s.snapshot_no not in finished][:stop_after]
+    pending = [s for s in snapshots if s.snapshot_no not in finished]
+    pending = pending[: stop_after(len(pending)) if callable(stop_after) else stop_after]
     for together in batched(pending, snapshots_per_commit):
-        _merge_together(feed, history, together)
+        weights = [month for s in together for month in months[s.snapshot_no] if month[PARTITION]]
+        _merge_together(feed, history, together, weights)
     return [snapshot.snapshot_no for snapshot in pending]
 
 

@@ -7,6 +7,8 @@ row's snapshot and arrival. So no late or repeated delivery undoes newer values,
 backfill or a merge stored them.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -40,13 +42,16 @@ def upsert_deliveries(records: DataFrame, history: VersionedTable) -> UpsertCoun
     return upsert(history, rows, CALENDAR_KEY, PRECEDENCE, GREATEST_WINS)
 
 
-def weigh_snapshots(feed: DataFrame, history: VersionedTable) -> dict[int, list[Row]]:
+def weigh_snapshots(
+    feed: DataFrame, history: VersionedTable, *aggregates: Column, finished: Collection[int] = ()
+) -> dict[int, list[Row]]:
     """:func:`weigh_keys` of every snapshot, oldest first, from one pass over the feed.
 
-    Records without a key have a null partition.
+    Records without a key, and those of ``finished`` snapshots, have a null partition.
     """
     key = ["id", "calendar_last_scraped"]
-    months = weigh_keys(history, feed, key, by=["snapshot_no"], only=has_calendar_key())
+    is_due = has_calendar_key() & ~F.col("snapshot_no").isin(list(finished))
+    months = weigh_keys(history, feed, key, *aggregates, by=["snapshot_no"], only=is_due)
     snapshots = {}
     for month in months:
         snapshots.setdefault(month.snapshot_no, []).append(month)

@@ -74,7 +74,7 @@ def merge_calendars_from_scratch(spark: SparkSession, sf_dir: str) -> DataFrame:
 def backfill_calendars(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Merge the feed's snapshots in order, stopping halfway and resuming; return their counters."""
     feed, history = read_input(spark, sf_dir, "listing_feed"), _imported_history(spark, sf_dir)
-    backfill(feed, history, stop_after=feed.select("snapshot_no").distinct().count() // 2)
+    backfill(feed, history, stop_after=lambda unfinished: unfinished // 2)
     backfill(feed, history)
     return merged_snapshots(history)
 

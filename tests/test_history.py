@@ -232,6 +232,42 @@ def test_merging_in_order_reports_every_snapshot_whatever_its_records(spark, tmp
     assert bag(stored) == {("2024-06-10", None): 1, ("", 7): 1}
 
 
+def test_backfill_weighs_keys_in_the_pass_that_counts_the_snapshots(spark, history):
+    feed, passes = counting_passes(delivery(spark, 1, 10).union(delivery(spark, 2, 12)))
+    assert backfill(feed, history) == [1, 2]
+    # The merge then reads its keys and its rows.
+    assert passes() <= 1 + 2
+
+
+def test_backfill_counts_odd_records_across_a_stop(spark, tmp_path, caplog):
+    history = open_history(spark, str(tmp_path))
+    untimed = delivery(spark, 4, 9).withColumn("delivered_at", F.lit(None).cast("timestamp"))
+    feed = odd_deliveries(spark).union(untimed)
+    assert backfill(feed.limit(0), history, stop_after=lambda unfinished: unfinished // 2) == []
+    assert backfill(feed, history, stop_after=lambda unfinished: unfinished // 2) == [1, 2]
+    assert backfill(feed, history) == [3, 4]
+    assert rows(merged_snapshots(history)) == [
+        (1, 2, 2, 1, 0, 0, 1),
+        (2, 1, 0, 0, 0, 0, 1),
+        (3, 3, 2, 1, 1, 0, 2),
+        (4, 1, 1, 0, 1, 0, 2),
+    ]
+    assert "Late records" not in caplog.text
+
+
+def test_backfill_counts_the_history_again_only_after_another_writer(spark, history, tmp_path):
+    backfill(delivery(spark, 1, 10), history)
+    (july,) = stored_files(tmp_path / "history" / history.version().folders["2024-07-01"][0])
+    content = july.read_bytes()
+    # The damage is made up for the test: a backfill of June has no need to read July.
+    july.write_bytes(b"unreadable on purpose")
+    backfill(delivery(spark, 2, 10, listing_id="backfilled"), history)
+    july.write_bytes(content)
+    upsert_deliveries(delivery(spark, 3, 10, listing_id="streamed"), history)
+    backfill(delivery(spark, 3, 11), history)
+    assert rows(merged_snapshots(history).select("rows_stored")) == [(8,), (9,), (10,)]
+
+
 def test_a_withdrawal_restores_deletes_and_keeps_what_came_later(spark, tmp_path):
     def stop():
         raise InterruptedError
