stream_large_hosts: count hosts once, rank only large ones

Symptom: Streaming a feed of 1.6 million records read 21,298,354 rows and shuffled 196 MB.
Evidence: The event log shows 38 scans of the holdings. A refresh read the changes five times and the earlier holdings twice, and ranked the sightings of every host.
Fix: A refresh sums the changes per host once, reads the earlier holdings once, and ranks only the sightings of hosts above the threshold.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1350 -> 1105 s, shuffle 2.67 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 4.30 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 218 -> 110 MB; at 6 GB of input CPU 4548 -> 3204 s, shuffle 17.27 -> 10.90 GB, spill 0.00 -> 0.00 GB, read 22.34 -> 24.62 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 889 -> 271 MB; with hot keys, at 1 GB of input CPU 1376 -> 1092 s, shuffle 2.48 -> 1.63 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 4.19 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 218 -> 118 MB.

@@ -7,7 +7,13 @@ from pyspark.sql.types import StructType
 
 from roomtally.operators.keyed import LEAST_WINS
 from roomtally.operators.ranking import top_n_per_group
-from roomtally.operators.upsert import backlog, stored_candidates, upsert, weigh_keys
+from roomtally.operators.upsert import (
+    MAX_BROADCAST_BYTES,
+    backlog,
+    stored_candidates,
+    upsert,
+    weigh_keys,
+)
 from roomtally.reports.hosts import LARGE_HOST_THRESHOLD, hosted
 from roomtally.sources.versioned import SIGN, VersionedTable
 from roomtally.workspace import cached
@@ -31,11 +37,25 @@ def open_large_hosts(spark: SparkSession, location: str) -> VersionedTable:
     return VersionedTable(spark, location, StructType.fromDDL(_LARGE_HOSTS), F.col("snapshot_no"))
 
 
-def threshold_crossings(sightings: DataFrame, threshold: int) -> DataFrame:
-    """The hosts with more than ``threshold`` listings, and the delivery that took them there.
+def _above_threshold(named: DataFrame, held: DataFrame, threshold: int) -> DataFrame:
+    """The ``named`` hosts that are large now, each with its count and its ``earlier`` holdings.
 
-    A host's sightings include its earliest ones, and what they ``add`` sums to its listings.
+    A listed host brings its own figures. Those of any other follow from all that it ``held``.
     """
+    held = held.groupBy(_HOST).agg(F.collect_list(F.struct("first_seen", "id")).alias("held"))
+    count = F.coalesce("distinct_listings", F.array_size("held"), F.lit(0)) + F.col("added")
+    large = named.join(held, _HOST, "left").where(count > threshold)
+    earlier = F.coalesce("earliest", "held").alias("earlier")
+    return large.select(*_HOST, count.alias("distinct_listings"), earlier)
+
+
+def threshold_crossings(large: DataFrame, sightings: DataFrame, threshold: int) -> DataFrame:
+    """The ``large`` hosts, and the delivery that took each past ``threshold`` listings.
+
+    A host's earliest holdings are among its ``earlier`` ones and the new ``sightings``.
+    """
+    remembered = large.select(*_HOST, F.inline("earlier"))
+    sightings = remembered.unionByName(sightings.select(remembered.columns))
     holdings = sightings.groupBy(_HOLDING).agg(F.min("first_seen").alias("first_seen"))
     order = [F.asc("first_seen"), F.asc("id")]
     earliest = top_n_per_group(holdings, _HOST, order, threshold + 1, "place")
@@ -43,8 +63,8 @@ def threshold_crossings(sightings: DataFrame, threshold: int) -> DataFrame:
         F.max("first_seen").alias("crossed_at"),
         F.sort_array(F.collect_list(F.struct("first_seen", "id"))).alias("earliest"),
     )
-    sizes = sightings.groupBy(_HOST).agg(F.sum("add").alias("distinct_listings"))
-    return sizes.where(sizes.distinct_listings > threshold).join(crossings, _HOST)
+    # Every host has a match. Being outer, the join is skipped where only the hosts are read.
+    return large.drop("earlier").join(crossings, _HOST, "left")
 
 
 def refresh_large_hosts(
@@ -54,24 +74,25 @@ def refresh_large_hosts(
 
     A first sighting can only move to an earlier time. So a listed host needs just its count, its
     stored earliest holdings and the changes. Any other host had ``threshold`` holdings at most.
+    Hosts are counted first, so that only the sightings of large ones have to be put in order.
     """
     base = large_hosts.version().widened(StructType.fromDDL(_LARGE_HOSTS))
     since, changes, notes = backlog(base, holdings)
     if not changes.continued | changes.rewritten:
         return
-    named = changes.rows.select(_HOST)
-    weights = weigh_keys(holdings, named, _HOST) if changes.continued else []
-    listed = stored_candidates(large_hosts, base.without(changes.rewritten), named, _HOST, weights)
-    unlisted = named.distinct().join(listed, _HOST, "left_anti")
-    earlier = since.without(changes.rewritten)
-    held = stored_candidates(holdings, earlier, unlisted, _HOST, weights, only_matches=True)
-    remembered = listed.select("*", F.posexplode("earliest").alias("place", "holding")).select(
-        *_HOST, "holding.*", F.when(F.col("place") == 0, F.col("distinct_listings")).alias("add")
-    )
-    sightings = changes.rows.withColumnRenamed(SIGN, "add").unionByName(remembered)
-    sightings = sightings.unionByName(held.withColumn("add", F.lit(1)).select(sightings.columns))
-    with cached(threshold_crossings(sightings, threshold)) as crossings:
-        upsert(large_hosts, crossings, _HOST, _FIGURES, notes=notes)
+    sightings, earlier = changes.rows.dropna(subset=_HOST), since.without(changes.rewritten)
+    added = sightings.groupBy(_HOST).agg(F.sum(SIGN).alias("added"))
+    listed = large_hosts.read(base, changes.continued).drop("crossed_at").hint("merge")
+    with cached(added.join(listed, _HOST, "left")) as named:
+        weights = weigh_keys(holdings, named, _HOST) if changes.continued else []
+        unlisted = named.where(F.isnull("distinct_listings"))
+        held = stored_candidates(holdings, earlier, unlisted, _HOST, weights, only_matches=True)
+        with cached(_above_threshold(named, held, threshold)) as large:
+            weights = weigh_keys(large_hosts, large, _HOST)
+            if sum(row.key_bytes for row in weights) <= MAX_BROADCAST_BYTES:
+                sightings = sightings.join(F.broadcast(large.select(_HOST)), _HOST)
+            crossings = threshold_crossings(large, sightings, threshold)
+            upsert(large_hosts, crossings, _HOST, _FIGURES, notes=notes, weights=weights)
 
 
 def large_hosts_writer(
